@@ -6,7 +6,7 @@ in one shuffle; and as ids are unique, no batch holds more rows than the batch s
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docforge.functions.bulk import action_line
@@ -40,8 +40,12 @@ def steps_between(start: Column, end: Column, step: int) -> Column:
 def keyset_page(
     rows: DataFrame, columns: Sequence[str], start: int | Column, count: int, key: str = "id"
 ) -> DataFrame:
-    """The first `count` rows whose key is at least `start`. Each task keeps only its own top."""
-    return rows.where(F.col(key) >= start).orderBy(key).limit(count).select(*columns)
+    """The first `count` rows whose key is at least `start`. `columns` may name their rank, `pos`.
+
+    Each task passes on only its own first `count` rows, so a single page is all that is ranked.
+    """
+    page = rows.where(F.col(key) >= start).orderBy(key).limit(count)
+    return page.withColumn("pos", F.row_number().over(Window.orderBy(key))).select(*columns)
 
 
 def assign_batches(
@@ -188,4 +192,5 @@ def byte_limited_batches(
     )
     piece = F.size(F.filter("starts", lambda start: start <= F.col("id"))) - 1
     pieces = framed.join(cuts, "batch_id").withColumn("piece", piece)
-    return pack_requests(pieces, ["batch_id", "piece"], id_col=id_col or "id")
+    packed = pack_requests(pieces, ["batch_id", "piece"], id_col=id_col or "id")
+    return packed.select(*packed.columns[:-1], byte_length("request").alias("n_bytes"), "request")

@@ -143,17 +143,23 @@ def tweet_sequence(tweets: DataFrame) -> DataFrame:
 
 
 def assemble(
-    tweets: DataFrame, parts: DocumentParts, parents: DataFrame, labels: DataFrame | None = None
+    tweets: DataFrame,
+    parts: DocumentParts,
+    parents: DataFrame,
+    labels: DataFrame | None = None,
+    parent_key: str = "parent_id",
 ) -> DataFrame:
     """One row of `tweet_id`, `has_parent` and `jsn` per tweet.
 
     `labels` holds further columns by `tweet_id`, such as sequence ids. They are attached while
     the rows are partitioned by tweet anyway, which spares shuffling the finished documents.
+    `parent_key`, a column of the tweets or the labels, says which of `parents` to embed.
     """
     rows = _with_parts(tweets, parts, links_required=False)
     if labels is not None:
         rows = nesting.attach_optional(rows, labels, "tweet_id")
-    rows = nesting.embed_parent(rows, parents, pk="tweet_id", keys_from=tweets)
+    keys_from = tweets if parent_key in tweets.columns else labels
+    rows = nesting.embed_parent(rows, parents, parent_key, "tweet_id", keys_from)
     return rows.select(
         *(["tweet_id"] if labels is None else labels.columns),
         F.col("parent").isNotNull().alias("has_parent"),

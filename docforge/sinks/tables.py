@@ -1,13 +1,15 @@
 """Stored Parquet tables: replaced whole, or kept current by key."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docforge.operators.changes import latest_per_key
 from docforge.operators.sets import stack
-from docforge.storage import child, complete_folders
+from docforge.storage import child, complete_folders, exists
 
 DELETED = "is_deleted"
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
@@ -19,6 +21,35 @@ def refresh_table(rows: DataFrame, target: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(target)
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table with the given columns and no rows."""
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table that grows by appending. It is empty until something has been written."""
+    if not exists(spark, path):
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+class SortedRows(NamedTuple):
+    """The rows that passed a check, and those that were set aside."""
+
+    clean: DataFrame
+    quarantine: DataFrame
+
+
+def write_with_quarantine(rows: DataFrame, failed: Column, target: str) -> SortedRows:
+    """Replace `<target>/table=clean` and `<target>/table=quarantine` in one pass over `rows`."""
+    routed = rows.withColumn("table", F.when(failed, "quarantine").otherwise("clean"))
+    writer = routed.write.partitionBy("table").option("partitionOverwriteMode", "static")
+    writer.parquet(target, mode="overwrite")
+    stored = read_stored(rows.sparkSession, target, routed.schema)
+    parts = (stored.where(F.col("table") == name).drop("table") for name in SortedRows._fields)
+    return SortedRows(*parts)
+
+
 class KeyedTable:
     """A table with one row per key that takes upserts and deletes.
 

@@ -72,13 +72,18 @@ def table_path(location: str, table: str, file_format: str = "parquet") -> str:
 
 
 def read_table(
-    spark: SparkSession, location: str, table: str, file_format: str = "parquet"
+    spark: SparkSession,
+    location: str,
+    table: str,
+    file_format: str = "parquet",
+    schema: T.StructType | None = None,
 ) -> DataFrame:
-    """Read one declared table from CSV dumps, JSON lines or a format with a schema, such as ORC.
+    """Read one table from CSV dumps, JSON lines or a format with its own schema, such as ORC.
 
-    A text record that does not fit fails the job; `load_text_dump` sets such records aside instead.
+    `schema` is by default the one declared for the table's name. A text record that does not fit
+    fails the job; `load_text_dump` sets such records aside instead.
     """
-    path, schema = table_path(location, table, file_format), SCHEMAS[table]
+    path, schema = table_path(location, table, file_format), schema or SCHEMAS[table]
     try:
         if file_format == "csv":
             return read_text_dump(spark, path, schema)

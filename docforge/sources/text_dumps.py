@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docforge.sinks.tables import refresh_table
-from docforge.storage import child
+from docforge.sinks.tables import write_with_quarantine
 
 DIALECT = {
     "header": "true",
@@ -70,11 +69,9 @@ def read_text_dump(
 
 
 def load_text_dump(spark: SparkSession, path: str, schema: T.StructType, output: str) -> DataFrame:
-    """Load a dump into `<output>/typed`, and return that table.
+    """Load a dump into a typed table under `output`, and return that table.
 
-    Records that do not fit go to `<output>/quarantine`, with the fields that could be read.
+    Records that do not fit go to the quarantine beside it, with the fields that could be read.
     """
     records = read_text_dump(spark, path, schema, keep_unfit=True)
-    unfit = F.col(_RECORD).isNotNull()
-    refresh_table(records.where(unfit), child(output, "quarantine"))
-    return refresh_table(records.where(~unfit).drop(_RECORD), child(output, "typed"))
+    return write_with_quarantine(records, F.col(_RECORD).isNotNull(), output).clean.drop(_RECORD)

@@ -18,14 +18,9 @@ def _resolve(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists."""
+    """Whether any file or folder matches `path`, which may hold wildcards."""
     file_system, hadoop_path = _resolve(spark, path)
-    return file_system.exists(hadoop_path)
-
-
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to `folder` has run to its end."""
-    return exists(spark, child(folder, "_SUCCESS"))
+    return bool(file_system.globStatus(hadoop_path))
 
 
 def complete_folders(spark: SparkSession, parent: str) -> list[str]:
