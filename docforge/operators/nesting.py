@@ -13,6 +13,13 @@ def root_rows(rows: DataFrame, parent_key: str = "parent_id") -> DataFrame:
     return rows.where(F.col(parent_key).isNull())
 
 
+def distinct_links(bridge: DataFrame) -> DataFrame:
+    """Each link with both its ends once. No salt could spread a flood of identical rows."""
+    for end in bridge.columns:
+        bridge = bridge.where(F.col(end).isNotNull())
+    return bridge.distinct()
+
+
 def resolve_bridge(bridge: DataFrame, dimension: DataFrame, fk: str, pk: str = "id") -> DataFrame:
     """Give each link of a many-to-many table the columns of the row it points to.
 

@@ -59,12 +59,12 @@ def account_documents(accounts: DataFrame) -> DataFrame:
 def mentioned_accounts(tweet_mentions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each distinct mention of a known account, with that account's profile as `doc`."""
     profiles = account_profiles(accounts).select("id", "doc")
-    return nesting.resolve_bridge(tweet_mentions.dropna().distinct(), profiles, "account_id")
+    return nesting.resolve_bridge(nesting.distinct_links(tweet_mentions), profiles, "account_id")
 
 
 def linked_hashtags(tweet_hashtags: DataFrame, hashtags: DataFrame) -> DataFrame:
     """Each distinct link to a known hashtag, with that hashtag's `value`."""
-    return nesting.resolve_bridge(tweet_hashtags.dropna().distinct(), hashtags, "hashtag_id")
+    return nesting.resolve_bridge(nesting.distinct_links(tweet_hashtags), hashtags, "hashtag_id")
 
 
 def _array_documents(nested: DataFrame, array: str, length: str) -> DataFrame:
