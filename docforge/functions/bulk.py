@@ -39,7 +39,9 @@ def is_bad_status(status: ColumnOrName) -> Column:
 
 def reports_item_errors(content: ColumnOrName) -> Column:
     """Whether a valid JSON body's top-level `errors` is JSON true. The string "true" is not."""
-    return is_true(F.from_json(content, "errors boolean", STRICT)["errors"])
+    flag = F.from_json(content, "errors boolean", STRICT)["errors"]
+    # Looking for the word first spares parsing the replies in which all went well.
+    return is_true(as_column(content).contains("true") & flag)
 
 
 def response_outcome(status: ColumnOrName, content: ColumnOrName) -> Column:

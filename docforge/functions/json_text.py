@@ -14,6 +14,7 @@ from docforge.functions.columns import ColumnOrName, as_column
 from docforge.functions.text import iso_time
 
 _UNLIMITED = str(2**31 - 1)
+_SEAL = "docforge_seal"
 
 # Parser options that accept RFC 8259 and nothing more, at any size or depth.
 STRICT = {
@@ -43,8 +44,10 @@ def to_sparse_json(value: ColumnOrName) -> Column:
 
 def json_string(text: ColumnOrName) -> Column:
     """Text as a quoted and escaped JSON string. Null stays null."""
-    text = as_column(text)
-    return F.when(text.isNotNull(), F.btrim(F.to_json(F.array(text)), F.lit("[]")))
+    # `to_json` takes no bare text. Cutting the brackets off as bytes is much faster than trimming.
+    in_array = F.to_json(F.array(text)).cast("binary")
+    element = F.substring(in_array, 2, F.length(in_array) - 2).cast("string")
+    return F.when(element != "null", element)
 
 
 def json_time(time: ColumnOrName) -> Column:
@@ -70,24 +73,28 @@ def json_object(fields: Mapping[str, ColumnOrName]) -> Column:
     return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
 
 
+def opens_object(text: ColumnOrName) -> Column:
+    """Whether text starts as a JSON object does."""
+    return as_column(text).rlike(r"\A\s*+\{")
+
+
 def is_json(text: ColumnOrName) -> Column:
     """Whether the whole text is exactly one strictly valid JSON value. Null gives false.
 
-    Spark's parsers stop after the first value and ignore what follows. So the text is embedded,
-    once as a field value and once as an array element, ahead of a field that the parser has to
-    reach. Only a single whole value fits both places. The value is skipped, not materialized.
+    Spark's parsers stop after the first value and ignore what follows. So the text goes into an
+    array, ahead of a seal that it cannot forge: its own hash. Only a single whole value leaves
+    the seal in second place. An object, the usual case, is skipped rather than materialized.
     """
+    digest = F.xxhash64(text)
+    seal = F.concat(F.lit(f'{{"{_SEAL}":'), digest.cast("string"), F.lit("}"))
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
 
-    def fits(before: str, after: str) -> Column:
-        wrapped = F.concat(F.lit(f'{{"value":{before}'), text, F.lit(f'{after},"reached":true}}'))
-        return F.from_json(wrapped, "reached boolean", STRICT)["reached"].isNotNull()
+    def second(element_type: str) -> Column:
+        return F.get(F.from_json(sealed, f"array<{element_type}>", STRICT), 1)
 
-    return fits("", "") & fits("[", "]")
-
-
-def opens_object(text: ColumnOrName) -> Column:
-    """Whether valid JSON text is an object."""
-    return as_column(text).rlike(r"\A\s*+\{")
+    after_object = second(f"struct<{_SEAL}:bigint>")[_SEAL].eqNullSafe(digest)
+    after_any_value = second("string").eqNullSafe(seal)
+    return F.when(as_column(text).startswith("{"), after_object).otherwise(after_any_value)
 
 
 def is_json_object(text: ColumnOrName) -> Column:

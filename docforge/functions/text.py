@@ -16,7 +16,10 @@ def clean_text(text: ColumnOrName) -> Column:
 
     Real line breaks, blanks and inner quotes stay. Null stays null.
     """
-    unwrapped = F.btrim(text, F.lit(WRAPPING_QUOTE))
+    text = as_column(text)
+    # Trimming walks the whole text, so it is spared where there is nothing to trim.
+    is_wrapped = text.startswith(WRAPPING_QUOTE) | text.endswith(WRAPPING_QUOTE)
+    unwrapped = F.when(is_wrapped, F.btrim(text, F.lit(WRAPPING_QUOTE))).otherwise(text)
     return F.replace(unwrapped, F.lit(SPELLED_LINE_BREAK), F.lit(" "))
 
 

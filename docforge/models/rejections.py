@@ -1,66 +1,62 @@
 """The chance that the index refuses a document, learned from its earlier answers.
 
 An index refuses documents for their shape rather than their words: broken JSON, a field of the
-wrong type, sheer size. A logistic regression weighs such traits. The model is a plain table of
-`trait` and `weight`, so its heaviest rows also tell a producer what to fix.
+wrong type, sheer size. A logistic regression weighs such traits.
 """
 
-import pyarrow as pa
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docforge.functions.text import byte_length
-from docforge.operators.joins import lookup
+from docforge.operators.balance import spread
 from docforge.operators.profiling import typed_paths
 from docforge.operators.quality import document_verdict
 from docforge.storage import stage
 
+# The model weighs this many of the most common traits, which fixes its size.
 MAX_TRAITS = 2**16
 # The trait that every document has. Its weight is the regression's intercept.
 BASELINE = "baseline"
 
 
-def _traits(jsn: str) -> Column:
-    """A document's verdict, order of size and typed paths, as a sorted array of words."""
-    size = F.floor(F.log(4.0, byte_length(jsn) + 1)).cast("string")
+def describe(docs: DataFrame) -> DataFrame:
+    """Replace a non-null `jsn` by `traits`: its verdict, order of size and typed paths."""
+    size = F.floor(F.log(4.0, byte_length("jsn") + 1)).cast("string")
     overall = F.array(
         F.lit(BASELINE),
-        F.concat(F.lit("verdict:"), document_verdict(jsn)),
+        F.concat(F.lit("verdict:"), document_verdict("jsn")),
         F.concat(F.lit("size:"), size),
     )
-    fields = F.transform(typed_paths(jsn), lambda f: F.concat_ws(":", f["path"], f["json_type"]))
-    return F.sort_array(F.concat(overall, fields))
+    fields = F.transform(typed_paths("jsn"), lambda f: F.concat_ws(":", f["path"], f["json_type"]))
+    return spread(docs).withColumn("traits", F.sort_array(F.concat(overall, fields))).drop("jsn")
 
 
-def train(labelled: DataFrame) -> DataFrame:
-    """Fit a model to rows of `jsn` and `refused`.
+def train(labelled: DataFrame, path: str) -> PipelineModel:
+    """Fit a model to rows of `traits` and `refused`, store it at `path` and return it as stored.
 
     Documents of the same shape become one weighted example, so the optimizer's passes run over
     shapes and not over documents. One blank example per label keeps the fit defined when a label,
     or every row, is missing.
     """
-    spark = labelled.sparkSession
-    label = F.col("refused").cast("double").alias("label")
-    examples = labelled.select(_traits("jsn").alias("traits"), label).groupBy("traits", "label")
-    blanks = spark.range(0, 2, numPartitions=1).select(F.lit([BASELINE]), "id", F.lit(1))
+    examples = labelled.groupBy("traits", F.col("refused").cast("double").alias("label")).count()
+    labels = labelled.sparkSession.range(0, 2, numPartitions=1)
+    blanks = labels.select(F.lit([BASELINE]), "id", F.lit(1))
     stages = [
         CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS, binary=True),
         LogisticRegression(
             weightCol="count", regParam=1e-4, fitIntercept=False, standardization=False, maxIter=25
         ),
     ]
-    words, regression = Pipeline(stages=stages).fit(stage(examples.count().union(blanks))).stages
-    weights = {"trait": words.vocabulary, "weight": regression.coefficients.toArray()}
-    return spark.createDataFrame(pa.table(weights))
+    Pipeline(stages=stages).fit(stage(examples.union(blanks))).write().overwrite().save(path)
+    # A freshly fitted model holds on to its session, which cannot always be shipped to tasks.
+    return PipelineModel.load(path)
 
 
-def score(model: DataFrame, docs: DataFrame) -> DataFrame:
-    """`id` and `risk`, from 0 to 1, for rows of `id` and a non-null `jsn`."""
-    traits = docs.select("id", F.explode(_traits("jsn")).alias("trait"))
-    # Decimals add up to the same in any order, so equal documents get exactly equal risks.
-    log_odds = F.sum(F.col("weight").cast("decimal(18,9)")).cast("double")
-    weighed = lookup(traits, model, "trait", "inner")
-    return weighed.groupBy("id").agg((1 / (1 + F.exp(-log_odds))).alias("risk"))
+def score(model: PipelineModel, described: DataFrame) -> DataFrame:
+    """Replace `traits` by `risk`, the chance of refusal from 0 to 1. Nothing is shuffled."""
+    risk = vector_to_array(F.col("probability"))[1].alias("risk")
+    return model.transform(described).select(*described.columns, risk).drop("traits")

@@ -1,24 +1,29 @@
-"""Following parent links to their end, however long the chain."""
+"""Following parent links to their end, however long the chain.
+
+A walk starts at a `node` and has come `depth` steps, up to `top_id`, whose parent is `next`. It
+is open until it has a `state`.
+"""
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from docforge.operators.joins import keep_matching, lookup
+from docforge.operators.joins import lookup
 from docforge.operators.sets import union_all
 from docforge.storage import stage
 
 
 def _extend(walks: DataFrame, known: DataFrame) -> DataFrame:
-    """Continue each unfinished walk with the whole walk known for the node that it reaches next."""
+    """Continue each open walk with the whole walk known for the node that it reaches next."""
     ahead = F.struct("top_id", "depth", "next", "state").alias("ahead")
     joined = lookup(walks, known.select(F.col("node").alias("next"), ahead), "next")
-    return joined.select(
-        "node",
-        F.coalesce("ahead.top_id", "top_id").alias("top_id"),
-        F.coalesce(F.col("depth") + 1 + F.col("ahead.depth"), "depth").alias("depth"),
-        F.col("ahead.next").alias("next"),
-        F.when(F.col("ahead").isNull(), "dangling").otherwise(F.col("ahead.state")).alias("state"),
-    )
+    broken_off = F.when(F.col("ahead").isNull(), "dangling")
+    extended = {
+        "top_id": F.coalesce("ahead.top_id", "top_id"),
+        "depth": F.coalesce(F.col("depth") + 1 + F.col("ahead.depth"), "depth"),
+        "next": F.col("ahead.next"),
+        "state": F.coalesce("state", broken_off, "ahead.state"),
+    }
+    return joined.withColumns(extended).drop("ahead")
 
 
 def _finish(walks: DataFrame) -> DataFrame:
@@ -41,7 +46,7 @@ def _finish(walks: DataFrame) -> DataFrame:
 
 
 def trace_chains(rows: DataFrame, key: str = "id", parent_key: str = "parent_id") -> DataFrame:
-    """For each unique `key`: the row `top_id` at which its chain ends, `depth` steps away.
+    """Add, for each unique `key`, the row `top_id` at which its chain ends, `depth` steps away.
 
     `state` is `rooted` if that row has no parent, `dangling` if its parent does not exist, and
     `cyclic`, with neither top nor depth, if the chain runs into a loop.
@@ -50,17 +55,18 @@ def trace_chains(rows: DataFrame, key: str = "id", parent_key: str = "parent_id"
     part in them; the others, usually most, join in once at the end.
     """
     is_open = F.col("state").isNull()
-    walks = rows.select(
-        F.col(key).alias("node"),
-        F.col(key).alias("top_id"),
-        F.lit(0).cast("bigint").alias("depth"),
-        F.col(parent_key).alias("next"),
-        F.when(F.col(parent_key).isNull(), "rooted").alias("state"),
-    )
-    parents = _finish(keep_matching(walks, "node", walks.select("next")))
-    traced = walks.where(~is_open).unionByName(_extend(walks.where(is_open), parents))
-    return traced.select(
-        F.col("node").alias(key),
+    first_step = {
+        "node": F.col(key),
+        "top_id": F.col(key),
+        "depth": F.lit(0).cast("bigint"),
+        "next": F.col(parent_key),
+        "state": F.when(F.col(parent_key).isNull(), "rooted"),
+    }
+    walks = rows.withColumns(first_step)
+    pointed_to = rows.select(F.col(parent_key).alias("node")).distinct()
+    parents = _finish(walks.select(*first_step).join(pointed_to, "node", "left_semi"))
+    return _extend(walks, parents).select(
+        *rows.columns,
         F.coalesce("state", F.lit("cyclic")).alias("state"),
         F.when(~is_open, F.col("top_id")).alias("top_id"),
         F.when(~is_open, F.col("depth")).alias("depth"),

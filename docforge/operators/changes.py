@@ -31,17 +31,18 @@ def apply_changes(table: DataFrame, latest: DataFrame, key: str = "id") -> DataF
     return untouched.unionByName(latest.where(~is_delete()).select(*table.columns))
 
 
-def document_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """The bulk actions that turn one table of `key` and `jsn` into another.
+def document_changes(old: DataFrame, new: DataFrame, key: str, among: DataFrame) -> DataFrame:
+    """The bulk actions that turn one table of `key` and `jsn` into another, for the keys `among`.
 
-    `action` is `create`, `index` (replace) or `delete`; `jsn` is the new document.
+    `action` is `create`, `index` (replace) or `delete`; `jsn` is the new document. Old documents
+    are compared by their SHA-256 digests, so they are not shuffled.
     """
-    before = old.select(key, F.col("jsn").alias("old_jsn"))
-    both = before.join(new.select(key, "jsn"), key, "full")
+    before = old.select(key, F.sha2("jsn", 256).alias("old_digest"))
+    both = among.join(before, key, "left").join(new.select(key, "jsn"), key, "left")
     action = (
-        F.when(F.col("old_jsn").isNull(), "create")
+        F.when(F.col("old_digest").isNull(), "create")
         .when(F.col("jsn").isNull(), "delete")
         .otherwise("index")
     )
-    differing = both.where(~F.col("jsn").eqNullSafe(F.col("old_jsn")))
+    differing = both.where(~F.sha2("jsn", 256).eqNullSafe(F.col("old_digest")))
     return differing.select(key, action.alias("action"), "jsn")

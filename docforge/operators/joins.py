@@ -1,57 +1,20 @@
-"""A many-to-one join that stays balanced when a few keys hold most of the rows."""
+"""Many-to-one joins that stay balanced when a few keys hold most of the rows."""
 
-from collections import defaultdict
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
-
-KEY_SAMPLE_FRACTION = 0.01
-_SALT = "_salt"
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
+from docforge.operators.balance import every_salt, fits_broadcast, own_salt, split_width
 
-def hot_key_widths(rows: DataFrame, key: str, partitions: int) -> dict[int, list]:
-    """Keys that would overfill a shuffle partition, grouped by how many ways to split them.
-
-    A key is hot above half of one partition's fair share, so there are fewer than twice
-    `partitions` of them whatever the size of the data. They are found in a sample, which can
-    only affect balance, never results.
-    """
-    shares = 2 * partitions
-    sampled = rows.select(key).dropna().sample(KEY_SAMPLE_FRACTION, seed=0)
-    counts = dict(sampled.rollup(key).count().orderBy(F.desc("count")).take(shares + 1))
-    total = counts.pop(None, 0)
-    widths = defaultdict(list)
-    for value, count in counts.items():
-        if shares_filled := (count * shares - 1) // total:
-            widths[2 ** shares_filled.bit_length()].append(value)
-    return dict(widths)
+_FAMILY, _SALT = "_family", "_salt"
 
 
 def _salted_join(
     rows: DataFrame, table: DataFrame, key: str, how: str, keys_from: DataFrame
 ) -> DataFrame:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    width: Column = F.when(F.col(key).isNull(), 4 * partitions)
-    for ways, values in hot_key_widths(keys_from, key, partitions).items():
-        width = width.when(F.col(key).isin(values), ways)
-    width = width.otherwise(1)
-
-    # The salt depends on the row alone, so a task that is run again sends each row the same way.
-    hashable = [
-        field.name
-        for field in rows.schema
-        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
-    ]
-    spread = rows.withColumn(_SALT, F.pmod(F.xxhash64(*hashable), width).cast("int"))
-    copies = table.dropna(subset=key).withColumn(_SALT, F.explode(F.sequence(F.lit(0), width - 1)))
-    return spread.join(copies, [key, _SALT], how).drop(_SALT)
+    width = split_width(F.col(key), keys_from, key)
+    pieces = rows.withColumn(_SALT, own_salt(rows, width))
+    copies = table.where(F.col(key).isNotNull()).withColumn(_SALT, F.explode(every_salt(width)))
+    return pieces.join(copies, [key, _SALT], how).drop(_SALT)
 
 
 def lookup(
@@ -71,8 +34,8 @@ def lookup(
     - Otherwise both sides are shuffled. Rows with a hot or null key are spread over many
       partitions, and only the table rows of hot keys are copied to meet them.
 
-    `keys_from` is a cheaper DataFrame with the same values of `key` as `rows`, such as the scan
-    that `rows` started from. It saves running earlier joins just to look at the keys.
+    `keys_from` is a cheaper DataFrame that holds at least the values of `key` in `rows`, such as
+    the scan that `rows` started from. It saves running earlier joins just to look at the keys.
     """
     keys_from = rows if keys_from is None else keys_from
     if fits_broadcast(table):
@@ -82,7 +45,36 @@ def lookup(
     return _salted_join(rows, table, key, how, keys_from)
 
 
-def keep_matching(rows: DataFrame, key: str, values: DataFrame) -> DataFrame:
+def keep_matching(
+    rows: DataFrame, key: str, values: DataFrame, keys_from: DataFrame | None = None
+) -> DataFrame:
     """The rows, columns unchanged, whose `key` occurs in the one-column DataFrame `values`."""
     wanted = values.toDF(key).dropna().distinct()
-    return lookup(rows, wanted, key, "left_semi").select(*rows.columns)
+    return lookup(rows, wanted, key, "left_semi", keys_from).select(*rows.columns)
+
+
+def lookup_root(
+    rows: DataFrame,
+    value: Column,
+    name: str,
+    fk: str,
+    pk: str,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Add, as column `name`, the `value` of the root that `fk` points to in the same table.
+
+    A root is a row whose own `fk` is null. A self-join would compute `rows` twice. Instead, each
+    root is shuffled together with the rows that point to it, and hands them its value. A family
+    that is too large for one task is cut into pieces, each with a passing copy of its root.
+    """
+    keys_from = rows if keys_from is None else keys_from
+    is_root, family = F.col(fk).isNull(), F.coalesce(fk, pk)
+    width = F.lit(1) if fits_broadcast(keys_from) else split_width(family, keys_from, fk)
+    salts = F.when(is_root, every_salt(width)).otherwise(F.array(own_salt(rows, width)))
+    pieces = rows.select("*", family.alias(_FAMILY), F.explode(salts).alias(_SALT))
+    # Shuffling first keeps `value`, which repeats a root's other columns, out of the shuffle.
+    together = pieces.repartition(_FAMILY, _SALT)
+    offer = F.first(F.when(is_root, value), ignorenulls=True)
+    handed = F.when(~is_root, offer.over(Window.partitionBy(_FAMILY, _SALT)))
+    is_copy = is_root & (F.col(_SALT) > 0)
+    return together.withColumn(name, handed).where(~is_copy).drop(_FAMILY, _SALT)

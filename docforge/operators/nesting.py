@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docforge.operators.joins import lookup
+from docforge.operators.joins import lookup, lookup_root
 
 
 def root_rows(rows: DataFrame, parent_key: str = "parent_id") -> DataFrame:
@@ -13,13 +13,6 @@ def root_rows(rows: DataFrame, parent_key: str = "parent_id") -> DataFrame:
     return rows.where(F.col(parent_key).isNull())
 
 
-def distinct_links(bridge: DataFrame) -> DataFrame:
-    """Each link with both its ends once. No salt could spread a flood of identical rows."""
-    for end in bridge.columns:
-        bridge = bridge.where(F.col(end).isNotNull())
-    return bridge.distinct()
-
-
 def resolve_bridge(bridge: DataFrame, dimension: DataFrame, fk: str, pk: str = "id") -> DataFrame:
     """Give each link of a many-to-many table the columns of the row it points to.
 
@@ -94,3 +87,14 @@ def embed_parent(
 ) -> DataFrame:
     """Add, as column `parent`, the document of each row's parent. This goes one level deep."""
     return embed_lookup(rows, parents, parent_key, "parent", pk, keys_from)
+
+
+def embed_own_parent(
+    rows: DataFrame,
+    document: Column,
+    parent_key: str = "parent_id",
+    pk: str = "id",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """As `embed_parent`, where the parents are the roots among `rows` that have a `document`."""
+    return lookup_root(rows, document, "parent", parent_key, pk, keys_from)

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from docforge.functions import bulk
 from docforge.functions.json_text import STRICT, is_json, variant_integer, variant_string
 
+# What an item says about its document. Variants keep the types that the values really have.
+_RESULT = "struct<_id:variant,status:variant,error:variant>"
+
 
 class BulkResponseError(RuntimeError):
     """The endpoint did not accept a request, or its reply could not be read."""
@@ -91,39 +94,44 @@ def _item_elements(content: str) -> Column:
     )
 
 
-def response_items(responses: DataFrame) -> DataFrame:
-    """One row per answered document of each readable 200 response, in place of its body.
-
-    An item is an element of `items` with one key, the action, over an object with an integer
-    status. Rows gain `pos`, `action`, `doc_id`, `item_status`, `error_type` and `error_reason`,
-    and the variants `item` and `error`.
-    """
-
-    def field(path: str) -> Column:
-        return F.try_variant_get("result", f"$.{path}", "variant")
+def _items(responses: DataFrame, is_wanted: Column) -> DataFrame:
+    def error_text(field: str) -> Column:
+        return variant_string(F.try_variant_get("result.error", f"$.{field}", "variant"))
 
-    readable = responses.where((F.col("status") == bulk.OK) & is_json("content"))
-    elements = readable.select("*", F.posexplode(_item_elements("content")).alias("pos", "item"))
-    keyed = elements.withColumn("by_action", F.col("item").try_cast("map<string,variant>"))
+    # As a filter, the checks on the body would be pushed into the scan, ahead of any spreading.
+    listed = F.when(is_wanted & is_json("content"), _item_elements("content"))
+    answered = responses.where(F.col("status") == bulk.OK)
+    elements = answered.select("*", F.posexplode(listed).alias("pos", "item"))
+    keyed = elements.withColumn("by_action", F.col("item").try_cast(f"map<string,{_RESULT}>"))
     single = F.when(F.size("by_action") == 1, F.col("by_action"))
     items = keyed.select("*", F.explode(single).alias("action", "result")).withColumns(
         {
-            "doc_id": variant_string(field("_id")),
-            "item_status": variant_integer(field("status"), "int"),
-            "error_type": variant_string(field("error.type")),
-            "error_reason": variant_string(field("error.reason")),
-            "error": field("error"),
+            "doc_id": variant_string(F.col("result._id")),
+            "item_status": variant_integer(F.col("result.status"), "int"),
+            "error_type": error_text("type"),
+            "error_reason": error_text("reason"),
+            "error": F.col("result.error"),
         }
     )
     return items.where(F.col("item_status").isNotNull()).drop("content", "by_action", "result")
 
 
+def response_items(responses: DataFrame) -> DataFrame:
+    """One row per answered document of each readable 200 response, in place of its body.
+
+    An item is an element of `items` with one key, the action, over an object with an integer
+    status. Rows gain `pos`, `action`, `doc_id`, `item_status`, `error_type` and `error_reason`,
+    and the variants `item` and `error`.
+    """
+    return _items(responses, F.lit(True))
+
+
 def failed_items(responses: DataFrame, actions: Sequence[str] | None = None) -> DataFrame:
     """The items that were not newly created, of any action or only of those in `actions`.
 
     Only responses that report errors are unnested.
     """
-    items = response_items(responses.where(bulk.reports_item_errors("content")))
+    items = _items(responses, bulk.reports_item_errors("content"))
     failed = items.where(F.col("item_status") != bulk.CREATED)
     return failed if actions is None else failed.where(F.col("action").isin(*actions))
 

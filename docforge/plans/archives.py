@@ -7,12 +7,13 @@ from docforge.functions.columns import or_zero
 from docforge.functions.text import byte_length
 from docforge.operators import batching
 from docforge.operators.batching import DEFAULT_BATCH_SIZE
+from docforge.operators.joins import keep_matching
 from docforge.operators.sequence import assign_group_sequence
 from docforge.plans import tweet_model as model
 from docforge.plans.exports import request_report
 from docforge.plans.tweet_model import TWEET_INDEX
 from docforge.sinks import bulk
-from docforge.sinks.bulk_files import write_bulk_files
+from docforge.sinks.bulk_files import write_bulk_files, write_request_table
 from docforge.sinks.endpoint import Endpoint
 from docforge.sources.bulk_files import load_bulk_files, read_bodies, read_requests
 from docforge.sources.tables import TweetSources, load_sources
@@ -64,9 +65,10 @@ def daily_index_batches(
     index_prefix: str = TWEET_INDEX,
     batch_size: int = DEFAULT_BATCH_SIZE,
 ) -> DataFrame:
-    """Write requests for one index per day to `<output>/daily_requests`, and list them.
+    """Write requests for one index per day to the table `<output>/daily_requests`, and list them.
 
-    Tweets without a time go to the index `<index_prefix>-undated`.
+    Tweets without a time go to the index `<index_prefix>-undated`. Each index has a folder of its
+    own. A rerun replaces the folders of the days that it has tweets for, and leaves the others.
     """
     path = child(output_folder(spark, output), "daily_requests")
     sources = load_sources(spark, location)
@@ -79,13 +81,13 @@ def daily_index_batches(
     documents = model.tweet_documents(sources, labels=labels)
     framed = batching.frame_actions(documents, "jsn", F.col("index_name"), "tweet_id")
     keys = ["index_name", "batch_id"]
-    write_bulk_files(batching.pack_requests(framed, keys), path, keys)
-    return read_requests(spark, path).select(
+    stored = write_request_table(batching.pack_requests(framed, keys, id_col="tweet_id"), path)
+    return keep_matching(stored.drop("request"), "index_name", routes.select("index_name")).select(
         *keys,
         F.col("first_id").alias("first_tweet_id"),
         F.col("last_id").alias("last_tweet_id"),
         "n_docs",
-        byte_length("request").alias("n_bytes"),
+        "n_bytes",
     )
 
 
@@ -107,13 +109,20 @@ def read_tweet_archive(spark: SparkSession, location: str, output: str | None =
 
 
 def send_archive(
-    spark: SparkSession, location: str, output: str | None = None, endpoint: Endpoint | None = None
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    endpoint: Endpoint | None = None,
+    from_table: bool = False,
 ) -> DataFrame:
-    """Post a folder of archived requests as they are, and report on each. A rerun resumes."""
+    """Post a folder of archived requests as they are, and report on each. A rerun resumes.
+
+    The folder holds bulk files, or with `from_table` a table such as `daily_requests` or `given_up`.
+    """
     output, endpoint = output_folder(spark, output), endpoint or Endpoint.dry_run()
-    requests = read_requests(spark, location)
+    requests = spark.read.parquet(location) if from_table else read_requests(spark, location)
     n_requests, last_batch_id = requests.agg(F.count("*"), or_zero(F.max("batch_id"))).first()
-    width = bulk.wave_width(n_requests, last_batch_id, endpoint)
+    width = bulk.wave_width(n_requests, last_batch_id, endpoint.n_senders(spark))
     report = request_report(bulk.deliver(requests, endpoint, output, width))
     return report.select(
         "index_name", "batch_id", "n_docs", "n_bytes", "status", "n_failed", "outcome"

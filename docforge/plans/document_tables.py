@@ -3,6 +3,8 @@
 Each table is replaced in full, so a job can be rerun at any time, also after a stop.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,15 @@ from docforge.functions.columns import or_zero
 from docforge.functions.text import byte_length
 from docforge.operators.sets import stack
 from docforge.plans import tweet_model as model
+from docforge.session import concurrently
 from docforge.sinks.tables import refresh_table
-from docforge.sources.tables import TweetSources, load_sources, read_table, require_unique_ids
+from docforge.sources.tables import (
+    TweetSources,
+    load_sources,
+    read_table,
+    read_tables,
+    require_unique_ids,
+)
 from docforge.storage import child, output_folder
 
 # The names of the stored tables.
@@ -35,13 +44,13 @@ def account_documents(spark: SparkSession, location: str, output: str | None = N
 
 def mentions_by_tweet(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Store, per tweet, the distinct documents of the accounts that it mentions."""
-    links, accounts = (read_table(spark, location, t) for t in ("tweet_mentions", "accounts"))
+    links, accounts = read_tables(spark, location, "tweet_mentions", "accounts")
     return _store(model.mentions_by_tweet(links, accounts), output, MENTIONS_TABLE)
 
 
 def hashtags_by_tweet(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Store, per tweet, its distinct hashtag values."""
-    links, hashtags = (read_table(spark, location, t) for t in ("tweet_hashtags", "hashtags"))
+    links, hashtags = read_tables(spark, location, "tweet_hashtags", "hashtags")
     return _store(model.hashtags_by_tweet(links, hashtags), output, HASHTAGS_TABLE)
 
 
@@ -56,22 +65,19 @@ def tweet_documents(spark: SparkSession, location: str, output: str | None = Non
     """Store one nested document per tweet, numbered from 1, without storing its parts."""
     sources = load_sources(spark, location)
     documents = model.tweet_documents(sources, labels=model.tweet_sequence(sources.tweets))
-    return _store(documents.drop("has_parent"), output, TWEETS_TABLE)
+    return _store(documents.drop("has_parent"), output, TWEETS_TABLE).drop("embeddable")
 
 
-def store_parts(
-    sources: TweetSources, output: str, all_roots: bool = False
-) -> tuple[model.DocumentParts, DataFrame]:
-    """Replace the four tables of what tweets embed. Returns the parts and the parents as stored."""
+def store_parts(sources: TweetSources, output: str) -> model.DocumentParts:
+    """Replace the tables of authors, mentions and hashtags, and return them as stored."""
     planned = model.DocumentParts.of(sources)
-    parts = model.DocumentParts(
-        _store(planned.authors, output, ACCOUNTS_TABLE),
-        _store(planned.mentions, output, MENTIONS_TABLE),
-        _store(planned.hashtags, output, HASHTAGS_TABLE),
-        sources.countries,
+    stored = concurrently(
+        sources.tweets.sparkSession,
+        partial(_store, planned.authors, output, ACCOUNTS_TABLE),
+        partial(_store, planned.mentions, output, MENTIONS_TABLE),
+        partial(_store, planned.hashtags, output, HASHTAGS_TABLE),
     )
-    parents = model.parent_documents(sources.tweets, parts, all_roots)
-    return parts, _store(parents, output, PARENTS_TABLE)
+    return model.DocumentParts(*stored, sources.countries)
 
 
 def build_tables(
@@ -79,16 +85,23 @@ def build_tables(
 ) -> dict[str, DataFrame]:
     """Replace all five tables in `output` and return them by name.
 
-    Later tables read the earlier ones from storage, so no part is computed twice.
+    Nothing is computed twice: the tweet documents read their parts from storage, and the parents
+    are a selection of the tweet documents.
     """
-    parts, parents = store_parts(sources, output, all_roots)
-    documents = model.assemble(sources.tweets, parts, parents, model.tweet_sequence(sources.tweets))
+    parts, sequence = concurrently(
+        sources.tweets.sparkSession,
+        partial(store_parts, sources, output),
+        partial(model.tweet_sequence, sources.tweets),
+    )
+    assembled = model.assemble(sources.tweets, parts, all_roots, sequence)
+    documents = _store(assembled.drop("has_parent"), output, TWEETS_TABLE)
+    parents = documents.where("embeddable").select("tweet_id", "jsn")
     return {
         ACCOUNTS_TABLE: parts.authors,
         MENTIONS_TABLE: parts.mentions,
         HASHTAGS_TABLE: parts.hashtags,
-        PARENTS_TABLE: parents,
-        TWEETS_TABLE: _store(documents.drop("has_parent"), output, TWEETS_TABLE),
+        PARENTS_TABLE: _store(parents, output, PARENTS_TABLE),
+        TWEETS_TABLE: documents,
     }
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from docforge.functions.columns import or_zero
 from docforge.operators.batching import DEFAULT_BATCH_SIZE, require_positive
 from docforge.operators.changes import latest_per_key
-from docforge.operators.responses import classify_responses, failed_items, response_items
+from docforge.operators.responses import classify_responses, response_items
 from docforge.plans.document_tables import TWEETS_TABLE, build_tables
 from docforge.plans.staged_documents import DOCS_INDEX
 from docforge.plans.tweet_model import TWEET_INDEX
@@ -26,11 +26,11 @@ def has_content(document: bytes) -> bool:
     return document.startswith(b'{"content":')
 
 
-def request_report(responses: DataFrame) -> DataFrame:
-    """One row per request of an export's log: its last `status` and `outcome`, and `n_failed`."""
-    outcomes = classify_responses(responses).drop("content")
+def request_report(delivery: bulk.Delivery) -> DataFrame:
+    """One row per request of an export: its last `status` and `outcome`, and `n_failed`."""
+    outcomes = classify_responses(delivery.responses).drop("content", "request")
     last = latest_per_key(outcomes, bulk.REQUEST_KEY, "response_id")
-    failures = failed_items(responses).groupBy("response_id").agg(F.count("*").alias("n_failed"))
+    failures = delivery.refused.groupBy("response_id").agg(F.count("*").alias("n_failed"))
     return last.join(failures, "response_id", "left").withColumn("n_failed", or_zero("n_failed"))
 
 
@@ -66,8 +66,8 @@ def export_tweets(
     output, endpoint = output_folder(spark, output), endpoint or Endpoint.dry_run(has_content)
     sources = load_sources(spark, location, file_format, check_ids=True)
     documents = build_tables(sources, output, all_roots)[TWEETS_TABLE]
-    responses = bulk.export_documents(documents, endpoint, index, output, batch_size, "tweet_id")
-    return request_report(responses).select(
+    delivery = bulk.export_documents(documents, endpoint, index, output, batch_size, "tweet_id")
+    return request_report(delivery).select(
         "batch_id",
         F.col("first_id").alias("first_tweet_id"),
         F.col("last_id").alias("last_tweet_id"),
@@ -94,8 +94,8 @@ def export_documents(
     """
     output, endpoint = output_folder(spark, output), endpoint or Endpoint.dry_run()
     docs = read_table(spark, location, table, schema=SCHEMAS["docs"])
-    responses = bulk.export_documents(docs, endpoint, index, output, batch_size)
-    answers = response_items(responses).select(
+    delivery = bulk.export_documents(docs, endpoint, index, output, batch_size)
+    answers = response_items(delivery.responses).select(
         F.col("doc_id").try_cast("bigint").alias("id"), "batch_id", "pos", "item_status"
     )
     return docs.select("id").join(answers, "id", "left")
@@ -113,4 +113,5 @@ def export_attempts(
     """As `export_documents`, but report per request what it took, over retries and reruns."""
     output, endpoint = output_folder(spark, output), endpoint or Endpoint.dry_run()
     docs = read_table(spark, location, table, schema=SCHEMAS["docs"])
-    return attempt_report(bulk.export_documents(docs, endpoint, index, output, batch_size))
+    delivery = bulk.export_documents(docs, endpoint, index, output, batch_size)
+    return attempt_report(delivery.responses)

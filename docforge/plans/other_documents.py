@@ -8,9 +8,10 @@ from docforge.functions.columns import or_zero
 from docforge.functions.json_text import json_object, json_string, to_sparse_json
 from docforge.functions.text import clean_text, iso_time
 from docforge.operators import nesting, shaping
+from docforge.operators.balance import spread
 from docforge.operators.joins import lookup
 from docforge.plans import tweet_model as model
-from docforge.sources.tables import read_table
+from docforge.sources.tables import read_table, read_tables
 
 
 def account_timeline_documents(spark: SparkSession, location: str, latest: int = 10) -> DataFrame:
@@ -40,9 +41,8 @@ def account_timeline_documents(spark: SparkSession, location: str, latest: int =
 
 def hashtag_documents(spark: SparkSession, location: str) -> DataFrame:
     """One document per hashtag value in use, with how often, where and when it was last used."""
-    hashtags, links, tweets, countries = (
-        read_table(spark, location, table)
-        for table in ("hashtags", "tweet_hashtags", "tweets", "countries")
+    hashtags, links, tweets, countries = read_tables(
+        spark, location, "hashtags", "tweet_hashtags", "tweets", "countries"
     )
     uses = model.linked_hashtags(links, hashtags.dropna()).select("tweet_id", "value")
     facts = tweets.select(F.col("id").alias("tweet_id"), "happended_at", "country_id")
@@ -61,9 +61,8 @@ def hashtag_documents(spark: SparkSession, location: str) -> DataFrame:
 
 def order_documents(spark: SparkSession, location: str) -> DataFrame:
     """One document per order, with its customer and its lines' distinct parts and suppliers."""
-    orders, customer, nation, lineitem, part, supplier = (
-        read_table(spark, location, table)
-        for table in ("orders", "customer", "nation", "lineitem", "part", "supplier")
+    orders, customer, nation, lineitem, part, supplier = read_tables(
+        spark, location, "orders", "customer", "nation", "lineitem", "part", "supplier"
     )
     located = nesting.flatten_lookup(
         customer, nation, "c_nationkey", {"nation": "n_name"}, pk="n_nationkey"
@@ -73,7 +72,7 @@ def order_documents(spark: SparkSession, location: str) -> DataFrame:
     suppliers = shaping.build_documents(supplier, {"name": "s_name", "nation_key": "s_nationkey"})
 
     def lines_to(dimension: DataFrame, fk: str, pk: str) -> DataFrame:
-        lines = lineitem.select(F.col("l_orderkey").alias("o_orderkey"), fk)
+        lines = spread(lineitem.select(F.col("l_orderkey").alias("o_orderkey"), fk), "o_orderkey")
         return nesting.resolve_bridge(lines, dimension, fk, pk)
 
     rows = nesting.embed_lookup(orders, customers, "o_custkey", "customer", pk="c_custkey")
@@ -102,7 +101,7 @@ def event_documents(spark: SparkSession, location: str) -> DataFrame:
         "value": json_text.json_float("value"),
         "props": sound_props,
     }
-    encoded = read_table(spark, location, "events").withColumns(fields)
+    encoded = spread(read_table(spark, location, "events")).withColumns(fields)
     return encoded.select(
         "event_id",
         iso_time("ts").alias("ts_text"),

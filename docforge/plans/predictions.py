@@ -1,5 +1,6 @@
 """Jobs that train a model and apply it. Both hold out some labelled rows to judge the model by."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from docforge.operators.shaping import geojson_column
 from docforge.plans.recovery import logged_items, sendable_docs
 from docforge.plans.staged_documents import DOCS_INDEX
 from docforge.sinks.tables import refresh_table
-from docforge.sources.tables import read_table
+from docforge.sources.tables import read_tables
 from docforge.storage import child, output_folder, stage
 
 HELD_OUT_FRACTION = 0.2
@@ -38,22 +39,22 @@ def predict_rejections(
     was_refused = F.bool_or(F.col("item_status") == bulk.BAD_DOCUMENT)
     refused = F.when(was_refused, True).when(F.bool_or(bulk.is_stored("item_status")), False)
     labels = logged_items(spark, location, index).groupBy("doc_id").agg(refused.alias("refused"))
-    labelled = sendable_docs(spark, location).join(stage(labels), "doc_id", "left")
+    described = rejections.describe(sendable_docs(spark, location))
+    labelled = stage(described.join(labels, "doc_id", "left").drop("doc_id"))
     docs, training = _split(labelled, "id", "refused", seed)
-    model_path = child(output_folder(spark, output), "rejection_model")
-    refresh_table(rejections.train(training), model_path)
-    risks = score_documents(spark, location, model_path)
-    return docs.select("id", "refused", "held_out").join(risks, "id")
+    model = rejections.train(training, child(output_folder(spark, output), "rejection_model"))
+    return rejections.score(model, docs)
 
 
 def score_documents(spark: SparkSession, location: str, model_path: str) -> DataFrame:
     """The `risk` of refusal for each staged document, by a model stored earlier."""
-    return rejections.score(spark.read.parquet(model_path), sendable_docs(spark, location))
+    described = rejections.describe(sendable_docs(spark, location).drop("doc_id"))
+    return rejections.score(PipelineModel.load(model_path), described)
 
 
 def infer_country(spark: SparkSession, location: str, seed: int = 0) -> DataFrame:
     """Predict a country for every tweet located at a point, from the tweets that name theirs."""
-    tweets, countries = (read_table(spark, location, t) for t in ("tweets", "countries"))
+    tweets, countries = read_tables(spark, location, "tweets", "countries")
     located = geojson_column(tweets.where(F.col("location").isNotNull()))
     point = F.when(F.col("geometry_type") == "Point", geometry.positions("geojson"))
     points = located.withColumn("position", F.explode(point)).select(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from docforge.functions import bulk
 from docforge.functions.columns import is_true, or_zero
 from docforge.operators import batching
+from docforge.operators.balance import spread
 from docforge.operators.delivery_history import batch_attempts, document_states
 from docforge.operators.responses import distinct_responses, response_items, response_outcomes
 from docforge.operators.sequence import assign_sequence
@@ -23,7 +24,7 @@ def logged_items(spark: SparkSession, location: str, index: str | None = None) -
     log = read_table(spark, location, "responses")
     if index is not None:
         log = log.where(F.col("index_name") == index)
-    return response_items(distinct_responses(log))
+    return response_items(distinct_responses(spread(log, "response_id")))
 
 
 def sendable_docs(spark: SparkSession, location: str) -> DataFrame:
@@ -78,7 +79,7 @@ def dead_letter_tweets(
     errors = refused.select(F.col("doc_id").alias("tweet_id"), "latest.*")
     errors = stage(errors.drop("received_at", "pos"))
     documents = documents_for(load_sources(spark, location), errors.select("tweet_id"))
-    letters = errors.join(documents.select("tweet_id", "jsn"), "tweet_id")
+    letters = errors.join(documents, "tweet_id")
     return refresh_table(letters, child(output_folder(spark, output), "dead_letters"))
 
 

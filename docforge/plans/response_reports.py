@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from docforge.operators import delivery_history as history
 from docforge.operators import responses as triage
+from docforge.operators.balance import spread
 from docforge.sources.tables import read_table
 
 
 def _log(spark: SparkSession, location: str) -> DataFrame:
-    return read_table(spark, location, "responses")
+    return spread(read_table(spark, location, "responses"), "response_id")
 
 
 def _failed(spark: SparkSession, location: str, actions: Sequence[str] | None = None) -> DataFrame:
@@ -20,8 +21,8 @@ def _failed(spark: SparkSession, location: str, actions: Sequence[str] | None =
 
 def flag_bad_responses(spark: SparkSession, location: str) -> DataFrame:
     """For every response, whether its status is anything but 200."""
-    statuses = triage.distinct_responses(_log(spark, location).select("response_id", "status"))
-    return triage.flag_bad_responses(statuses)
+    statuses = read_table(spark, location, "responses").select("response_id", "status")
+    return triage.flag_bad_responses(triage.distinct_responses(statuses))
 
 
 def flag_item_errors(spark: SparkSession, location: str) -> DataFrame:

@@ -9,20 +9,21 @@ from docforge.sources.tables import load_sources, read_table
 from docforge.storage import stage
 
 
-def _descendants(tweets: DataFrame) -> DataFrame:
-    """`id`, `top_id` and `depth` of the retweets whose chain leads to an original tweet."""
-    return trace_chains(tweets).where((F.col("state") == "rooted") & (F.col("depth") > 0))
+def _descendants(tweets: DataFrame, *columns: str) -> DataFrame:
+    """`columns`, `top_id` and `depth` of the retweets whose chain leads to an original tweet."""
+    traced = trace_chains(tweets.select("id", "parent_id", *columns))
+    return traced.where((F.col("state") == "rooted") & F.col("parent_id").isNotNull())
 
 
 def retweet_roots(spark: SparkSession, location: str) -> DataFrame:
     """For every tweet, where its chain of parents ends, or that it breaks off or loops."""
-    return trace_chains(read_table(spark, location, "tweets")).withColumnRenamed("id", "tweet_id")
+    traced = trace_chains(read_table(spark, location, "tweets").select("id", "parent_id"))
+    return traced.select(F.col("id").alias("tweet_id"), "state", "top_id", "depth")
 
 
 def cascade_sizes(spark: SparkSession, location: str) -> DataFrame:
     """Per original tweet that has retweets, the size, depth and authors of its whole tree."""
-    tweets = read_table(spark, location, "tweets")
-    members = _descendants(tweets).join(tweets.select("id", "author_id"), "id")
+    members = _descendants(read_table(spark, location, "tweets"), "author_id")
     return members.groupBy(F.col("top_id").alias("root_id")).agg(
         F.count_if(F.col("depth") == 1).alias("n_direct"),
         F.count("*").alias("n_descendants"),
@@ -33,16 +34,16 @@ def cascade_sizes(spark: SparkSession, location: str) -> DataFrame:
 
 def tweet_documents_all_roots(spark: SparkSession, location: str) -> DataFrame:
     """Tweet documents in which a parent needs neither mentions nor hashtags to be embedded."""
-    return model.tweet_documents(load_sources(spark, location), all_roots=True)
+    documents = model.tweet_documents(load_sources(spark, location), all_roots=True)
+    return documents.select("tweet_id", "has_parent", "jsn")
 
 
 def tweet_documents_with_origin(spark: SparkSession, location: str) -> DataFrame:
     """Tweet documents whose `parent` is the original at the top of the chain, however far up."""
     sources = load_sources(spark, location)
-    origins = _descendants(sources.tweets).select(
-        F.col("id").alias("tweet_id"), F.col("top_id").alias("origin_id")
-    )
+    origins = stage(_descendants(sources.tweets).select("id", "top_id").toDF("tweet_id", "origin_id"))
     parts = model.DocumentParts.of(sources)
-    roots = model.parent_documents(sources.tweets, parts, all_roots=True)
-    documents = model.assemble(sources.tweets, parts, roots, stage(origins), parent_key="origin_id")
-    return documents.drop("has_parent")
+    documents = model.assemble(
+        sources.tweets, parts, all_roots=True, labels=origins, parent_key="origin_id"
+    )
+    return documents.select("tweet_id", "origin_id", "jsn")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from docforge.functions.text import byte_length
 from docforge.operators import batching, profiling, sequence, shaping
+from docforge.operators.balance import spread
 from docforge.operators.batching import DEFAULT_BATCH_SIZE
 from docforge.operators.quality import DEFAULT_MAX_BYTES, document_verdict
 from docforge.operators.sets import union_all
@@ -72,12 +73,12 @@ def byte_limited_batches(
 
 def sparse_json(spark: SparkSession, location: str) -> DataFrame:
     """Each document without its null fields, and how many it had."""
-    return shaping.sparse_json(read_table(spark, location, "docs")).drop("jsn")
+    return shaping.sparse_json(spread(read_table(spark, location, "docs"))).drop("jsn")
 
 
 def mapping_profile(spark: SparkSession, location: str) -> DataFrame:
     """The fields and types that occur, with the type conflicts that an index would refuse."""
-    return profiling.mapping_profile(read_table(spark, location, "docs"))
+    return profiling.mapping_profile(spread(read_table(spark, location, "docs")))
 
 
 def validate_documents(

@@ -10,7 +10,7 @@ from docforge.plans.staged_documents import DOCS_INDEX
 from docforge.sinks.bulk import send_bulk
 from docforge.sinks.endpoint import Endpoint
 from docforge.sinks.tables import refresh_table
-from docforge.sources.tables import load_sources, read_table
+from docforge.sources.tables import load_sources, read_table, read_tables
 from docforge.storage import child, output_folder
 
 
@@ -25,21 +25,21 @@ def original_tweets(spark: SparkSession, location: str) -> DataFrame:
 
 def resolved_hashtag_links(spark: SparkSession, location: str) -> DataFrame:
     """Every link to a known hashtag, repeats included, with the hashtag's value."""
-    links, hashtags = (read_table(spark, location, t) for t in ("tweet_hashtags", "hashtags"))
+    links, hashtags = read_tables(spark, location, "tweet_hashtags", "hashtags")
     resolved = nesting.resolve_bridge(links, hashtags, "hashtag_id")
     return resolved.select("tweet_id", "hashtag_id", "value")
 
 
 def tagged_tweets(spark: SparkSession, location: str) -> DataFrame:
     """Only the tweets that have hashtags, with their array."""
-    links, hashtags = (read_table(spark, location, t) for t in ("tweet_hashtags", "hashtags"))
+    links, hashtags = read_tables(spark, location, "tweet_hashtags", "hashtags")
     arrays = model.hashtags_by_tweet(links, hashtags).withColumnRenamed("jsn", "hashtags")
     return nesting.attach_required(_tweets(spark, location, "parent_id"), arrays, "tweet_id")
 
 
 def tweets_with_mentions(spark: SparkSession, location: str) -> DataFrame:
     """Every tweet with its array of mentions, which is null if it has none."""
-    links, accounts = (read_table(spark, location, t) for t in ("tweet_mentions", "accounts"))
+    links, accounts = read_tables(spark, location, "tweet_mentions", "accounts")
     arrays = model.mentions_by_tweet(links, accounts).withColumnRenamed("jsn", "mentions")
     return nesting.attach_optional(_tweets(spark, location, "parent_id"), arrays, "tweet_id")
 
@@ -78,7 +78,7 @@ def countries_by_author(spark: SparkSession, location: str) -> DataFrame:
 
 def mentioned_names(spark: SparkSession, location: str) -> DataFrame:
     """Per tweet, the distinct screen names that it mentions, uncleaned, as a JSON array."""
-    links, accounts = (read_table(spark, location, t) for t in ("tweet_mentions", "accounts"))
+    links, accounts = read_tables(spark, location, "tweet_mentions", "accounts")
     named = nesting.resolve_bridge(links, accounts.select("id", "screen_name"), "account_id")
     nested = nesting.nest_values(named, "tweet_id", "screen_name")
     return shaping.serialize_documents(nested, "screen_name")
@@ -124,9 +124,9 @@ def post_staged_documents(
 ) -> DataFrame:
     """Post the staged documents, or rehearse that, and return the replies without judging them."""
     requests = batching.request_batches(read_table(spark, location, "docs"), index, id_col="id")
-    responses = send_bulk(
+    sent = send_bulk(
         requests.withColumn("index_name", F.lit(index)),
         endpoint or Endpoint.dry_run(),
         child(output_folder(spark, output), "responses"),
     )
-    return responses.select("batch_id", "n_docs", "n_bytes", "status", "content")
+    return sent.responses.select("batch_id", "n_docs", "n_bytes", "status", "content")

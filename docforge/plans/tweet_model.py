@@ -3,10 +3,10 @@
 A document holds the tweet's own fields, its author, the distinct accounts it mentions, its
 distinct hashtags, its country and, for a retweet, the document of the original. It holds no ids.
 Each link table is folded to one row per tweet before it meets the tweets, so mentions and
-hashtags never multiply each other.
+hashtags never multiply each other. Originals and retweets are built in the same pass.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +16,10 @@ from docforge.functions.geometry import wkt_to_geojson
 from docforge.functions.json_text import json_object, json_string, json_time, to_sparse_json
 from docforge.functions.text import clean_text
 from docforge.operators import nesting, shaping
+from docforge.operators.balance import spread
 from docforge.operators.joins import keep_matching
 from docforge.operators.sequence import assign_sequence
-from docforge.sources.schemas import ACCOUNTS, LONG, TEXT, columns
+from docforge.sources.schemas import ACCOUNTS, LONG, TEXT, TWEETS, columns
 from docforge.sources.tables import TweetSources
 from docforge.storage import stage
 
@@ -57,14 +58,14 @@ def account_documents(accounts: DataFrame) -> DataFrame:
 
 
 def mentioned_accounts(tweet_mentions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each distinct mention of a known account, with that account's profile as `doc`."""
+    """Each mention of a known account, with that account's profile as `doc`."""
     profiles = account_profiles(accounts).select("id", "doc")
-    return nesting.resolve_bridge(nesting.distinct_links(tweet_mentions), profiles, "account_id")
+    return nesting.resolve_bridge(tweet_mentions.dropna(), profiles, "account_id")
 
 
 def linked_hashtags(tweet_hashtags: DataFrame, hashtags: DataFrame) -> DataFrame:
-    """Each distinct link to a known hashtag, with that hashtag's `value`."""
-    return nesting.resolve_bridge(nesting.distinct_links(tweet_hashtags), hashtags, "hashtag_id")
+    """Each link to a known hashtag, with that hashtag's `value`."""
+    return nesting.resolve_bridge(tweet_hashtags.dropna(), hashtags, "hashtag_id")
 
 
 def _array_documents(nested: DataFrame, array: str, length: str) -> DataFrame:
@@ -105,26 +106,34 @@ class DocumentParts:
         )
 
 
-def _with_parts(tweets: DataFrame, parts: DocumentParts, links_required: bool) -> DataFrame:
-    rows = tweets.withColumnRenamed("id", "tweet_id")
-    rows = nesting.flatten_lookup(rows, parts.countries, "country_id", COUNTRY_FIELDS)
-    rows = nesting.embed_lookup(rows, parts.authors, "author_id", "author", keys_from=tweets)
-    # The joins on tweet_id come last and next to each other, so they share one shuffle.
+def _fields(
+    tweets: DataFrame,
+    parts: DocumentParts,
+    labels: DataFrame | None = None,
+    links_required: bool = False,
+) -> DataFrame:
+    """One row per `tweet_id`, with every field of its document but the parent as JSON text."""
+    rows = spread(tweets.withColumnRenamed("id", "tweet_id"), "tweet_id")
+    # The joins on tweet_id stand next to each other, so they share one shuffle.
     attach = nesting.attach_required if links_required else nesting.attach_optional
-    for name, arrays in (("mentions", parts.mentions), ("hashtags", parts.hashtags)):
+    for name, arrays in (("hashtags", parts.hashtags), ("mentions", parts.mentions)):
         rows = attach(rows, arrays.select("tweet_id", F.col("jsn").alias(name)), "tweet_id")
-    return rows
+    if labels is not None:
+        rows = nesting.attach_optional(rows, labels, "tweet_id")
+    rows = nesting.embed_lookup(rows, parts.authors, "author_id", "author", keys_from=tweets)
+    countries = parts.countries.withColumns({c: json_string(c) for c in COUNTRY_FIELDS.values()})
+    rows = nesting.flatten_lookup(rows, countries, "country_id", COUNTRY_FIELDS, keys_from=tweets)
+    return rows.withColumns(
+        {
+            "content": json_string(clean_text("content")),
+            "location": wkt_to_geojson("location"),
+            "happended_at": json_time("happended_at"),
+        }
+    )
 
 
 def _document(shape: T.StructType) -> Column:
-    """The JSON of a row from `_with_parts`. Embedded parts and counters are JSON as they stand."""
-    encoded = {
-        "content": json_string(clean_text("content")),
-        "location": wkt_to_geojson("location"),
-        "happended_at": json_time("happended_at"),
-        **{name: json_string(name) for name in COUNTRY_FIELDS},
-    }
-    return json_object({name: encoded.get(name, name) for name in shape.names})
+    return json_object({name: name for name in shape.names}).alias("jsn")
 
 
 def parent_documents(tweets: DataFrame, parts: DocumentParts, all_roots: bool = False) -> DataFrame:
@@ -133,8 +142,8 @@ def parent_documents(tweets: DataFrame, parts: DocumentParts, all_roots: bool =
     These are the original tweets with at least one mention and one hashtag, or with `all_roots`
     every original tweet.
     """
-    rows = _with_parts(nesting.root_rows(tweets), parts, links_required=not all_roots)
-    return rows.select("tweet_id", _document(PARENT_DOCUMENT).alias("jsn"))
+    rows = _fields(nesting.root_rows(tweets), parts, links_required=not all_roots)
+    return rows.select("tweet_id", _document(PARENT_DOCUMENT))
 
 
 def tweet_sequence(tweets: DataFrame) -> DataFrame:
@@ -145,60 +154,74 @@ def tweet_sequence(tweets: DataFrame) -> DataFrame:
 def assemble(
     tweets: DataFrame,
     parts: DocumentParts,
-    parents: DataFrame,
+    all_roots: bool = False,
     labels: DataFrame | None = None,
     parent_key: str = "parent_id",
 ) -> DataFrame:
-    """One row of `tweet_id`, `has_parent` and `jsn` per tweet.
+    """One row per tweet: `tweet_id`, `embeddable` as a parent or not, `has_parent` and `jsn`.
 
-    `labels` holds further columns by `tweet_id`, such as sequence ids. They are attached while
-    the rows are partitioned by tweet anyway, which spares shuffling the finished documents.
-    `parent_key`, a column of the tweets or the labels, says which of `parents` to embed.
+    Any further columns of `tweets` are kept. `labels` holds more by `tweet_id`, such as sequence
+    ids. They are attached while the rows are partitioned by tweet anyway, which spares shuffling
+    the finished documents. `parent_key`, a column of either, says which original to embed.
     """
-    rows = _with_parts(tweets, parts, links_required=False)
-    if labels is not None:
-        rows = nesting.attach_optional(rows, labels, "tweet_id")
-    keys_from = tweets if parent_key in tweets.columns else labels
-    rows = nesting.embed_parent(rows, parents, parent_key, "tweet_id", keys_from)
+    has_links = F.col("mentions").isNotNull() & F.col("hashtags").isNotNull()
+    embeddable = F.col("parent_id").isNull() & (has_links | all_roots)
+    rows = nesting.embed_own_parent(
+        _fields(tweets, parts, labels),
+        F.when(embeddable, _document(PARENT_DOCUMENT)),
+        parent_key,
+        "tweet_id",
+        keys_from=tweets if parent_key in tweets.columns else labels,
+    )
     return rows.select(
         *(["tweet_id"] if labels is None else labels.columns),
+        *(name for name in tweets.columns if name not in TWEETS.names),
+        embeddable.alias("embeddable"),
         F.col("parent").isNotNull().alias("has_parent"),
-        _document(TWEET_DOCUMENT).alias("jsn"),
+        _document(TWEET_DOCUMENT),
+    )
+
+
+def assemble_arrivals(tweets: DataFrame, parts: DocumentParts, parents: DataFrame) -> DataFrame:
+    """`tweet_id` and `jsn` of some new tweets, whose parts and parents are in stored tables."""
+    ids = tweets.select(F.col("id").alias("tweet_id"))
+    needed = replace(
+        parts,
+        mentions=parts.mentions.join(ids, "tweet_id", "left_semi"),
+        hashtags=parts.hashtags.join(ids, "tweet_id", "left_semi"),
     )
+    rows = nesting.embed_parent(_fields(tweets, needed), parents, pk="tweet_id", keys_from=tweets)
+    return rows.select("tweet_id", _document(TWEET_DOCUMENT))
 
 
 def tweet_documents(
     sources: TweetSources, all_roots: bool = False, labels: DataFrame | None = None
 ) -> DataFrame:
     """Plan the document of every tweet straight from the sources; see `assemble`."""
-    parts = DocumentParts.of(sources)
-    parents = parent_documents(sources.tweets, parts, all_roots)
-    return assemble(sources.tweets, parts, parents, labels)
+    return assemble(sources.tweets, DocumentParts.of(sources), all_roots, labels)
+
+
+def _with_parents(chosen: DataFrame) -> DataFrame:
+    """The `id` of each tweet in `chosen` and of its direct parent, once, and if it `is_chosen`."""
+    ids = chosen.select(F.posexplode(F.array("id", "parent_id")).alias("steps_up", "id")).dropna()
+    return ids.groupBy("id").agg(F.bool_or(F.col("steps_up") == 0).alias("is_chosen"))
 
 
-def sources_for(sources: TweetSources, chosen: DataFrame) -> TweetSources:
-    """Just the source rows that the documents of some tweets are made of.
+def narrow_sources(sources: TweetSources, chosen: DataFrame) -> TweetSources:
+    """The sources with only some tweets, their direct parents, and the links of both.
 
-    `chosen` has the `id` and `parent_id` of those tweets. Their direct parents are included.
+    `chosen` has the `id` and `parent_id` of those tweets. They are marked in `is_chosen`.
     """
-    needed = chosen.select(F.explode(F.array("id", "parent_id")))
-    tweets = stage(keep_matching(sources.tweets, "id", needed))
-    mentions = keep_matching(sources.tweet_mentions, "tweet_id", tweets.select("id"))
-    tags = keep_matching(sources.tweet_hashtags, "tweet_id", tweets.select("id"))
-    account_ids = tweets.select("author_id").union(mentions.select("account_id"))
-    return TweetSources(
+    tweets = stage(sources.tweets.join(_with_parents(chosen), "id"))
+    return replace(
+        sources,
         tweets=tweets,
-        accounts=keep_matching(sources.accounts, "id", account_ids),
-        tweet_mentions=mentions,
-        tweet_hashtags=tags,
-        hashtags=keep_matching(sources.hashtags, "id", tags.select("hashtag_id")),
-        countries=keep_matching(sources.countries, "id", tweets.select("country_id")),
+        tweet_mentions=keep_matching(sources.tweet_mentions, "tweet_id", tweets.select("id")),
+        tweet_hashtags=keep_matching(sources.tweet_hashtags, "tweet_id", tweets.select("id")),
     )
 
 
 def documents_for(sources: TweetSources, tweet_ids: DataFrame) -> DataFrame:
-    """The documents of the tweets named in a one-column DataFrame, without building the others."""
-    narrowed = sources_for(sources, keep_matching(sources.tweets, "id", tweet_ids))
-    parts = DocumentParts.of(narrowed)
-    wanted = keep_matching(narrowed.tweets, "id", tweet_ids)
-    return assemble(wanted, parts, parent_documents(narrowed.tweets, parts))
+    """`tweet_id` and `jsn` for a one-column DataFrame of distinct ids, without building the rest."""
+    narrowed = narrow_sources(sources, sources.tweets.join(tweet_ids.toDF("id"), "id", "left_semi"))
+    return tweet_documents(narrowed).where("is_chosen").select("tweet_id", "jsn")

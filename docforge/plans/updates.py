@@ -12,9 +12,10 @@ from docforge.operators.nesting import root_rows
 from docforge.operators.sequence import assign_sequence
 from docforge.operators.sets import stack, union_all
 from docforge.plans import tweet_model as model
+from docforge.session import concurrently
 from docforge.sinks.bulk_files import write_bulk_files
 from docforge.sinks.tables import KeyedTable
-from docforge.sources.tables import TweetSources, load_sources, read_table
+from docforge.sources.tables import TweetSources, load_sources, read_table, read_tables
 from docforge.storage import child, output_folder, stage
 
 
@@ -35,40 +36,66 @@ def merge_tweet_changes(spark: SparkSession, location: str, output: str | None =
     return target.read()
 
 
-def reached_by_accounts(
+def _ways_to_accounts(
     tweets: DataFrame, tweet_mentions: DataFrame, account_ids: DataFrame
 ) -> DataFrame:
-    """The tweets whose document may embed one of the accounts, with a flag for each way it may."""
+    """One row per `tweet_id` and `way` in which its document may embed one of the accounts."""
     links = tweets.select(F.col("id").alias("tweet_id"), "author_id", "parent_id")
     mentioning = keep_matching(tweet_mentions, "account_id", account_ids).select("tweet_id")
     ways = {
         "by_author": keep_matching(links, "author_id", account_ids),
-        "by_mention": keep_matching(links, "tweet_id", mentioning),
+        "by_mention": links.join(mentioning.distinct(), "tweet_id", "left_semi"),
     }
     direct = stage(stack(ways, "way"))
     inherited = keep_matching(links, "parent_id", root_rows(direct).select("tweet_id"))
-    reached = direct.unionByName(inherited.withColumn("way", F.lit("by_parent")))
-    flags = [F.bool_or(F.col("way") == way).alias(way) for way in (*ways, "by_parent")]
-    return reached.groupBy("tweet_id").agg(*flags)
+    return direct.unionByName(inherited.withColumn("way", F.lit("by_parent")))
 
 
 def stale_documents(spark: SparkSession, location: str) -> DataFrame:
-    """The tweets whose documents may be out of date because of `account_changes`."""
-    tweets, links, changes = (
-        read_table(spark, location, table)
-        for table in ("tweets", "tweet_mentions", "account_changes")
+    """The tweets whose documents may be out of date because of `account_changes`, and why."""
+    tweets, links, changes = read_tables(
+        spark, location, "tweets", "tweet_mentions", "account_changes"
     )
-    return reached_by_accounts(tweets, links, changes.select("id"))
+    ways = ("by_author", "by_mention", "by_parent")
+    reached = _ways_to_accounts(tweets, links, changes.select("id")).groupBy("tweet_id")
+    return reached.agg(*(F.bool_or(F.col("way") == way).alias(way) for way in ways))
 
 
-def _affected(current: TweetSources, tweet_ids: DataFrame, account_ids: DataFrame) -> DataFrame:
-    """The ids of changed tweets, of their retweets, and of tweets that embed a changed account."""
-    retweets = keep_matching(current.tweets.select("id", "parent_id"), "parent_id", tweet_ids)
-    embedding = reached_by_accounts(current.tweets, current.tweet_mentions, account_ids)
+def _affected(sources: TweetSources, tweet_ids: DataFrame, account_ids: DataFrame) -> DataFrame:
+    """The ids of changed tweets, of their retweets, and of tweets that embed a changed account.
+
+    The unchanged sources suffice to find them: a tweet whose links differ is itself changed.
+    """
+    retweets = keep_matching(sources.tweets.select("id", "parent_id"), "parent_id", tweet_ids)
+    embedding = _ways_to_accounts(sources.tweets, sources.tweet_mentions, account_ids)
     found = (tweet_ids, retweets.select("id"), embedding.select("tweet_id"))
     return union_all(ids.toDF("tweet_id") for ids in found).distinct()
 
 
+def _rebuild_affected(
+    sources: TweetSources, tweet_changes: DataFrame, account_changes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The ids of the tweets that the changes can reach, and the documents they have afterwards."""
+    affected, latest_tweets, latest_accounts = concurrently(
+        tweet_changes.sparkSession,
+        lambda: stage(_affected(sources, tweet_changes.select("id"), account_changes.select("id"))),
+        lambda: stage(latest_per_key(tweet_changes, ["id"])),
+        lambda: stage(latest_per_key(account_changes, ["id"])),
+    )
+    current = replace(
+        sources,
+        tweets=apply_changes(sources.tweets, latest_tweets),
+        accounts=apply_changes(sources.accounts, latest_accounts),
+    )
+    return affected, model.documents_for(current, affected)
+
+
+def _change_requests(actions: DataFrame, index: str, batch_size: int) -> DataFrame:
+    order = assign_sequence(actions.select("tweet_id"), ["tweet_id"], "id")
+    batched = batching.assign_batches(actions.join(order, "tweet_id"), batch_size, first_id=1)
+    return batching.pack_requests(batching.frame_changes(batched, index, "tweet_id"))
+
+
 def incremental_export(
     spark: SparkSession,
     location: str,
@@ -85,26 +112,18 @@ def incremental_export(
     """
     output, sources = output_folder(spark, output), load_sources(spark, location)
     stored = KeyedTable(spark, child(output, "documents"), ["tweet_id"])
-    if not stored.version():
-        stored.merge(model.tweet_documents(sources).select("tweet_id", "jsn"))
+    logs = read_tables(spark, location, "tweet_changes", "account_changes")
 
-    tweet_changes, account_changes = (
-        stage(latest_per_key(read_table(spark, location, log), ["id"]))
-        for log in ("tweet_changes", "account_changes")
-    )
-    current = replace(
-        sources,
-        tweets=apply_changes(sources.tweets, tweet_changes),
-        accounts=apply_changes(sources.accounts, account_changes),
-    )
-    affected = stage(_affected(current, tweet_changes.select("id"), account_changes.select("id")))
-    old = keep_matching(stored.read(), "tweet_id", affected)
-    actions = stage(document_changes(old, model.documents_for(current, affected), "tweet_id"))
+    def store_first_documents() -> None:
+        if not stored.version():
+            stored.merge(model.tweet_documents(sources).select("tweet_id", "jsn"))
 
+    _, (affected, new) = concurrently(
+        spark, store_first_documents, lambda: _rebuild_affected(sources, *logs)
+    )
+    actions = stage(document_changes(stored.read(), new, "tweet_id", among=affected))
     if not actions.isEmpty():
-        order = assign_sequence(actions.select("tweet_id"), ["tweet_id"], "id")
-        batched = batching.assign_batches(actions.join(order, "tweet_id"), batch_size, first_id=1)
-        requests = batching.pack_requests(batching.frame_changes(batched, index, "tweet_id"))
-        write_bulk_files(requests, child(output, "requests", f"after={stored.version()}"))
+        folder = child(output, "requests", f"after={stored.version()}")
+        write_bulk_files(_change_requests(actions, index, batch_size), folder)
         stored.merge(actions, delete_where=F.col("action") == "delete")
     return actions

@@ -1,7 +1,10 @@
-"""A Spark session with the settings that suit these jobs. Any other session works too."""
+"""Starting a Spark session that suits these jobs, and running independent steps side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -20,8 +23,22 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Create or reuse a session. Without `master`, the one given to spark-submit applies."""
+    """Create or reuse a session. Without `master`, the one given to spark-submit applies.
+
+    No result depends on these settings, so the jobs run in any other session too.
+    """
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run steps that do not depend on one another at the same time, and return their results.
+
+    The tasks of one step then fill the cores that another leaves idle. If a step fails, the
+    others run to their end before its error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -21,27 +22,42 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from docforge.functions.text import byte_length
 from docforge.operators import batching
-from docforge.operators.changes import latest_per_key
 from docforge.operators.responses import failed_items, item_error_report, require_success
 from docforge.sinks.endpoint import Endpoint
 from docforge.sinks.tables import read_stored, refresh_table
 from docforge.sources.schemas import INT, LONG, RESPONSES, TEXT, columns
-from docforge.storage import child, exists, stage
+from docforge.storage import LARGE_ROWS, child, exists, stage
 
 # How many requests a sender posts before its responses are committed. About this many are sent
 # again when an executor is lost.
 REQUESTS_PER_SENDER = 500
 
-# A response log's columns, followed by what the sender knows about the request.
+# A response log's columns, followed by what the sender knows about the request. Its body,
+# `request`, is only kept with the last attempt of a request that was not accepted.
 LOG_SCHEMA = T.StructType(
     [
         *RESPONSES,
         *columns(run=INT, attempt=INT, accepted=T.BooleanType(), request_hash=LONG),
-        *columns(first_id=TEXT, last_id=TEXT, n_docs=LONG, n_bytes=LONG),
+        *columns(first_id=TEXT, last_id=TEXT, n_docs=LONG, n_bytes=LONG, request=TEXT),
     ]
 )
-# With the body's hash in the key, a batch whose documents have changed counts as a new request.
+# The hash covers address and body, so a batch that has changed, or goes elsewhere, is sent anew.
 REQUEST_KEY = ["index_name", "batch_id", "request_hash"]
+REQUEST_COLUMNS = ["index_name", "batch_id", "first_id", "last_id", "n_docs", "request"]
+
+
+class Sent(NamedTuple):
+    """All responses to some requests, and the last one of each request that stays unaccepted."""
+
+    responses: DataFrame
+    unaccepted: DataFrame
+
+
+class Delivery(NamedTuple):
+    """All responses to an export's requests, and the items in them that the index turned down."""
+
+    responses: DataFrame
+    refused: DataFrame
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
@@ -49,40 +65,38 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return read_stored(spark, path, LOG_SCHEMA)
 
 
-def _without_accepted(requests: DataFrame, log: DataFrame) -> DataFrame:
-    return requests.join(log.where("accepted").select(*REQUEST_KEY), REQUEST_KEY, "left_anti")
-
-
-def _with_hash(requests: DataFrame) -> DataFrame:
-    return requests.withColumn("request_hash", F.xxhash64("request"))
+def _attempts(endpoint: Endpoint, request: dict) -> list[dict]:
+    """Post one request, and describe each attempt as a row of the log."""
+    label = quote(f"{request['index_name']}/{request['batch_id']}")
+    attempts = [
+        {
+            **request,
+            "received_at": datetime.now(timezone.utc).replace(tzinfo=None),
+            "status": reply.status,
+            "content": reply.content,
+            "attempt": attempt,
+            "accepted": reply.is_accepted(),
+        }
+        for attempt, reply in enumerate(endpoint.post(request["body"], label), start=1)
+    ]
+    if not attempts[-1]["accepted"]:
+        attempts[-1]["request"] = request["body"].decode(errors="replace")
+    return attempts
 
 
 def _post_partition(
-    endpoint: Endpoint, first_response_id: int, batches: Iterator[pa.RecordBatch]
+    endpoint: Endpoint, first_response_id: int, n_senders: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One sender. It never raises on a bad response, as that would discard those before it."""
     schema = to_arrow_schema(LOG_SCHEMA)
-    sender = TaskContext.get().partitionId()
-    response_ids = itertools.count(first_response_id + sender, endpoint.max_in_flight)
+    response_ids = itertools.count(first_response_id + TaskContext.get().partitionId(), n_senders)
     stopped = False
     for request in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
-        if stopped:
-            continue
-        label = quote(f"{request['index_name']}/{request['batch_id']}")
-        responses = [
-            {
-                **request,
-                "response_id": next(response_ids),
-                "received_at": datetime.now(timezone.utc).replace(tzinfo=None),
-                "status": reply.status,
-                "content": reply.content,
-                "attempt": attempt,
-                "accepted": reply.is_accepted(),
-            }
-            for attempt, reply in enumerate(endpoint.post(request["body"], label), start=1)
-        ]
-        yield pa.RecordBatch.from_pylist(responses, schema)
-        stopped = not responses[-1]["accepted"] and endpoint.retry is None
+        # Spark expects its input to be read to the end, also after a stop.
+        if not stopped:
+            rows = [{**row, "response_id": next(response_ids)} for row in _attempts(endpoint, request)]
+            yield pa.RecordBatch.from_pylist(rows, schema)
+            stopped = not rows[-1]["accepted"] and endpoint.retry is None
 
 
 def _post(requests: DataFrame, endpoint: Endpoint, run: int, first_response_id: int) -> DataFrame:
@@ -95,23 +109,28 @@ def _post(requests: DataFrame, endpoint: Endpoint, run: int, first_response_id:
         byte_length("request").alias("n_bytes"),
         F.col("request").cast("binary").alias("body"),
     )
-    senders = described.coalesce(endpoint.max_in_flight).sortWithinPartitions(*REQUEST_KEY)
-    return senders.mapInArrow(partial(_post_partition, endpoint, first_response_id), LOG_SCHEMA)
+    n_senders = endpoint.n_senders(requests.sparkSession)
+    senders = described.coalesce(n_senders).sortWithinPartitions(*REQUEST_KEY)
+    post = partial(_post_partition, endpoint, first_response_id, n_senders)
+    return senders.mapInArrow(post, LOG_SCHEMA)
 
 
 def _waves(requests: DataFrame, batches_per_wave: int | None) -> Iterator[DataFrame]:
+    """The requests in runs of consecutive batch ids. They are computed once for all runs."""
     if batches_per_wave is None:
         yield requests
         return
     wave = F.call_function("div", F.col("batch_id"), F.lit(batches_per_wave))
-    staged = stage(requests.withColumn("wave", wave), partition_by=["wave"])
+    # Without rebalancing, every task would leave a tiny file in the folder of every wave.
+    gathered = requests.withColumn("wave", wave).hint("rebalance", "wave")
+    staged = stage(gathered, partition_by=["wave"], options=LARGE_ROWS)
     for (number,) in sorted(staged.select("wave").distinct().collect()):
         yield staged.where(F.col("wave") == number)
 
 
-def wave_width(n_requests: int, last_batch_id: int, endpoint: Endpoint) -> int | None:
+def wave_width(n_requests: int, last_batch_id: int, n_senders: int) -> int | None:
     """How many consecutive batch ids to send per wave; None if a single wave will do."""
-    n_waves = math.ceil(n_requests / (endpoint.max_in_flight * REQUESTS_PER_SENDER))
+    n_waves = math.ceil(n_requests / (n_senders * REQUESTS_PER_SENDER))
     return last_batch_id // n_waves + 1 if n_waves > 1 else None
 
 
@@ -121,40 +140,40 @@ def send_bulk(
     log_path: str,
     batches_per_wave: int | None = None,
     first_response_id: int = 0,
-) -> DataFrame:
-    """Post the requests that the log does not show as accepted, and return all their responses.
+) -> Sent:
+    """Post the requests that the log does not show as accepted, and append the responses to it.
 
-    `requests` has the columns of `request_batches` and `index_name`. A large export goes out in
-    waves of `batches_per_wave` batch ids, in order. Each wave's responses are committed before
-    the next begins, and none begins after a response that stops the export.
+    `requests` has the `REQUEST_COLUMNS`. A large export goes out in waves of `batches_per_wave`
+    batch ids, in order. Each wave's responses are committed before the next begins, and none
+    begins after a response that stops the export.
     """
     spark = requests.sparkSession
-    pending = requests = _with_hash(requests)
+    identity = F.xxhash64(F.lit(endpoint.bulk_url), "request")
+    pending = requests = requests.withColumn("request_hash", identity)
     run, next_id = 1, first_response_id
-    resumed = exists(spark, log_path)
-    if resumed:
+    if exists(spark, log_path):
         earlier = read_log(spark, log_path)
-        pending = _without_accepted(requests, earlier)
         last_run, last_id = earlier.agg(F.max("run"), F.max("response_id")).first()
         if last_run is not None:
             run, next_id = last_run + 1, last_id + 1
+            pending = requests.join(earlier.where("accepted"), REQUEST_KEY, "left_anti")
 
     for wave in _waves(pending, batches_per_wave):
         sent = Observation()
         responses = _post(wave, endpoint, run, next_id).observe(
             sent,
             F.coalesce(F.max("response_id") + 1, F.lit(next_id)).alias("next_id"),
-            F.count_if(~F.col("accepted")).alias("n_bad"),
+            F.count("request").alias("n_unaccepted"),
         )
-        responses.write.parquet(log_path, mode="append")
+        responses.write.options(**LARGE_ROWS).parquet(log_path, mode="append")
         next_id = sent.get["next_id"]
-        if sent.get["n_bad"] and endpoint.retry is None:
+        if sent.get["n_unaccepted"] and endpoint.retry is None:
             break
 
     log = read_log(spark, log_path)
-    if resumed:
-        log = log.join(requests.select(*REQUEST_KEY), REQUEST_KEY, "left_semi")
-    return log.select(*LOG_SCHEMA.names)
+    current = log.join(requests, REQUEST_KEY, "left_semi") if run > 1 else log
+    is_unaccepted = (F.col("run") == run) & F.col("request").isNotNull()
+    return Sent(current.select(*log.columns), log.where(is_unaccepted))
 
 
 def deliver(
@@ -163,24 +182,22 @@ def deliver(
     output: str,
     batches_per_wave: int | None = None,
     first_response_id: int = 0,
-) -> DataFrame:
-    """Send requests as `send_bulk` does, act on the responses, and return them.
+) -> Delivery:
+    """Send requests as `send_bulk` does, and act on the responses.
 
     In `output`, `responses` is the log, `refused` lists the items that the index turned down,
     and, for an endpoint with retries, `given_up` holds the requests that were never accepted.
     Without retries such a request raises `BulkResponseError`.
     """
-    responses = send_bulk(
-        requests, endpoint, child(output, "responses"), batches_per_wave, first_response_id
-    )
-    refresh_table(item_error_report(failed_items(responses)), child(output, "refused"))
-    unresolved = _without_accepted(responses.where(~F.col("accepted")), responses)
+    log_path = child(output, "responses")
+    sent = send_bulk(requests, endpoint, log_path, batches_per_wave, first_response_id)
+    errors = item_error_report(failed_items(sent.responses))
+    refused = refresh_table(errors, child(output, "refused"))
     if endpoint.retry is None:
-        require_success(latest_per_key(unresolved, REQUEST_KEY, "response_id"))
+        require_success(sent.unaccepted)
     else:
-        given_up = _with_hash(requests).join(unresolved, REQUEST_KEY, "left_semi")
-        refresh_table(given_up.drop("request_hash"), child(output, "given_up"))
-    return responses
+        refresh_table(sent.unaccepted.select(REQUEST_COLUMNS), child(output, "given_up"), LARGE_ROWS)
+    return Delivery(sent.responses, refused)
 
 
 def export_documents(
@@ -190,13 +207,20 @@ def export_documents(
     output: str,
     batch_size: int = batching.DEFAULT_BATCH_SIZE,
     id_col: str = "id",
-    first_response_id: int = 0,
-) -> DataFrame:
-    """Batch a table of `id` and `jsn`, name each document by `id_col`, and `deliver` it all."""
+    number_from: int = 0,
+) -> Delivery:
+    """Batch a table of `id` and `jsn`, name each document by `id_col`, and `deliver` it all.
+
+    Batches and responses are numbered from `number_from`, which keeps apart the logs of several
+    exports to one index.
+    """
     batching.require_positive("batch_size", batch_size)
     min_id, max_id, n_rows = (value or 0 for value in batching.key_bounds(docs).first())
     last_batch_id = (max_id - min_id) // batch_size
-    width = wave_width(min(n_rows, last_batch_id + 1), last_batch_id, endpoint)
+    n_senders = endpoint.n_senders(docs.sparkSession)
+    width = wave_width(min(n_rows, last_batch_id + 1), last_batch_id, n_senders)
     requests = batching.request_batches(docs, index, batch_size, id_col, first_id=min_id)
-    addressed = requests.withColumn("index_name", F.lit(index))
-    return deliver(addressed, endpoint, output, width, first_response_id)
+    addressed = requests.withColumns(
+        {"index_name": F.lit(index), "batch_id": F.col("batch_id") + number_from}
+    )
+    return deliver(addressed, endpoint, output, width, number_from)

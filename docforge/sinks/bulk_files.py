@@ -1,19 +1,31 @@
-"""Bulk requests as files, to be posted later."""
-
-from collections.abc import Sequence
+"""Keeping bulk requests to be posted later: as plain files, or as a table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docforge.functions.text import byte_length
+from docforge.sinks.tables import read_stored
+from docforge.storage import LARGE_ROWS
+
 
-def write_bulk_files(
-    requests: DataFrame, path: str, folders: Sequence[str] = ("batch_id",)
-) -> None:
+def write_bulk_files(requests: DataFrame, path: str) -> None:
     """Replace the content of `path` by one UTF-8 file per request, holding exactly its body.
 
-    The columns `folders` must identify a request. They name its folder, as in `batch_id=7`.
+    Each file lies in a folder that names its batch, as in `batch_id=7`.
     """
     # The text writer puts the final line feed back.
-    body = F.substring("request", 1, F.length("request") - 1)
-    writer = requests.select(*folders, body).write.partitionBy(*folders)
+    body = F.substring(F.col("request").cast("binary"), 1, F.octet_length("request") - 1)
+    writer = requests.select("batch_id", body.cast("string")).write.partitionBy("batch_id")
     writer.option("partitionOverwriteMode", "static").mode("overwrite").text(path)
+
+
+def write_request_table(requests: DataFrame, path: str) -> DataFrame:
+    """Store requests with their `n_bytes` in one folder per `index_name`, and read the table back.
+
+    Only the folders of the indexes in `requests` are replaced.
+    """
+    sized = requests.withColumn("n_bytes", byte_length("request"))
+    # Without rebalancing, every task would leave a tiny file in the folder of every index.
+    writer = sized.hint("rebalance", "index_name").write.partitionBy("index_name")
+    writer.options(**LARGE_ROWS, partitionOverwriteMode="dynamic").parquet(path, mode="overwrite")
+    return read_stored(requests.sparkSession, path, sized.schema)

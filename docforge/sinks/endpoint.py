@@ -8,12 +8,19 @@ from contextlib import closing
 from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
+from pyspark.sql import SparkSession
+
 from docforge.functions.bulk import BAD_DOCUMENT, CREATED, OK, SERVER_ERROR, TOO_MANY_REQUESTS
 
 # The bulk API's path and media type, and how long to wait for its reply.
 BULK_PATH = "/_bulk"
 CONTENT_TYPE = "application/x-ndjson"
 DEFAULT_TIMEOUT_S = 100.0
+DEFAULT_PORT = 9200
+
+# The session settings that name a search cluster.
+HOST_SETTING = "spark.docforge.index.host"
+PORT_SETTING = "spark.docforge.index.port"
 
 
 @dataclass(frozen=True)
@@ -123,20 +130,20 @@ class Retry:
 class Endpoint:
     """A search cluster's address, such as `http://search.example:9200`, and how to treat it.
 
-    At most `max_in_flight` requests are under way at once. Without `retry`, the first request
-    that is not accepted stops the export. With it, such a request is set aside once its attempts
-    are used up, and the export goes on.
+    At most `max_in_flight` requests are under way at once, by default one per core of the Spark
+    cluster. Without `retry`, the first request that is not accepted stops the export. With it,
+    such a request is set aside once its attempts are used up, and the export goes on.
     """
 
     url: str
     timeout_s: float = DEFAULT_TIMEOUT_S
-    max_in_flight: int = 8
+    max_in_flight: int | None = None
     retry: Retry | None = None
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     transport: Transport = HttpTransport()
 
     def __post_init__(self):
-        if self.max_in_flight < 1:
+        if self.max_in_flight is not None and self.max_in_flight < 1:
             raise ValueError(f"max_in_flight must be at least 1, not {self.max_in_flight}")
 
     @classmethod
@@ -144,6 +151,18 @@ class Endpoint:
         """An endpoint that never opens a connection; see `DryRun`."""
         return cls("http://dry-run.invalid", transport=DryRun(accepts))
 
+    @classmethod
+    def from_session(cls, spark: SparkSession) -> "Endpoint":
+        """The endpoint at the host and port that the session's settings name."""
+        host = spark.conf.get(HOST_SETTING, None)
+        if not host:
+            raise ValueError(f"Set {HOST_SETTING} to the host of the search cluster")
+        return cls(f"{host}:{spark.conf.get(PORT_SETTING, str(DEFAULT_PORT))}")
+
+    def n_senders(self, spark: SparkSession) -> int:
+        """How many tasks may send at once, each one request at a time."""
+        return self.max_in_flight or spark.sparkContext.defaultParallelism
+
     @property
     def bulk_url(self) -> str:
         """The URL to post to. A bare `host:port` means plain HTTP."""

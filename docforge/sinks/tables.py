@@ -1,6 +1,6 @@
 """Stored Parquet tables: replaced whole, or kept current by key."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +15,11 @@ DELETED = "is_deleted"
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
-def refresh_table(rows: DataFrame, target: str) -> DataFrame:
+def refresh_table(
+    rows: DataFrame, target: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Replace the table at `target` by `rows`, so that a rerun never appends, and read it back."""
-    rows.write.parquet(target, mode="overwrite")
+    rows.write.options(**options or {}).parquet(target, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(target)
 
 

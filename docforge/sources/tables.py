@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docforge.operators.sets import stack
+from docforge.session import concurrently
 from docforge.sources.schemas import SCHEMAS
 from docforge.sources.text_dumps import read_text_dump
 from docforge.storage import child, exists
@@ -96,6 +98,14 @@ def read_table(
         raise SourceError(f"Table {table} is missing: there is no {path}") from error
 
 
+def read_tables(
+    spark: SparkSession, location: str, *tables: str, file_format: str = "parquet"
+) -> list[DataFrame]:
+    """Read several tables as `read_table` does. Their files are listed at the same time."""
+    reads = (partial(read_table, spark, location, table, file_format) for table in tables)
+    return concurrently(spark, *reads)
+
+
 def require_unique_ids(tables: Mapping[str, DataFrame]) -> None:
     """Fail if any of the tables that have an `id` column holds a null or repeated one.
 
@@ -119,7 +129,7 @@ def load_sources(
     spark: SparkSession, location: str, file_format: str = "parquet", check_ids: bool = False
 ) -> TweetSources:
     """Read the six source tables. With `check_ids`, also make sure that their keys are sound."""
-    tables = {name: read_table(spark, location, name, file_format) for name in SOURCE_TABLES}
+    sources = TweetSources(*read_tables(spark, location, *SOURCE_TABLES, file_format=file_format))
     if check_ids:
-        require_unique_ids(tables)
-    return TweetSources(**tables)
+        require_unique_ids(sources.by_name())
+    return sources

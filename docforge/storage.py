@@ -2,10 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Write options for tables whose rows hold whole requests or replies. Spark reads thousands of
+# rows at a time, but never across row groups, so small groups keep that within memory.
+LARGE_ROWS = {"parquet.block.size": str(8 * 2**20), "parquet.page.size.row.check.min": "1"}
+
 
 def child(folder: str, *names: str) -> str:
     """Join path segments without disturbing a URI scheme."""
@@ -55,7 +59,9 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return str(output) if output else scratch_folder(spark)
 
 
-def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def stage(
+    rows: DataFrame, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute `rows` once into a scratch table and return a scan of it.
 
     This cuts lineage and pins the result: losing an executor afterwards costs a re-read, not a
@@ -63,5 +69,5 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     path = child(scratch_folder(spark), "rows")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**options or {}).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -18,8 +18,9 @@ from docforge.storage import child, output_folder
 from docforge.streaming import runner
 from docforge.streaming.runner import CATCH_UP, Pace
 
-# Each portion numbers its responses in a range of its own, so the logs of all can be read as one.
-_RESPONSE_IDS_PER_PORTION = 2**32
+# Each portion numbers its batches and responses in a range of its own, so that the logs of all
+# portions can be read as one.
+IDS_PER_PORTION = 2**32
 
 
 def stream_bulk_export(
@@ -41,10 +42,9 @@ def stream_bulk_export(
     exports = child(output, "exports")
 
     def send(docs: DataFrame, portion_id: int) -> None:
-        named = docs.withColumnRenamed("id", "doc_id")
-        numbered = named.join(assign_sequence(named.select("doc_id"), ["doc_id"], "id"), "doc_id")
+        numbered = assign_sequence(docs.withColumnRenamed("id", "doc_id"), ["doc_id"], "id")
         folder = runner.portion_folder(exports, portion_id)
-        first_id = portion_id * _RESPONSE_IDS_PER_PORTION
+        first_id = portion_id * IDS_PER_PORTION
         bulk.export_documents(numbered, endpoint, index, folder, batch_size, "doc_id", first_id)
 
     arriving = runner.read_stream(spark, location, "docs", pace).where(F.col("jsn").isNotNull())
@@ -53,7 +53,7 @@ def stream_bulk_export(
     return response_items(log).select(
         F.col("doc_id").try_cast("bigint").alias("id"),
         "item_status",
-        F.hex("request_hash").alias("request_id"),
+        F.col("batch_id").cast("string").alias("request_id"),
     )
 
 

@@ -3,14 +3,12 @@
 Each takes an `output` folder of its own. Run again with the same one, it goes on where it stopped.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docforge.functions.text import clean_text
 from docforge.operators.changes import is_delete, latest_per_key
-from docforge.operators.joins import keep_matching, lookup
+from docforge.operators.joins import lookup
 from docforge.plans import document_tables
 from docforge.plans import tweet_model as model
 from docforge.sinks.tables import KeyedTable, empty_table, read_stored, refresh_table
@@ -46,15 +44,14 @@ def stream_tweet_documents(
     """
     output = output_folder(spark, output)
     target = child(output, "documents")
-    parts, parents = document_tables.store_parts(load_sources(spark, location), output)
+    sources = load_sources(spark, location)
+    parts = document_tables.store_parts(sources, output)
+    parents = refresh_table(
+        model.parent_documents(sources.tweets, parts), child(output, document_tables.PARENTS_TABLE)
+    )
 
     def append(tweets: DataFrame, portion_id: int) -> None:
-        needed = replace(
-            parts,
-            mentions=keep_matching(parts.mentions, "tweet_id", tweets.select("id")),
-            hashtags=keep_matching(parts.hashtags, "tweet_id", tweets.select("id")),
-        )
-        documents = model.assemble(tweets, needed, parents).select(*_DOCUMENTS.names)
+        documents = model.assemble_arrivals(tweets, parts, parents)
         refresh_table(documents, runner.portion_folder(target, portion_id))
 
     tweets = runner.read_stream(spark, arrivals or location, "tweets", pace)
