@@ -19,6 +19,7 @@ _NUMBER_EDGE = r"(?<=[\[,])(?=[-+.\d])|(?<=[.\d])(?=[,\]])"
 _KEYWORD = "|".join(name.upper() for name in SIMPLE_TYPES)
 _HEADER = rf"\A({_KEYWORD})(?: ?(?:ZM|Z|M))? ?"
 _MEASURED = r"\A[A-Z ]+M\("
+_FOUR_NUMBERS = r"\((?:[^ ,()]++ ){3}"
 _COLLECTION = r"\AGEOMETRYCOLLECTION(?: ?(?:ZM|Z|M))?(?: EMPTY|\((.+)\))\z"
 _ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
 
@@ -57,7 +58,7 @@ def _tidy(wkt: Column) -> Column:
 def _simple_geometry(text: Column, in_measured_collection: Column) -> Column:
     """GeoJSON, with numbers as written, for tidy text of a simple type; null if it is malformed."""
     spelling = F.create_map(*(F.lit(s) for name in SIMPLE_TYPES for s in (name.upper(), name)))
-    measured = text.rlike(_MEASURED) | in_measured_collection
+    measured = text.rlike(f"{_MEASURED}|{_FOUR_NUMBERS}") | in_measured_collection
     without_measure = F.when(
         measured, F.regexp_replace(text, r"([\d.] [^ ,()]+) [^ ,()]+(?=[,)])", "$1")
     ).otherwise(text)

@@ -27,6 +27,7 @@ STRICT = {
 
 # Possessive repeats keep the regular expression engine's stack flat on long strings.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SOUND_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _NULL_FIELD = rf"{_STRING}\s*+:\s*+null"
 _LEADING_NULL_FIELDS = rf"(?<=\{{)(?:\s*+{_NULL_FIELD}\s*+,?)++"
 _LATER_NULL_FIELD = rf",\s*+{_NULL_FIELD}"
@@ -78,23 +79,37 @@ def opens_object(text: ColumnOrName) -> Column:
     return as_column(text).rlike(r"\A\s*+\{")
 
 
-def is_json(text: ColumnOrName) -> Column:
-    """Whether the whole text is exactly one strictly valid JSON value. Null gives false.
+def _is_usual_object(text: ColumnOrName) -> Column:
+    """One quick parse that recognizes nearly every valid object, and nothing that is invalid.
 
-    Spark's parsers stop after the first value and ignore what follows. So the text goes into an
-    array, ahead of a seal that it cannot forge: its own hash. Only a single whole value leaves
-    the seal in second place. An object, the usual case, is skipped rather than materialized.
+    The text goes into an array, ahead of a seal that it cannot forge: its own hash. Only a single
+    whole value leaves the seal in second place.
     """
-    digest = F.xxhash64(text)
-    seal = F.concat(F.lit(f'{{"{_SEAL}":'), digest.cast("string"), F.lit("}"))
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
+    elements = F.from_json(sealed, f"array<struct<{_SEAL}:bigint>>", STRICT)
+    return F.get(elements, 1)[_SEAL].eqNullSafe(seal)
+
+
+def _is_any_value(text: ColumnOrName) -> Column:
+    """The complete test: only a single whole value fits both into a field and into an array."""
+    # The parser limits the length of keys, so sound strings are emptied first.
+    skeleton = F.regexp_replace(text, rf'\G([^"]*+){_SOUND_STRING}', '$1""')
+
+    def fits(before: str, after: str) -> Column:
+        wrapped = F.concat(F.lit(f'{{"v":{before}'), skeleton, F.lit(f'{after},"reached":true}}'))
+        return F.from_json(wrapped, "reached boolean", STRICT)["reached"].isNotNull()
 
-    def second(element_type: str) -> Column:
-        return F.get(F.from_json(sealed, f"array<{element_type}>", STRICT), 1)
+    return fits("", "") & fits("[", "]")
 
-    after_object = second(f"struct<{_SEAL}:bigint>")[_SEAL].eqNullSafe(digest)
-    after_any_value = second("string").eqNullSafe(seal)
-    return F.when(as_column(text).startswith("{"), after_object).otherwise(after_any_value)
+
+def is_json(text: ColumnOrName) -> Column:
+    """Whether the whole text is exactly one strictly valid JSON value. Null gives false.
+
+    Spark's parsers stop after the first value and ignore what follows, so the text is embedded
+    ahead of something that the parser has to reach. The value is skipped, not materialized.
+    """
+    return _is_usual_object(text) | _is_any_value(text)
 
 
 def is_json_object(text: ColumnOrName) -> Column:

@@ -10,10 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docforge.functions import bulk
-from docforge.functions.json_text import STRICT, is_json, variant_integer, variant_string
+from docforge.functions.json_text import (
+    STRICT,
+    is_json,
+    to_sparse_json,
+    variant_integer,
+    variant_string,
+)
 
 # What an item says about its document. Variants keep the types that the values really have.
-_RESULT = "struct<_id:variant,status:variant,error:variant>"
+_BY_ACTION = "map<string,struct<_id:variant,status:variant,error:variant>>"
 
 
 class BulkResponseError(RuntimeError):
@@ -85,12 +91,19 @@ def require_success(responses: DataFrame) -> DataFrame:
 
 
 def _item_elements(content: str) -> Column:
-    # A variant cannot hold an object that repeats a key. Such a body is read again element by
-    # element, so that the one odd element does not hide the others.
-    as_texts = F.from_json(content, "items array<string>", STRICT)["items"]
+    """The elements of a valid body's `items`, as variants.
+
+    A variant cannot hold an object that repeats a key. Such a body is read again element by
+    element, and the odd element is cut down to the fields that triage needs.
+    """
+
+    def element(text: Column) -> Column:
+        essentials = to_sparse_json(F.from_json(text, _BY_ACTION, STRICT))
+        return F.coalesce(F.try_parse_json(text), F.try_parse_json(essentials))
+
     return F.coalesce(
         F.from_json(content, "items array<variant>", STRICT)["items"],
-        F.transform(as_texts, lambda text: F.try_parse_json(text)),
+        F.transform(F.from_json(content, "items array<string>", STRICT)["items"], element),
     )
 
 
@@ -102,7 +115,7 @@ def _items(responses: DataFrame, is_wanted: Column) -> DataFrame:
     listed = F.when(is_wanted & is_json("content"), _item_elements("content"))
     answered = responses.where(F.col("status") == bulk.OK)
     elements = answered.select("*", F.posexplode(listed).alias("pos", "item"))
-    keyed = elements.withColumn("by_action", F.col("item").try_cast(f"map<string,{_RESULT}>"))
+    keyed = elements.withColumn("by_action", F.col("item").try_cast(_BY_ACTION))
     single = F.when(F.size("by_action") == 1, F.col("by_action"))
     items = keyed.select("*", F.explode(single).alias("action", "result")).withColumns(
         {

@@ -2,6 +2,6 @@
 
 A job takes a session and the location of its input tables, and returns a DataFrame. Jobs that
 store something also take `output`; without it they write to a scratch folder that lasts as long
-as the application. Each `*_sql` module restates its neighbour's results in DuckDB SQL, which the
-tests compare them with.
+as the application. Each module lists its jobs in `__all__`, which puts them on the command line.
+The `*_sql` module beside it restates their results in DuckDB SQL, for the tests to compare with.
 """

@@ -19,6 +19,8 @@ from docforge.sources.bulk_files import load_bulk_files, read_bodies, read_reque
 from docforge.sources.tables import TweetSources, load_sources
 from docforge.storage import child, output_folder
 
+__all__ = ["tweet_bulk_files", "daily_index_batches", "read_tweet_archive", "send_archive"]
+
 
 def archive_tweets(
     sources: TweetSources,

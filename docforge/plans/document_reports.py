@@ -8,6 +8,8 @@ from docforge.operators import profiling, quality
 from docforge.plans.tweet_model import TWEET_DOCUMENT, tweet_documents
 from docforge.sources.tables import load_sources
 
+__all__ = ["duplicate_documents", "field_coverage", "field_cardinality", "document_sizes"]
+
 SIZE_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 

@@ -23,6 +23,16 @@ from docforge.sources.tables import (
 )
 from docforge.storage import child, output_folder
 
+__all__ = [
+    "account_documents",
+    "mentions_by_tweet",
+    "hashtags_by_tweet",
+    "parent_documents",
+    "tweet_documents",
+    "rebuild_document_tables",
+    "verify_rebuild",
+]
+
 # The names of the stored tables.
 ACCOUNTS_TABLE = "accounts_json"
 MENTIONS_TABLE = "accounts_by_mention_json"

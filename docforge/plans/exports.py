@@ -20,6 +20,8 @@ from docforge.sources.schemas import SCHEMAS
 from docforge.sources.tables import load_sources, read_table
 from docforge.storage import output_folder
 
+__all__ = ["export_tweets", "export_documents", "export_attempts"]
+
 
 def has_content(document: bytes) -> bool:
     """Whether a tweet document has anything to search in. `content` is always its first field."""

@@ -13,6 +13,8 @@ from docforge.operators.joins import lookup
 from docforge.plans import tweet_model as model
 from docforge.sources.tables import read_table, read_tables
 
+__all__ = ["account_timeline_documents", "hashtag_documents", "order_documents", "event_documents"]
+
 
 def account_timeline_documents(spark: SparkSession, location: str, latest: int = 10) -> DataFrame:
     """One document per account, with its profile and its `latest` newest tweets.

@@ -15,6 +15,8 @@ from docforge.sinks.tables import refresh_table
 from docforge.sources.tables import read_tables
 from docforge.storage import child, output_folder, stage
 
+__all__ = ["predict_rejections", "score_documents", "infer_country"]
+
 HELD_OUT_FRACTION = 0.2
 
 

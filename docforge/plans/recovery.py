@@ -18,6 +18,13 @@ from docforge.sinks.tables import refresh_table
 from docforge.sources.tables import load_sources, read_table
 from docforge.storage import child, output_folder, stage
 
+__all__ = [
+    "resume_unsent_batches",
+    "retry_rejected_documents",
+    "dead_letter_tweets",
+    "reconcile_delivery",
+]
+
 
 def logged_items(spark: SparkSession, location: str, index: str | None = None) -> DataFrame:
     """The items of each logged response once, for one index or for all."""

@@ -10,6 +10,21 @@ from docforge.operators import responses as triage
 from docforge.operators.balance import spread
 from docforge.sources.tables import read_table
 
+__all__ = [
+    "flag_bad_responses",
+    "flag_item_errors",
+    "classify_responses",
+    "gate_report",
+    "response_items",
+    "failed_items",
+    "item_error_report",
+    "error_summary",
+    "error_reason_groups",
+    "batch_attempts",
+    "outage_periods",
+    "bulk_latency",
+]
+
 
 def _log(spark: SparkSession, location: str) -> DataFrame:
     return spread(read_table(spark, location, "responses"), "response_id")

@@ -8,6 +8,13 @@ from docforge.plans import tweet_model as model
 from docforge.sources.tables import load_sources, read_table
 from docforge.storage import stage
 
+__all__ = [
+    "retweet_roots",
+    "cascade_sizes",
+    "tweet_documents_all_roots",
+    "tweet_documents_with_origin",
+]
+
 
 def _descendants(tweets: DataFrame, *columns: str) -> DataFrame:
     """`columns`, `top_id` and `depth` of the retweets whose chain leads to an original tweet."""

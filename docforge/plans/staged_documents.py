@@ -13,6 +13,19 @@ from docforge.sinks.tables import write_with_quarantine
 from docforge.sources.tables import read_table
 from docforge.storage import child, output_folder
 
+__all__ = [
+    "key_bounds",
+    "keyset_page",
+    "batch_progress",
+    "id_gaps",
+    "frame_actions",
+    "request_batches",
+    "byte_limited_batches",
+    "sparse_json",
+    "mapping_profile",
+    "validate_documents",
+]
+
 DOCS_INDEX = "docs_raw"
 
 

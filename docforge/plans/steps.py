@@ -13,6 +13,23 @@ from docforge.sinks.tables import refresh_table
 from docforge.sources.tables import load_sources, read_table, read_tables
 from docforge.storage import child, output_folder
 
+__all__ = [
+    "original_tweets",
+    "resolved_hashtag_links",
+    "tagged_tweets",
+    "tweets_with_mentions",
+    "tweets_with_authors",
+    "tweets_with_countries",
+    "tweets_with_parents",
+    "countries_by_author",
+    "mentioned_names",
+    "full_profiles",
+    "flat_tweet_documents",
+    "json_line_pages",
+    "store_sparse_documents",
+    "post_staged_documents",
+]
+
 
 def _tweets(spark: SparkSession, location: str, *columns: str) -> DataFrame:
     return read_table(spark, location, "tweets").select(F.col("id").alias("tweet_id"), *columns)

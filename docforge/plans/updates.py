@@ -18,6 +18,8 @@ from docforge.sinks.tables import KeyedTable
 from docforge.sources.tables import TweetSources, load_sources, read_table, read_tables
 from docforge.storage import child, output_folder, stage
 
+__all__ = ["merge_tweet_changes", "stale_documents", "incremental_export"]
+
 
 def merge_tweet_changes(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Merge `tweet_changes` into `<output>/tweets`, which starts as a copy of `tweets`.

@@ -46,9 +46,9 @@ def _text_columns(schema: T.StructType) -> list[str]:
 
 
 def write_text_dump(rows: DataFrame, path: str) -> None:
-    """Dump a flat table as CSV files, replacing an earlier dump."""
+    """Dump a flat table as CSV files into a folder that does not exist yet."""
     escaped = rows.withColumns({name: _escape(F.col(name)) for name in _text_columns(rows.schema)})
-    escaped.write.options(**DIALECT).csv(path, mode="overwrite", quoteAll=True)
+    escaped.write.options(**DIALECT).csv(path, quoteAll=True)
 
 
 def read_text_dump(

@@ -18,6 +18,8 @@ from docforge.storage import child, output_folder
 from docforge.streaming import runner
 from docforge.streaming.runner import CATCH_UP, Pace
 
+__all__ = ["stream_bulk_export", "stream_response_health", "stream_delivery_state"]
+
 # Each portion numbers its batches and responses in a range of its own, so that the logs of all
 # portions can be read as one.
 IDS_PER_PORTION = 2**32

@@ -18,6 +18,13 @@ from docforge.storage import child, output_folder
 from docforge.streaming import runner
 from docforge.streaming.runner import CATCH_UP, Pace
 
+__all__ = [
+    "stream_tweet_documents",
+    "stream_account_documents",
+    "stream_hashtag_arrays",
+    "stream_parent_match",
+]
+
 _DOCUMENTS = columns(tweet_id=TEXT, jsn=TEXT)
 _HASHTAG_ARRAYS = columns(tweet_id=TEXT, n_hashtags=LONG, jsn=TEXT)
 _RETWEETS = columns(tweet_id=TEXT, parent_id=TEXT)
