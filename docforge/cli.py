@@ -100,7 +100,7 @@ def _pace(_: SparkSession, options: argparse.Namespace) -> Pace:
 def _add_database_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("jdbc_url")
     parser.add_argument("--properties", type=_json_file, default={}, metavar="JSON_FILE")
-    parser.add_argument("--consistency", choices=("snapshot", "locks"), default=Database.consistency)
+    parser.add_argument("--consistency", choices=("snapshot", "locks"), default="snapshot")
     parser.add_argument("--geometry-as-text", default=Database.geometry_as_text, metavar="SQL")
     parser.add_argument("--connections", type=int, default=Database.connections)
 
@@ -152,11 +152,11 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="docforge")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in all_jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        about = inspect.getdoc(job)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in _parameters(job):
             _add_parameter(command, parameter)
-        command.add_argument("--result", help="a new Parquet table for the rows; else some are shown")
+        command.add_argument("--result", help="store the rows as a new Parquet table here")
         command.set_defaults(job=job)
     return parser
 

@@ -1,5 +1,9 @@
 """Cleaning and measuring text, and writing times as text."""
 
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,21 +15,34 @@ WRAPPING_QUOTE = '"'
 SPELLED_LINE_BREAK = "\\n"
 
 
+def replace_rare(text: ColumnOrName, replacements: Mapping[str, str]) -> Column:
+    """Apply `replacements` in order. Most texts need none, and looking is faster than replacing."""
+    text = replaced = as_column(text)
+    for old, new in replacements.items():
+        replaced = F.replace(replaced, F.lit(old), F.lit(new))
+    needs_any = reduce(or_, (text.contains(old) for old in replacements))
+    return F.when(needs_any, replaced).otherwise(text)
+
+
 def clean_text(text: ColumnOrName) -> Column:
     """Strip all outer double quotes, then turn each spelled-out line break into a space.
 
     Real line breaks, blanks and inner quotes stay. Null stays null.
     """
     text = as_column(text)
-    # Trimming walks the whole text, so it is spared where there is nothing to trim.
+    cleaned = F.replace(F.btrim(text, F.lit(WRAPPING_QUOTE)), F.lit(SPELLED_LINE_BREAK), F.lit(" "))
     is_wrapped = text.startswith(WRAPPING_QUOTE) | text.endswith(WRAPPING_QUOTE)
-    unwrapped = F.when(is_wrapped, F.btrim(text, F.lit(WRAPPING_QUOTE))).otherwise(text)
-    return F.replace(unwrapped, F.lit(SPELLED_LINE_BREAK), F.lit(" "))
+    return F.when(is_wrapped | text.contains(SPELLED_LINE_BREAK), cleaned).otherwise(text)
 
 
 def single_line(text: ColumnOrName) -> Column:
     """Replace each real carriage return and line feed by one space."""
-    return F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+    return replace_rare(text, {"\r": " ", "\n": " "})
+
+
+def digest(text: ColumnOrName) -> Column:
+    """The 32 bytes of SHA-256, which stand in for a long text in comparisons."""
+    return F.unhex(F.sha2(text, 256))
 
 
 def byte_length(text: ColumnOrName) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from docforge.functions.text import byte_length
 from docforge.operators.balance import spread
-from docforge.operators.profiling import typed_paths
+from docforge.operators.profiling import shape_of, typed_paths
 from docforge.operators.quality import document_verdict
 from docforge.storage import stage
 
@@ -28,11 +28,11 @@ def describe(docs: DataFrame) -> DataFrame:
     size = F.floor(F.log(4.0, byte_length("jsn") + 1)).cast("string")
     overall = F.array(
         F.lit(BASELINE),
-        F.concat(F.lit("verdict:"), document_verdict("jsn")),
-        F.concat(F.lit("size:"), size),
+        F.concat(F.lit("verdict "), document_verdict("jsn")),
+        F.concat(F.lit("size "), size),
     )
-    fields = F.transform(typed_paths("jsn"), lambda f: F.concat_ws(":", f["path"], f["json_type"]))
-    return spread(docs).withColumn("traits", F.sort_array(F.concat(overall, fields))).drop("jsn")
+    traits = F.sort_array(F.array_union(overall, typed_paths(shape_of("jsn"))))
+    return spread(docs, "id").withColumn("traits", traits).drop("jsn")
 
 
 def train(labelled: DataFrame, path: str) -> PipelineModel:

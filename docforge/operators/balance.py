@@ -21,17 +21,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Give every core a share of a few small files, ahead of costly work on each row.
 
-    Rows are dealt out by `keys`, if given, which a later join or grouping can then reuse. An
+    Rows are dealt out by `unique_key`, if given, so that a later join on it needs no shuffle. An
     input that is large enough to occupy the cluster by itself is returned as it is.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     is_small = estimated_bytes(rows) < cores * spark._jconf.filesMaxPartitionBytes()
     if is_small and len(rows.inputFiles()) < cores:
-        return rows.repartition(cores, *keys)
+        return rows.repartition(cores, *unique_key)
     return rows
 
 

@@ -15,6 +15,7 @@ from docforge.functions.text import byte_length, single_line
 from docforge.operators.sequence import id_gaps
 
 DEFAULT_BATCH_SIZE = 1000
+_REQUESTS_PER_RUN = 128
 # Holds the difference of any two 64-bit ids.
 _WIDE_INTEGER = "decimal(20,0)"
 
@@ -34,7 +35,8 @@ def key_bounds(rows: DataFrame, key: str = "id") -> DataFrame:
 
 def steps_between(start: Column, end: Column, step: int) -> Column:
     """(end - start) div step, without overflow for ids that lie far apart."""
-    return F.call_function("div", end.cast(_WIDE_INTEGER) - start, F.lit(step))
+    distances = (F.try_subtract(end, start), end.cast(_WIDE_INTEGER) - start)
+    return F.coalesce(*(F.call_function("div", distance, F.lit(step)) for distance in distances))
 
 
 def keyset_page(
@@ -118,10 +120,7 @@ def concat_group(
 
 
 def pack_requests(
-    framed: DataFrame,
-    keys: Sequence[str] = ("batch_id",),
-    order_by: str = "id",
-    id_col: str = "id",
+    framed: DataFrame, keys: Sequence[str] = ("batch_id",), id_col: str = "id"
 ) -> DataFrame:
     """One row per batch of framed rows: `first_id`, `last_id`, `n_docs` and the body `request`."""
     summaries = (
@@ -129,10 +128,21 @@ def pack_requests(
         F.max(id_col).alias("last_id"),
         F.count("*").alias("n_docs"),
     )
-    packed = concat_group(framed, keys, "framed", order_by, *summaries)
+    packed = concat_group(framed, keys, "framed", "id", *summaries)
     return packed.withColumnRenamed("framed", "request")
 
 
+def pack_by_index(framed: DataFrame, id_col: str = "id") -> DataFrame:
+    """As `pack_requests`, for rows that are batched within their `index_name`.
+
+    Consecutive requests of an index stay in one task. Stored by index, they thus make files of a
+    good size, and not a tiny file per task and index.
+    """
+    run = F.call_function("div", F.col("batch_id"), F.lit(_REQUESTS_PER_RUN))
+    runs = framed.withColumn("_run", run).repartition("index_name", "_run")
+    return pack_requests(runs, ["index_name", "_run", "batch_id"], id_col=id_col).drop("_run")
+
+
 def _framed_batches(
     docs: DataFrame, index: str, batch_size: int, id_col: str | None, first_id: int | None = None
 ) -> DataFrame:

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docforge.functions.text import digest
+
 
 def is_delete() -> Column:
     """Whether a row of a change log removes its key."""
@@ -35,14 +37,14 @@ def document_changes(old: DataFrame, new: DataFrame, key: str, among: DataFrame)
     """The bulk actions that turn one table of `key` and `jsn` into another, for the keys `among`.
 
     `action` is `create`, `index` (replace) or `delete`; `jsn` is the new document. Old documents
-    are compared by their SHA-256 digests, so they are not shuffled.
+    are compared by their digests, so they are not shuffled.
     """
-    before = old.select(key, F.sha2("jsn", 256).alias("old_digest"))
+    before = old.select(key, digest("jsn").alias("old_digest"))
     both = among.join(before, key, "left").join(new.select(key, "jsn"), key, "left")
     action = (
         F.when(F.col("old_digest").isNull(), "create")
         .when(F.col("jsn").isNull(), "delete")
         .otherwise("index")
     )
-    differing = both.where(~F.sha2("jsn", 256).eqNullSafe(F.col("old_digest")))
+    differing = both.where(~digest("jsn").eqNullSafe(F.col("old_digest")))
     return differing.select(key, action.alias("action"), "jsn")

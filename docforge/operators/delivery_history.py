@@ -87,9 +87,9 @@ def response_health(outcomes: DataFrame, window: str = "10 minutes") -> DataFram
 
 def hourly_latency(responses: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per index and hour, percentiles of the time that the endpoint says it `took`."""
-    readable = responses.where((F.col("status") == bulk.OK) & is_json("content"))
-    took = F.from_json("content", "took bigint", STRICT)["took"].alias("took")
-    timed = distinct_responses(readable.select("response_id", "index_name", "received_at", took))
+    took = F.when(is_json("content"), F.from_json("content", "took bigint", STRICT)["took"])
+    answered = responses.where(F.col("status") == bulk.OK).withColumn("took", took)
+    timed = distinct_responses(answered.select("response_id", "index_name", "received_at", "took"))
     hours = timed.groupBy("index_name", F.window("received_at", "1 hour")).agg(
         F.count("took").alias("n_responses"),
         F.max("took").alias("max_ms"),

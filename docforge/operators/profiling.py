@@ -5,8 +5,8 @@ in `$.parent.mentions[].name`.
 """
 
 import json
-from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docforge.functions.columns import ColumnOrName, as_column, or_zero
-from docforge.functions.json_text import is_json_object
+from docforge.functions.json_text import STRICT, is_json_object
 
 # 2^14 buckets give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -102,42 +102,58 @@ def field_cardinality(docs: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
-def _count_typed_paths(text: str) -> list[tuple[bytes, str, int]]:
+def _shape(document: dict) -> str:
     found = []
-    containers = [("$", json.loads(text, parse_int=float))]
-    while containers:
-        path, container = containers.pop()
+    containers = [("$", document)]
+    for path, container in containers:
         if isinstance(container, dict):
-            members = [(f"{path}.{key}", value) for key, value in container.items()]
+            members = ((f"{path}.{key}", value) for key, value in container.items())
         else:
-            members = [(f"{path}[]", value) for value in container]
-        found += [(where, _JSON_TYPES[type(value)]) for where, value in members]
-        containers += [member for member in members if isinstance(member[1], (dict, list))]
-    # A key may hold half a surrogate pair, which has no UTF-8 form.
-    return [(path.encode(errors="replace"), kind, n) for (path, kind), n in Counter(found).items()]
+            members = zip(repeat(f"{path}[]"), container)
+        for where, value in members:
+            found.append(f"{_JSON_TYPES[type(value)]} {where}")
+            if isinstance(value, (dict, list)):
+                containers.append((where, value))
+    return json.dumps(found)
 
 
-def typed_paths(jsn: ColumnOrName) -> Column:
-    """An array of (path, json_type, n_values) for a JSON object of any shape, else an empty one.
+def shape_of(jsn: ColumnOrName) -> Column:
+    """The type and path of every value in an object, as JSON text like `["number $.score"]`.
 
-    This is Python because built-in functions cannot descend to an unknown depth.
+    Anything but a valid object gives `[]`. This is Python because built-in functions cannot
+    descend to an unknown depth.
     """
 
-    @F.arrow_udf("array<struct<path:string,json_type:string,n_values:bigint>>")
-    def walk(texts: pa.Array) -> pa.Array:
-        entry = pa.struct({"path": pa.string(), "json_type": pa.string(), "n_values": pa.int64()})
-        return pa.array([_count_typed_paths(text) for text in texts.to_pylist()], pa.list_(entry))
+    @F.arrow_udf("string")
+    def shapes(texts: pa.Array) -> pa.Array:
+        # Only types matter here, and `float` takes any number of digits.
+        parse = json.JSONDecoder(parse_int=float).decode
+        return pa.array([_shape(parse(text)) for text in texts.to_pylist()], pa.string())
 
-    return walk(F.when(is_json_object(jsn), as_column(jsn)).otherwise("{}"))
+    return shapes(F.when(is_json_object(jsn), as_column(jsn)).otherwise("{}"))
+
+
+def typed_paths(shape: ColumnOrName) -> Column:
+    """A result of `shape_of` as an array."""
+    return F.from_json(shape, "array<string>", STRICT)
 
 
 def mapping_profile(docs: DataFrame) -> DataFrame:
-    """The paths and JSON types found in schemaless documents, flagging paths whose types clash."""
-    found = docs.select("id", F.inline(typed_paths("jsn")))
-    by_type = found.groupBy("path", "json_type").agg(
-        F.sum("n_values").alias("n_values"),
-        F.count("*").alias("n_docs"),
-        F.min("id").alias("first_id"),
+    """The paths and JSON types found in schemaless documents, flagging paths whose types clash.
+
+    Most documents share their shape with many others, so shapes are counted before they are
+    taken apart.
+    """
+    shapes = docs.groupBy(shape_of("jsn").alias("shape")).agg(
+        F.min("id").alias("first_id"), F.count("*").alias("n_docs")
+    )
+    values = shapes.select("first_id", "n_docs", F.explode(typed_paths("shape")).alias("typed"))
+    per_shape = values.groupBy("first_id", "n_docs", "typed").count()
+    words = F.split("typed", " ", limit=2)
+    by_type = per_shape.groupBy(words[1].alias("path"), words[0].alias("json_type")).agg(
+        F.sum(F.col("n_docs") * F.col("count")).alias("n_values"),
+        F.sum("n_docs").alias("n_docs"),
+        F.min("first_id").alias("first_id"),
     )
     n_types = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("path"))
     return by_type.withColumn("conflict", n_types > 1)

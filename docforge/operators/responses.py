@@ -39,7 +39,12 @@ class BulkResponseError(RuntimeError):
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Each response once, however often it was logged."""
+    """Each response once, however often it was logged, from a table or a stream."""
+    if responses.isStreaming:
+        # Unlike a batch job, a stream does not merge copies ahead of the shuffle. A first pass per
+        # input partition keeps a flood of them from reaching one task.
+        by_origin = responses.withColumn("_origin", F.spark_partition_id())
+        responses = by_origin.dropDuplicates(["response_id", "_origin"]).drop("_origin")
     return responses.dropDuplicates(["response_id"])
 
 
@@ -78,15 +83,19 @@ def gate_report(responses: DataFrame) -> DataFrame:
     return report.select("index_name", "n_responses", "n_fatal", passed, "first_fatal.*")
 
 
+def raise_for_first(fatal: DataFrame) -> None:
+    """Raise `BulkResponseError` for the one of these responses with the least batch, if any."""
+    first = fatal.orderBy("index_name", "batch_id", "response_id").limit(1)
+    if found := first.select("index_name", "batch_id", "status", "content").first():
+        raise BulkResponseError(*found)
+
+
 def require_success(responses: DataFrame) -> DataFrame:
     """Raise `BulkResponseError` for the first fatal response, or else return the log unchanged.
 
     Refused items are not fatal. This runs a job, as Spark would prune a lazy check that is unused.
     """
-    fatal = classify_responses(responses).where(bulk.is_fatal("outcome"))
-    first = fatal.orderBy("index_name", "batch_id", "response_id").first()
-    if first:
-        raise BulkResponseError(first.index_name, first.batch_id, first.status, first.content)
+    raise_for_first(classify_responses(responses).where(bulk.is_fatal("outcome")))
     return responses
 
 

@@ -29,6 +29,7 @@ def _sorted_ranges(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFra
 def _total_of_earlier_ranges(ranges: DataFrame, amount: Column) -> Column:
     totals = dict(ranges.groupBy(_RANGE).agg(F.sum(amount)).collect())
     earlier = (totals.get(number) or 0 for number in range(max(totals, default=0)))
+    # One text literal is much cheaper to hand to Spark than thousands of numbers.
     offsets = ",".join(map(str, accumulate(earlier, initial=0)))
     return F.split(F.lit(offsets), ",").cast("array<bigint>")[F.col(_RANGE)]
 

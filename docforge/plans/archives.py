@@ -47,7 +47,7 @@ def tweet_bulk_files(
     """Write the tweet export to `<output>/requests`, and list the files with their checksums."""
     path = child(output_folder(spark, output), "requests")
     archive_tweets(load_sources(spark, location), path, index, batch_size, with_ids)
-    n_lines = F.regexp_count("request", F.lit("\n"))
+    n_lines = byte_length("request") - byte_length(F.replace("request", F.lit("\n")))
     files = read_bodies(spark, path).withColumn("n_docs", (n_lines / 2).cast("bigint"))
     earlier = F.col("batch_id") * batch_size
     return files.select(
@@ -82,10 +82,10 @@ def daily_index_batches(
     labels = batching.assign_batches(numbered, batch_size, first_id=1)
     documents = model.tweet_documents(sources, labels=labels)
     framed = batching.frame_actions(documents, "jsn", F.col("index_name"), "tweet_id")
-    keys = ["index_name", "batch_id"]
-    stored = write_request_table(batching.pack_requests(framed, keys, id_col="tweet_id"), path)
+    stored = write_request_table(batching.pack_by_index(framed, id_col="tweet_id"), path)
     return keep_matching(stored.drop("request"), "index_name", routes.select("index_name")).select(
-        *keys,
+        "index_name",
+        "batch_id",
         F.col("first_id").alias("first_tweet_id"),
         F.col("last_id").alias("last_tweet_id"),
         "n_docs",
@@ -119,7 +119,7 @@ def send_archive(
 ) -> DataFrame:
     """Post a folder of archived requests as they are, and report on each. A rerun resumes.
 
-    The folder holds bulk files, or with `from_table` a table such as `daily_requests` or `given_up`.
+    The folder holds bulk files, or with `from_table` a table like `daily_requests` or `given_up`.
     """
     output, endpoint = output_folder(spark, output), endpoint or Endpoint.dry_run()
     requests = spark.read.parquet(location) if from_table else read_requests(spark, location)

@@ -3,20 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docforge.functions.text import byte_length
+from docforge.functions.text import byte_length, clean_text
 from docforge.operators import profiling, quality
-from docforge.plans.tweet_model import TWEET_DOCUMENT, tweet_documents
+from docforge.operators.joins import lookup
+from docforge.plans.tweet_model import TWEET_DOCUMENT, documents_for, tweet_documents
 from docforge.sources.tables import load_sources
+from docforge.storage import stage
 
 __all__ = ["duplicate_documents", "field_coverage", "field_cardinality", "document_sizes"]
 
 SIZE_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
+def _possible_copies(tweets: DataFrame) -> DataFrame:
+    """The ids of the tweets that share their cleaned text, counters and time with another."""
+    own = F.xxhash64(clean_text("content"), "retweet_count", "favorite_count", "happended_at")
+    hashes = tweets.select("id", own.alias("hash"))
+    repeated = hashes.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    return stage(lookup(hashes, stage(repeated), "hash", "left_semi").select("id"))
+
+
 def duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
-    """The tweets that cannot be told apart in the index, since documents hold no ids."""
-    copies = quality.duplicate_documents(tweet_documents(load_sources(spark, location)), "tweet_id")
-    return copies.withColumnRenamed("first_key", "first_tweet_id")
+    """The tweets that cannot be told apart in the index, since documents hold no ids.
+
+    Whole documents are only built for the few tweets that their own fields do not set apart.
+    """
+    sources = load_sources(spark, location)
+    documents = documents_for(sources, _possible_copies(sources.tweets))
+    copies = quality.duplicate_documents(documents, "tweet_id")
+    return copies.select("tweet_id", F.col("first_key").alias("first_tweet_id"), "n_copies")
 
 
 def field_coverage(spark: SparkSession, location: str) -> DataFrame:

@@ -30,7 +30,8 @@ def json_array(element: str, order_by: str) -> str:
 def is_json(text: str) -> str:
     """Strict validity. DuckDB on its own allows trailing commas, NaN and Infinity."""
     without_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '""', 'g')"""
-    return rf"(json_valid({text}) AND NOT regexp_matches({without_strings}, '(?i),\s*[]}}]|nan|inf'))"
+    is_lax = rf"regexp_matches({without_strings}, '(?i),\s*[]}}]|nan|inf')"
+    return f"(json_valid({text}) AND NOT {is_lax})"
 
 
 def single_line(text: str) -> str:

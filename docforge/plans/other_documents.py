@@ -74,7 +74,7 @@ def order_documents(spark: SparkSession, location: str) -> DataFrame:
     suppliers = shaping.build_documents(supplier, {"name": "s_name", "nation_key": "s_nationkey"})
 
     def lines_to(dimension: DataFrame, fk: str, pk: str) -> DataFrame:
-        lines = spread(lineitem.select(F.col("l_orderkey").alias("o_orderkey"), fk), "o_orderkey")
+        lines = spread(lineitem.select(F.col("l_orderkey").alias("o_orderkey"), fk))
         return nesting.resolve_bridge(lines, dimension, fk, pk)
 
     rows = nesting.embed_lookup(orders, customers, "o_custkey", "customer", pk="c_custkey")

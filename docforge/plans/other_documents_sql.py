@@ -53,7 +53,8 @@ _ORDER = json_object(
 
 ORDER_DOCUMENTS = f"""
 WITH buyers AS (
-    SELECT c_custkey, {_CUSTOMER} AS jsn FROM customer LEFT JOIN nation ON n_nationkey = c_nationkey),
+    SELECT c_custkey, {_CUSTOMER} AS jsn
+    FROM customer LEFT JOIN nation ON n_nationkey = c_nationkey),
 goods AS (
     SELECT l_orderkey, {as_json("list(p_name ORDER BY p_name NULLS LAST)")} AS jsn
     FROM (SELECT DISTINCT l_orderkey, p_name FROM lineitem JOIN part ON p_partkey = l_partkey)

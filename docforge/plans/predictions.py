@@ -11,7 +11,6 @@ from docforge.operators.nesting import flatten_lookup
 from docforge.operators.shaping import geojson_column
 from docforge.plans.recovery import logged_items, sendable_docs
 from docforge.plans.staged_documents import DOCS_INDEX
-from docforge.sinks.tables import refresh_table
 from docforge.sources.tables import read_tables
 from docforge.storage import child, output_folder, stage
 

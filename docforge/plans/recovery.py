@@ -1,4 +1,8 @@
-"""Jobs that compare the sources with a response log, to finish or repair an earlier export."""
+"""Jobs that compare the sources with a response log, to finish or repair an earlier export.
+
+The log is the table `responses` in `log_location`, such as that export's `output`. By default it
+lies beside the sources.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +35,7 @@ def logged_items(spark: SparkSession, location: str, index: str | None = None) -
     log = read_table(spark, location, "responses")
     if index is not None:
         log = log.where(F.col("index_name") == index)
-    return response_items(distinct_responses(spread(log, "response_id")))
+    return response_items(spread(distinct_responses(log)))
 
 
 def sendable_docs(spark: SparkSession, location: str) -> DataFrame:
@@ -41,14 +45,19 @@ def sendable_docs(spark: SparkSession, location: str) -> DataFrame:
 
 
 def resume_unsent_batches(
-    spark: SparkSession, location: str, index: str = DOCS_INDEX, batch_size: int = 20
+    spark: SparkSession,
+    location: str,
+    index: str = DOCS_INDEX,
+    batch_size: int = 20,
+    log_location: str | None = None,
 ) -> DataFrame:
     """The requests that an interrupted export never got accepted, built again.
 
     `batch_size` must be the one that the logged export used. Accepted batches are not packed.
     """
-    log = read_table(spark, location, "responses").where(F.col("index_name") == index)
-    attempts = batch_attempts(response_outcomes(log)).select("batch_id", "n_attempts", "n_accepted")
+    log = read_table(spark, log_location or location, "responses")
+    outcomes = response_outcomes(log.where(F.col("index_name") == index))
+    attempts = batch_attempts(outcomes).select("batch_id", "n_attempts", "n_accepted")
     docs = batching.assign_batches(read_table(spark, location, "docs"), batch_size)
     tried = docs.where(F.col("jsn").isNotNull()).join(attempts, "batch_id", "left")
     unsent = tried.where(or_zero("n_accepted") == 0).withColumn("n_attempts", or_zero("n_attempts"))
@@ -62,9 +71,10 @@ def retry_rejected_documents(
     output: str | None = None,
     index: str = DOCS_INDEX,
     batch_size: int = batching.DEFAULT_BATCH_SIZE,
+    log_location: str | None = None,
 ) -> DataFrame:
     """The documents turned away only for the moment, repacked into `<output>/retry_requests`."""
-    states = document_states(logged_items(spark, location, index))
+    states = document_states(logged_items(spark, log_location or location, index))
     waiting = states.where(~F.col("stored") & bulk.is_transient("latest.item_status"))
     docs = sendable_docs(spark, location).join(waiting, "doc_id")
     retries = docs.select("id", "jsn", "n_items", F.col("latest.item_status").alias("last_status"))
@@ -78,10 +88,14 @@ def retry_rejected_documents(
 
 
 def dead_letter_tweets(
-    spark: SparkSession, location: str, output: str | None = None, index: str = TWEET_INDEX
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    index: str = TWEET_INDEX,
+    log_location: str | None = None,
 ) -> DataFrame:
     """Store the tweets refused for good, with errors and documents, in `<output>/dead_letters`."""
-    states = document_states(logged_items(spark, location, index))
+    states = document_states(logged_items(spark, log_location or location, index))
     refused = states.where(~F.col("stored") & bulk.is_client_error("latest.item_status"))
     errors = refused.select(F.col("doc_id").alias("tweet_id"), "latest.*")
     errors = stage(errors.drop("received_at", "pos"))
@@ -90,14 +104,16 @@ def dead_letter_tweets(
     return refresh_table(letters, child(output_folder(spark, output), "dead_letters"))
 
 
-def reconcile_delivery(spark: SparkSession, location: str) -> DataFrame:
+def reconcile_delivery(
+    spark: SparkSession, location: str, log_location: str | None = None
+) -> DataFrame:
     """Every expected or answered document as `stored`, `refused`, `unanswered` or `unknown`."""
     ids_by_index = {
         TWEET_INDEX: read_table(spark, location, "tweets").select(F.col("id").alias("doc_id")),
         DOCS_INDEX: sendable_docs(spark, location).select("doc_id"),
     }
     expected = stack(ids_by_index, "index_name").withColumn("expected", F.lit(True))
-    answered = document_states(logged_items(spark, location))
+    answered = document_states(logged_items(spark, log_location or location))
     state = (
         F.when(~is_true("expected"), "unknown")
         .when(F.col("n_items").isNull(), "unanswered")

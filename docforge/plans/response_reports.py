@@ -27,11 +27,15 @@ __all__ = [
 
 
 def _log(spark: SparkSession, location: str) -> DataFrame:
-    return spread(read_table(spark, location, "responses"), "response_id")
+    return spread(read_table(spark, location, "responses"))
+
+
+def _distinct_log(spark: SparkSession, location: str) -> DataFrame:
+    return spread(triage.distinct_responses(read_table(spark, location, "responses")))
 
 
 def _failed(spark: SparkSession, location: str, actions: Sequence[str] | None = None) -> DataFrame:
-    return triage.failed_items(triage.distinct_responses(_log(spark, location)), actions)
+    return triage.failed_items(_distinct_log(spark, location), actions)
 
 
 def flag_bad_responses(spark: SparkSession, location: str) -> DataFrame:
@@ -63,7 +67,7 @@ def gate_report(spark: SparkSession, location: str, enforce: bool = False) -> Da
 
 def response_items(spark: SparkSession, location: str) -> DataFrame:
     """One row per answered document, whether it was stored or refused."""
-    return triage.response_items(triage.distinct_responses(_log(spark, location))).select(
+    return triage.response_items(_distinct_log(spark, location)).select(
         "response_id",
         "pos",
         "index_name",

@@ -48,9 +48,9 @@ def tweet_documents_all_roots(spark: SparkSession, location: str) -> DataFrame:
 def tweet_documents_with_origin(spark: SparkSession, location: str) -> DataFrame:
     """Tweet documents whose `parent` is the original at the top of the chain, however far up."""
     sources = load_sources(spark, location)
-    origins = stage(_descendants(sources.tweets).select("id", "top_id").toDF("tweet_id", "origin_id"))
+    origins = _descendants(sources.tweets).select("id", "top_id").toDF("tweet_id", "origin_id")
     parts = model.DocumentParts.of(sources)
     documents = model.assemble(
-        sources.tweets, parts, all_roots=True, labels=origins, parent_key="origin_id"
+        sources.tweets, parts, all_roots=True, labels=stage(origins), parent_key="origin_id"
     )
     return documents.select("tweet_id", "origin_id", "jsn")

@@ -10,6 +10,7 @@ from docforge.operators.batching import DEFAULT_BATCH_SIZE
 from docforge.operators.quality import DEFAULT_MAX_BYTES, document_verdict
 from docforge.operators.sets import union_all
 from docforge.sinks.tables import write_with_quarantine
+from docforge.sources.schemas import SCHEMAS
 from docforge.sources.tables import read_table
 from docforge.storage import child, output_folder
 
@@ -29,6 +30,10 @@ __all__ = [
 DOCS_INDEX = "docs_raw"
 
 
+def _docs_to_parse(spark: SparkSession, location: str) -> DataFrame:
+    return spread(read_table(spark, location, "docs"), "id")
+
+
 def key_bounds(spark: SparkSession, location: str) -> DataFrame:
     """The least and greatest id, and the number of rows."""
     return batching.key_bounds(read_table(spark, location, "docs"))
@@ -67,9 +72,11 @@ def request_batches(
     location: str,
     index: str = DOCS_INDEX,
     batch_size: int = DEFAULT_BATCH_SIZE,
+    table: str = "docs",
 ) -> DataFrame:
-    """The documents, verbatim and without ids, packed into bulk request bodies."""
-    return batching.request_batches(read_table(spark, location, "docs"), index, batch_size)
+    """The documents of any table of `id` and `jsn`, packed verbatim into bulk request bodies."""
+    docs = read_table(spark, location, table, schema=SCHEMAS["docs"])
+    return batching.request_batches(docs, index, batch_size)
 
 
 def byte_limited_batches(
@@ -86,12 +93,12 @@ def byte_limited_batches(
 
 def sparse_json(spark: SparkSession, location: str) -> DataFrame:
     """Each document without its null fields, and how many it had."""
-    return shaping.sparse_json(spread(read_table(spark, location, "docs"))).drop("jsn")
+    return shaping.sparse_json(_docs_to_parse(spark, location)).drop("jsn")
 
 
 def mapping_profile(spark: SparkSession, location: str) -> DataFrame:
     """The fields and types that occur, with the type conflicts that an index would refuse."""
-    return profiling.mapping_profile(spread(read_table(spark, location, "docs")))
+    return profiling.mapping_profile(_docs_to_parse(spark, location))
 
 
 def validate_documents(
@@ -100,8 +107,11 @@ def validate_documents(
     output: str | None = None,
     max_bytes: int = DEFAULT_MAX_BYTES,
 ) -> DataFrame:
-    """Sort the documents into a clean table and a quarantine, and return each one's verdict."""
-    judged = read_table(spark, location, "docs").withColumns(
+    """Sort the documents into a clean table and a quarantine, and return each one's verdict.
+
+    Both lie in `<output>/validated_docs`. Exporting that table sends only the clean documents.
+    """
+    judged = _docs_to_parse(spark, location).withColumns(
         {"n_bytes": byte_length("jsn"), "verdict": document_verdict("jsn", max_bytes)}
     )
     target = child(output_folder(spark, output), "validated_docs")

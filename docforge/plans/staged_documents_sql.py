@@ -48,7 +48,8 @@ packed AS (
     UNION ALL
     SELECT placed.batch_id, placed.place, piece + (used + size > 65536)::INT,
            if(used + size > 65536, size, used + size)
-    FROM packed JOIN placed ON placed.batch_id = packed.batch_id AND placed.place = packed.place + 1)
+    FROM packed
+    JOIN placed ON placed.batch_id = packed.batch_id AND placed.place = packed.place + 1)
 SELECT batch_id, piece, min(id) AS first_id, max(id) AS last_id, count(*) AS n_docs,
        sum(size)::BIGINT AS n_bytes, string_agg(lines, '' ORDER BY id) AS request
 FROM placed JOIN packed USING (batch_id, place) GROUP BY batch_id, piece"""

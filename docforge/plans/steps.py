@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from docforge.functions.text import single_line
 from docforge.operators import batching, nesting, shaping
 from docforge.plans import tweet_model as model
-from docforge.plans.staged_documents import DOCS_INDEX
+from docforge.plans.staged_documents import DOCS_INDEX, sparse_json
 from docforge.sinks.bulk import send_bulk
 from docforge.sinks.endpoint import Endpoint
 from docforge.sinks.tables import refresh_table
@@ -126,9 +126,11 @@ def json_line_pages(
 def store_sparse_documents(
     spark: SparkSession, location: str, output: str | None = None
 ) -> DataFrame:
-    """Replace `<output>/sparse_docs` by the valid staged documents without their null fields."""
-    thinned = shaping.sparse_json(read_table(spark, location, "docs"))
-    docs = thinned.select("id", F.col("stripped").alias("jsn")).dropna()
+    """Replace `<output>/sparse_docs` by the staged documents without their null fields.
+
+    An invalid document becomes null, so that an export of this table skips it.
+    """
+    docs = sparse_json(spark, location).select("id", F.col("stripped").alias("jsn"))
     return refresh_table(docs, child(output_folder(spark, output), "sparse_docs"))
 
 

@@ -212,7 +212,8 @@ def narrow_sources(sources: TweetSources, chosen: DataFrame) -> TweetSources:
 
     `chosen` has the `id` and `parent_id` of those tweets. They are marked in `is_chosen`.
     """
-    tweets = stage(sources.tweets.join(_with_parents(chosen), "id"))
+    # Staging the ids tells Spark their size. If they are few, the tweets need not be shuffled.
+    tweets = stage(sources.tweets.join(stage(_with_parents(chosen)), "id"))
     return replace(
         sources,
         tweets=tweets,
@@ -222,6 +223,6 @@ def narrow_sources(sources: TweetSources, chosen: DataFrame) -> TweetSources:
 
 
 def documents_for(sources: TweetSources, tweet_ids: DataFrame) -> DataFrame:
-    """`tweet_id` and `jsn` for a one-column DataFrame of distinct ids, without building the rest."""
+    """`tweet_id` and `jsn` for a one-column DataFrame of distinct ids, and for no others."""
     narrowed = narrow_sources(sources, sources.tweets.join(tweet_ids.toDF("id"), "id", "left_semi"))
     return tweet_documents(narrowed).where("is_chosen").select("tweet_id", "jsn")

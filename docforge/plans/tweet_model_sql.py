@@ -79,7 +79,8 @@ converted AS (
                FOR token IN tokens], '') || '}}' AS member
     FROM tokenized)
 SELECT id, if(is_collection,
-              '{{"type":"GeometryCollection","geometries":' || {json_array("member", "place")} || '}}',
+              '{{"type":"GeometryCollection","geometries":'
+              || {json_array("member", "place")} || '}}',
               min(member)) AS geojson
 FROM converted GROUP BY id, is_collection HAVING count(member) = count(*)
 UNION ALL

@@ -20,7 +20,8 @@ WITH direct AS (
     SELECT id, parent_id,
            coalesce(author_id IN (SELECT id FROM account_changes), false) AS by_author,
            coalesce(id IN (SELECT tweet_id FROM tweet_mentions
-                           WHERE account_id IN (SELECT id FROM account_changes)), false) AS by_mention
+                           WHERE account_id IN (SELECT id FROM account_changes)),
+                    false) AS by_mention
     FROM tweets)
 SELECT tweet.id AS tweet_id, tweet.by_author, tweet.by_mention, parent.id IS NOT NULL AS by_parent
 FROM direct tweet

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from docforge.functions.bulk import OK
 from docforge.functions.text import byte_length
 from docforge.operators import batching
-from docforge.operators.responses import failed_items, item_error_report, require_success
+from docforge.operators.responses import failed_items, item_error_report, raise_for_first
 from docforge.sinks.endpoint import Endpoint
 from docforge.sinks.tables import read_stored, refresh_table
 from docforge.sources.schemas import INT, LONG, RESPONSES, TEXT, columns
@@ -92,11 +93,11 @@ def _post_partition(
     response_ids = itertools.count(first_response_id + TaskContext.get().partitionId(), n_senders)
     stopped = False
     for request in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
-        # Spark expects its input to be read to the end, also after a stop.
-        if not stopped:
-            rows = [{**row, "response_id": next(response_ids)} for row in _attempts(endpoint, request)]
-            yield pa.RecordBatch.from_pylist(rows, schema)
-            stopped = not rows[-1]["accepted"] and endpoint.retry is None
+        if stopped:
+            continue  # Spark expects its input to be read to the end.
+        rows = [{**row, "response_id": next(response_ids)} for row in _attempts(endpoint, request)]
+        yield pa.RecordBatch.from_pylist(rows, schema)
+        stopped = not rows[-1]["accepted"] and endpoint.retry is None
 
 
 def _post(requests: DataFrame, endpoint: Endpoint, run: int, first_response_id: int) -> DataFrame:
@@ -191,12 +192,14 @@ def deliver(
     """
     log_path = child(output, "responses")
     sent = send_bulk(requests, endpoint, log_path, batches_per_wave, first_response_id)
-    errors = item_error_report(failed_items(sent.responses))
+    # A replacement or deletion that went well has status 200.
+    errors = item_error_report(failed_items(sent.responses).where(F.col("item_status") != OK))
     refused = refresh_table(errors, child(output, "refused"))
     if endpoint.retry is None:
-        require_success(sent.unaccepted)
+        raise_for_first(sent.unaccepted)
     else:
-        refresh_table(sent.unaccepted.select(REQUEST_COLUMNS), child(output, "given_up"), LARGE_ROWS)
+        given_up = sent.unaccepted.select(*REQUEST_COLUMNS)
+        refresh_table(given_up, child(output, "given_up"), LARGE_ROWS)
     return Delivery(sent.responses, refused)
 
 

@@ -25,7 +25,6 @@ def write_request_table(requests: DataFrame, path: str) -> DataFrame:
     Only the folders of the indexes in `requests` are replaced.
     """
     sized = requests.withColumn("n_bytes", byte_length("request"))
-    # Without rebalancing, every task would leave a tiny file in the folder of every index.
-    writer = sized.hint("rebalance", "index_name").write.partitionBy("index_name")
+    writer = sized.write.partitionBy("index_name")
     writer.options(**LARGE_ROWS, partitionOverwriteMode="dynamic").parquet(path, mode="overwrite")
     return read_stored(requests.sparkSession, path, sized.schema)

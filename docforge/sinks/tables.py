@@ -12,6 +12,8 @@ from docforge.operators.sets import stack
 from docforge.storage import child, complete_folders, exists
 
 DELETED = "is_deleted"
+# The partition column that tells the clean rows of a checked table from its quarantine.
+SORTED_INTO, CLEAN, QUARANTINE = "sorted_into", "clean", "quarantine"
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
@@ -43,13 +45,16 @@ class SortedRows(NamedTuple):
 
 
 def write_with_quarantine(rows: DataFrame, failed: Column, target: str) -> SortedRows:
-    """Replace `<target>/table=clean` and `<target>/table=quarantine` in one pass over `rows`."""
-    routed = rows.withColumn("table", F.when(failed, "quarantine").otherwise("clean"))
-    writer = routed.write.partitionBy("table").option("partitionOverwriteMode", "static")
+    """Replace the folders `sorted_into=clean` and `sorted_into=quarantine` of `target` in one pass.
+
+    A job that takes `target` as an input table sees only the clean rows.
+    """
+    routed = rows.withColumn(SORTED_INTO, F.when(failed, QUARANTINE).otherwise(CLEAN))
+    writer = routed.write.partitionBy(SORTED_INTO).option("partitionOverwriteMode", "static")
     writer.parquet(target, mode="overwrite")
     stored = read_stored(rows.sparkSession, target, routed.schema)
-    parts = (stored.where(F.col("table") == name).drop("table") for name in SortedRows._fields)
-    return SortedRows(*parts)
+    parts = (stored.where(F.col(SORTED_INTO) == name) for name in (CLEAN, QUARANTINE))
+    return SortedRows(*(part.drop(SORTED_INTO) for part in parts))
 
 
 class KeyedTable:
@@ -82,7 +87,8 @@ class KeyedTable:
 
         Columns that the table does not have may be used in that condition, and are not stored.
         """
-        flagged = changes.withColumn(DELETED, F.lit(False if delete_where is None else delete_where))
+        is_deleted = F.lit(False) if delete_where is None else delete_where
+        flagged = changes.withColumn(DELETED, is_deleted)
         current = self._current_folders()
         if not current:
             self._write(flagged, _SNAPSHOT)
@@ -126,4 +132,5 @@ class KeyedTable:
         return self.spark.read.parquet(child(self.path, folder))
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        rows.write.parquet(child(self.path, f"{self.version() + 1:010d}-{kind}"), mode="overwrite")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(child(self.path, f"{self.version() + 1:010d}-{kind}"), mode="overwrite")

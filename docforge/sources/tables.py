@@ -4,13 +4,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, fields
 from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docforge.operators.sets import stack
 from docforge.session import concurrently
+from docforge.sinks.tables import CLEAN, SORTED_INTO
 from docforge.sources.schemas import SCHEMAS
 from docforge.sources.text_dumps import read_text_dump
 from docforge.storage import child, exists
@@ -73,6 +73,15 @@ def table_path(location: str, table: str, file_format: str = "parquet") -> str:
     return child(location, f"{table}.{file_format}")
 
 
+def find_table(spark: SparkSession, location: str, table: str, file_format: str = "parquet") -> str:
+    """The `table_path`, or else `<location>/<table>`, which is how jobs name what they write."""
+    candidates = (table_path(location, table, file_format), child(location, table))
+    for path in candidates:
+        if exists(spark, path):
+            return path
+    raise SourceError(f"Table {table} is missing: there is no {' or '.join(candidates)}")
+
+
 def read_table(
     spark: SparkSession,
     location: str,
@@ -85,17 +94,15 @@ def read_table(
     `schema` is by default the one declared for the table's name. A text record that does not fit
     fails the job; `load_text_dump` sets such records aside instead.
     """
-    path, schema = table_path(location, table, file_format), schema or SCHEMAS[table]
-    try:
-        if file_format == "csv":
-            return read_text_dump(spark, path, schema)
-        if file_format == "json":
-            return spark.read.json(path, schema, mode="FAILFAST")
-        return conform(spark.read.load(path, file_format), schema, table)
-    except AnalysisException as error:
-        if exists(spark, path):
-            raise
-        raise SourceError(f"Table {table} is missing: there is no {path}") from error
+    path, schema = find_table(spark, location, table, file_format), schema or SCHEMAS[table]
+    if file_format == "csv":
+        return read_text_dump(spark, path, schema)
+    if file_format == "json":
+        return spark.read.json(path, schema, mode="FAILFAST")
+    rows = spark.read.load(path, file_format)
+    if SORTED_INTO in rows.columns:
+        rows = rows.where(F.col(SORTED_INTO) == CLEAN)
+    return conform(rows, schema, table)
 
 
 def read_tables(

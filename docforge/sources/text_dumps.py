@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docforge.functions.text import replace_rare
 from docforge.sinks.tables import write_with_quarantine
 
 DIALECT = {
@@ -25,16 +26,12 @@ _RECORD = "unfit_record"
 
 
 def _escape(text: Column) -> Column:
-    for character, spelled in {"\\": r"\\", **_ESCAPES}.items():
-        text = F.replace(text, F.lit(character), F.lit(spelled))
-    return text
+    return replace_rare(text, {"\\": r"\\", **_ESCAPES})
 
 
 def _unescape(text: Column) -> Column:
     def unescape_piece(piece: Column) -> Column:
-        for character, spelled in _ESCAPES.items():
-            piece = F.replace(piece, F.lit(spelled), F.lit(character))
-        return piece
+        return replace_rare(piece, {spelled: character for character, spelled in _ESCAPES.items()})
 
     # Cutting at doubled backslashes first keeps their second half from opening another escape.
     unescaped = F.array_join(F.transform(F.split(text, r"\\\\"), unescape_piece), "\\")

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 # rows at a time, but never across row groups, so small groups keep that within memory.
 LARGE_ROWS = {"parquet.block.size": str(8 * 2**20), "parquet.page.size.row.check.min": "1"}
 
+_short_lived: ContextVar[list | None] = ContextVar("short_lived", default=None)
+
 
 def child(folder: str, *names: str) -> str:
     """Join path segments without disturbing a URI scheme."""
@@ -39,7 +43,7 @@ def _scratch_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="docforge-"))
     return context.getCheckpointDir()
@@ -50,10 +54,29 @@ def scratch_folder(spark: SparkSession) -> str:
     folder = child(_scratch_root(spark), f"docforge-{uuid.uuid4().hex}")
     file_system, hadoop_path = _resolve(spark, folder)
     file_system.mkdirs(hadoop_path)
-    file_system.deleteOnExit(hadoop_path)
+    if (made := _short_lived.get()) is None:
+        file_system.deleteOnExit(hadoop_path)
+    else:
+        made.append((file_system, hadoop_path))
     return folder
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made inside the block as soon as it ends.
+
+    This is for work that repeats for as long as the application runs, as a stream's does.
+    """
+    made = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for file_system, hadoop_path in made:
+            file_system.delete(hadoop_path, True)
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The folder a job writes to: the one asked for, or else a scratch folder."""
     return str(output) if output else scratch_folder(spark)

@@ -14,7 +14,7 @@ from docforge.plans.staged_documents import DOCS_INDEX
 from docforge.sinks import bulk
 from docforge.sinks.endpoint import Endpoint
 from docforge.sinks.tables import KeyedTable
-from docforge.storage import child, output_folder
+from docforge.storage import child, output_folder, short_lived_scratch
 from docforge.streaming import runner
 from docforge.streaming.runner import CATCH_UP, Pace
 
@@ -43,6 +43,7 @@ def stream_bulk_export(
     output, endpoint = output_folder(spark, output), endpoint or Endpoint.dry_run()
     exports = child(output, "exports")
 
+    @short_lived_scratch()
     def send(docs: DataFrame, portion_id: int) -> None:
         numbered = assign_sequence(docs.withColumnRenamed("id", "doc_id"), ["doc_id"], "id")
         folder = runner.portion_folder(exports, portion_id)

@@ -39,10 +39,10 @@ CATCH_UP = Pace()
 
 
 def read_stream(spark: SparkSession, location: str, table: str, pace: Pace) -> DataFrame:
-    """The rows of `<location>/<table>.parquet`, with the declared schema, as its files arrive."""
+    """The rows of a Parquet table, with the declared schema, as its files arrive."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", pace.max_files)
-    # As a pattern, the path may be a single file as well as a folder.
-    return reader.parquet(child(location, f"{{{table}.parquet}}"))
+    # As a pattern, the path may be a single file as well as a folder, with or without the suffix.
+    return reader.parquet(child(location, f"{{{table}.parquet,{table}}}"))
 
 
 def portion_folder(path: str, portion_id: int | str) -> str:

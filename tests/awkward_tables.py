@@ -1,4 +1,4 @@
-"""Troublesome rows for every table. All of them, broken text included, are made up for the tests."""
+"""Troublesome rows for every table. All are made up for the tests, the broken text included."""
 
 import json
 from datetime import datetime, timedelta
@@ -99,6 +99,7 @@ DOCS = [
 _BAD = {"type": "bad_doc", "reason": 'field [a] is "x"', "caused_by": {"type": "inner"}}
 _BUSY = {"type": "busy", "reason": "queue of 200 is full"}
 _NOT_ITEMS = [{}, 5, None, {"create": 1}, item("1", "400"), {**item("1", 400), "index": {}}]
+_NUMBERS_FOR_TEXT = item(4, 400, {"type": 1})
 _LOGGED_TWICE = (2, "docs_raw", 0, at(1), 200, reply(item("1", 429, _BUSY), item("3", 400, _BAD)))
 RESPONSES = [
     (1, "docs_raw", 0, at(0), 503, "<html>down</html>"),
@@ -108,7 +109,7 @@ RESPONSES = [
     (4, "docs_raw", 1, at(599), None, None),
     (5, "docs_raw", 1, at(600), 200, reply(item("13", 201))[:-1]),
     (6, "docs_raw", 49, at(600), 201, reply(item("992", 201))),
-    (7, "docs_raw", 0, at(3600), 200, reply(*_NOT_ITEMS, item("-3", 429), item(4, 400, {"type": 1}))),
+    (7, "docs_raw", 0, at(3600), 200, reply(*_NOT_ITEMS, item("-3", 429), _NUMBERS_FOR_TEXT)),
     (8, "docs_raw", 777, at(3601), 200, ""),
     (9, "tweets_raw", 0, at(0), 200, reply(item("t3", 400, _BAD), item("t2", 400), item("?", 400))),
     (10, "tweets_raw", 0, at(-5), 200, reply(item("t2", 200, action="index"), item("t3", 429))),
@@ -147,7 +148,12 @@ TABLES = {
     "responses": RESPONSES,
     "tweet_changes": TWEET_CHANGES,
     "account_changes": ACCOUNT_CHANGES,
-    "orders": [(1, 1, "O", at(0.5)), (2, 2, None, None), (3, 99, '"F"', at(0)), (4, None, "", None)],
+    "orders": [
+        (1, 1, "O", at(0.5)),
+        (2, 2, None, None),
+        (3, 99, '"F"', at(0)),
+        (4, None, "", None),
+    ],
     "lineitem": [(1, 1, 1), (1, 1, 1), (1, 2, 2), (1, 3, 3), (2, None, 99), (99, 1, 1)],
     "customer": [(1, "Ann", 1, "TOYS"), (2, None, 99, None)],
     "nation": [(1, "PERU")],

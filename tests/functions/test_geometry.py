@@ -122,5 +122,6 @@ def test_tweet_locations_match_a_parser_and_failures_are_reported(spark, medium,
 def test_verdicts_on_tweets_match_a_parser(spark, medium):
     judged = validate_geometries(spark, medium).collect()
     assert {row.tweet_id: (row.n_positions, row.verdict) for row in judged} == {
-        key: brute_force.geometry_verdict(parsed) for key, parsed in _parsed_locations(medium).items()
+        key: brute_force.geometry_verdict(parsed)
+        for key, parsed in _parsed_locations(medium).items()
     }

@@ -97,8 +97,8 @@ def test_null_fields_are_stripped_and_counted_at_every_depth(spark, texts):
 
 def test_stripping_copes_with_very_long_texts(spark):
     document = {"text": '"\\' * 200_000, **{str(key): None for key in range(20_000)}}
-    only_nulls = dict.fromkeys(document)
-    stripped = evaluate(spark, json_text.strip_null_fields, [*map(json.dumps, (document, only_nulls))])
+    texts = [json.dumps(document), json.dumps(dict.fromkeys(document))]
+    stripped = evaluate(spark, json_text.strip_null_fields, texts)
     assert [json.loads(text) for text in stripped] == [{"text": document["text"]}, {}]
 
 

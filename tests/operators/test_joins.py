@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,11 +24,8 @@ def names(spark):
 
 
 def largest_share(rows):
-    sizes = tuples(rows.select(F.spark_partition_id(), "*"))
-    by_partition = {}
-    for (partition, *_), count in sizes.items():
-        by_partition[partition] = by_partition.get(partition, 0) + count
-    return max(by_partition.values()) / sum(by_partition.values())
+    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -71,7 +70,7 @@ def test_matching_keeps_repeated_rows_and_ignores_repeated_values(spark):
 
 def test_looking_up_roots_equals_a_self_join_and_stays_balanced(as_if_large, skewed):
     value = F.when(F.col("id") % 5 != 0, F.hex("id"))
-    roots = skewed.where(F.col("key").isNull()).select(F.col("id").alias("key"), value.alias("name"))
+    roots = skewed.where(F.col("key").isNull()).select("id", value).toDF("key", "name")
     expected = skewed.join(roots, "key", "left")
     found = lookup_root(skewed, value, "name", fk="key", pk="id")
     assert tuples(found) == tuples(expected, *found.columns)

@@ -44,6 +44,6 @@ def test_serialized_times_keep_their_microseconds_at_any_depth(spark):
         "by_name": F.create_map(F.lit("k"), "at"),
         "absent": F.when(F.lit(False), F.struct("at")),
     }
-    (jsn,) = shaping.serialize_documents(shaping.build_documents(rows, fields)).select("jsn").first()
+    jsn = shaping.serialize_documents(shaping.build_documents(rows, fields)).first().jsn
     time = '"2024-01-02T03:04:05.00006"'
     assert jsn == '{"list":[{"at":%s},null],"by_name":{"k":%s}}' % (time, time)

@@ -31,7 +31,7 @@ def test_null_fields_are_dropped_from_valid_documents_only(spark, folder):
         else:
             assert stripped is None and n_removed is None
     stored = by_key(steps.store_sparse_documents(spark, folder), "id", "jsn")
-    assert stored == {row.id: row.stripped for row in rows if row.id in valid}
+    assert stored == {row.id: row.stripped for row in rows}
 
 
 def test_the_mapping_profile_counts_every_typed_path(spark, folder):

@@ -51,7 +51,8 @@ def test_countries_are_predicted_for_all_points(spark, medium):
 
 def test_held_out_countries_do_not_reach_the_model(spark, tmp_path):
     def predict(name, country_of):
-        tweets = [tweet(str(n), where=f"POINT({n} 0)", country=country_of(str(n))) for n in range(60)]
+        keys = map(str, range(60))
+        tweets = [tweet(key, where=f"POINT({key} 0)", country=country_of(key)) for key in keys]
         folder = write_tables(tmp_path / name, tweets=tweets, countries=TABLES["countries"])
         return infer_country(spark, folder).collect()
 

@@ -67,7 +67,7 @@ def test_a_rebuild_replaces_all_five_tables(spark, small, awkward, output):
 
 
 @pytest.mark.parametrize(("tables", "fraction"), [("medium", 0.05), ("awkward", 0.5)])
-def test_a_trial_sample_holds_just_what_its_documents_need(spark, request, output, tables, fraction):
+def test_a_sample_holds_just_what_its_documents_need(spark, request, output, tables, fraction):
     folder = request.getfixturevalue(tables)
     drawn = by_key(sample_trial_sources(spark, folder, output, fraction, seed=3), "tweet_id", "jsn")
     full = run_sql(tweet_model_sql.TWEET_DOCUMENTS, folder).to_pylist()

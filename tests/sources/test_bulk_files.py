@@ -35,7 +35,8 @@ def test_unpaired_and_unreadable_lines_are_quarantined(spark, tmp_path, output):
         ("delete", "d", None),
         ("index", "g", 7),
     }
-    assert by_key(spark.read.parquet(f"{output}/table=quarantine"), "line_number", "problem") == {
+    quarantine = spark.read.parquet(f"{output}/sorted_into=quarantine")
+    assert by_key(quarantine, "line_number", "problem") == {
         1: "unpaired_document",
         4: "unpaired_action",
         6: "unreadable_document",
@@ -51,4 +52,4 @@ def test_lines_are_never_paired_across_files(spark, tmp_path, output):
     (archive / "1.ndjson").write_text(action("a") + "\n")
     (archive / "2.ndjson").write_text("{}\n")
     assert load_bulk_files(spark, str(archive), SCHEMA, output).isEmpty()
-    assert spark.read.parquet(f"{output}/table=quarantine").count() == 2
+    assert spark.read.parquet(f"{output}/sorted_into=quarantine").count() == 2

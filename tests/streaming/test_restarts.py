@@ -101,5 +101,6 @@ def test_a_stopped_export_sends_only_what_is_left(spark, tmp_path, output):
     index.script = {}
     answers = start()
     assert index.doc_ids()[6:] == ["3", "4", "5"]
-    assert by_key(answers, "id", "item_status") == {500: 400} | dict.fromkeys([1, 2, 3, 4, 5, 10], 201)
+    created = dict.fromkeys([1, 2, 3, 4, 5, 10], 201)
+    assert by_key(answers, "id", "item_status") == created | {500: 400}
     assert sorted(tuples(answers, "request_id").values()) == [1, 2, 2, 2]

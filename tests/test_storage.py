@@ -16,13 +16,21 @@ def test_staged_rows_lie_in_the_shared_folder_and_have_no_lineage(spark):
     assert tuples(staged) == {(key, 10): 1 for key in range(5)}
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://master.invalid:7077"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_short_lived_scratch_removes_only_its_own_folders(spark):
+    earlier = storage.scratch_folder(spark)
+    with storage.short_lived_scratch():
+        inner = storage.scratch_folder(spark)
+        assert storage.exists(spark, inner)
+    assert storage.exists(spark, earlier) and not storage.exists(spark, inner)
+
+
 def test_joining_paths_keeps_the_scheme():
     assert storage.child("hdfs://names/data/", "a", "b") == "hdfs://names/data/a/b"
 
