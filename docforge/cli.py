@@ -89,7 +89,7 @@ def _endpoint(spark: SparkSession, options: argparse.Namespace) -> Endpoint | No
 
 def _add_pace_options(parser: argparse.ArgumentParser) -> None:
     group = parser.add_argument_group("pace")
-    group.add_argument("--max-files", type=int, default=Pace.max_files, help="files per portion")
+    group.add_argument("--max-files", type=int, help="files per portion; default: all that wait")
     group.add_argument("--interval", help='keep running, looking for files every, say, "1 minute"')
 
 

@@ -33,18 +33,23 @@ def apply_changes(table: DataFrame, latest: DataFrame, key: str = "id") -> DataF
     return untouched.unionByName(latest.where(~is_delete()).select(*table.columns))
 
 
+def with_digest(docs: DataFrame) -> DataFrame:
+    """Add `digest`, by which a stored `jsn` can later be compared without being read."""
+    return docs.withColumn("digest", digest("jsn"))
+
+
 def document_changes(old: DataFrame, new: DataFrame, key: str, among: DataFrame) -> DataFrame:
-    """The bulk actions that turn one table of `key` and `jsn` into another, for the keys `among`.
+    """The bulk actions that turn one table of documents into another, for the keys `among`.
 
-    `action` is `create`, `index` (replace) or `delete`; `jsn` is the new document. Old documents
-    are compared by their digests, so they are not shuffled.
+    Both come from `with_digest`. `action` is `create`, `index` (replace) or `delete`, and the
+    other columns are those of `new`.
     """
-    before = old.select(key, digest("jsn").alias("old_digest"))
-    both = among.join(before, key, "left").join(new.select(key, "jsn"), key, "left")
+    before = old.select(key, F.col("digest").alias("old_digest"))
+    both = among.join(before, key, "left").join(new, key, "left")
     action = (
         F.when(F.col("old_digest").isNull(), "create")
-        .when(F.col("jsn").isNull(), "delete")
+        .when(F.col("digest").isNull(), "delete")
         .otherwise("index")
     )
-    differing = both.where(~digest("jsn").eqNullSafe(F.col("old_digest")))
-    return differing.select(key, action.alias("action"), "jsn")
+    differing = both.where(~F.col("digest").eqNullSafe(F.col("old_digest")))
+    return differing.select(key, action.alias("action"), *new.drop(key).columns)

@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 from docforge.functions.columns import ColumnOrName, as_column, or_zero
 from docforge.functions.json_text import STRICT, is_json_object
+from docforge.operators.joins import lookup
+from docforge.storage import stage
 
 # 2^14 buckets give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -138,13 +140,9 @@ def typed_paths(shape: ColumnOrName) -> Column:
     return F.from_json(shape, "array<string>", STRICT)
 
 
-def mapping_profile(docs: DataFrame) -> DataFrame:
-    """The paths and JSON types found in schemaless documents, flagging paths whose types clash.
-
-    Most documents share their shape with many others, so shapes are counted before they are
-    taken apart.
-    """
-    shapes = docs.groupBy(shape_of("jsn").alias("shape")).agg(
+def _profile_shapes(shaped: DataFrame) -> DataFrame:
+    # Most documents share their shape with many others, so shapes are counted first.
+    shapes = shaped.groupBy("shape").agg(
         F.min("id").alias("first_id"), F.count("*").alias("n_docs")
     )
     values = shapes.select("first_id", "n_docs", F.explode(typed_paths("shape")).alias("typed"))
@@ -157,3 +155,25 @@ def mapping_profile(docs: DataFrame) -> DataFrame:
     )
     n_types = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("path"))
     return by_type.withColumn("conflict", n_types > 1)
+
+
+def mapping_profile(docs: DataFrame) -> DataFrame:
+    """The paths and JSON types found in schemaless documents, flagging paths whose types clash."""
+    return _profile_shapes(docs.select("id", shape_of("jsn").alias("shape")))
+
+
+def type_conflicts(docs: DataFrame) -> DataFrame:
+    """Each `id` and `path` at which a document's `json_type` is not the `usual_type`.
+
+    The usual type is the one that most documents have there, the first by name among equals.
+    Null fits any type.
+    """
+    shaped = stage(docs.select("id", shape_of("jsn").alias("shape")))
+    most_common_first = Window.partitionBy("path").orderBy(F.desc("n_docs"), "json_type")
+    types = _profile_shapes(shaped).where(F.col("json_type") != "null")
+    judged = types.withColumn("usual_type", F.first("json_type").over(most_common_first))
+    unusual = judged.where(F.col("json_type") != F.col("usual_type")).select(
+        F.concat_ws(" ", "json_type", "path").alias("typed"), "path", "json_type", "usual_type"
+    )
+    held = shaped.select("id", F.explode(F.array_distinct(typed_paths("shape"))).alias("typed"))
+    return lookup(held, stage(unusual), "typed", "inner").drop("typed")

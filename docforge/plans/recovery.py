@@ -4,7 +4,7 @@ The log is the table `responses` in `log_location`, such as that export's `outpu
 lies beside the sources.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docforge.functions import bulk
@@ -13,22 +13,26 @@ from docforge.operators import batching
 from docforge.operators.balance import spread
 from docforge.operators.delivery_history import batch_attempts, document_states
 from docforge.operators.responses import distinct_responses, response_items, response_outcomes
-from docforge.operators.sequence import assign_sequence
+from docforge.operators.sequence import assign_group_sequence, assign_sequence
 from docforge.operators.sets import stack
 from docforge.plans.staged_documents import DOCS_INDEX
 from docforge.plans.tweet_model import TWEET_INDEX, documents_for
 from docforge.sinks.bulk_files import write_bulk_files
 from docforge.sinks.tables import refresh_table
 from docforge.sources.tables import load_sources, read_table
-from docforge.storage import child, output_folder, stage
+from docforge.storage import LARGE_ROWS, child, output_folder, stage
 
 __all__ = [
     "resume_unsent_batches",
     "retry_rejected_documents",
     "dead_letter_tweets",
     "reconcile_delivery",
+    "delivery_progress",
+    "orphaned_documents",
 ]
 
+_DOCUMENT_KEY = ["index_name", "doc_id"]
+
 
 def logged_items(spark: SparkSession, location: str, index: str | None = None) -> DataFrame:
     """The items of each logged response once, for one index or for all."""
@@ -104,15 +108,20 @@ def dead_letter_tweets(
     return refresh_table(letters, child(output_folder(spark, output), "dead_letters"))
 
 
-def reconcile_delivery(
-    spark: SparkSession, location: str, log_location: str | None = None
-) -> DataFrame:
-    """Every expected or answered document as `stored`, `refused`, `unanswered` or `unknown`."""
+def _expected_documents(spark: SparkSession, location: str) -> DataFrame:
+    """The `index_name` and `doc_id` of everything that the sources call for."""
     ids_by_index = {
         TWEET_INDEX: read_table(spark, location, "tweets").select(F.col("id").alias("doc_id")),
         DOCS_INDEX: sendable_docs(spark, location).select("doc_id"),
     }
-    expected = stack(ids_by_index, "index_name").withColumn("expected", F.lit(True))
+    return stack(ids_by_index, "index_name")
+
+
+def reconcile_delivery(
+    spark: SparkSession, location: str, log_location: str | None = None
+) -> DataFrame:
+    """Every expected or answered document as `stored`, `refused`, `unanswered` or `unknown`."""
+    expected = _expected_documents(spark, location).withColumn("expected", F.lit(True))
     answered = document_states(logged_items(spark, log_location or location))
     state = (
         F.when(~is_true("expected"), "unknown")
@@ -120,6 +129,54 @@ def reconcile_delivery(
         .when(F.col("stored"), "stored")
         .otherwise("refused")
     )
-    return expected.join(answered, ["index_name", "doc_id"], "full").select(
-        "index_name", "doc_id", or_zero("n_items").alias("n_items"), state.alias("state")
+    return expected.join(answered, _DOCUMENT_KEY, "full").select(
+        *_DOCUMENT_KEY, or_zero("n_items").alias("n_items"), state.alias("state")
     )
+
+
+def _stored_documents(spark: SparkSession, log_location: str) -> DataFrame:
+    """The documents that the tweet index and the docs index have taken, and since when."""
+    items = logged_items(spark, log_location).where(bulk.is_stored("item_status"))
+    known = items.where(F.col("index_name").isin(TWEET_INDEX, DOCS_INDEX)).dropna(subset="doc_id")
+    return known.groupBy(*_DOCUMENT_KEY).agg(F.min("received_at").alias("stored_at"))
+
+
+def delivery_progress(
+    spark: SparkSession, location: str, window: str = "10 minutes", log_location: str | None = None
+) -> DataFrame:
+    """How each index filled up: the expected documents stored per time window, and so far."""
+    expected = _expected_documents(spark, location)
+    stored = expected.join(_stored_documents(spark, log_location or location), _DOCUMENT_KEY)
+    windows = stored.groupBy("index_name", F.window("stored_at", window)).count()
+    sizes = expected.groupBy("index_name").agg(F.count("*").alias("n_expected"))
+    # By now there is one row per window, however many documents there are.
+    so_far = F.sum("count").over(Window.partitionBy("index_name").orderBy("window"))
+    return windows.join(sizes, "index_name").select(
+        "index_name",
+        F.col("window.start").alias("window_start"),
+        F.col("count").alias("n_stored"),
+        so_far.alias("n_stored_so_far"),
+        "n_expected",
+    )
+
+
+def orphaned_documents(
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    batch_size: int = batching.DEFAULT_BATCH_SIZE,
+    log_location: str | None = None,
+) -> DataFrame:
+    """The documents that an index has stored although the sources do not, or no longer, hold them.
+
+    Requests that delete them go to the table `<output>/delete_requests`, to be looked over and
+    then posted with `send_archive`.
+    """
+    stored = _stored_documents(spark, log_location or location)
+    orphans = stored.join(_expected_documents(spark, location), _DOCUMENT_KEY, "left_anti")
+    numbered = assign_group_sequence(stage(orphans), "index_name", ["doc_id"], "id")
+    batched = batching.assign_batches(numbered, batch_size, first_id=1)
+    framed = batched.withColumn("framed", bulk.action_line(F.col("index_name"), "doc_id", "delete"))
+    requests = batching.pack_requests(framed, ["index_name", "batch_id"], id_col="doc_id")
+    refresh_table(requests, child(output_folder(spark, output), "delete_requests"), LARGE_ROWS)
+    return batched.select(*_DOCUMENT_KEY, "stored_at", "batch_id")

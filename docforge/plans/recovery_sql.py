@@ -40,3 +40,23 @@ FROM (SELECT 'tweets_raw' AS index_name, id AS doc_id, true AS expected FROM twe
       UNION ALL
       SELECT 'docs_raw', id::VARCHAR, true FROM docs WHERE jsn IS NOT NULL)
 FULL JOIN ({LATEST_ITEMS}) USING (index_name, doc_id)"""
+
+_STORED_SINCE = f"""
+SELECT index_name, doc_id, state, min(received_at) AS stored_at
+FROM ({RESPONSE_ITEMS}) JOIN ({RECONCILED_DELIVERY}) USING (index_name, doc_id)
+WHERE item_status IN (200, 201, 409) AND index_name IN ('tweets_raw', 'docs_raw')
+GROUP BY ALL"""
+
+DELIVERY_PROGRESS = f"""
+SELECT *, sum(n_stored) OVER (PARTITION BY index_name ORDER BY window_start)::BIGINT
+          AS n_stored_so_far,
+       if(index_name = 'docs_raw', (SELECT count(jsn) FROM docs), (SELECT count(*) FROM tweets))
+          AS n_expected
+FROM (SELECT index_name, time_bucket(INTERVAL 10 MINUTE, stored_at) AS window_start,
+             count(*) AS n_stored
+      FROM ({_STORED_SINCE}) WHERE state = 'stored' GROUP BY ALL)"""
+
+ORPHANED_DOCUMENTS = f"""
+SELECT index_name, doc_id, stored_at,
+       (row_number() OVER (PARTITION BY index_name ORDER BY doc_id) - 1) // 1000 AS batch_id
+FROM ({_STORED_SINCE}) WHERE state = 'unknown'"""

@@ -24,6 +24,7 @@ __all__ = [
     "byte_limited_batches",
     "sparse_json",
     "mapping_profile",
+    "type_conflicts",
     "validate_documents",
 ]
 
@@ -101,6 +102,11 @@ def mapping_profile(spark: SparkSession, location: str) -> DataFrame:
     return profiling.mapping_profile(_docs_to_parse(spark, location))
 
 
+def type_conflicts(spark: SparkSession, location: str) -> DataFrame:
+    """The documents, with their fields, that an index mapped to the usual types would refuse."""
+    return profiling.type_conflicts(_docs_to_parse(spark, location))
+
+
 def validate_documents(
     spark: SparkSession,
     location: str,

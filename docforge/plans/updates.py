@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docforge.operators import batching
-from docforge.operators.changes import apply_changes, document_changes, is_delete, latest_per_key
+from docforge.operators.changes import (
+    apply_changes,
+    document_changes,
+    is_delete,
+    latest_per_key,
+    with_digest,
+)
 from docforge.operators.joins import keep_matching
 from docforge.operators.nesting import root_rows
 from docforge.operators.sequence import assign_sequence
@@ -118,14 +124,14 @@ def incremental_export(
 
     def store_first_documents() -> None:
         if not stored.version():
-            stored.merge(model.tweet_documents(sources).select("tweet_id", "jsn"))
+            stored.merge(with_digest(model.tweet_documents(sources).select("tweet_id", "jsn")))
 
     _, (affected, new) = concurrently(
         spark, store_first_documents, lambda: _rebuild_affected(sources, *logs)
     )
-    actions = stage(document_changes(stored.read(), new, "tweet_id", among=affected))
+    actions = stage(document_changes(stored.read(), with_digest(new), "tweet_id", among=affected))
     if not actions.isEmpty():
         folder = child(output, "requests", f"after={stored.version()}")
         write_bulk_files(_change_requests(actions, index, batch_size), folder)
         stored.merge(actions, delete_where=F.col("action") == "delete")
-    return actions
+    return actions.drop("digest")

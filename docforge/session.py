@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split an oversized join partition even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A document plan alone nearly fills the default cache, so a stream would compile it anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per expression makes wide document plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -25,13 +25,13 @@ STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream takes its input: in portions of at most `max_files` files.
+    """How a stream takes its input: in portions of `max_files` files, or all that are waiting.
 
     Without `interval` it catches up with what has arrived and returns. With one, such as
     "1 minute", it looks for new files that often and runs until it is stopped.
     """
 
-    max_files: int = 1000
+    max_files: int | None = None
     interval: str | None = None
 
 
@@ -40,7 +40,9 @@ CATCH_UP = Pace()
 
 def read_stream(spark: SparkSession, location: str, table: str, pace: Pace) -> DataFrame:
     """The rows of a Parquet table, with the declared schema, as its files arrive."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", pace.max_files)
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if pace.max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", pace.max_files)
     # As a pattern, the path may be a single file as well as a folder, with or without the suffix.
     return reader.parquet(child(location, f"{{{table}.parquet,{table}}}"))
 

@@ -118,6 +118,8 @@ RESPONSES = [
     (13, "tweets_raw", 3, at(9), 200, '[{"errors":true,"took":1}]'),
     (14, "tweets_raw", 4, at(9), 200, '{"Errors":true,"took":"7","items":{}}'),
     (15, "Tweets_raw", 0, at(9), 200, reply(item("t1", 409)) + "x"),
+    (16, "tweets_raw", 5, at(700), 200, reply(item("gone", 201), item("t1", 201), item("t2", 409))),
+    (17, "elsewhere", 0, at(700), 200, reply(item("t1", 201), errors=False)),
 ]
 
 TWEET_CHANGES = [

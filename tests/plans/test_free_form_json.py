@@ -34,12 +34,28 @@ def test_null_fields_are_dropped_from_valid_documents_only(spark, folder):
     assert stored == {row.id: row.stripped for row in rows}
 
 
-def test_the_mapping_profile_counts_every_typed_path(spark, folder):
+def typed_paths(folder):
+    """The id of the document for each value by path and type, and the types by path."""
     holders, types = defaultdict(list), defaultdict(set)
     for key, document in valid_docs(folder).items():
         for path, value in brute_force.walk(document if isinstance(document, dict) else {}):
             holders[path, brute_force.json_type(value)].append(key)
             types[path].add(brute_force.json_type(value))
+    return holders, types
+
+
+def test_type_conflicts_name_the_documents_in_the_minority(spark, folder):
+    holders, types = typed_paths(folder)
+    expected = Counter()
+    for path, kinds in types.items():
+        ranked = sorted(kinds - {"null"}, key=lambda kind: (-len(set(holders[path, kind])), kind))
+        for kind in ranked[1:]:
+            expected.update((key, path, kind, ranked[0]) for key in set(holders[path, kind]))
+    assert tuples(staged_documents.type_conflicts(spark, folder)) == expected
+
+
+def test_the_mapping_profile_counts_every_typed_path(spark, folder):
+    holders, types = typed_paths(folder)
     assert tuples(staged_documents.mapping_profile(spark, folder)) == {
         (path, kind, len(keys), len(set(keys)), min(keys), len(types[path] - {"null"}) > 1): 1
         for (path, kind), keys in holders.items()

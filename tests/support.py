@@ -105,7 +105,7 @@ def assert_matches_sql(rows, sql, folder, json_columns=()):
     """Compare a DataFrame with DuckDB SQL. `json_columns` may differ in their spelling."""
     actual, expected = rows.toArrow(), run_sql(sql, folder)
     assert actual.column_names == expected.column_names
-    assert _bag(actual, json_columns) == _bag(expected, json_columns)
+    assert _bag(actual, json_columns) == _bag(expected, json_columns), f"on {folder}"
 
 
 def physical_plan(rows):

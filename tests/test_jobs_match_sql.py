@@ -1,5 +1,7 @@
 """Every job that has SQL beside it returns the same rows as that SQL does in DuckDB."""
 
+from functools import partial
+
 import pytest
 
 from docforge.plans import (
@@ -29,6 +31,7 @@ from docforge.plans import (
     updates,
     updates_sql,
 )
+from docforge.session import concurrently
 from docforge.streaming import delivery, delivery_sql, documents, documents_sql
 from tests.support import assert_matches_sql
 
@@ -55,6 +58,8 @@ SQL_BY_JOB = {
     other_documents.hashtag_documents: other_documents_sql.HASHTAG_DOCUMENTS,
     other_documents.order_documents: other_documents_sql.ORDER_DOCUMENTS,
     recovery.dead_letter_tweets: recovery_sql.DEAD_LETTER_TWEETS,
+    recovery.delivery_progress: recovery_sql.DELIVERY_PROGRESS,
+    recovery.orphaned_documents: recovery_sql.ORPHANED_DOCUMENTS,
     recovery.reconcile_delivery: recovery_sql.RECONCILED_DELIVERY,
     recovery.resume_unsent_batches: recovery_sql.UNSENT_BATCHES,
     recovery.retry_rejected_documents: recovery_sql.DOCUMENTS_TO_RETRY,
@@ -108,8 +113,9 @@ SQL_BY_JOB = {
 PARSED_COLUMNS = ("item", "error")
 
 
-@pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
 @pytest.mark.parametrize("job", SQL_BY_JOB, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, request, job, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, folder), SQL_BY_JOB[job], folder, PARSED_COLUMNS)
+def test_job_matches_its_sql(spark, small, awkward, empty, job):
+    def compare(folder):
+        assert_matches_sql(job(spark, folder), SQL_BY_JOB[job], folder, PARSED_COLUMNS)
+
+    concurrently(spark, *(partial(compare, folder) for folder in (small, awkward, empty)))
