@@ -175,7 +175,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         arguments = {p.name: _argument(spark, options, p.name) for p in _parameters(options.job)}
         rows = options.job(spark, **arguments)
-    except (BulkResponseError, ValueError) as error:
+    except (BulkResponseError, FileExistsError, ValueError) as error:
         raise SystemExit(str(error)) from error
     if options.result:
         rows.write.parquet(options.result)

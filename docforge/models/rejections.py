@@ -15,7 +15,7 @@ from docforge.functions.text import byte_length
 from docforge.operators.balance import spread
 from docforge.operators.profiling import shape_of, typed_paths
 from docforge.operators.quality import document_verdict
-from docforge.storage import stage
+from docforge.storage import claim, stage
 
 # The model weighs this many of the most common traits, which fixes its size.
 MAX_TRAITS = 2**16
@@ -51,7 +51,8 @@ def train(labelled: DataFrame, path: str) -> PipelineModel:
             weightCol="count", regParam=1e-4, fitIntercept=False, standardization=False, maxIter=25
         ),
     ]
-    Pipeline(stages=stages).fit(stage(examples.union(blanks))).write().overwrite().save(path)
+    fitted = Pipeline(stages=stages).fit(stage(examples.union(blanks)))
+    fitted.write().overwrite().save(claim(labelled.sparkSession, path))
     # A freshly fitted model holds on to its session, which cannot always be shipped to tasks.
     return PipelineModel.load(path)
 

@@ -1,18 +1,26 @@
-"""Jobs that describe the tweet documents, to size and configure the index that will hold them."""
+"""Jobs that describe the tweet documents, to size and configure the index that will hold them.
+
+They build the documents from the source tables. With `stored`, `location` is instead the output
+of an earlier build or export, whose documents then need just one scan.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from docforge.functions.text import byte_length, clean_text
 from docforge.operators import profiling, quality
 from docforge.operators.joins import lookup
+from docforge.plans.document_tables import TWEETS_TABLE
 from docforge.plans.tweet_model import TWEET_DOCUMENT, documents_for, tweet_documents
-from docforge.sources.tables import load_sources
+from docforge.sources.schemas import TEXT, columns
+from docforge.sources.tables import load_sources, read_table
 from docforge.storage import stage
 
 __all__ = ["duplicate_documents", "field_coverage", "field_cardinality", "document_sizes"]
 
 SIZE_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+_STORED_COLUMNS = columns(has_parent=BooleanType(), jsn=TEXT)
 
 
 def _possible_copies(tweets: DataFrame) -> DataFrame:
@@ -34,21 +42,27 @@ def duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
     return copies.select("tweet_id", F.col("first_key").alias("first_tweet_id"), "n_copies")
 
 
-def field_coverage(spark: SparkSession, location: str) -> DataFrame:
+def _documents(spark: SparkSession, location: str, stored: bool) -> DataFrame:
+    if stored:
+        return read_table(spark, location, TWEETS_TABLE, schema=_STORED_COLUMNS)
+    return tweet_documents(load_sources(spark, location))
+
+
+def field_coverage(spark: SparkSession, location: str, stored: bool = False) -> DataFrame:
     """How many documents hold each field, at every depth. A location counts as one field."""
-    return profiling.field_coverage(tweet_documents(load_sources(spark, location)), TWEET_DOCUMENT)
+    return profiling.field_coverage(_documents(spark, location, stored), TWEET_DOCUMENT)
 
 
-def field_cardinality(spark: SparkSession, location: str) -> DataFrame:
+def field_cardinality(spark: SparkSession, location: str, stored: bool = False) -> DataFrame:
     """About how many distinct values each text field has."""
-    documents = tweet_documents(load_sources(spark, location))
-    return profiling.field_cardinality(documents, TWEET_DOCUMENT)
+    return profiling.field_cardinality(_documents(spark, location, stored), TWEET_DOCUMENT)
 
 
-def document_sizes(spark: SparkSession, location: str, accuracy: int = 10_000) -> DataFrame:
+def document_sizes(
+    spark: SparkSession, location: str, stored: bool = False, accuracy: int = 10_000
+) -> DataFrame:
     """Total, greatest and percentile sizes of documents with and without a parent."""
-    documents = tweet_documents(load_sources(spark, location))
-    sizes = documents.select("has_parent", byte_length("jsn").alias("size"))
+    sizes = _documents(spark, location, stored).withColumn("size", byte_length("jsn"))
     summary = sizes.groupBy("has_parent").agg(
         F.count("*").alias("n_docs"),
         F.sum("size").alias("total_bytes"),

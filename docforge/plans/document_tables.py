@@ -75,7 +75,7 @@ def tweet_documents(spark: SparkSession, location: str, output: str | None = Non
     """Store one nested document per tweet, numbered from 1, without storing its parts."""
     sources = load_sources(spark, location)
     documents = model.tweet_documents(sources, labels=model.tweet_sequence(sources.tweets))
-    return _store(documents.drop("has_parent"), output, TWEETS_TABLE).drop("embeddable")
+    return _store(documents, output, TWEETS_TABLE).select("tweet_id", "id", "jsn")
 
 
 def store_parts(sources: TweetSources, output: str) -> model.DocumentParts:
@@ -104,7 +104,7 @@ def build_tables(
         partial(model.tweet_sequence, sources.tweets),
     )
     assembled = model.assemble(sources.tweets, parts, all_roots, sequence)
-    documents = _store(assembled.drop("has_parent"), output, TWEETS_TABLE)
+    documents = _store(assembled, output, TWEETS_TABLE)
     parents = documents.where("embeddable").select("tweet_id", "jsn")
     return {
         ACCOUNTS_TABLE: parts.authors,

@@ -31,6 +31,8 @@ __all__ = [
     "orphaned_documents",
 ]
 
+# The size of the batches in which the producers of `docs` have exported it.
+PRODUCER_BATCH_SIZE = 20
 _DOCUMENT_KEY = ["index_name", "doc_id"]
 
 
@@ -52,12 +54,13 @@ def resume_unsent_batches(
     spark: SparkSession,
     location: str,
     index: str = DOCS_INDEX,
-    batch_size: int = 20,
+    batch_size: int = PRODUCER_BATCH_SIZE,
     log_location: str | None = None,
 ) -> DataFrame:
     """The requests that an interrupted export never got accepted, built again.
 
     `batch_size` must be the one that the logged export used. Accepted batches are not packed.
+    This is for the logs of other exporters; one of `exports` resumes by being run again.
     """
     log = read_table(spark, log_location or location, "responses")
     outcomes = response_outcomes(log.where(F.col("index_name") == index))

@@ -115,8 +115,8 @@ def incremental_export(
 
     The logs must hold all changes since the source tables were taken. `<output>/documents` starts
     as the documents of those tables; after that, only documents that a change can reach are built
-    again. Their actions go to `<output>/requests/after=<table version>`, ready for `send_archive`.
-    They are written before the merge, so that a stop in between loses none.
+    again. Their actions go to `<output>/change_requests/after=<table version>`; post these folders
+    in order with `send_archive`. They are written before the merge, so that a stop loses none.
     """
     output, sources = output_folder(spark, output), load_sources(spark, location)
     stored = KeyedTable(spark, child(output, "documents"), ["tweet_id"])
@@ -131,7 +131,7 @@ def incremental_export(
     )
     actions = stage(document_changes(stored.read(), with_digest(new), "tweet_id", among=affected))
     if not actions.isEmpty():
-        folder = child(output, "requests", f"after={stored.version()}")
+        folder = child(output, "change_requests", f"after={stored.version()}")
         write_bulk_files(_change_requests(actions, index, batch_size), folder)
         stored.merge(actions, delete_where=F.col("action") == "delete")
     return actions.drop("digest")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from docforge.functions.text import byte_length
 from docforge.sinks.tables import read_stored
-from docforge.storage import LARGE_ROWS
+from docforge.storage import LARGE_ROWS, claim
 
 
 def write_bulk_files(requests: DataFrame, path: str) -> None:
@@ -16,7 +16,8 @@ def write_bulk_files(requests: DataFrame, path: str) -> None:
     # The text writer puts the final line feed back.
     body = F.substring(F.col("request").cast("binary"), 1, F.octet_length("request") - 1)
     writer = requests.select("batch_id", body.cast("string")).write.partitionBy("batch_id")
-    writer.option("partitionOverwriteMode", "static").mode("overwrite").text(path)
+    writer = writer.option("partitionOverwriteMode", "static").mode("overwrite")
+    writer.text(claim(requests.sparkSession, path))
 
 
 def write_request_table(requests: DataFrame, path: str) -> DataFrame:
@@ -26,5 +27,6 @@ def write_request_table(requests: DataFrame, path: str) -> DataFrame:
     """
     sized = requests.withColumn("n_bytes", byte_length("request"))
     writer = sized.write.partitionBy("index_name")
-    writer.options(**LARGE_ROWS, partitionOverwriteMode="dynamic").parquet(path, mode="overwrite")
+    writer = writer.options(**LARGE_ROWS, partitionOverwriteMode="dynamic").mode("overwrite")
+    writer.parquet(claim(requests.sparkSession, path))
     return read_stored(requests.sparkSession, path, sized.schema)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from docforge.operators.changes import latest_per_key
 from docforge.operators.sets import stack
-from docforge.storage import child, complete_folders, exists
+from docforge.storage import child, claim, complete_folders, exists
 
 DELETED = "is_deleted"
 # The partition column that tells the clean rows of a checked table from its quarantine.
@@ -21,8 +21,9 @@ def refresh_table(
     rows: DataFrame, target: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Replace the table at `target` by `rows`, so that a rerun never appends, and read it back."""
-    rows.write.options(**options or {}).parquet(target, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(target)
+    spark = rows.sparkSession
+    rows.write.options(**options or {}).parquet(claim(spark, target), mode="overwrite")
+    return spark.read.schema(rows.schema).parquet(target)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -51,7 +52,7 @@ def write_with_quarantine(rows: DataFrame, failed: Column, target: str) -> Sorte
     """
     routed = rows.withColumn(SORTED_INTO, F.when(failed, QUARANTINE).otherwise(CLEAN))
     writer = routed.write.partitionBy(SORTED_INTO).option("partitionOverwriteMode", "static")
-    writer.parquet(target, mode="overwrite")
+    writer.parquet(claim(rows.sparkSession, target), mode="overwrite")
     stored = read_stored(rows.sparkSession, target, routed.schema)
     parts = (stored.where(F.col(SORTED_INTO) == name) for name in (CLEAN, QUARANTINE))
     return SortedRows(*(part.drop(SORTED_INTO) for part in parts))
@@ -132,5 +133,6 @@ class KeyedTable:
         return self.spark.read.parquet(child(self.path, folder))
 
     def _write(self, rows: DataFrame, kind: str) -> None:
+        folder = child(claim(self.spark, self.path), f"{self.version() + 1:010d}-{kind}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(child(self.path, f"{self.version() + 1:010d}-{kind}"), mode="overwrite")
+        writer.parquet(folder, mode="overwrite")

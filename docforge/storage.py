@@ -1,5 +1,6 @@
 """Paths on the cluster's shared file system, and scratch tables that outlive lost executors."""
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -31,6 +32,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(file_system.globStatus(hadoop_path))
 
 
+def claim(spark: SparkSession, path: str) -> str:
+    """Return `path` as a folder to overwrite, provided that it is new or was claimed before.
+
+    So a rerun replaces a job's own earlier result, but never someone else's files. The claim is
+    a hidden file beside the folder, where it outlasts a write that stops halfway.
+    """
+    parent, name = posixpath.split(path.rstrip("/"))
+    file_system, marker = _resolve(spark, posixpath.join(parent, f".{name}.docforge"))
+    if not file_system.exists(marker):
+        if file_system.exists(_resolve(spark, path)[1]):
+            raise FileExistsError(f"{path} was not written by docforge, so it is not replaced")
+        file_system.createNewFile(marker)
+    return path
+
+
 def complete_folders(spark: SparkSession, parent: str) -> list[str]:
     """Sorted names of the folders in `parent` whose write has run to its end."""
     file_system, markers = _resolve(spark, child(parent, "*", "_SUCCESS"))

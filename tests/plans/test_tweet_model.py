@@ -63,7 +63,8 @@ def test_a_rebuild_replaces_all_five_tables(spark, small, awkward, output):
         document_tables.PARENTS_TABLE: tweet_model_sql.PARENT_DOCUMENTS,
         document_tables.TWEETS_TABLE: tweet_model_sql.TWEET_DOCUMENTS,
     }.items():
-        assert_matches_sql(spark.read.parquet(f"{output}/{table}").drop("embeddable"), sql, awkward)
+        stored = spark.read.parquet(f"{output}/{table}").drop("embeddable", "has_parent")
+        assert_matches_sql(stored, sql, awkward)
 
 
 @pytest.mark.parametrize(("tables", "fraction"), [("medium", 0.05), ("awkward", 0.5)])

@@ -26,7 +26,7 @@ def test_an_incremental_export_updates_table_and_requests_once(spark, awkward, o
     stored = KeyedTable(spark, f"{output}/documents", ["tweet_id"]).read()
     assert by_key(stored, "tweet_id", "jsn") == {key: jsn for key, jsn in new.items() if jsn}
 
-    requests = Path(output, "requests")
+    requests = Path(output, "change_requests")
     assert len(list(requests.rglob("part-*.txt"))) == -(-len(actions) // 4)
     archived = load_bulk_files(spark, str(requests), TWEET_DOCUMENT, f"{output}/loaded")
     assert by_key(archived, "doc_id", "action") == {row.tweet_id: row.action for row in actions}
