@@ -138,6 +138,6 @@ def variant_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def variant_integer(value: Column, data_type: str = "bigint") -> Column:
+def variant_integer(value: Column) -> Column:
     """The number of a variant that is a JSON integer; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(data_type))
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))

@@ -25,12 +25,12 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Give every core a share of a few small files, ahead of costly work on each row.
 
     Rows are dealt out by `unique_key`, if given, so that a later join on it needs no shuffle. An
-    input that is large enough to occupy the cluster by itself is returned as it is.
+    input that can occupy more than half of the cores by itself is returned as it is.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    is_small = estimated_bytes(rows) < cores * spark._jconf.filesMaxPartitionBytes()
-    if is_small and len(rows.inputFiles()) < cores:
+    n_splits = estimated_bytes(rows) // spark._jconf.filesMaxPartitionBytes()
+    if n_splits < cores / 2 and len(rows.inputFiles()) <= cores / 2:
         return rows.repartition(cores, *unique_key)
     return rows
 

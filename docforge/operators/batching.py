@@ -15,7 +15,6 @@ from docforge.functions.text import byte_length, single_line
 from docforge.operators.sequence import id_gaps
 
 DEFAULT_BATCH_SIZE = 1000
-_REQUESTS_PER_RUN = 128
 # Holds the difference of any two 64-bit ids.
 _WIDE_INTEGER = "decimal(20,0)"
 
@@ -132,17 +131,6 @@ def pack_requests(
     return packed.withColumnRenamed("framed", "request")
 
 
-def pack_by_index(framed: DataFrame, id_col: str = "id") -> DataFrame:
-    """As `pack_requests`, for rows that are batched within their `index_name`.
-
-    Consecutive requests of an index stay in one task. Stored by index, they thus make files of a
-    good size, and not a tiny file per task and index.
-    """
-    run = F.call_function("div", F.col("batch_id"), F.lit(_REQUESTS_PER_RUN))
-    runs = framed.withColumn("_run", run).repartition("index_name", "_run")
-    return pack_requests(runs, ["index_name", "_run", "batch_id"], id_col=id_col).drop("_run")
-
-
 def _framed_batches(
     docs: DataFrame, index: str, batch_size: int, id_col: str | None, first_id: int | None = None
 ) -> DataFrame:

@@ -129,7 +129,7 @@ def _items(responses: DataFrame, is_wanted: Column) -> DataFrame:
     items = keyed.select("*", F.explode(single).alias("action", "result")).withColumns(
         {
             "doc_id": variant_string(F.col("result._id")),
-            "item_status": variant_integer(F.col("result.status"), "int"),
+            "item_status": variant_integer(F.col("result.status")).try_cast("int"),
             "error_type": error_text("type"),
             "error_reason": error_text("reason"),
             "error": F.col("result.error"),

@@ -82,7 +82,8 @@ def daily_index_batches(
     labels = batching.assign_batches(numbered, batch_size, first_id=1)
     documents = model.tweet_documents(sources, labels=labels)
     framed = batching.frame_actions(documents, "jsn", F.col("index_name"), "tweet_id")
-    stored = write_request_table(batching.pack_by_index(framed, id_col="tweet_id"), path)
+    requests = batching.pack_requests(framed, ["index_name", "batch_id"], id_col="tweet_id")
+    stored = write_request_table(requests, path)
     return keep_matching(stored.drop("request"), "index_name", routes.select("index_name")).select(
         "index_name",
         "batch_id",

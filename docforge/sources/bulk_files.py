@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docforge.functions.columns import is_true
+from docforge.functions.columns import is_true, let
 from docforge.functions.json_text import STRICT, is_json_object
 from docforge.sinks.tables import write_with_quarantine
 
@@ -14,7 +14,9 @@ _UNFIT = "_unfit"
 
 
 def _lines(request: str) -> Column:
-    return F.split(F.rtrim(request, F.lit("\n")), "\n")
+    """A body's lines. A final line feed ends the last line and does not open another."""
+    n_opened = F.col(request).endswith("\n").cast("int")
+    return let(F.split(request, "\n"), lambda lines: F.slice(lines, 1, F.size(lines) - n_opened))
 
 
 def _parse_action(line: Column) -> Column:
@@ -35,16 +37,16 @@ def read_bodies(spark: SparkSession, path: str) -> DataFrame:
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """The files of `write_bulk_files` as requests again, ready for `deliver`."""
-    action_lines = F.filter(_lines("request"), lambda line: line.rlike(_ACTION_LINE))
-    targets = F.transform(action_lines, lambda line: _parse_action(line)["value"])
+    actions = F.filter(_lines("request"), lambda line: line.rlike(_ACTION_LINE))
+    first, last = (_parse_action(F.try_element_at("actions", F.lit(n)))["value"] for n in (1, -1))
     misplaced = F.concat("file", F.lit(" is not in a folder named batch_id=<number>"))
-    bodies = read_bodies(spark, path).withColumn("targets", targets)
+    bodies = read_bodies(spark, path).withColumn("actions", actions)
     return bodies.select(
-        F.get("targets", 0)["_index"].alias("index_name"),
+        first["_index"].alias("index_name"),
         F.coalesce("batch_id", F.raise_error(misplaced)).alias("batch_id"),
-        F.array_min("targets._id").alias("first_id"),
-        F.array_max("targets._id").alias("last_id"),
-        F.size("targets").cast("bigint").alias("n_docs"),
+        first["_id"].alias("first_id"),
+        last["_id"].alias("last_id"),
+        F.size("actions").cast("bigint").alias("n_docs"),
         "request",
     )
 

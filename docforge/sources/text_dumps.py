@@ -4,6 +4,9 @@ Files have a header line, and fields are quoted as in RFC 4180. As in the text d
 databases, `\N` is null, and inside text a backslash, line feed and carriage return are written
 `\\`, `\n` and `\r`. Every record is therefore one line, so Spark can split a file of any size
 among tasks, and null stays distinct from every text.
+
+The readers also take `plain` CSV as PostgreSQL's COPY writes it, where text is not escaped and an
+unquoted empty field is null. Its records may span lines, so each file is read by one task.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,14 +16,15 @@ from pyspark.sql import types as T
 from docforge.functions.text import replace_rare
 from docforge.sinks.tables import write_with_quarantine
 
-DIALECT = {
+_QUOTING = {
     "header": "true",
     "escape": '"',
-    "nullValue": r"\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
+DIALECT = {**_QUOTING, "nullValue": r"\N", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+# Database text cannot hold a NUL. Naming it as the null marker keeps quoted empty text from null.
+PLAIN_DIALECT = {**_QUOTING, "nullValue": "\0", "multiLine": "true", "lineSep": "\n"}
 _ESCAPES = {"\n": r"\n", "\r": r"\r", "\0": r"\0"}
 _RECORD = "unfit_record"
 
@@ -49,26 +53,34 @@ def write_text_dump(rows: DataFrame, path: str) -> None:
 
 
 def read_text_dump(
-    spark: SparkSession, path: str, schema: T.StructType, keep_unfit: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    keep_unfit: bool = False,
+    plain: bool = False,
 ) -> DataFrame:
     """Read a dump with a declared schema. A header that names other columns fails the job.
 
     So does a record with too few or too many fields, or a value of the wrong type, unless
     `keep_unfit` is set: then such a record's text is returned in the column `unfit_record`.
     """
-    reader = spark.read.options(**DIALECT, enforceSchema="false")
+    reader = spark.read.options(**(PLAIN_DIALECT if plain else DIALECT), enforceSchema="false")
     if keep_unfit:
         widened = T.StructType([*schema, T.StructField(_RECORD, T.StringType())])
         rows = reader.csv(path, widened, mode="PERMISSIVE", columnNameOfCorruptRecord=_RECORD)
     else:
         rows = reader.csv(path, schema, mode="FAILFAST")
+    if plain:
+        return rows
     return rows.withColumns({name: _unescape(F.col(name)) for name in _text_columns(schema)})
 
 
-def load_text_dump(spark: SparkSession, path: str, schema: T.StructType, output: str) -> DataFrame:
+def load_text_dump(
+    spark: SparkSession, path: str, schema: T.StructType, output: str, plain: bool = False
+) -> DataFrame:
     """Load a dump into a typed table under `output`, and return that table.
 
     Records that do not fit go to the quarantine beside it, with the fields that could be read.
     """
-    records = read_text_dump(spark, path, schema, keep_unfit=True)
+    records = read_text_dump(spark, path, schema, keep_unfit=True, plain=plain)
     return write_with_quarantine(records, F.col(_RECORD).isNotNull(), output).clean.drop(_RECORD)

@@ -38,7 +38,9 @@ def add_file(folder, table, rows):
     target = Path(folder, f"{table}.parquet")
     target.mkdir(parents=True, exist_ok=True)
     name = f"part-{len(list(target.iterdir()))}.parquet"
-    pq.write_table(_arrow_table(rows, SCHEMAS[table]), target / name)
+    # A running stream must not see the file before it is whole.
+    pq.write_table(_arrow_table(rows, SCHEMAS[table]), target / f"_{name}")
+    (target / f"_{name}").rename(target / name)
 
 
 def stored_rows(folder, table):
