@@ -39,12 +39,12 @@ class _Place(NamedTuple):
     value: Column
     repeated: bool
 
-    def values(self) -> Column:
-        return F.array_compact(self.value if self.repeated else F.array(self.value))
+    def as_array(self) -> Column:
+        return self.value if self.repeated else F.array(self.value)
 
     def n_values(self) -> Column:
         if self.repeated:
-            return or_zero(F.array_size(self.values()))
+            return or_zero(F.array_size(F.array_compact(self.value)))
         return self.value.isNotNull().cast("bigint")
 
 
@@ -54,7 +54,7 @@ def _places_below(place: _Place) -> Iterator[_Place]:
     if isinstance(data_type, T.StructType):
         below = [_Place(f"{path}.{f.name}", f.dataType, value[f.name], repeated) for f in data_type]
     elif isinstance(data_type, T.ArrayType):
-        elements = F.flatten(place.values()) if repeated else value
+        elements = F.flatten(F.array_compact(value)) if repeated else value
         below = [_Place(f"{path}[]", data_type.elementType, elements, True)]
     for child in below:
         yield child
@@ -62,7 +62,7 @@ def _places_below(place: _Place) -> Iterator[_Place]:
 
 
 def _parse(docs: DataFrame, schema: T.StructType) -> tuple[DataFrame, list[_Place]]:
-    parsed = docs.select(F.from_json("jsn", schema).alias("doc"))
+    parsed = docs.select(F.from_json("jsn", schema, STRICT).alias("doc"))
     return parsed, list(_places_below(_Place("$", schema, F.col("doc"), False)))
 
 
@@ -88,19 +88,18 @@ def field_coverage(docs: DataFrame, schema: T.StructType) -> DataFrame:
 
 def field_cardinality(docs: DataFrame, schema: T.StructType) -> DataFrame:
     """Per text field of `schema` that occurs in `jsn`: its values, and about how many differ."""
-
-    def hashes(place: _Place) -> Column:
-        # Sketching a hash counts empty text, which the sketch itself would skip.
-        hashed = F.transform(place.values(), lambda text: F.xxhash64(text))
-        return F.struct(F.lit(place.path).alias("path"), hashed.alias("hashes"))
-
     parsed, places = _parse(docs, schema)
-    texts = [hashes(place) for place in places if isinstance(place.data_type, T.StringType)]
-    by_path = parsed.select(F.array(*texts).alias("texts")).select(F.inline_outer("texts"))
-    values = by_path.select("path", F.explode("hashes").alias("hash"))
+    texts = [
+        F.struct(F.lit(place.path).alias("path"), place.as_array().alias("texts"))
+        for place in places
+        if isinstance(place.data_type, T.StringType)
+    ]
+    by_path = parsed.select(F.inline(F.array(*texts)))
+    values = by_path.select("path", F.explode("texts").alias("text")).dropna()
+    # Sketching a hash counts empty text, which the sketch itself would skip.
+    sketch = F.hll_sketch_agg(F.xxhash64("text"), _SKETCH_BITS)
     return values.groupBy("path").agg(
-        F.count("*").alias("n_values"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("hash", _SKETCH_BITS)).alias("approx_distinct"),
+        F.count("*").alias("n_values"), F.hll_sketch_estimate(sketch).alias("approx_distinct")
     )
 
 
