@@ -11,11 +11,12 @@ from docforge.operators.joins import lookup
 from docforge.operators.sets import union_all
 from docforge.storage import stage
 
+_WALK = ("node", "top_id", "depth", "next", "state")
+
 
 def _extend(walks: DataFrame, known: DataFrame) -> DataFrame:
-    """Continue each open walk with the whole walk known for the node that it reaches next."""
-    ahead = F.struct("top_id", "depth", "next", "state").alias("ahead")
-    joined = lookup(walks, known.select(F.col("node").alias("next"), ahead), "next")
+    """Continue each open walk with the walk `ahead` of it, which starts at its next node."""
+    by_start = known.select(F.col("node").alias("next"), F.struct(*_WALK).alias("ahead"))
     broken_off = F.when(F.col("ahead").isNull(), "dangling")
     extended = {
         "top_id": F.coalesce("ahead.top_id", "top_id"),
@@ -23,7 +24,7 @@ def _extend(walks: DataFrame, known: DataFrame) -> DataFrame:
         "next": F.col("ahead.next"),
         "state": F.coalesce("state", broken_off, "ahead.state"),
     }
-    return joined.withColumns(extended).drop("ahead")
+    return lookup(walks, by_start, "next").withColumns(extended)
 
 
 def _finish(walks: DataFrame) -> DataFrame:
@@ -31,18 +32,23 @@ def _finish(walks: DataFrame) -> DataFrame:
 
     Among open walks that have an end, the one nearest to it always finishes in the next pass. So
     a pass that finishes none proves that the rest run into loops.
+
+    A walk takes over its next node from the walk ahead, which has just looked that node up. So a
+    pass needs only the walks that the previous one extended or met, and passes shrink quickly.
     """
     is_open = F.col("state").isNull()
+    walks = known = stage(walks)
     finished, n_open_before = [], None
     while True:
+        finished.append(walks.where(~is_open))
         progress = Observation()
-        walks = stage(walks.observe(progress, F.count_if(is_open).alias("n_open")))
-        known = union_all([*finished, walks])
+        extended = _extend(walks.where(is_open), known)
+        extended = stage(extended.observe(progress, F.count_if(is_open).alias("n_open")))
+        walks = extended.select(*_WALK)
         if progress.get["n_open"] in (0, n_open_before):
-            return known
+            return union_all([*finished, walks])
         n_open_before = progress.get["n_open"]
-        finished.append(walks.where(~is_open))
-        walks = _extend(walks.where(is_open), known)
+        known = walks.unionByName(extended.select("ahead.*").where(~is_open).distinct())
 
 
 def trace_chains(rows: DataFrame, key: str = "id", parent_key: str = "parent_id") -> DataFrame:
@@ -64,7 +70,7 @@ def trace_chains(rows: DataFrame, key: str = "id", parent_key: str = "parent_id"
     }
     walks = rows.withColumns(first_step)
     pointed_to = rows.select(F.col(parent_key).alias("node")).distinct()
-    parents = _finish(walks.select(*first_step).join(pointed_to, "node", "left_semi"))
+    parents = _finish(walks.select(*_WALK).join(pointed_to, "node", "left_semi"))
     return _extend(walks, parents).select(
         *rows.columns,
         F.coalesce("state", F.lit("cyclic")).alias("state"),

@@ -111,7 +111,8 @@ def _post(requests: DataFrame, endpoint: Endpoint, run: int, first_response_id:
         F.col("request").cast("binary").alias("body"),
     )
     n_senders = endpoint.n_senders(requests.sparkSession)
-    senders = described.coalesce(n_senders).sortWithinPartitions(*REQUEST_KEY)
+    # A shuffle of their own keeps all senders busy, and lets the packing use the whole cluster.
+    senders = described.repartition(n_senders, *REQUEST_KEY).sortWithinPartitions(*REQUEST_KEY)
     post = partial(_post_partition, endpoint, first_response_id, n_senders)
     return senders.mapInArrow(post, LOG_SCHEMA)
 

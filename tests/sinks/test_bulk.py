@@ -97,6 +97,11 @@ def test_retries_are_bounded_and_given_up_requests_can_be_sent_later(spark, outp
     assert sorted(index.doc_ids()[n_sent:]) == ["0", "1", "4", "5"]
 
 
+def test_few_requests_still_go_out_side_by_side(index, export):
+    export(index.endpoint(max_in_flight=4))
+    assert len({request["sender"] for request in index.requests()}) > 1
+
+
 def test_no_more_senders_than_requests_in_flight(as_if_large, index, export):
     responses = export(index.endpoint(max_in_flight=2)).responses
     assert {request["sender"] for request in index.requests()} == {0, 1}
