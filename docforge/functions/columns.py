@@ -13,6 +13,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column's name in a form that Spark takes literally, even if it holds dots."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once per row, however often `body` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -4,11 +4,15 @@ from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
+from pyspark.sql import types as T
+
+from docforge.functions.columns import quoted
 
 KEY_SAMPLE_FRACTION = 0.01
 # Pieces of hot keys land in partitions at random, so they are cut well below a partition's size.
 _PIECES_PER_SHARE = 8
+# In memory, each row and each value takes one word, and values of varying length take more.
+_WORD_BYTES = 8
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -16,9 +20,51 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _bytes_of(value: str, data_type: T.DataType) -> str:
+    """SQL for the size in memory of the SQL expression `value`."""
+    if isinstance(data_type, T.StructType):
+        parts = [_bytes_of(f"{value}.{quoted(f.name)}", f.dataType) for f in data_type]
+    elif isinstance(data_type, T.ArrayType):
+        item = _bytes_of("item", data_type.elementType)
+        parts = [f"aggregate({value}, 0L, (total, item) -> total + {item})"]
+    elif isinstance(data_type, (T.StringType, T.BinaryType, T.MapType, T.VariantType)):
+        parts = [f"octet_length(cast({value} AS string))"]
+    else:
+        parts = []
+    return " + ".join([f"{_WORD_BYTES}L", *(f"coalesce({part}, 0)" for part in parts)])
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """The size of `rows` in memory, found by reading them."""
+    sizes = (_bytes_of(quoted(field.name), field.dataType) for field in rows.schema)
+    return rows.selectExpr(f"sum({' + '.join([str(_WORD_BYTES), *sizes])})").first()[0] or 0
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def looks_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast `rows` on its own, as it may for a well compressed file."""
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether `rows` truly is within `spark.sql.autoBroadcastJoinThreshold`.
+
+    Only what looks small is measured, so the check reads no more than that many bytes of files.
+    """
+    return looks_small(rows) and measured_bytes(rows.coalesce(1)) <= _broadcast_limit(rows)
+
+
+def shuffled(rows: DataFrame) -> DataFrame:
+    """`rows` as a side of a join that Spark does not broadcast for merely looking small."""
+    return rows.hint("merge") if looks_small(rows) else rows
+
+
+def size_checked(rows: DataFrame) -> DataFrame:
+    """`rows` as a side of a join: broadcast if it fits, and shuffled otherwise."""
+    return F.broadcast(rows) if fits_broadcast(rows) else shuffled(rows)
 
 
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
@@ -70,9 +116,9 @@ def own_salt(rows: DataFrame, width: Column) -> Column:
     rows. Neither depends on row order, so a task that runs again sends each row the same way.
     """
     hashable = [
-        field.name
-        for field in rows.schema
-        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+        quoted(f.name)
+        for f in rows.schema
+        if isinstance(f.dataType, T.AtomicType) and not isinstance(f.dataType, T.VariantType)
     ]
     return F.when(width > 1, F.pmod(F.hash(F.spark_partition_id(), *hashable), width)).otherwise(0)
 

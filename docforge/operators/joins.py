@@ -3,18 +3,30 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docforge.operators.balance import every_salt, fits_broadcast, own_salt, split_width
+from docforge.operators.balance import (
+    every_salt,
+    fits_broadcast,
+    looks_small,
+    own_salt,
+    shuffled,
+    split_width,
+)
 
 _FAMILY, _SALT = "_family", "_salt"
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str, keys_from: DataFrame
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    width = split_width(F.col(key), keys_from, key)
+    """As `lookup`, for a `table` that is known to be large: both sides are always shuffled."""
+    width = split_width(F.col(key), rows if keys_from is None else keys_from, key)
     pieces = rows.withColumn(_SALT, own_salt(rows, width))
     copies = table.where(F.col(key).isNotNull()).withColumn(_SALT, F.explode(every_salt(width)))
-    return pieces.join(copies, [key, _SALT], how).drop(_SALT)
+    return shuffled(pieces).join(shuffled(copies), [key, _SALT], how).drop(_SALT)
 
 
 def lookup(
@@ -29,7 +41,7 @@ def lookup(
     The result is that of `rows.join(table, key, how)` for a left, inner, semi or anti join. The
     way there depends on the sizes:
 
-    - A small table is broadcast, and `rows` is not shuffled.
+    - A table that has been measured to be small is broadcast, and `rows` is not shuffled.
     - Few rows first narrow the table down to their keys, so that the rest is not shuffled.
     - Otherwise both sides are shuffled. Rows with a hot or null key are spread over many
       partitions, and only the table rows of hot keys are copied to meet them.
@@ -40,9 +52,10 @@ def lookup(
     keys_from = rows if keys_from is None else keys_from
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    if fits_broadcast(keys_from):
-        return rows.join(table.join(keys_from.select(key), key, "left_semi"), key, how)
-    return _salted_join(rows, table, key, how, keys_from)
+    if looks_small(keys_from) and fits_broadcast(keys := keys_from.select(key)):
+        needed = table.join(F.broadcast(keys), key, "left_semi")
+        return shuffled(rows).join(shuffled(needed), key, how)
+    return salted_join(rows, table, key, how, keys_from)
 
 
 def keep_matching(
@@ -69,7 +82,7 @@ def lookup_root(
     """
     keys_from = rows if keys_from is None else keys_from
     is_root, family = F.col(fk).isNull(), F.coalesce(fk, pk)
-    width = F.lit(1) if fits_broadcast(keys_from) else split_width(family, keys_from, fk)
+    width = F.lit(1) if looks_small(keys_from) else split_width(family, keys_from, fk)
     salts = F.when(is_root, every_salt(width)).otherwise(F.array(own_salt(rows, width)))
     pieces = rows.select("*", family.alias(_FAMILY), F.explode(salts).alias(_SALT))
     # Shuffling first keeps `value`, which repeats a root's other columns, out of the shuffle.

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docforge.operators.balance import shuffled
 from docforge.operators.joins import lookup, lookup_root
 
 
@@ -41,12 +42,12 @@ def nest_values(rows: DataFrame, key: str, value: str) -> DataFrame:
 
 def attach_required(rows: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """Add nested children, one row per `key` on both sides, and drop the rows that have none."""
-    return rows.join(children, key, "inner")
+    return shuffled(rows).join(shuffled(children), key, "inner")
 
 
 def attach_optional(rows: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """Add nested children, one row per `key` on both sides. Having none gives null, never []."""
-    return rows.join(children, key, "left")
+    return rows.join(shuffled(children), key, "left")
 
 
 def flatten_lookup(

@@ -21,14 +21,15 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that holds `path`, and the path in the form that it takes."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether any file or folder matches `path`, which may hold wildcards."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return bool(file_system.globStatus(hadoop_path))
 
 
@@ -39,9 +40,9 @@ def claim(spark: SparkSession, path: str) -> str:
     a hidden file beside the folder, where it outlasts a write that stops halfway.
     """
     parent, name = posixpath.split(path.rstrip("/"))
-    file_system, marker = _resolve(spark, posixpath.join(parent, f".{name}.docforge"))
+    file_system, marker = resolve(spark, posixpath.join(parent, f".{name}.docforge"))
     if not file_system.exists(marker):
-        if file_system.exists(_resolve(spark, path)[1]):
+        if file_system.exists(resolve(spark, path)[1]):
             raise FileExistsError(f"{path} was not written by docforge, so it is not replaced")
         file_system.createNewFile(marker)
     return path
@@ -49,7 +50,7 @@ def claim(spark: SparkSession, path: str) -> str:
 
 def complete_folders(spark: SparkSession, parent: str) -> list[str]:
     """Sorted names of the folders in `parent` whose write has run to its end."""
-    file_system, markers = _resolve(spark, child(parent, "*", "_SUCCESS"))
+    file_system, markers = resolve(spark, child(parent, "*", "_SUCCESS"))
     found = file_system.globStatus(markers) or []
     return sorted(marker.getPath().getParent().getName() for marker in found)
 
@@ -68,7 +69,7 @@ def _scratch_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder under `spark.checkpoint.dir` that is removed when the application ends."""
     folder = child(_scratch_root(spark), f"docforge-{uuid.uuid4().hex}")
-    file_system, hadoop_path = _resolve(spark, folder)
+    file_system, hadoop_path = resolve(spark, folder)
     file_system.mkdirs(hadoop_path)
     if (made := _short_lived.get()) is None:
         file_system.deleteOnExit(hadoop_path)

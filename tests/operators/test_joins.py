@@ -3,8 +3,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from docforge.operators.balance import hot_key_widths, spread
+from docforge.operators.balance import hot_key_widths, looks_small, measured_bytes, spread
 from docforge.operators.joins import keep_matching, lookup, lookup_root
+from docforge.operators.nesting import attach_optional
 from tests.support import physical_plan, settings, table_of, tuples
 
 N_ROWS = 60_000
@@ -54,6 +55,23 @@ def test_only_a_small_table_is_broadcast(spark, skewed, names):
         assert "BroadcastExchange" not in physical_plan(lookup(skewed, names, "key"))
 
 
+def test_a_table_that_compresses_well_is_judged_by_its_real_size(spark, skewed, tmp_path):
+    profiles = spark.range(200_000).select(F.col("id").alias("key"), F.lit("x" * 1000).alias("bio"))
+    profiles.write.parquet(str(tmp_path / "profiles"))
+    stored = spark.read.parquet(str(tmp_path / "profiles"))
+    assert looks_small(stored)
+    for joined in (lookup(skewed, stored, "key"), attach_optional(skewed, stored, "key")):
+        sent = [line for line in physical_plan(joined).splitlines() if "BroadcastHashJoin" in line]
+        assert all("LeftSemi" in line for line in sent)
+        assert joined.where(F.length("bio") == 1000).count() == 2 * N_ROWS // 3
+
+
+def test_nested_values_are_measured_too(spark):
+    nested = "named_struct('a.b', array('abc', NULL), 'n', id, 'm', map('k', 'v')) AS `x.y`"
+    assert measured_bytes(spark.range(10).selectExpr(nested)) == 10 * (7 * 8 + 3 + len("{k -> v}"))
+    assert measured_bytes(spark.range(0)) == 0
+
+
 def test_few_rows_narrow_a_large_table_first(spark, names):
     few = table_of(spark, [(10,), (10,), (None,), (-1,)], "key bigint")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10kb"}):
