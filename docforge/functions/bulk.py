@@ -10,6 +10,7 @@ from docforge.functions.json_text import STRICT, is_json, json_string
 OK = 200
 CREATED = 201
 BAD_DOCUMENT = 400
+NOT_FOUND = 404
 ALREADY_STORED = 409
 TOO_MANY_REQUESTS = 429
 SERVER_ERROR = 500
@@ -65,6 +66,12 @@ def is_stored(item_status: ColumnOrName) -> Column:
     return as_column(item_status).isin(*STORED_STATUSES)
 
 
+def is_done(action: ColumnOrName, item_status: ColumnOrName) -> Column:
+    """Whether an item left the index as its action asked: with the document, or without it."""
+    is_gone = as_column(item_status).isin(OK, NOT_FOUND)
+    return F.when(as_column(action) == "delete", is_gone).otherwise(is_stored(item_status))
+
+
 def is_transient(status: ColumnOrName) -> Column:
     """Whether a status asks to try again later."""
     return (as_column(status) == TOO_MANY_REQUESTS) | (as_column(status) >= SERVER_ERROR)

@@ -10,11 +10,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docforge.functions.columns import ColumnOrName, as_column
+from docforge.functions.columns import ColumnOrName, as_column, let
 from docforge.functions.text import iso_time
 
 _UNLIMITED = str(2**31 - 1)
 _SEAL = "docforge_seal"
+TAG = "~"
 
 # Parser options that accept RFC 8259 and nothing more, at any size or depth.
 STRICT = {
@@ -26,18 +27,15 @@ STRICT = {
 }
 
 # Possessive repeats keep the regular expression engine's stack flat on long strings.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+_STRING = f'"{_IN_STRING}"'
+_NUMBER = r"[-\d][-+.\deE]*+"
 _SOUND_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _NULL_FIELD = rf"{_STRING}\s*+:\s*+null"
 _LEADING_NULL_FIELDS = rf"(?<=\{{)(?:\s*+{_NULL_FIELD}\s*+,?)++"
 _LATER_NULL_FIELD = rf",\s*+{_NULL_FIELD}"
 
 
-def quoted(text: str) -> str:
-    """A Python string as a JSON string."""
-    return json.dumps(text, ensure_ascii=False)
-
-
 def to_sparse_json(value: ColumnOrName) -> Column:
     """A struct or array as compact JSON without null fields. Null array elements stay."""
     return F.to_json(value, {"ignoreNullFields": "true"})
@@ -68,7 +66,7 @@ def json_object(fields: Mapping[str, ColumnOrName]) -> Column:
     Each value is JSON text already, or an integer or boolean, and is nested as it stands.
     """
     members = [
-        F.concat(F.lit(f"{quoted(name)}:"), as_column(value).cast("string"))
+        F.concat(F.lit(json.dumps(name, ensure_ascii=False) + ":"), as_column(value).cast("string"))
         for name, value in fields.items()
     ]
     return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
@@ -133,11 +131,62 @@ def count_null_fields(valid_json: ColumnOrName) -> Column:
     return F.regexp_count(outside_strings, F.lit(r":\s*+null")).cast("bigint")
 
 
-def variant_string(value: Column) -> Column:
-    """The text of a variant that is a JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def skeleton(valid_json: ColumnOrName) -> Column:
+    """Valid JSON text without white space, with every string value emptied and every number 0."""
+    emptied = F.regexp_replace(
+        valid_json, rf'({_STRING})\s*+(:)|("){_IN_STRING}(")|\s++', "$1$2$3$4"
+    )
+    return F.regexp_replace(emptied, rf'\G((?:{_STRING}|[^"\d-]++)*+){_NUMBER}', r"$1\0")
+
+
+def tag_scalars(valid_json: ColumnOrName) -> Column:
+    """Valid JSON text whose values `from_json` can hand out as text without losing anything.
+
+    Otherwise it would not tell the string "1" from the number, and would round fractions. Here all
+    strings, keys included, begin with `TAG`, and fractions have become strings that begin with #.
+    Unlike a variant, the text may repeat keys.
+    """
+    tagged = F.regexp_replace(valid_json, f'"({_IN_STRING}")', f'"{TAG}$1')
+    up_to_fraction = rf'\G((?:{_STRING}|[^"\d-]++|-?\d++(?![.eE]))*+)({_NUMBER})'
+    return F.regexp_replace(tagged, up_to_fraction, '$1"#$2"')
+
+
+def tagged_string(value: Column) -> Column:
+    """The text of a value read from `tag_scalars` if it is a JSON string, and else null."""
+    return F.when(value.startswith(TAG), F.substr(value, F.lit(2)))
+
 
+def untagged_json(value: Column) -> Column:
+    """A value read from `tag_scalars` as ordinary JSON text."""
+    restored = F.regexp_replace(value, rf'\A#|"#([^"]*+)"|("){TAG}({_IN_STRING}")', "$1$2$3")
+    return F.coalesce(json_string(tagged_string(value)), restored)
+
+
+def tagged_fields(value: Column, **types: str) -> Column:
+    """Some fields, with their DDL types, of an object read from `tag_scalars`, as a struct."""
+
+    def struct(tag: str) -> str:
+        return f"struct<{', '.join(f'`{tag}{name}`: {ddl}' for name, ddl in types.items())}>"
+
+    return F.from_json(F.when(opens_object(value), value), struct(TAG), STRICT).cast(struct(""))
+
+
+def only_member(value: Column, *fields: str) -> Column:
+    """The `key` and the `value` of an object read from `tag_scalars` that has just one key.
+
+    The value must be an object too, and is given as a struct of these `fields`. Otherwise the
+    result is null. Of a repeated key, the last counts.
+    """
 
-def variant_integer(value: Column) -> Column:
-    """The number of a variant that is a JSON integer; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
+    def last_if_alone(members: Column) -> Column:
+        last = F.try_element_at(members, F.lit(-1))
+        named = F.struct(*(last["value"][TAG + name].alias(name) for name in fields))
+        is_alone = (F.size(F.array_distinct(members["key"])) == 1) & last["value"].isNotNull()
+        return F.when(
+            is_alone, F.struct(tagged_string(last["key"]).alias("key"), named.alias("value"))
+        )
+
+    inner = ", ".join(f"`{TAG}{name}`: string" for name in fields)
+    return let(
+        F.map_entries(F.from_json(value, f"map<string, struct<{inner}>>", STRICT)), last_if_alone
+    )

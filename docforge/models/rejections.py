@@ -6,36 +6,32 @@ wrong type, sheer size. A logistic regression weighs such traits.
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docforge.functions.text import byte_length
 from docforge.operators.balance import spread
-from docforge.operators.profiling import shape_of, typed_paths
+from docforge.operators.profiling import typed_path_hashes
 from docforge.operators.quality import document_verdict
 from docforge.storage import claim, stage
 
-# The model weighs this many of the most common traits, which fixes its size.
-MAX_TRAITS = 2**16
+# All traits are hashed into this many weights. A few sharing one blurs the model only slightly.
+DEFAULT_N_WEIGHTS = 2**16
 # The trait that every document has. Its weight is the regression's intercept.
-BASELINE = "baseline"
+BASELINE = 0
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """Replace a non-null `jsn` by `traits`: its verdict, order of size and typed paths."""
-    size = F.floor(F.log(4.0, byte_length("jsn") + 1)).cast("string")
-    overall = F.array(
-        F.lit(BASELINE),
-        F.concat(F.lit("verdict "), document_verdict("jsn")),
-        F.concat(F.lit("size "), size),
-    )
-    traits = F.sort_array(F.array_union(overall, typed_paths(shape_of("jsn"))))
+    """Replace a non-null `jsn` by `traits`: hashes of its verdict, size and typed paths."""
+    size = F.floor(F.log(4.0, byte_length("jsn") + 1))
+    overall = F.array(F.lit(BASELINE), F.xxhash64(document_verdict("jsn")), F.xxhash64(size))
+    traits = F.sort_array(F.array_union(overall, typed_path_hashes("jsn")))
     return spread(docs, "id").withColumn("traits", traits).drop("jsn")
 
 
-def train(labelled: DataFrame, path: str) -> PipelineModel:
+def train(labelled: DataFrame, path: str, n_weights: int = DEFAULT_N_WEIGHTS) -> PipelineModel:
     """Fit a model to rows of `traits` and `refused`, store it at `path` and return it as stored.
 
     Documents of the same shape become one weighted example, so the optimizer's passes run over
@@ -46,7 +42,7 @@ def train(labelled: DataFrame, path: str) -> PipelineModel:
     labels = labelled.sparkSession.range(0, 2, numPartitions=1)
     blanks = labels.select(F.lit([BASELINE]), "id", F.lit(1))
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS, binary=True),
+        HashingTF(inputCol="traits", outputCol="features", numFeatures=n_weights, binary=True),
         LogisticRegression(
             weightCol="count", regParam=1e-4, fitIntercept=False, standardization=False, maxIter=25
         ),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docforge.functions import bulk
-from docforge.functions.json_text import STRICT, is_json, variant_string
+from docforge.functions.json_text import STRICT, is_json
 from docforge.operators.responses import distinct_responses
 from docforge.operators.sequence import running_total
 
@@ -132,7 +132,8 @@ def error_reason_groups(failed: DataFrame) -> DataFrame:
 
     An error that is plain text is its own reason. Items without any reason are left out.
     """
-    reason = F.coalesce("error_reason", variant_string(F.col("error")))
+    plain_text = F.when(F.col("error").startswith('"'), F.get_json_object("error", "$"))
+    reason = F.coalesce("error_reason", plain_text)
     explained = failed.withColumn("reason", reason).where(F.col("reason").isNotNull())
     template = message_template(F.col("reason")).alias("template")
     example = F.struct(

@@ -5,8 +5,10 @@ in `$.parent.mentions[].name`.
 """
 
 import json
+import re
+import zlib
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -14,21 +16,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docforge.functions.columns import ColumnOrName, as_column, or_zero
-from docforge.functions.json_text import STRICT, is_json_object
+from docforge.functions.columns import ColumnOrName, or_zero
+from docforge.functions.json_text import STRICT, is_json_object, skeleton
 from docforge.operators.joins import lookup
 from docforge.storage import stage
 
 # 2^14 buckets give a standard error of 0.8%.
 _SKETCH_BITS = 14
+# A value's type by its first character in a skeleton.
 _JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
+    "{": "object",
+    "[": "array",
+    '"': "string",
+    "0": "number",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
 }
+_SKELETON_TOKEN = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*":?|[\[\]{}]|\w+')
+_PATHS_PER_BATCH = 1000
 
 
 class _Place(NamedTuple):
@@ -103,51 +109,83 @@ def field_cardinality(docs: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
-def _shape(document: dict) -> str:
-    found = []
-    containers = [("$", document)]
-    for path, container in containers:
-        if isinstance(container, dict):
-            members = ((f"{path}.{key}", value) for key, value in container.items())
-        else:
-            members = zip(repeat(f"{path}[]"), container)
-        for where, value in members:
-            found.append(f"{_JSON_TYPES[type(value)]} {where}")
-            if isinstance(value, (dict, list)):
-                containers.append((where, value))
-    return json.dumps(found)
-
+def _shape_of(jsn: ColumnOrName) -> Column:
+    """The skeleton of a valid object, which most documents share with many others; else `{}`."""
+    return F.when(is_json_object(jsn), skeleton(jsn)).otherwise("{}")
 
-def shape_of(jsn: ColumnOrName) -> Column:
-    """The type and path of every value in an object, as JSON text like `["number $.score"]`.
 
-    Anything but a valid object gives `[]`. This is Python because built-in functions cannot
-    descend to an unknown depth.
+def _tree(shape: str) -> dict:
+    """The members of an object, each a type and members in turn, by key or place in an array."""
+    open_containers, key = [{}], None
+    for token in _SKELETON_TOKEN.findall(shape)[1:-1]:
+        if token in ("]", "}"):
+            open_containers.pop()
+        elif token.endswith(":"):
+            key = json.loads(token[:-1]).encode(errors="replace").decode()
+        else:
+            siblings, members = open_containers[-1], {}
+            siblings[len(siblings) if key is None else key] = _JSON_TYPES[token[0]], members
+            key = None
+            if token in ("[", "{"):
+                open_containers.append(members)
+    return open_containers[0]
+
+
+def _typed_paths(shape: str) -> Iterator[tuple[str, str]]:
+    """The path and type of every value. Nothing here recurses, so any depth will do."""
+    unvisited = [("$", _tree(shape))]
+    while unvisited:
+        above, container = unvisited.pop()
+        for key, (json_type, members) in container.items():
+            path = f"{above}.{key}" if isinstance(key, str) else f"{above}[]"
+            yield path, json_type
+            if members:
+                unvisited.append((path, members))
+
+
+def typed_path_hashes(jsn: ColumnOrName) -> Column:
+    """The distinct 32-bit hashes of the paths in an object, each with its type.
+
+    Built-in functions cannot descend to an unknown depth, so Python walks the shapes, each once
+    per batch.
     """
 
-    @F.arrow_udf("string")
-    def shapes(texts: pa.Array) -> pa.Array:
-        # Only types matter here, and `float` takes any number of digits.
-        parse = json.JSONDecoder(parse_int=float).decode
-        return pa.array([_shape(parse(text)) for text in texts.to_pylist()], pa.string())
+    def of_shape(shape: str) -> list[int]:
+        return list({zlib.crc32(" ".join(typed).encode()) for typed in _typed_paths(shape)})
+
+    @F.arrow_udf("array<bigint>")
+    def path_hashes(shapes: pa.Array) -> pa.Array:
+        coded = shapes.dictionary_encode()
+        hashes = pa.array(map(of_shape, coded.dictionary.to_pylist()), pa.list_(pa.int64()))
+        return hashes.take(coded.indices)
 
-    return shapes(F.when(is_json_object(jsn), as_column(jsn)).otherwise("{}"))
+    return path_hashes(_shape_of(jsn))
 
 
-def typed_paths(shape: ColumnOrName) -> Column:
-    """A result of `shape_of` as an array."""
-    return F.from_json(shape, "array<string>", STRICT)
+def _values_by_shape(shaped: DataFrame) -> DataFrame:
+    """Per shape, `path` and `json_type`: their `count`, and the shape's `first_id` and `n_docs`."""
 
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shapes = enumerate(batch["shape"].to_pylist())
+            values = ((row, *typed) for row, shape in shapes for typed in _typed_paths(shape))
+            while some := list(islice(values, _PATHS_PER_BATCH)):
+                rows, paths, types = map(pa.array, zip(*some, strict=True))
+                owners = batch.drop_columns("shape").take(rows)
+                yield owners.append_column("path", paths).append_column("json_type", types)
 
-def _profile_shapes(shaped: DataFrame) -> DataFrame:
-    # Most documents share their shape with many others, so shapes are counted first.
     shapes = shaped.groupBy("shape").agg(
-        F.min("id").alias("first_id"), F.count("*").alias("n_docs")
+        F.sha2("shape", 256).alias("shape_id"),
+        F.min("id").cast("bigint").alias("first_id"),
+        F.count("*").alias("n_docs"),
     )
-    values = shapes.select("first_id", "n_docs", F.explode(typed_paths("shape")).alias("typed"))
-    per_shape = values.groupBy("first_id", "n_docs", "typed").count()
-    words = F.split("typed", " ", limit=2)
-    by_type = per_shape.groupBy(words[1].alias("path"), words[0].alias("json_type")).agg(
+    schema = "shape_id string, first_id bigint, n_docs bigint, path string, json_type string"
+    values = shapes.mapInArrow(walk, schema)
+    return values.groupBy(*values.columns).count()
+
+
+def _profile(values: DataFrame) -> DataFrame:
+    by_type = values.groupBy("path", "json_type").agg(
         F.sum(F.col("n_docs") * F.col("count")).alias("n_values"),
         F.sum("n_docs").alias("n_docs"),
         F.min("first_id").alias("first_id"),
@@ -158,7 +196,7 @@ def _profile_shapes(shaped: DataFrame) -> DataFrame:
 
 def mapping_profile(docs: DataFrame) -> DataFrame:
     """The paths and JSON types found in schemaless documents, flagging paths whose types clash."""
-    return _profile_shapes(docs.select("id", shape_of("jsn").alias("shape")))
+    return _profile(_values_by_shape(docs.select("id", _shape_of("jsn").alias("shape"))))
 
 
 def type_conflicts(docs: DataFrame) -> DataFrame:
@@ -167,12 +205,14 @@ def type_conflicts(docs: DataFrame) -> DataFrame:
     The usual type is the one that most documents have there, the first by name among equals.
     Null fits any type.
     """
-    shaped = stage(docs.select("id", shape_of("jsn").alias("shape")))
+    shaped = stage(docs.select("id", _shape_of("jsn").alias("shape")))
+    values = stage(_values_by_shape(shaped).where(F.col("json_type") != "null"))
     most_common_first = Window.partitionBy("path").orderBy(F.desc("n_docs"), "json_type")
-    types = _profile_shapes(shaped).where(F.col("json_type") != "null")
-    judged = types.withColumn("usual_type", F.first("json_type").over(most_common_first))
-    unusual = judged.where(F.col("json_type") != F.col("usual_type")).select(
-        F.concat_ws(" ", "json_type", "path").alias("typed"), "path", "json_type", "usual_type"
-    )
-    held = shaped.select("id", F.explode(F.array_distinct(typed_paths("shape"))).alias("typed"))
-    return lookup(held, stage(unusual), "typed", "inner").drop("typed")
+    usual = F.first("json_type").over(most_common_first).alias("usual_type")
+    clashing = _profile(values).where("conflict").select("path", usual).distinct()
+    judged = lookup(values, stage(clashing), "path", "inner")
+    conflicts = F.collect_list(F.struct("path", "json_type", "usual_type")).alias("conflicts")
+    unusual = judged.where(F.col("json_type") != F.col("usual_type"))
+    ids = shaped.select("id", F.sha2("shape", 256).alias("shape_id"))
+    held = lookup(ids, stage(unusual.groupBy("shape_id").agg(conflicts)), "shape_id", "inner")
+    return held.select("id", F.inline("conflicts"))

@@ -10,17 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docforge.functions import bulk
+from docforge.functions.columns import let
 from docforge.functions.json_text import (
-    STRICT,
     is_json,
-    to_sparse_json,
-    variant_integer,
-    variant_string,
+    only_member,
+    tag_scalars,
+    tagged_fields,
+    tagged_string,
+    untagged_json,
 )
 
-# What an item says about its document. Variants keep the types that the values really have.
-_BY_ACTION = "map<string,struct<_id:variant,status:variant,error:variant>>"
-
 
 class BulkResponseError(RuntimeError):
     """The endpoint did not accept a request, or its reply could not be read."""
@@ -99,43 +98,38 @@ def require_success(responses: DataFrame) -> DataFrame:
     return responses
 
 
-def _item_elements(content: str) -> Column:
-    """The elements of a valid body's `items`, as variants.
+def _item_elements() -> Column:
+    """The elements of `items` as tagged text; null unless `content` is valid and has that array."""
+    tagged = F.when(is_json("content"), tag_scalars("content"))
+    return let(tagged, lambda body: tagged_fields(body, items="array<string>")["items"])
 
-    A variant cannot hold an object that repeats a key. Such a body is read again element by
-    element, and the odd element is cut down to the fields that triage needs.
-    """
 
-    def element(text: Column) -> Column:
-        essentials = to_sparse_json(F.from_json(text, _BY_ACTION, STRICT))
-        return F.coalesce(F.try_parse_json(text), F.try_parse_json(essentials))
-
-    return F.coalesce(
-        F.from_json(content, "items array<variant>", STRICT)["items"],
-        F.transform(F.from_json(content, "items array<string>", STRICT)["items"], element),
-    )
+def count_item_elements(responses: DataFrame) -> DataFrame:
+    """Add `n_elements`, the length of `items` in a readable 200 response, and else null."""
+    is_answered = F.col("status") == bulk.OK
+    return responses.withColumn("n_elements", F.when(is_answered, F.array_size(_item_elements())))
 
 
 def _items(responses: DataFrame, is_wanted: Column) -> DataFrame:
-    def error_text(field: str) -> Column:
-        return variant_string(F.try_variant_get("result.error", f"$.{field}", "variant"))
-
-    # As a filter, the checks on the body would be pushed into the scan, ahead of any spreading.
-    listed = F.when(is_wanted & is_json("content"), _item_elements("content"))
+    # As filters, the checks would be pushed into the scan, ahead of any spreading, and be repeated.
+    listed = F.when(is_wanted, _item_elements())
     answered = responses.where(F.col("status") == bulk.OK)
-    elements = answered.select("*", F.posexplode(listed).alias("pos", "item"))
-    keyed = elements.withColumn("by_action", F.col("item").try_cast(_BY_ACTION))
-    single = F.when(F.size("by_action") == 1, F.col("by_action"))
-    items = keyed.select("*", F.explode(single).alias("action", "result")).withColumns(
+    elements = answered.select("*", F.posexplode(listed).alias("pos", "item")).drop("content")
+    member = only_member(F.col("item"), "_id", "status", "error")
+    keyed = elements.select("*", F.inline(F.array(member)).alias("action", "result"))
+    error = F.col("result.error")
+    explained = keyed.withColumn("cause", tagged_fields(error, type="string", reason="string"))
+    items = explained.withColumns(
         {
-            "doc_id": variant_string(F.col("result._id")),
-            "item_status": variant_integer(F.col("result.status")).try_cast("int"),
-            "error_type": error_text("type"),
-            "error_reason": error_text("reason"),
-            "error": F.col("result.error"),
+            "doc_id": tagged_string(F.col("result._id")),
+            "item_status": F.col("result.status").try_cast("int"),
+            "error_type": tagged_string(F.col("cause.type")),
+            "error_reason": tagged_string(F.col("cause.reason")),
+            "error": untagged_json(error),
+            "item": untagged_json(F.col("item")),
         }
     )
-    return items.where(F.col("item_status").isNotNull()).drop("content", "by_action", "result")
+    return items.where(F.col("item_status").isNotNull()).drop("result", "cause")
 
 
 def response_items(responses: DataFrame) -> DataFrame:
@@ -143,7 +137,7 @@ def response_items(responses: DataFrame) -> DataFrame:
 
     An item is an element of `items` with one key, the action, over an object with an integer
     status. Rows gain `pos`, `action`, `doc_id`, `item_status`, `error_type` and `error_reason`,
-    and the variants `item` and `error`.
+    and the whole `item` and `error` as JSON text.
     """
     return _items(responses, F.lit(True))
 
@@ -170,5 +164,5 @@ def item_error_report(items: DataFrame) -> DataFrame:
         "item_status",
         "error_type",
         "error_reason",
-        F.when(~F.is_variant_null("error"), F.to_json("error")).alias("error"),
+        "error",
     )

@@ -32,10 +32,12 @@ def predict_rejections(
     output: str | None = None,
     index: str = DOCS_INDEX,
     seed: int = 0,
+    n_weights: int = rejections.DEFAULT_N_WEIGHTS,
 ) -> DataFrame:
     """Learn from the response log which staged documents get refused, and give each its `risk`.
 
-    The model is stored in `<output>/rejection_model`, for `score_documents`.
+    The model is stored in `<output>/rejection_model`, for `score_documents`. It hashes every trait
+    of a document to one of `n_weights` weights, so none is left out however many there are.
     """
     was_refused = F.bool_or(F.col("item_status") == bulk.BAD_DOCUMENT)
     refused = F.when(was_refused, True).when(F.bool_or(bulk.is_stored("item_status")), False)
@@ -43,8 +45,8 @@ def predict_rejections(
     described = rejections.describe(sendable_docs(spark, location))
     labelled = stage(described.join(labels, "doc_id", "left").drop("doc_id"))
     docs, training = _split(labelled, "id", "refused", seed)
-    model = rejections.train(training, child(output_folder(spark, output), "rejection_model"))
-    return rejections.score(model, docs)
+    path = child(output_folder(spark, output), "rejection_model")
+    return rejections.score(rejections.train(training, path, n_weights), docs)
 
 
 def score_documents(spark: SparkSession, location: str, model_path: str) -> DataFrame:

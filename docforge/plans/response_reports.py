@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from docforge.operators import delivery_history as history
 from docforge.operators import responses as triage
@@ -86,7 +85,7 @@ def failed_items(
 ) -> DataFrame:
     """The failed items of the given bulk actions, each whole, as JSON text."""
     failed = _failed(spark, location, actions)
-    return failed.select("response_id", "pos", "item_status", F.to_json("item").alias("item"))
+    return failed.select("response_id", "pos", "item_status", "item")
 
 
 def item_error_report(spark: SparkSession, location: str) -> DataFrame:

@@ -79,6 +79,21 @@ def test_a_repeated_key_hides_no_item(spark):
     assert by_key(items, "doc_id", "item_status") == {"1": 201, "2": 409}
 
 
+def test_items_and_errors_come_back_whole_and_exact(spark):
+    numbers = '"huge":1e400,"long":%s,"fine":-0.10000000000000000001' % ("9" * 45)
+    errors = [
+        '{"type":"t","reason":"~r \\"#1.5\\"","k":1,"k":2,%s}' % numbers,
+        '"#1"',
+        "1.50",
+        "[]",
+    ]
+    elements = ['{"index":{"_index":"i","_id":"d","status":400,"error":%s}}' % e for e in errors]
+    log = log_of(spark, (200, '{"errors":true,"items":[%s]}' % ",".join(elements)))
+    items = triage.failed_items(log).orderBy("pos").collect()
+    assert [(row.item, row.error) for row in items] == list(zip(elements, errors, strict=True))
+    assert (items[0].error_type, items[0].error_reason) == ("t", '~r "#1.5"')
+
+
 def test_failures_are_found_under_any_action_unless_some_are_chosen(spark):
     log = log_of(spark, (200, reply(item("1", 201), item("2", 400), item("3", 200, None, "index"))))
     assert by_key(triage.failed_items(log), "doc_id", "pos") == {"2": 1, "3": 2}

@@ -7,8 +7,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from docforge.plans import other_documents, staged_documents, steps
+from docforge.plans.predictions import predict_rejections
 from tests import brute_force
-from tests.support import by_key, is_valid_json, stored_rows, strict_loads, tuples
+from tests.support import by_key, is_valid_json, stored_rows, strict_loads, tuples, write_tables
 
 
 @pytest.fixture(params=["medium", "awkward", "empty"])
@@ -62,6 +63,21 @@ def test_the_mapping_profile_counts_every_typed_path(spark, folder):
     }
 
 
+def test_a_document_of_any_depth_is_profiled_and_scored(spark, output):
+    depth = 12_000
+    deep = '{"a":%s%s}' % ("[" * depth, "]" * depth)
+    folder = write_tables(output, docs=[(1, deep), (2, '{"a":1}'), (3, '{"a":2}')], responses=[])
+    lengths = staged_documents.mapping_profile(spark, folder).selectExpr(
+        "length(path)", "json_type"
+    )
+    arrays = ((len("$.a") + 2 * level, "array") for level in range(depth))
+    assert tuples(lengths) == Counter([(len("$.a"), "number"), *arrays])
+    assert tuples(staged_documents.type_conflicts(spark, folder)) == {
+        (1, "$.a", "array", "number"): 1
+    }
+    assert by_key(predict_rejections(spark, folder), "id", "risk") == {1: 0.5, 2: 0.5, 3: 0.5}
+
+
 def event_document(event):
     time, value = event["ts"], event["value"]
     props = json.loads(event["props"]) if is_valid_json(event["props"]) else None

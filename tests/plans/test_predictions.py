@@ -1,11 +1,12 @@
 """The models, judged on rows that they were not trained on."""
 
+import json
 from itertools import product
 from statistics import mean
 
 from docforge.plans.predictions import infer_country, predict_rejections, score_documents
 from tests import brute_force
-from tests.awkward_tables import TABLES, tweet
+from tests.awkward_tables import TABLES, at, item, reply, tweet
 from tests.support import by_key, stored_rows, tuples, write_tables
 
 
@@ -23,6 +24,18 @@ def test_refused_documents_get_the_higher_risks(spark, medium, output):
     assert by_key(rescored, "id", "risk") == {row.id: row.risk for row in rows}
 
 
+def test_the_deciding_trait_is_not_lost_among_free_form_keys(spark, output):
+    free_form = json.dumps({f"key {number}": 0 for number in range(66_000)})
+    docs = [(key, '{"score":"high"}' if key % 2 else '{"score":1234567}') for key in range(400)]
+    docs += [(400 + key, f'{{"more":{free_form},"own {key}":0}}') for key in range(3)]
+    items = [item(str(key), 400 if key % 2 and key < 400 else 201) for key, _ in docs]
+    folder = write_tables(
+        output, docs=docs, responses=[(1, "docs_raw", 0, at(0), 200, reply(*items))]
+    )
+    risks = by_key(predict_rejections(spark, folder), "id", "risk")
+    assert risks[0] < 0.1 and risks[1] > 0.9
+
+
 def test_every_document_gets_a_risk_and_equal_ones_the_same(spark, awkward):
     rows = {row.id: row for row in predict_rejections(spark, awkward).collect()}
     assert set(rows) == {key for key, jsn in TABLES["docs"] if jsn is not None}
