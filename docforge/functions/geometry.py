@@ -130,6 +130,11 @@ def wkt_to_geojson(wkt: ColumnOrName) -> Column:
     return F.when(wkt.rlike(_PLAIN_POINT), plain_point).when(wkt.isNotNull(), general)
 
 
+def is_binary_geometry(location: ColumnOrName) -> Column:
+    """Whether text is well-known binary in hexadecimal, as a database dumps geometry by default."""
+    return as_column(location).rlike(r"\A *+0[01](?:\p{XDigit}{2}){8,}+ *+\z")
+
+
 def geometry_type(geojson: ColumnOrName) -> Column:
     """The outer type of GeoJSON text made by `wkt_to_geojson`."""
     return F.regexp_extract(geojson, r'\A\{"type":"(\w+)"', 1)

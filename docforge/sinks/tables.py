@@ -7,14 +7,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from docforge.operators.balance import size_checked
 from docforge.operators.changes import latest_per_key
-from docforge.operators.sets import stack
-from docforge.storage import child, claim, complete_folders, exists
+from docforge.operators.sets import stack, union_all
+from docforge.storage import child, claim, complete_folders, exists, stored_bytes
 
 DELETED = "is_deleted"
 # The partition column that tells the clean rows of a checked table from its quarantine.
 SORTED_INTO, CLEAN, QUARANTINE = "sorted_into", "clean", "quarantine"
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# A new snapshot is due once the changes take this share of the space that the last one does.
+SNAPSHOT_SHARE = 0.25
+_SNAPSHOT, _FOLDED, _CHANGES = "snapshot", "folded", "changes"
+_VERSION_FOLDERS = "[0-9]" * 10 + "-*"
 
 
 def refresh_table(
@@ -58,13 +62,19 @@ def write_with_quarantine(rows: DataFrame, failed: Column, target: str) -> Sorte
     return SortedRows(*(part.drop(SORTED_INTO) for part in parts))
 
 
+def without_quarantine(rows: DataFrame) -> DataFrame:
+    """The clean rows of a table or stream from `write_with_quarantine`, or all of any other."""
+    return rows.where(F.col(SORTED_INTO) == CLEAN) if SORTED_INTO in rows.columns else rows
+
+
 class KeyedTable:
     """A table with one row per key that takes upserts and deletes.
 
     It is a snapshot followed by sets of changes, each in a numbered folder that counts once its
     write has finished. A merge therefore costs as much as its changes, not as the table; a job
     that stops halfway leaves the table as it was; and repeating a merge changes nothing. After
-    `max_change_sets` merges they are folded into a new snapshot. There may be one writer at a time.
+    `max_change_sets` merges they are folded into one, or into a new snapshot once they have grown
+    to `SNAPSHOT_SHARE` of the last. There may be one writer at a time.
     """
 
     def __init__(
@@ -75,7 +85,7 @@ class KeyedTable:
 
     def version(self) -> int:
         """The number of the latest finished write; 0 if the table does not exist yet."""
-        folders = complete_folders(self.spark, self.path)
+        folders = self._folders()
         return int(folders[-1].partition("-")[0]) if folders else 0
 
     def create_if_missing(self, rows: DataFrame) -> None:
@@ -96,7 +106,7 @@ class KeyedTable:
             return
         self._write(flagged.select(*self._scan(current[0]).columns), _CHANGES)
         if len(current) >= self.max_change_sets:
-            self.compact()
+            self._fold()
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -110,24 +120,41 @@ class KeyedTable:
         snapshot = self._scan(current[0])
         if len(current) == 1:
             return snapshot
-        changes = stack({folder: self._scan(folder) for folder in current[1:]}, "_folder")
-        unchanged = snapshot.join(changes.select(*self.key), self.key, "left_anti")
-        latest = latest_per_key(changes, self.key, "_folder") if len(current) > 2 else changes
-        return unchanged.unionByName(latest.drop("_folder")).select(*snapshot.columns)
+        keys = union_all(self._scan(folder).select(*self.key) for folder in current[1:])
+        unchanged = snapshot.join(size_checked(keys), self.key, "left_anti")
+        return unchanged.unionByName(self._latest(current[1:])).select(*snapshot.columns)
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot, so that reading needs no join."""
         self._write(self.read_with_deleted(), _SNAPSHOT)
 
     def superseded_folders(self) -> list[str]:
-        """Folders older than the latest snapshot. They are left for a retention job to remove."""
-        folders = complete_folders(self.spark, self.path)
-        return [child(self.path, name) for name in folders[: -len(self._current_folders())]]
+        """Folders that have been folded into newer ones. They are left for a retention job."""
+        folders, current = self._folders(), self._current_folders()
+        return [child(self.path, name) for name in folders if name not in current]
+
+    def _fold(self) -> None:
+        current = self._current_folders()
+        snapshot, *changes = (stored_bytes(self.spark, child(self.path, name)) for name in current)
+        if sum(changes) >= SNAPSHOT_SHARE * snapshot:
+            self.compact()
+        else:
+            self._write(self._latest(current[1:]), _FOLDED)
+
+    def _latest(self, folders: list[str]) -> DataFrame:
+        changes = stack({folder: self._scan(folder) for folder in folders}, "_folder")
+        latest = latest_per_key(changes, self.key, "_folder") if len(folders) > 1 else changes
+        return latest.drop("_folder")
+
+    def _folders(self) -> list[str]:
+        return complete_folders(self.spark, self.path, _VERSION_FOLDERS)
 
     def _current_folders(self) -> list[str]:
-        folders = complete_folders(self.spark, self.path)
-        snapshots = [place for place, name in enumerate(folders) if name.endswith(_SNAPSHOT)]
-        return folders[snapshots[-1] :] if snapshots else []
+        current = []
+        for name in self._folders():
+            n_still_needed = {_SNAPSHOT: 0, _FOLDED: 1}.get(name.partition("-")[2], len(current))
+            current[n_still_needed:] = [name]
+        return current
 
     def _scan(self, folder: str) -> DataFrame:
         return self.spark.read.parquet(child(self.path, folder))

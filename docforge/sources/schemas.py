@@ -6,6 +6,10 @@ TEXT, INT, LONG = T.StringType(), T.IntegerType(), T.LongType()
 DOUBLE, TIME = T.DoubleType(), T.TimestampNTZType()
 
 
+class SourceError(ValueError):
+    """An input table is missing, or does not have the declared columns, types or keys."""
+
+
 def columns(**types: T.DataType) -> T.StructType:
     """A schema of nullable columns, in the order given."""
     return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
@@ -50,6 +54,8 @@ SCHEMAS = {
     "countries": columns(id=LONG, code=TEXT, name=TEXT),
     "docs": columns(id=LONG, jsn=TEXT),
     "responses": RESPONSES,
+    "bulk_files": columns(file_id=LONG, body=TEXT),
+    "file_responses": RESPONSES,
     "tweet_changes": change_log(TWEETS),
     "account_changes": change_log(ACCOUNTS),
     "orders": columns(o_orderkey=LONG, o_custkey=LONG, o_orderstatus=TEXT, o_orderdate=TIME),

@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 
 from docforge.operators.sets import stack
 from docforge.session import concurrently
-from docforge.sinks.tables import CLEAN, SORTED_INTO
-from docforge.sources.schemas import SCHEMAS
+from docforge.sinks.tables import KeyedTable, without_quarantine
+from docforge.sources.schemas import SCHEMAS, SourceError
 from docforge.sources.text_dumps import read_text_dump
 from docforge.storage import child, exists
 
@@ -25,10 +25,6 @@ _WIDENS_TO = {
 }
 
 
-class SourceError(ValueError):
-    """An input table is missing, or does not have the declared columns, types or keys."""
-
-
 @dataclass(frozen=True)
 class TweetSources:
     """The six tables that tweet documents are made of."""
@@ -82,6 +78,19 @@ def find_table(spark: SparkSession, location: str, table: str, file_format: str
     raise SourceError(f"Table {table} is missing: there is no {' or '.join(candidates)}")
 
 
+def _require_json_keys(spark: SparkSession, path: str, schema: T.StructType, table: str) -> None:
+    """Fail if a table of JSON lines has records, but a declared key occurs in none of them.
+
+    Each search ends at the first record that has a key not seen before, so little is read.
+    """
+    keys = spark.read.text(path).select(F.json_object_keys("value").alias("keys"))
+    missing = schema.names
+    while missing and (found := keys.where(F.arrays_overlap("keys", F.lit(missing))).first()):
+        missing = [name for name in missing if name not in found["keys"]]
+    if missing and not keys.dropna().isEmpty():
+        raise SourceError(f"Table {table} has no column {missing[0]}")
+
+
 def read_table(
     spark: SparkSession,
     location: str,
@@ -91,18 +100,19 @@ def read_table(
 ) -> DataFrame:
     """Read one table from CSV dumps, JSON lines or a format with its own schema, such as ORC.
 
-    `schema` is by default the one declared for the table's name. A text record that does not fit
-    fails the job; `load_text_dump` sets such records aside instead.
+    `schema` is by default the one declared for the table's name. A missing column fails the job and
+    further ones are ignored. A text record that does not fit fails it too; `load_text_dump` sets
+    such records aside instead. Of a `KeyedTable`, the current rows are read.
     """
     path, schema = find_table(spark, location, table, file_format), schema or SCHEMAS[table]
     if file_format == "csv":
         return read_text_dump(spark, path, schema)
     if file_format == "json":
-        return spark.read.json(path, schema, mode="FAILFAST")
-    rows = spark.read.load(path, file_format)
-    if SORTED_INTO in rows.columns:
-        rows = rows.where(F.col(SORTED_INTO) == CLEAN)
-    return conform(rows, schema, table)
+        _require_json_keys(spark, path, schema, table)
+        return spark.read.json(path, schema, mode="FAILFAST").select(*schema.names)
+    keyed = KeyedTable(spark, path, schema.names[:1])
+    rows = keyed.read() if keyed.version() else spark.read.load(path, file_format)
+    return conform(without_quarantine(rows), schema, table)
 
 
 def read_tables(

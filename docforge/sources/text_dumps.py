@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docforge.functions.columns import quoted
 from docforge.functions.text import replace_rare
 from docforge.sinks.tables import write_with_quarantine
+from docforge.sources.schemas import TEXT, SourceError, columns
 
 _QUOTING = {
     "header": "true",
@@ -48,8 +50,8 @@ def _text_columns(schema: T.StructType) -> list[str]:
 
 def write_text_dump(rows: DataFrame, path: str) -> None:
     """Dump a flat table as CSV files into a folder that does not exist yet."""
-    escaped = rows.withColumns({name: _escape(F.col(name)) for name in _text_columns(rows.schema)})
-    escaped.write.options(**DIALECT).csv(path, quoteAll=True)
+    escaped = {name: _escape(F.col(quoted(name))) for name in _text_columns(rows.schema)}
+    rows.withColumns(escaped).write.options(**DIALECT).csv(path, quoteAll=True)
 
 
 def read_text_dump(
@@ -59,17 +61,22 @@ def read_text_dump(
     keep_unfit: bool = False,
     plain: bool = False,
 ) -> DataFrame:
-    """Read a dump with a declared schema. A header that names other columns fails the job.
+    """Read the declared columns of a dump by their names in its header, which all files must share.
 
-    So does a record with too few or too many fields, or a value of the wrong type, unless
-    `keep_unfit` is set: then such a record's text is returned in the column `unfit_record`.
+    A missing column fails the job. So does a value of the wrong type, or a record with too few or
+    too many fields, unless `keep_unfit` is set: then such a record's text is returned in the
+    column `unfit_record`, and further columns are kept as text, so that all fields get counted.
     """
     reader = spark.read.options(**(PLAIN_DIALECT if plain else DIALECT), enforceSchema="false")
+    header = [name.lower() for name in reader.csv(path).columns] or schema.names
+    if missing := [name for name in schema.names if name not in header]:
+        raise SourceError(f"The dump {path} has no column {missing[0]}")
+    stored = columns(**dict.fromkeys(header, TEXT) | {f.name: f.dataType for f in schema})
     if keep_unfit:
-        widened = T.StructType([*schema, T.StructField(_RECORD, T.StringType())])
+        widened = stored.add(_RECORD, TEXT)
         rows = reader.csv(path, widened, mode="PERMISSIVE", columnNameOfCorruptRecord=_RECORD)
     else:
-        rows = reader.csv(path, schema, mode="FAILFAST")
+        rows = reader.csv(path, stored, mode="FAILFAST").select(*schema.names)
     if plain:
         return rows
     return rows.withColumns({name: _unescape(F.col(name)) for name in _text_columns(schema)})
@@ -83,4 +90,5 @@ def load_text_dump(
     Records that do not fit go to the quarantine beside it, with the fields that could be read.
     """
     records = read_text_dump(spark, path, schema, keep_unfit=True, plain=plain)
-    return write_with_quarantine(records, F.col(_RECORD).isNotNull(), output).clean.drop(_RECORD)
+    loaded = write_with_quarantine(records, F.col(_RECORD).isNotNull(), output)
+    return loaded.clean.select(*schema.names)

@@ -48,11 +48,22 @@ def claim(spark: SparkSession, path: str) -> str:
     return path
 
 
-def complete_folders(spark: SparkSession, parent: str) -> list[str]:
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match `pattern`, sorted."""
+    file_system, hadoop_path = resolve(spark, pattern)
+    return sorted(found.getPath().toString() for found in file_system.globStatus(hadoop_path) or [])
+
+
+def complete_folders(spark: SparkSession, parent: str, pattern: str = "*") -> list[str]:
     """Sorted names of the folders in `parent` whose write has run to its end."""
-    file_system, markers = resolve(spark, child(parent, "*", "_SUCCESS"))
-    found = file_system.globStatus(markers) or []
-    return sorted(marker.getPath().getParent().getName() for marker in found)
+    markers = matching_paths(spark, child(parent, pattern, "_SUCCESS"))
+    return [marker.split("/")[-2] for marker in markers]
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files below `path`."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
 
 
 def _scratch_root(spark: SparkSession) -> str:
@@ -111,3 +122,14 @@ def stage(
     path = child(scratch_folder(spark), "rows")
     rows.write.options(**options or {}).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def staged_groups(rows: DataFrame, group: str, **options) -> Iterator[DataFrame]:
+    """Stage `rows`, and give a scan of each value of `group` in turn, ascending.
+
+    A scan reads only its own files. The values must be few enough to list.
+    """
+    # Without rebalancing, every task would leave a tiny file in the folder of every group.
+    staged = stage(rows.hint("rebalance", group), [group], **options)
+    for (value,) in sorted(staged.select(group).distinct().collect()):
+        yield staged.where(staged[group] == value)

@@ -30,16 +30,23 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def generated_tables(scale):
+    """The folder of the generated tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def small():
     """The smallest generated tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return generated_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium():
     """Generated tables with enough rows to judge estimates and models by."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return generated_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,16 +1,35 @@
+from functools import partial
+
 import pytest
 
 from docforge.plans.document_tables import account_documents
+from docforge.plans.exports import export_tweets
 from docforge.plans.source_reports import source_census
-from docforge.sources.schemas import SCHEMAS
-from docforge.sources.tables import SourceError, load_sources, read_table, table_path
+from docforge.sources.schemas import SCHEMAS, SourceError
+from docforge.sources.tables import load_sources, read_table, table_path
 from docforge.sources.text_dumps import write_text_dump
 from tests.awkward_tables import TABLES, account, tweet
 from tests.support import physical_plan, table_of, tuples, write_tables
 
 
-def store_hashtags(spark, folder, row, schema):
-    table_of(spark, [row], schema).write.parquet(table_path(folder, "hashtags"))
+def store_hashtags(spark, folder, row, schema, file_format="parquet"):
+    rows, path = table_of(spark, [row], schema), table_path(folder, "hashtags", file_format)
+    if file_format == "csv":
+        write_text_dump(rows, path)
+    else:
+        rows.write.save(path, file_format)
+
+
+@pytest.mark.parametrize("file_format", ["orc", "json", "csv"])
+def test_columns_are_bound_by_name_in_every_format(spark, tmp_path, file_format):
+    wide, narrow = str(tmp_path / "wide"), str(tmp_path / "narrow")
+    store_hashtags(
+        spark, wide, ("a", "x", 1), "value string, `ex.tra` string, id bigint", file_format
+    )
+    assert tuples(read_table(spark, wide, "hashtags", file_format)) == {(1, "a"): 1}
+    store_hashtags(spark, narrow, (1, "value"), "id bigint, other string", file_format)
+    with pytest.raises(SourceError, match="no column value"):
+        read_table(spark, narrow, "hashtags", file_format)
 
 
 def test_narrow_types_are_widened_and_further_columns_ignored(spark, output):
@@ -42,8 +61,8 @@ def test_a_missing_table_fails(spark, output):
 @pytest.mark.parametrize(
     ("job", "broken", "message"),
     [
-        (source_census, {"tweets": [tweet("a"), tweet("A"), tweet("a")]}, "tweets has the id 'a'"),
-        (source_census, {"countries": [(None, "SK", None)]}, "countries has a null id"),
+        (export_tweets, {"tweets": [tweet("a"), tweet("A"), tweet("a")]}, "tweets has the id 'a'"),
+        (partial(source_census, check_ids=True), {"hashtags": [(None, "a")]}, "has a null id"),
         (account_documents, {"accounts": [account(1), account(1)]}, "accounts has the id '1'"),
     ],
 )
@@ -52,6 +71,15 @@ def test_a_null_or_repeated_id_fails(spark, output, job, broken, message):
         job(spark, write_tables(output, **TABLES | broken))
 
 
+def test_the_census_counts_unsound_ids_without_failing(spark, output):
+    hashtags = [(key, "a") for key in (None, None, 1, 1, 1, 2)]
+    census = source_census(spark, write_tables(output, **TABLES | {"hashtags": hashtags}))
+    assert tuples(census.where("table_name = 'hashtags'").drop("table_name")) == {
+        ("id", 6, 2, 1): 1,
+        ("value", 6, 0, None): 1,
+    }
+
+
 @pytest.mark.parametrize("file_format", ["orc", "json", "csv"])
 def test_other_formats_give_the_same_rows(spark, awkward, output, file_format):
     tweets, path = read_table(spark, awkward, "tweets"), table_path(output, "tweets", file_format)
