@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from docforge.functions.bulk import action_line
 from docforge.functions.columns import or_zero
 from docforge.functions.text import byte_length, single_line
-from docforge.operators.sequence import id_gaps
+from docforge.operators.sequence import assign_sequence, id_gaps
 
 DEFAULT_BATCH_SIZE = 1000
 # Holds the difference of any two 64-bit ids.
@@ -49,6 +49,23 @@ def keyset_page(
     return page.withColumn("pos", F.row_number().over(Window.orderBy(key))).select(*columns)
 
 
+def full_pages(docs: DataFrame, page_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+    """One row per `page` of consecutive documents, with its ids and size and the table's bounds.
+
+    Pages are counted in rows, so gaps in the ids never shorten one. No document is shuffled.
+    """
+    require_positive("page_size", page_size)
+    sizes = assign_sequence(docs.select("id", or_zero(byte_length("jsn")).alias("size")), ["id"])
+    pages = sizes.groupBy(F.expr(f"(seq - 1) div {page_size}").alias("page")).agg(
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
+        F.count("*").alias("n_rows"),
+        F.sum("size").alias("n_bytes"),
+    )
+    bounds = key_bounds(sizes).select(F.struct("min_id", "max_id")).scalar()
+    return pages.withColumn("bounds", bounds).select(*pages.columns, "bounds.*")
+
+
 def assign_batches(
     rows: DataFrame,
     batch_size: int = DEFAULT_BATCH_SIZE,

@@ -29,6 +29,15 @@ def salted_join(
     return shuffled(pieces).join(shuffled(copies), [key, _SALT], how).drop(_SALT)
 
 
+def _lookup_in_large(
+    rows: DataFrame, table: DataFrame, key: str, how: str, keys_from: DataFrame
+) -> DataFrame:
+    if looks_small(keys_from) and fits_broadcast(keys := keys_from.select(key)):
+        needed = table.join(F.broadcast(keys), key, "left_semi")
+        return shuffled(rows).join(shuffled(needed), key, how)
+    return salted_join(rows, table, key, how, keys_from)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -49,13 +58,33 @@ def lookup(
     `keys_from` is a cheaper DataFrame that holds at least the values of `key` in `rows`, such as
     the scan that `rows` started from. It saves running earlier joins just to look at the keys.
     """
-    keys_from = rows if keys_from is None else keys_from
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    if looks_small(keys_from) and fits_broadcast(keys := keys_from.select(key)):
-        needed = table.join(F.broadcast(keys), key, "left_semi")
-        return shuffled(rows).join(shuffled(needed), key, how)
-    return salted_join(rows, table, key, how, keys_from)
+    return _lookup_in_large(rows, table, key, how, rows if keys_from is None else keys_from)
+
+
+def lookup_for_wide_rows(
+    rows: DataFrame, table: DataFrame, key: str, links: DataFrame
+) -> DataFrame:
+    """A left `lookup` that never shuffles `rows` by `key`.
+
+    `links` has two of their columns: a unique id, by which they are best partitioned already, and
+    `key`. Only these meet a large table, and what they find is attached by the id.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, "left")
+    linked = links.where(F.col(key).isNotNull())
+    found = _lookup_in_large(linked, table, key, "inner", linked).drop(key)
+    return rows.join(shuffled(found), links.drop(key).columns, "left")
+
+
+def within_range(key: str, values: DataFrame) -> Column:
+    """Whether `key` lies between the least and the greatest of the one-column `values`.
+
+    The bounds are constants, so a scan can skip the files and row groups outside them.
+    """
+    least, greatest = values.toDF(key).agg(F.min(key), F.max(key)).first()
+    return F.col(key).between(F.lit(least), F.lit(greatest))
 
 
 def keep_matching(

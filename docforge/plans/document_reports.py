@@ -6,13 +6,12 @@ of an earlier build or export, whose documents then need just one scan.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from docforge.functions.text import byte_length, clean_text
 from docforge.operators import profiling, quality
 from docforge.operators.joins import lookup
 from docforge.plans.document_tables import TWEETS_TABLE
-from docforge.plans.tweet_model import TWEET_DOCUMENT, documents_for, tweet_documents
+from docforge.plans.tweet_model import TWEET_DOCUMENT, documents_for, has_field, tweet_documents
 from docforge.sources.schemas import TEXT, columns
 from docforge.sources.tables import load_sources, read_table
 from docforge.storage import stage
@@ -20,7 +19,6 @@ from docforge.storage import stage
 __all__ = ["duplicate_documents", "field_coverage", "field_cardinality", "document_sizes"]
 
 SIZE_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-_STORED_COLUMNS = columns(has_parent=BooleanType(), jsn=TEXT)
 
 
 def _possible_copies(tweets: DataFrame) -> DataFrame:
@@ -44,7 +42,8 @@ def duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
 
 def _documents(spark: SparkSession, location: str, stored: bool) -> DataFrame:
     if stored:
-        return read_table(spark, location, TWEETS_TABLE, schema=_STORED_COLUMNS)
+        documents = read_table(spark, location, TWEETS_TABLE, schema=columns(jsn=TEXT))
+        return documents.withColumn("has_parent", has_field("parent"))
     return tweet_documents(load_sources(spark, location))
 
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from docforge.functions.columns import or_zero
 from docforge.functions.text import byte_length
+from docforge.operators.batching import DEFAULT_BATCH_SIZE, require_positive
 from docforge.operators.sets import stack
 from docforge.plans import tweet_model as model
+from docforge.plans.staged_documents import paginate_table
 from docforge.session import concurrently
 from docforge.sinks.tables import refresh_table
 from docforge.sources.tables import (
@@ -31,6 +33,7 @@ __all__ = [
     "tweet_documents",
     "rebuild_document_tables",
     "verify_rebuild",
+    "paginate_tables",
 ]
 
 # The names of the stored tables.
@@ -75,17 +78,24 @@ def tweet_documents(spark: SparkSession, location: str, output: str | None = Non
     """Store one nested document per tweet, numbered from 1, without storing its parts."""
     sources = load_sources(spark, location)
     documents = model.tweet_documents(sources, labels=model.tweet_sequence(sources.tweets))
-    return _store(documents, output, TWEETS_TABLE).select("tweet_id", "id", "jsn")
+    return _store(documents.drop("has_parent"), output, TWEETS_TABLE)
 
 
-def store_parts(sources: TweetSources, output: str) -> model.DocumentParts:
-    """Replace the tables of authors, mentions and hashtags, and return them as stored."""
+def store_parts(sources: TweetSources, output: str, ordered: bool = False) -> model.DocumentParts:
+    """Replace the tables of authors, mentions and hashtags, and return them as stored.
+
+    With `ordered`, the last two are laid out by tweet id, for readers that need only some tweets.
+    """
     planned = model.DocumentParts.of(sources)
+
+    def store_arrays(rows: DataFrame, table: str) -> DataFrame:
+        return _store(rows.orderBy("tweet_id") if ordered else rows, output, table)
+
     stored = concurrently(
         sources.tweets.sparkSession,
         partial(_store, planned.authors, output, ACCOUNTS_TABLE),
-        partial(_store, planned.mentions, output, MENTIONS_TABLE),
-        partial(_store, planned.hashtags, output, HASHTAGS_TABLE),
+        partial(store_arrays, planned.mentions, MENTIONS_TABLE),
+        partial(store_arrays, planned.hashtags, HASHTAGS_TABLE),
     )
     return model.DocumentParts(*stored, sources.countries)
 
@@ -104,8 +114,8 @@ def build_tables(
         partial(model.tweet_sequence, sources.tweets),
     )
     assembled = model.assemble(sources.tweets, parts, all_roots, sequence)
-    documents = _store(assembled, output, TWEETS_TABLE)
-    parents = documents.where("embeddable").select("tweet_id", "jsn")
+    documents = _store(assembled.drop("has_parent"), output, TWEETS_TABLE)
+    parents = model.parents_among(documents, sources.tweets, all_roots)
     return {
         ACCOUNTS_TABLE: parts.authors,
         MENTIONS_TABLE: parts.mentions,
@@ -154,3 +164,23 @@ def verify_rebuild(spark: SparkSession, location: str, output: str | None = None
     if differing := sorted(row.table_name for row in _fingerprints(tables) - first):
         raise RuntimeError(f"A second build gave other rows in {', '.join(differing)}")
     return table_sizes(tables)
+
+
+def paginate_tables(
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    page_size: int = DEFAULT_BATCH_SIZE,
+) -> DataFrame:
+    """Store the tweet and account documents, and list the full pages of those and of `docs`."""
+    require_positive("page_size", page_size)
+    output = output_folder(spark, output)
+    builders = {TWEETS_TABLE: tweet_documents, ACCOUNTS_TABLE: account_documents}
+
+    def store_and_page(table: str) -> DataFrame:
+        builders[table](spark, location, output)
+        return paginate_table(spark, output, table, page_size)
+
+    steps = {table: partial(store_and_page, table) for table in builders}
+    steps["docs"] = partial(paginate_table, spark, location, "docs", page_size)
+    return stack(dict(zip(steps, concurrently(spark, *steps.values()), strict=True)), "table_name")

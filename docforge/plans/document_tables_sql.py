@@ -16,3 +16,16 @@ TABLE_SIZES = "\nUNION ALL\n".join(
         tables.TWEETS_TABLE: model.TWEET_DOCUMENTS,
     }.items()
 )
+
+FULL_PAGES = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS table_name, page, min(id) AS first_id, max(id) AS last_id,
+               count(*) AS n_rows, coalesce(sum(strlen(jsn)), 0)::BIGINT AS n_bytes,
+               min(min(id)) OVER () AS min_id, max(max(id)) OVER () AS max_id
+        FROM (SELECT id, jsn, (row_number() OVER (ORDER BY id) - 1) // 1000 AS page FROM ({rows}))
+        GROUP BY page"""
+    for name, rows in {
+        "docs": "FROM docs",
+        tables.TWEETS_TABLE: model.TWEET_DOCUMENTS,
+        tables.ACCOUNTS_TABLE: model.ACCOUNT_DOCUMENTS,
+    }.items()
+)

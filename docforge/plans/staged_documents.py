@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from docforge.functions.text import byte_length
 from docforge.operators import batching, profiling, sequence, shaping
-from docforge.operators.balance import spread
+from docforge.operators.balance import size_checked, spread
 from docforge.operators.batching import DEFAULT_BATCH_SIZE
 from docforge.operators.quality import DEFAULT_MAX_BYTES, document_verdict
-from docforge.operators.sets import union_all
-from docforge.sinks.tables import write_with_quarantine
+from docforge.sinks.tables import refresh_table
 from docforge.sources.schemas import SCHEMAS
 from docforge.sources.tables import read_table
 from docforge.storage import child, output_folder
@@ -17,6 +16,7 @@ from docforge.storage import child, output_folder
 __all__ = [
     "key_bounds",
     "keyset_page",
+    "paginate_table",
     "batch_progress",
     "id_gaps",
     "frame_actions",
@@ -35,26 +35,41 @@ def _docs_to_parse(spark: SparkSession, location: str) -> DataFrame:
     return spread(read_table(spark, location, "docs"), "id")
 
 
-def key_bounds(spark: SparkSession, location: str) -> DataFrame:
-    """The least and greatest id, and the number of rows."""
-    return batching.key_bounds(read_table(spark, location, "docs"))
+def _any_table(spark: SparkSession, location: str, table: str) -> DataFrame:
+    return read_table(spark, location, table, schema=SCHEMAS["docs"])
+
+
+def key_bounds(spark: SparkSession, location: str, table: str = "docs") -> DataFrame:
+    """The least and greatest id of any table of `id` and `jsn`, and its number of rows."""
+    return batching.key_bounds(_any_table(spark, location, table))
 
 
 def keyset_page(
-    spark: SparkSession, location: str, start: int | None = None, count: int = DEFAULT_BATCH_SIZE
+    spark: SparkSession,
+    location: str,
+    start: int | None = None,
+    count: int = DEFAULT_BATCH_SIZE,
+    table: str = "docs",
 ) -> DataFrame:
     """One page of documents from id `start` on, by default from the middle of the id range."""
-    docs = read_table(spark, location, "docs")
+    docs = _any_table(spark, location, table)
     middle = F.min("id") + batching.steps_between(F.min("id"), F.max("id"), 2)
     first = docs.agg(middle).scalar() if start is None else start
     return batching.keyset_page(docs, ["id", "pos", "jsn"], first, count)
 
 
+def paginate_table(
+    spark: SparkSession, location: str, table: str = "docs", page_size: int = DEFAULT_BATCH_SIZE
+) -> DataFrame:
+    """Cut any table of `id` and `jsn` into full pages by ascending id, and describe each."""
+    return batching.full_pages(_any_table(spark, location, table), page_size)
+
+
 def batch_progress(
-    spark: SparkSession, location: str, batch_size: int = DEFAULT_BATCH_SIZE
+    spark: SparkSession, location: str, batch_size: int = DEFAULT_BATCH_SIZE, table: str = "docs"
 ) -> DataFrame:
     """How far through the id range an export has come after each batch."""
-    return batching.batch_progress(read_table(spark, location, "docs"), batch_size)
+    return batching.batch_progress(_any_table(spark, location, table), batch_size)
 
 
 def id_gaps(spark: SparkSession, location: str) -> DataFrame:
@@ -76,8 +91,7 @@ def request_batches(
     table: str = "docs",
 ) -> DataFrame:
     """The documents of any table of `id` and `jsn`, packed verbatim into bulk request bodies."""
-    docs = read_table(spark, location, table, schema=SCHEMAS["docs"])
-    return batching.request_batches(docs, index, batch_size)
+    return batching.request_batches(_any_table(spark, location, table), index, batch_size)
 
 
 def byte_limited_batches(
@@ -115,11 +129,15 @@ def validate_documents(
 ) -> DataFrame:
     """Sort the documents into a clean table and a quarantine, and return each one's verdict.
 
-    Both lie in `<output>/validated_docs`. Exporting that table sends only the clean documents.
+    `<output>/validated_docs` gets the clean rows unchanged, ready to be exported, and
+    `<output>/quarantined_docs` the others with their verdicts. Each document is parsed once.
     """
-    judged = _docs_to_parse(spark, location).withColumns(
-        {"n_bytes": byte_length("jsn"), "verdict": document_verdict("jsn", max_bytes)}
-    )
-    target = child(output_folder(spark, output), "validated_docs")
-    stored = write_with_quarantine(judged, F.col("verdict") != "ok", target)
-    return union_all(stored).select("id", "n_bytes", "verdict")
+    output, docs = output_folder(spark, output), read_table(spark, location, "docs")
+    # As a filter, the check would be pushed into the scan, ahead of the spreading, and be repeated.
+    faults = F.array_remove(F.array(document_verdict("jsn", max_bytes)), "ok")
+    unfit = spread(docs, "id").withColumn("verdict", F.explode(faults))
+    quarantine = refresh_table(unfit, child(output, "quarantined_docs"))
+    others = docs.join(size_checked(quarantine.select("id")), "id", "left_anti")
+    clean = refresh_table(others, child(output, "validated_docs"))
+    judged = clean.withColumn("verdict", F.lit("ok")).unionByName(quarantine)
+    return judged.select("id", byte_length("jsn").alias("n_bytes"), "verdict")

@@ -7,6 +7,7 @@ hashtags never multiply each other. Originals and retweets are built in the same
 """
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +17,16 @@ from docforge.functions.geometry import wkt_to_geojson
 from docforge.functions.json_text import json_object, json_string, json_time, to_sparse_json
 from docforge.functions.text import clean_text
 from docforge.operators import nesting, shaping
-from docforge.operators.balance import spread
-from docforge.operators.joins import keep_matching
+from docforge.operators.balance import size_checked, spread
+from docforge.operators.joins import keep_matching, lookup_for_wide_rows, within_range
 from docforge.operators.sequence import assign_sequence
+from docforge.session import concurrently
 from docforge.sources.schemas import ACCOUNTS, LONG, TEXT, TWEETS, columns
 from docforge.sources.tables import TweetSources
 from docforge.storage import stage
 
 TWEET_INDEX = "tweets_raw"
+UNDATED = "undated"
 ACCOUNT_TEXTS = ("screen_name", "name", "description")
 COUNTRY_FIELDS = {"country_code": "code", "country_name": "name"}
 
@@ -46,6 +49,11 @@ TWEET_DOCUMENT = T.StructType(
 )
 
 
+def posting_day() -> Column:
+    """The day of a tweet as text, or `UNDATED`."""
+    return F.coalesce(F.col("happended_at").cast("date").cast("string"), F.lit(UNDATED))
+
+
 def account_profiles(accounts: DataFrame) -> DataFrame:
     """Add `doc`, the cleaned profile as a struct."""
     cleaned = shaping.normalize_columns(accounts, ACCOUNT_TEXTS)
@@ -98,12 +106,13 @@ class DocumentParts:
     @classmethod
     def of(cls, sources: TweetSources) -> "DocumentParts":
         """Plan the parts from the source tables."""
-        return cls(
-            account_documents(sources.accounts),
-            mentions_by_tweet(sources.tweet_mentions, sources.accounts),
-            hashtags_by_tweet(sources.tweet_hashtags, sources.hashtags),
-            sources.countries,
+        planned = concurrently(
+            sources.tweets.sparkSession,
+            partial(account_documents, sources.accounts),
+            partial(mentions_by_tweet, sources.tweet_mentions, sources.accounts),
+            partial(hashtags_by_tweet, sources.tweet_hashtags, sources.hashtags),
         )
+        return cls(*planned, sources.countries)
 
 
 def _fields(
@@ -113,23 +122,24 @@ def _fields(
     links_required: bool = False,
 ) -> DataFrame:
     """One row per `tweet_id`, with every field of its document but the parent as JSON text."""
-    rows = spread(tweets.withColumnRenamed("id", "tweet_id"), "tweet_id")
-    # The joins on tweet_id stand next to each other, so they share one shuffle.
+    keyed = tweets.withColumnRenamed("id", "tweet_id")
+    own = {"content": json_string(clean_text("content")), "happended_at": json_time("happended_at")}
+    rows = spread(keyed, "tweet_id").withColumns(own)
+    # All joins of these wide rows are on tweet_id, so they share one shuffle.
     attach = nesting.attach_required if links_required else nesting.attach_optional
     for name, arrays in (("hashtags", parts.hashtags), ("mentions", parts.mentions)):
         rows = attach(rows, arrays.select("tweet_id", F.col("jsn").alias(name)), "tweet_id")
     if labels is not None:
         rows = nesting.attach_optional(rows, labels, "tweet_id")
-    rows = nesting.embed_lookup(rows, parts.authors, "author_id", "author", keys_from=tweets)
-    countries = parts.countries.withColumns({c: json_string(c) for c in COUNTRY_FIELDS.values()})
-    rows = nesting.flatten_lookup(rows, countries, "country_id", COUNTRY_FIELDS, keys_from=tweets)
-    return rows.withColumns(
-        {
-            "content": json_string(clean_text("content")),
-            "location": wkt_to_geojson("location"),
-            "happended_at": json_time("happended_at"),
-        }
-    )
+    country = (json_string(source).alias(name) for name, source in COUNTRY_FIELDS.items())
+    dimensions = {
+        "author_id": parts.authors.selectExpr("id AS author_id", "jsn AS author"),
+        "country_id": parts.countries.select(F.col("id").alias("country_id"), *country),
+    }
+    for key, dimension in dimensions.items():
+        rows = lookup_for_wide_rows(rows, dimension, key, keyed.select("tweet_id", key))
+    # Spark cannot compile this conversion, so nothing else shares its projection.
+    return rows.withColumn("location", wkt_to_geojson("location"))
 
 
 def _document(shape: T.StructType) -> Column:
@@ -158,7 +168,7 @@ def assemble(
     labels: DataFrame | None = None,
     parent_key: str = "parent_id",
 ) -> DataFrame:
-    """One row per tweet: `tweet_id`, `embeddable` as a parent or not, `has_parent` and `jsn`.
+    """One row per tweet: `tweet_id`, `has_parent` and `jsn`.
 
     Any further columns of `tweets` are kept. `labels` holds more by `tweet_id`, such as sequence
     ids. They are attached while the rows are partitioned by tweet anyway, which spares shuffling
@@ -176,21 +186,39 @@ def assemble(
     return rows.select(
         *(["tweet_id"] if labels is None else labels.columns),
         *(name for name in tweets.columns if name not in TWEETS.names),
-        embeddable.alias("embeddable"),
         F.col("parent").isNotNull().alias("has_parent"),
         _document(TWEET_DOCUMENT),
     )
 
 
+def has_field(name: str) -> Column:
+    """Whether the tweet document `jsn` has a field of this name, at any depth."""
+    # Quotes inside texts are escaped, so only a real field can match.
+    return F.col("jsn").contains(f'{{"{name}":') | F.col("jsn").contains(f',"{name}":')
+
+
+def parents_among(documents: DataFrame, tweets: DataFrame, all_roots: bool = False) -> DataFrame:
+    """The rows of `parent_documents`, picked out of the finished documents of `tweets`."""
+    has_links = has_field("hashtags") & has_field("mentions")
+    likely = documents.where(~has_field("parent") & (has_links | all_roots))
+    roots = nesting.root_rows(tweets).select(F.col("id").alias("tweet_id"))
+    return likely.select("tweet_id", "jsn").join(size_checked(roots), "tweet_id", "left_semi")
+
+
 def assemble_arrivals(tweets: DataFrame, parts: DocumentParts, parents: DataFrame) -> DataFrame:
-    """`tweet_id` and `jsn` of some new tweets, whose parts and parents are in stored tables."""
+    """`tweet_id` and `jsn` of some new tweets, whose parts and parents are in stored tables.
+
+    If those are stored in the order of their keys, only the ranges that the tweets span are read.
+    """
     ids = tweets.select(F.col("id").alias("tweet_id"))
+    is_near, wanted = within_range("tweet_id", ids), size_checked(ids)
     needed = replace(
         parts,
-        mentions=parts.mentions.join(ids, "tweet_id", "left_semi"),
-        hashtags=parts.hashtags.join(ids, "tweet_id", "left_semi"),
+        mentions=parts.mentions.where(is_near).join(wanted, "tweet_id", "left_semi"),
+        hashtags=parts.hashtags.where(is_near).join(wanted, "tweet_id", "left_semi"),
     )
-    rows = nesting.embed_parent(_fields(tweets, needed), parents, pk="tweet_id", keys_from=tweets)
+    near = parents.where(within_range("tweet_id", tweets.select("parent_id")))
+    rows = nesting.embed_parent(_fields(tweets, needed), near, pk="tweet_id", keys_from=tweets)
     return rows.select("tweet_id", _document(TWEET_DOCUMENT))
 
 

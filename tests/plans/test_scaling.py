@@ -11,7 +11,7 @@ from docforge.plans import (
     staged_documents,
     updates,
 )
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, physical_plan, settings
 from tests.test_jobs_match_sql import SQL_BY_JOB
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -65,6 +65,22 @@ def test_tweets_and_links_are_read_once_for_all_documents(spark, small):
         assert sum(column in scan for scan in scans) == 1
 
 
+def test_only_ids_are_shuffled_by_author(spark, small):
+    def exchanges(node):
+        if node.nodeName() == "Exchange":
+            yield node.outputPartitioning().toString(), set(node.schema().fieldNames())
+        for place in range(node.children().size()):
+            yield from exchanges(node.children().apply(place))
+
+    # Many splits, as a large table has, so that the tweets need no spreading first.
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8kb"}):
+        documents = retweets.tweet_documents_all_roots(spark, small)
+    shuffles = list(exchanges(documents._jdf.queryExecution().executedPlan().executedPlan()))
+    by_author = set().union(*(columns for key, columns in shuffles if "author_id" in key))
+    assert by_author == {"tweet_id", "author_id", "author", "_salt"}
+    assert sum("content" in columns for _, columns in shuffles) == 2
+
+
 def test_timelines_are_cut_to_length_before_the_shuffle(spark, small):
     plan = physical_plan(other_documents.account_timeline_documents(spark, small))
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())

@@ -63,7 +63,7 @@ def test_a_rebuild_replaces_all_five_tables(spark, small, awkward, output):
         document_tables.PARENTS_TABLE: tweet_model_sql.PARENT_DOCUMENTS,
         document_tables.TWEETS_TABLE: tweet_model_sql.TWEET_DOCUMENTS,
     }.items():
-        stored = spark.read.parquet(f"{output}/{table}").drop("embeddable", "has_parent")
+        stored = spark.read.parquet(f"{output}/{table}")
         assert_matches_sql(stored, sql, awkward)
 
 

@@ -45,6 +45,7 @@ SQL_BY_JOB = {
     document_tables.account_documents: tweet_model_sql.ACCOUNT_DOCUMENTS,
     document_tables.hashtags_by_tweet: tweet_model_sql.HASHTAGS_BY_TWEET,
     document_tables.mentions_by_tweet: tweet_model_sql.MENTIONS_BY_TWEET,
+    document_tables.paginate_tables: document_tables_sql.FULL_PAGES,
     document_tables.parent_documents: tweet_model_sql.PARENT_DOCUMENTS,
     document_tables.tweet_documents: tweet_model_sql.TWEET_DOCUMENTS,
     document_tables.verify_rebuild: document_tables_sql.TABLE_SIZES,
