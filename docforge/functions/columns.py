@@ -1,6 +1,6 @@
 """Helpers for writing column expressions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,3 +31,16 @@ def is_true(flag: ColumnOrName) -> Column:
 def or_zero(count: ColumnOrName) -> Column:
     """A count with null read as 0."""
     return F.coalesce(as_column(count), F.lit(0)).cast("bigint")
+
+
+def count_up_to(value: ColumnOrName, ascending: Sequence[int]) -> Column:
+    """How many of the `ascending` integers are at most `value`, by bisection. Null gives 0."""
+    # One text literal is much cheaper to hand to Spark than thousands of numbers.
+    table = F.from_json(F.lit(str(list(ascending))), "array<bigint>")
+    steps = [2**power for power in reversed(range(len(ascending).bit_length() + 1))]
+
+    def advance(count: Column, step: Column) -> Column:
+        is_passed = F.get(table, count + step - 1) <= as_column(value)
+        return F.when(is_passed, count + step).otherwise(count)
+
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

@@ -74,10 +74,8 @@ def daily_index_batches(
     """
     path = child(output_folder(spark, output), "daily_requests")
     sources = load_sources(spark, location)
-    day = F.coalesce(F.col("happended_at").cast("date").cast("string"), F.lit("undated"))
-    routes = sources.tweets.select(
-        F.col("id").alias("tweet_id"), F.concat(F.lit(f"{index_prefix}-"), day).alias("index_name")
-    )
+    index = F.concat(F.lit(f"{index_prefix}-"), model.posting_day())
+    routes = sources.tweets.select(F.col("id").alias("tweet_id"), index.alias("index_name"))
     numbered = assign_group_sequence(routes, "index_name", ["tweet_id"], "id")
     labels = batching.assign_batches(numbered, batch_size, first_id=1)
     documents = model.tweet_documents(sources, labels=labels)
@@ -124,9 +122,7 @@ def send_archive(
     """
     output, endpoint = output_folder(spark, output), endpoint or Endpoint.dry_run()
     requests = spark.read.parquet(location) if from_table else read_requests(spark, location)
-    n_requests, last_batch_id = requests.agg(F.count("*"), or_zero(F.max("batch_id"))).first()
-    width = bulk.wave_width(n_requests, last_batch_id, endpoint.n_senders(spark))
-    report = request_report(bulk.deliver(requests, endpoint, output, width))
+    report = request_report(bulk.deliver(requests, endpoint, output))
     return report.select(
         "index_name", "batch_id", "n_docs", "n_bytes", "status", "n_failed", "outcome"
     )

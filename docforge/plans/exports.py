@@ -33,7 +33,11 @@ def request_report(delivery: bulk.Delivery) -> DataFrame:
     outcomes = classify_responses(delivery.responses).drop("content", "request")
     last = latest_per_key(outcomes, bulk.REQUEST_KEY, "response_id")
     failures = delivery.refused.groupBy("response_id").agg(F.count("*").alias("n_failed"))
-    return last.join(failures, "response_id", "left").withColumn("n_failed", or_zero("n_failed"))
+    # A reply also reports errors when it merely found documents stored already.
+    is_harmless = (F.col("outcome") == "item_errors") & F.col("n_failed").isNull()
+    outcome = F.when(is_harmless, "ok").otherwise(F.col("outcome"))
+    counted = last.join(failures, "response_id", "left")
+    return counted.withColumns({"n_failed": or_zero("n_failed"), "outcome": outcome})
 
 
 def attempt_report(responses: DataFrame) -> DataFrame:

@@ -12,12 +12,12 @@ from docforge.functions.columns import is_true, or_zero
 from docforge.operators import batching
 from docforge.operators.balance import spread
 from docforge.operators.delivery_history import batch_attempts, document_states
+from docforge.operators.joins import lookup
 from docforge.operators.responses import distinct_responses, response_items, response_outcomes
 from docforge.operators.sequence import assign_group_sequence, assign_sequence
 from docforge.operators.sets import stack
 from docforge.plans.staged_documents import DOCS_INDEX
-from docforge.plans.tweet_model import TWEET_INDEX, documents_for
-from docforge.sinks.bulk_files import write_bulk_files
+from docforge.plans.tweet_model import TWEET_INDEX, UNDATED, documents_for, posting_day
 from docforge.sinks.tables import refresh_table
 from docforge.sources.tables import load_sources, read_table
 from docforge.storage import LARGE_ROWS, child, output_folder, stage
@@ -34,6 +34,9 @@ __all__ = [
 # The size of the batches in which the producers of `docs` have exported it.
 PRODUCER_BATCH_SIZE = 20
 _DOCUMENT_KEY = ["index_name", "doc_id"]
+# What `daily_index_batches` appends to the name of an index.
+_DAY_SUFFIX = r"-(\d{4}-\d\d-\d\d|undated)"
+TWEET_INDEXES = f"{TWEET_INDEX}({_DAY_SUFFIX})?"
 
 
 def logged_items(spark: SparkSession, location: str, index: str | None = None) -> DataFrame:
@@ -80,15 +83,18 @@ def retry_rejected_documents(
     batch_size: int = batching.DEFAULT_BATCH_SIZE,
     log_location: str | None = None,
 ) -> DataFrame:
-    """The documents turned away only for the moment, repacked into `<output>/retry_requests`."""
+    """The documents turned away only for the moment, repacked into full requests.
+
+    These go to the table `<output>/retry_requests`, which `send_archive` can post.
+    """
     states = document_states(logged_items(spark, log_location or location, index))
     waiting = states.where(~F.col("stored") & bulk.is_transient("latest.item_status"))
     docs = sendable_docs(spark, location).join(waiting, "doc_id")
     retries = docs.select("id", "jsn", "n_items", F.col("latest.item_status").alias("last_status"))
     batched = batching.assign_batches(assign_sequence(retries, ["id"]), batch_size, "seq", 1)
     framed = batching.frame_actions(batched, "jsn", index, "id")
-    path = child(output_folder(spark, output), "retry_requests")
-    write_bulk_files(batching.pack_requests(framed), path)
+    requests = batching.pack_requests(framed).withColumn("index_name", F.lit(index))
+    refresh_table(requests, child(output_folder(spark, output), "retry_requests"), LARGE_ROWS)
     return framed.select(
         "id", "n_items", "last_status", F.col("batch_id").alias("retry_batch_id"), "framed"
     )
@@ -138,23 +144,71 @@ def reconcile_delivery(
 
 
 def _stored_documents(spark: SparkSession, log_location: str) -> DataFrame:
-    """The documents that the tweet index and the docs index have taken, and since when."""
-    items = logged_items(spark, log_location).where(bulk.is_stored("item_status"))
-    known = items.where(F.col("index_name").isin(TWEET_INDEX, DOCS_INDEX)).dropna(subset="doc_id")
-    return known.groupBy(*_DOCUMENT_KEY).agg(F.min("received_at").alias("stored_at"))
+    """The documents that each index holds by the log, and when it took them for good.
+
+    That is the first item that stored one after the last item that deleted it.
+    """
+    arrival = F.struct("received_at", "response_id", "pos").alias("arrival")
+    items = logged_items(spark, log_location).where(bulk.is_done("action", "item_status"))
+    document = F.to_json(F.struct(*_DOCUMENT_KEY)).alias("document")
+    done = stage(items.dropna(subset="doc_id").select(*_DOCUMENT_KEY, document, "action", arrival))
+    is_delete = F.col("action") == "delete"
+    deletions = done.where(is_delete).groupBy("document").agg(F.max("arrival").alias("deletion"))
+    stores = lookup(done.where(~is_delete), deletions, "document")
+    lasting = stores.where(~is_true(F.col("arrival") < F.col("deletion")))
+    return lasting.groupBy(*_DOCUMENT_KEY).agg(F.min("arrival.received_at").alias("stored_at"))
+
+
+def _source_rows(spark: SparkSession, location: str) -> DataFrame:
+    """The `source`, `doc_id` and `day` of every row that can be exported."""
+    tweets, docs = read_table(spark, location, "tweets"), sendable_docs(spark, location)
+    by_source = {
+        "tweets": tweets.select(F.col("id").alias("doc_id"), posting_day().alias("day")),
+        "docs": docs.select("doc_id", F.lit(UNDATED).alias("day")),
+    }
+    return stack(by_source, "source")
+
+
+def _with_source(stored: DataFrame, tweet_indexes: str, docs_indexes: str) -> DataFrame:
+    """Add the `source` whose pattern the whole `index_name` matches; null if neither does."""
+    patterns = {"tweets": tweet_indexes, "docs": docs_indexes}
+    fits = (
+        F.when(F.col("index_name").rlike(rf"\A(?:{p})\z"), name) for name, p in patterns.items()
+    )
+    return stored.withColumn("source", F.coalesce(*fits))
 
 
 def delivery_progress(
-    spark: SparkSession, location: str, window: str = "10 minutes", log_location: str | None = None
+    spark: SparkSession,
+    location: str,
+    window: str = "10 minutes",
+    log_location: str | None = None,
+    tweet_indexes: str = TWEET_INDEXES,
+    docs_indexes: str = DOCS_INDEX,
 ) -> DataFrame:
-    """How each index filled up: the expected documents stored per time window, and so far."""
-    expected = _expected_documents(spark, location)
-    stored = expected.join(_stored_documents(spark, log_location or location), _DOCUMENT_KEY)
-    windows = stored.groupBy("index_name", F.window("stored_at", window)).count()
-    sizes = expected.groupBy("index_name").agg(F.count("*").alias("n_expected"))
+    """How each index filled up: the expected documents stored per time window, and so far.
+
+    Documents that were deleted again do not count. Two regular expressions say which indexes take
+    the tweets and which the staged documents; one whose name ends in a day expects only that
+    day's. For any other index, all stored documents count and `n_expected` is null.
+    """
+    rows = _source_rows(spark, location)
+    stored = _stored_documents(spark, log_location or location)
+    matched = _with_source(stored, tweet_indexes, docs_indexes).join(
+        rows, ["source", "doc_id"], "left"
+    )
+    own_day = F.regexp_extract("index_name", rf"{_DAY_SUFFIX}\z", 1)
+    is_expected = (own_day == F.col("day")) | ((own_day == "") & F.col("day").isNotNull())
+    windows = (
+        matched.where(is_expected | F.col("source").isNull())
+        .groupBy("index_name", "source", own_day.alias("day"), F.window("stored_at", window))
+        .count()
+    )
+    days = rows.select("source", F.explode(F.array("day", F.lit(""))).alias("day"))
+    sizes = days.groupBy("source", "day").agg(F.count("*").alias("n_expected"))
     # By now there is one row per window, however many documents there are.
     so_far = F.sum("count").over(Window.partitionBy("index_name").orderBy("window"))
-    return windows.join(sizes, "index_name").select(
+    return windows.join(sizes, ["source", "day"], "left").select(
         "index_name",
         F.col("window.start").alias("window_start"),
         F.col("count").alias("n_stored"),
@@ -169,17 +223,24 @@ def orphaned_documents(
     output: str | None = None,
     batch_size: int = batching.DEFAULT_BATCH_SIZE,
     log_location: str | None = None,
+    tweet_indexes: str = TWEET_INDEXES,
+    docs_indexes: str = DOCS_INDEX,
 ) -> DataFrame:
-    """The documents that an index has stored although the sources do not, or no longer, hold them.
+    """The documents that an index still holds although its source does not, or no longer.
 
     Requests that delete them go to the table `<output>/delete_requests`, to be looked over and
-    then posted with `send_archive`.
+    then posted with `send_archive`. Two regular expressions say which indexes take the tweets and
+    which the staged documents. Any others cannot be judged; `<output>/unjudged_indexes` lists them.
     """
+    output = output_folder(spark, output)
     stored = _stored_documents(spark, log_location or location)
-    orphans = stored.join(_expected_documents(spark, location), _DOCUMENT_KEY, "left_anti")
+    stored = stage(_with_source(stored, tweet_indexes, docs_indexes))
+    unjudged = stored.where(F.col("source").isNull()).groupBy("index_name").count()
+    refresh_table(unjudged, child(output, "unjudged_indexes"))
+    orphans = stored.dropna().join(_source_rows(spark, location), ["source", "doc_id"], "left_anti")
     numbered = assign_group_sequence(stage(orphans), "index_name", ["doc_id"], "id")
     batched = batching.assign_batches(numbered, batch_size, first_id=1)
     framed = batched.withColumn("framed", bulk.action_line(F.col("index_name"), "doc_id", "delete"))
     requests = batching.pack_requests(framed, ["index_name", "batch_id"], id_col="doc_id")
-    refresh_table(requests, child(output_folder(spark, output), "delete_requests"), LARGE_ROWS)
+    refresh_table(requests, child(output, "delete_requests"), LARGE_ROWS)
     return batched.select(*_DOCUMENT_KEY, "stored_at", "batch_id")

@@ -42,21 +42,38 @@ FROM (SELECT 'tweets_raw' AS index_name, id AS doc_id, true AS expected FROM twe
 FULL JOIN ({LATEST_ITEMS}) USING (index_name, doc_id)"""
 
 _STORED_SINCE = f"""
-SELECT index_name, doc_id, state, min(received_at) AS stored_at
-FROM ({RESPONSE_ITEMS}) JOIN ({RECONCILED_DELIVERY}) USING (index_name, doc_id)
-WHERE item_status IN (200, 201, 409) AND index_name IN ('tweets_raw', 'docs_raw')
-GROUP BY ALL"""
+WITH items AS (SELECT *, row_number() OVER (ORDER BY received_at, response_id, pos) AS arrival
+               FROM ({RESPONSE_ITEMS}) WHERE doc_id IS NOT NULL)
+SELECT index_name, doc_id, min(received_at) AS stored_at,
+       CASE WHEN index_name SIMILAR TO 'tweets_raw(-([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|undated))?'
+            THEN 'tweets_raw' WHEN index_name = 'docs_raw' THEN 'docs_raw' END AS main_index
+FROM items AS store
+WHERE action <> 'delete' AND item_status IN (200, 201, 409) AND NOT EXISTS (
+    FROM items WHERE action = 'delete' AND item_status IN (200, 404) AND arrival > store.arrival
+    AND index_name = store.index_name AND doc_id = store.doc_id)
+GROUP BY index_name, doc_id"""
+
+_EXPECTED = """
+SELECT unnest(['tweets_raw', 'tweets_raw-' || coalesce(happended_at::DATE::VARCHAR, 'undated')])
+       AS index_name, id AS doc_id FROM tweets
+UNION ALL
+SELECT 'docs_raw', id::VARCHAR FROM docs WHERE jsn IS NOT NULL"""
 
 DELIVERY_PROGRESS = f"""
-SELECT *, sum(n_stored) OVER (PARTITION BY index_name ORDER BY window_start)::BIGINT
-          AS n_stored_so_far,
-       if(index_name = 'docs_raw', (SELECT count(jsn) FROM docs), (SELECT count(*) FROM tweets))
-          AS n_expected
+SELECT index_name, window_start, n_stored,
+       sum(n_stored) OVER (PARTITION BY index_name ORDER BY window_start)::BIGINT
+       AS n_stored_so_far, n_expected
 FROM (SELECT index_name, time_bucket(INTERVAL 10 MINUTE, stored_at) AS window_start,
              count(*) AS n_stored
-      FROM ({_STORED_SINCE}) WHERE state = 'stored' GROUP BY ALL)"""
+      FROM ({_STORED_SINCE})
+      LEFT JOIN (SELECT *, true AS is_expected FROM ({_EXPECTED})) USING (index_name, doc_id)
+      WHERE is_expected OR main_index IS NULL GROUP BY ALL)
+LEFT JOIN (SELECT index_name, count(*) AS n_expected FROM ({_EXPECTED}) GROUP BY ALL)
+USING (index_name)"""
 
 ORPHANED_DOCUMENTS = f"""
 SELECT index_name, doc_id, stored_at,
        (row_number() OVER (PARTITION BY index_name ORDER BY doc_id) - 1) // 1000 AS batch_id
-FROM ({_STORED_SINCE}) WHERE state = 'unknown'"""
+FROM ({_STORED_SINCE})
+ANTI JOIN (SELECT index_name AS main_index, doc_id FROM ({_EXPECTED})) USING (main_index, doc_id)
+WHERE main_index IS NOT NULL"""

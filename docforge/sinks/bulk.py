@@ -6,8 +6,8 @@ requests. Exports therefore name each document, which turns a resend into a harm
 """
 
 import itertools
-import math
 from collections.abc import Iterator
+from contextlib import closing
 from datetime import datetime, timezone
 from functools import partial
 from typing import NamedTuple
@@ -20,26 +20,31 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from docforge.functions.bulk import OK
+from docforge.functions.bulk import is_done
+from docforge.functions.columns import count_up_to
 from docforge.functions.text import byte_length
 from docforge.operators import batching
+from docforge.operators.balance import shuffled
 from docforge.operators.responses import failed_items, item_error_report, raise_for_first
+from docforge.operators.sequence import assign_sequence
 from docforge.sinks.endpoint import Endpoint
 from docforge.sinks.tables import read_stored, refresh_table
 from docforge.sources.schemas import INT, LONG, RESPONSES, TEXT, columns
-from docforge.storage import LARGE_ROWS, child, exists, stage
+from docforge.storage import LARGE_ROWS, child, exists, stage, staged_groups
 
 # How many requests a sender posts before its responses are committed. About this many are sent
 # again when an executor is lost.
 REQUESTS_PER_SENDER = 500
 
 # A response log's columns, followed by what the sender knows about the request. Its body,
-# `request`, is only kept with the last attempt of a request that was not accepted.
+# `request`, is only kept with the last attempt of a request that was not accepted; `stops` then
+# says whether that ended the export.
 LOG_SCHEMA = T.StructType(
     [
         *RESPONSES,
         *columns(run=INT, attempt=INT, accepted=T.BooleanType(), request_hash=LONG),
         *columns(first_id=TEXT, last_id=TEXT, n_docs=LONG, n_bytes=LONG, request=TEXT),
+        *columns(stops=T.BooleanType()),
     ]
 )
 # The hash covers address and body, so a batch that has changed, or goes elsewhere, is sent anew.
@@ -69,19 +74,14 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 def _attempts(endpoint: Endpoint, request: dict) -> list[dict]:
     """Post one request, and describe each attempt as a row of the log."""
     label = quote(f"{request['index_name']}/{request['batch_id']}")
-    attempts = [
-        {
-            **request,
-            "received_at": datetime.now(timezone.utc).replace(tzinfo=None),
-            "status": reply.status,
-            "content": reply.content,
-            "attempt": attempt,
-            "accepted": reply.is_accepted(),
-        }
-        for attempt, reply in enumerate(endpoint.post(request["body"], label), start=1)
-    ]
+    attempts = []
+    for reply in endpoint.post(request["body"], label):
+        answer = {"status": reply.status, "content": reply.content, "accepted": reply.is_accepted()}
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        attempts.append(request | answer | {"received_at": now, "attempt": len(attempts) + 1})
     if not attempts[-1]["accepted"]:
-        attempts[-1]["request"] = request["body"].decode(errors="replace")
+        body = request["body"].decode(errors="replace")
+        attempts[-1] |= {"request": body, "stops": endpoint.stops_at(reply)}
     return attempts
 
 
@@ -90,14 +90,15 @@ def _post_partition(
 ) -> Iterator[pa.RecordBatch]:
     """One sender. It never raises on a bad response, as that would discard those before it."""
     schema = to_arrow_schema(LOG_SCHEMA)
-    response_ids = itertools.count(first_response_id + TaskContext.get().partitionId(), n_senders)
+    ids = itertools.count(first_response_id + TaskContext.get().partitionId(), n_senders)
     stopped = False
-    for request in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
-        if stopped:
-            continue  # Spark expects its input to be read to the end.
-        rows = [{**row, "response_id": next(response_ids)} for row in _attempts(endpoint, request)]
-        yield pa.RecordBatch.from_pylist(rows, schema)
-        stopped = not rows[-1]["accepted"] and endpoint.retry is None
+    with closing(endpoint):
+        for request in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+            if stopped:
+                continue  # Spark expects its input to be read to the end.
+            rows = [{**row, "response_id": next(ids)} for row in _attempts(endpoint, request)]
+            yield pa.RecordBatch.from_pylist(rows, schema)
+            stopped = rows[-1].get("stops")
 
 
 def _post(requests: DataFrame, endpoint: Endpoint, run: int, first_response_id: int) -> DataFrame:
@@ -111,96 +112,99 @@ def _post(requests: DataFrame, endpoint: Endpoint, run: int, first_response_id:
         F.col("request").cast("binary").alias("body"),
     )
     n_senders = endpoint.n_senders(requests.sparkSession)
-    # A shuffle of their own keeps all senders busy, and lets the packing use the whole cluster.
-    senders = described.repartition(n_senders, *REQUEST_KEY).sortWithinPartitions(*REQUEST_KEY)
+    senders = described.coalesce(n_senders).sortWithinPartitions(*REQUEST_KEY)
     post = partial(_post_partition, endpoint, first_response_id, n_senders)
     return senders.mapInArrow(post, LOG_SCHEMA)
 
 
-def _waves(requests: DataFrame, batches_per_wave: int | None) -> Iterator[DataFrame]:
-    """The requests in runs of consecutive batch ids. They are computed once for all runs."""
-    if batches_per_wave is None:
-        yield requests
-        return
-    wave = F.call_function("div", F.col("batch_id"), F.lit(batches_per_wave))
-    # Without rebalancing, every task would leave a tiny file in the folder of every wave.
-    gathered = requests.withColumn("wave", wave).hint("rebalance", "wave")
-    staged = stage(gathered, partition_by=["wave"], options=LARGE_ROWS)
-    for (number,) in sorted(staged.select("wave").distinct().collect()):
-        yield staged.where(F.col("wave") == number)
+def wave_starts(requests: DataFrame, wave_size: int) -> list[int]:
+    """The batch ids at which the waves after the first begin, however sparse the ids are."""
+    batch_ids = requests.select("batch_id")
+    if batch_ids.count() <= wave_size:
+        return []
+    starts = assign_sequence(batch_ids, ["batch_id"]).where(
+        f"seq > 1 AND (seq - 1) % {wave_size} = 0"
+    )
+    return sorted({row.batch_id for row in starts.collect()})
 
 
-def wave_width(n_requests: int, last_batch_id: int, n_senders: int) -> int | None:
-    """How many consecutive batch ids to send per wave; None if a single wave will do."""
-    n_waves = math.ceil(n_requests / (n_senders * REQUESTS_PER_SENDER))
-    return last_batch_id // n_waves + 1 if n_waves > 1 else None
+def _stage_waves(requests: DataFrame, endpoint: Endpoint) -> tuple[DataFrame, int]:
+    """Store the requests once, in a folder per `wave` and sender. Also returns how many waves."""
+    n_senders = endpoint.n_senders(requests.sparkSession)
+    starts = wave_starts(requests, n_senders * REQUESTS_PER_SENDER)
+    places = {
+        "wave": count_up_to("batch_id", starts),
+        "sender": F.pmod(F.xxhash64("index_name", "batch_id"), F.lit(n_senders)),
+    }
+    identity = F.xxhash64(F.lit(endpoint.bulk_url), "request").alias("request_hash")
+    placed = requests.select(*REQUEST_COLUMNS, identity).withColumns(places)
+    return stage(placed.repartition(*places), list(places), LARGE_ROWS), len(starts) + 1
+
+
+def _unaccepted_waves(staged: DataFrame, log: DataFrame) -> Iterator[DataFrame]:
+    """The waves without the requests that `log` shows as accepted. Only their keys are joined."""
+    accepted = shuffled(log.where("accepted").select(*REQUEST_KEY))
+    pending = staged.select("wave", *REQUEST_KEY).join(accepted, REQUEST_KEY, "left_anti")
+    for keys in staged_groups(pending, "wave"):
+        # The size of a wave bounds this broadcast.
+        wave = staged.where(F.col("wave") == keys.first().wave)
+        yield wave.join(F.broadcast(keys), REQUEST_KEY, "left_semi")
 
 
 def send_bulk(
-    requests: DataFrame,
-    endpoint: Endpoint,
-    log_path: str,
-    batches_per_wave: int | None = None,
-    first_response_id: int = 0,
+    requests: DataFrame, endpoint: Endpoint, log_path: str, first_response_id: int = 0
 ) -> Sent:
     """Post the requests that the log does not show as accepted, and append the responses to it.
 
-    `requests` has the `REQUEST_COLUMNS`. A large export goes out in waves of `batches_per_wave`
-    batch ids, in order. Each wave's responses are committed before the next begins, and none
-    begins after a response that stops the export.
+    `requests` has the `REQUEST_COLUMNS`, and its bodies are computed once. They go out in waves of
+    about `REQUESTS_PER_SENDER` for each sender, in the order of their batch ids. Each wave's
+    responses are committed before the next begins, and none begins after one that stops the export.
     """
     spark = requests.sparkSession
-    identity = F.xxhash64(F.lit(endpoint.bulk_url), "request")
-    pending = requests = requests.withColumn("request_hash", identity)
+    staged, n_waves = _stage_waves(requests, endpoint)
+    waves = (staged.where(F.col("wave") == number) for number in range(n_waves))
     run, next_id = 1, first_response_id
     if exists(spark, log_path):
         earlier = read_log(spark, log_path)
         last_run, last_id = earlier.agg(F.max("run"), F.max("response_id")).first()
         if last_run is not None:
-            run, next_id = last_run + 1, last_id + 1
-            pending = requests.join(earlier.where("accepted"), REQUEST_KEY, "left_anti")
+            run, next_id, waves = last_run + 1, last_id + 1, _unaccepted_waves(staged, earlier)
 
-    for wave in _waves(pending, batches_per_wave):
+    for wave in waves:
         sent = Observation()
         responses = _post(wave, endpoint, run, next_id).observe(
             sent,
             F.coalesce(F.max("response_id") + 1, F.lit(next_id)).alias("next_id"),
-            F.count("request").alias("n_unaccepted"),
+            F.bool_or("stops").alias("stops"),
         )
         responses.write.options(**LARGE_ROWS).parquet(log_path, mode="append")
         next_id = sent.get["next_id"]
-        if sent.get["n_unaccepted"] and endpoint.retry is None:
+        if sent.get["stops"]:
             break
 
     log = read_log(spark, log_path)
-    current = log.join(requests, REQUEST_KEY, "left_semi") if run > 1 else log
+    keys = shuffled(staged.select(*REQUEST_KEY))
+    current = log.join(keys, REQUEST_KEY, "left_semi") if run > 1 else log
     is_unaccepted = (F.col("run") == run) & F.col("request").isNotNull()
     return Sent(current.select(*log.columns), log.where(is_unaccepted))
 
 
 def deliver(
-    requests: DataFrame,
-    endpoint: Endpoint,
-    output: str,
-    batches_per_wave: int | None = None,
-    first_response_id: int = 0,
+    requests: DataFrame, endpoint: Endpoint, output: str, first_response_id: int = 0
 ) -> Delivery:
     """Send requests as `send_bulk` does, and act on the responses.
 
-    In `output`, `responses` is the log, `refused` lists the items that the index turned down,
-    and, for an endpoint with retries, `given_up` holds the requests that were never accepted.
-    Without retries such a request raises `BulkResponseError`.
+    In `output`, `responses` is the log and `refused` lists the items that the index turned down;
+    a document that it held already is not among them. For an endpoint with retries, `given_up`
+    holds the requests that stayed unaccepted. One that stops the export raises `BulkResponseError`.
     """
-    log_path = child(output, "responses")
-    sent = send_bulk(requests, endpoint, log_path, batches_per_wave, first_response_id)
-    # A replacement or deletion that went well has status 200.
-    errors = item_error_report(failed_items(sent.responses).where(F.col("item_status") != OK))
-    refused = refresh_table(errors, child(output, "refused"))
-    if endpoint.retry is None:
-        raise_for_first(sent.unaccepted)
-    else:
+    sent = send_bulk(requests, endpoint, child(output, "responses"), first_response_id)
+    failures = failed_items(sent.responses).where(~is_done("action", "item_status"))
+    refused = refresh_table(item_error_report(failures), child(output, "refused"))
+    if endpoint.retry:
         given_up = sent.unaccepted.select(*REQUEST_COLUMNS)
         refresh_table(given_up, child(output, "given_up"), LARGE_ROWS)
+    raise_for_first(sent.unaccepted.where("stops"))
     return Delivery(sent.responses, refused)
 
 
@@ -218,13 +222,9 @@ def export_documents(
     Batches and responses are numbered from `number_from`, which keeps apart the logs of several
     exports to one index.
     """
-    batching.require_positive("batch_size", batch_size)
-    min_id, max_id, n_rows = (value or 0 for value in batching.key_bounds(docs).first())
-    last_batch_id = (max_id - min_id) // batch_size
-    n_senders = endpoint.n_senders(docs.sparkSession)
-    width = wave_width(min(n_rows, last_batch_id + 1), last_batch_id, n_senders)
-    requests = batching.request_batches(docs, index, batch_size, id_col, first_id=min_id)
+    first_id = docs.agg(F.min("id")).first()[0] or 0
+    requests = batching.request_batches(docs, index, batch_size, id_col, first_id)
     addressed = requests.withColumns(
         {"index_name": F.lit(index), "batch_id": F.col("batch_id") + number_from}
     )
-    return deliver(addressed, endpoint, output, width, number_from)
+    return deliver(addressed, endpoint, output, number_from)

@@ -5,19 +5,30 @@ from pyspark.sql import functions as F
 
 from docforge.functions.text import byte_length
 from docforge.sinks.tables import read_stored
-from docforge.storage import LARGE_ROWS, claim
+from docforge.storage import LARGE_ROWS, claim, staged_groups
+
+# So many consecutive batches share a folder, which is committed and later listed by itself.
+BATCHES_PER_RANGE = 10_000
 
 
 def write_bulk_files(requests: DataFrame, path: str) -> None:
     """Replace the content of `path` by one UTF-8 file per request, holding exactly its body.
 
-    Each file lies in a folder that names its batch, as in `batch_id=7`.
+    Each file lies in a folder that names its batch, as in `range=1/batch_id=10007`. After a stop,
+    the first ranges are there and the others missing, until the job is run again.
     """
     # The text writer puts the final line feed back.
     body = F.substring(F.col("request").cast("binary"), 1, F.octet_length("request") - 1)
-    writer = requests.select("batch_id", body.cast("string")).write.partitionBy("batch_id")
-    writer = writer.option("partitionOverwriteMode", "static").mode("overwrite")
-    writer.text(claim(requests.sparkSession, path))
+    files = requests.select(
+        F.expr(f"batch_id div {BATCHES_PER_RANGE}").alias("range"),
+        "batch_id",
+        body.cast("string").alias("body"),
+    )
+    ranges = list(staged_groups(files, "range", options=LARGE_ROWS)) or [files.limit(0)]
+    for place, in_range in enumerate(ranges):
+        writer = in_range.write.partitionBy("range", "batch_id")
+        writer = writer.option("partitionOverwriteMode", "static")
+        writer.mode("append" if place else "overwrite").text(claim(requests.sparkSession, path))
 
 
 def write_request_table(requests: DataFrame, path: str) -> DataFrame:

@@ -4,7 +4,6 @@ import http.client
 import json
 import time
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import closing
 from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
@@ -70,17 +69,38 @@ def open_connection(request: Request) -> http.client.HTTPConnection:
     return kind(target.hostname, target.port, timeout=request.timeout_s)
 
 
-@dataclass(frozen=True)
+@dataclass
 class HttpTransport:
-    """Posts a request over HTTP. A redirect is not followed; it is a reply like any other."""
+    """Posts requests over one HTTP connection. A redirect is a reply like any other.
+
+    The connection is replaced after a failure, and after a pause of `max_idle_s`, in which the
+    server might have closed it unnoticed.
+    """
 
     connect: Callable[[Request], http.client.HTTPConnection] = open_connection
+    max_idle_s: float = 2.0
+    _connection: http.client.HTTPConnection | None = field(default=None, init=False, repr=False)
+    _last_used: float = field(default=0.0, init=False, repr=False)
 
     def __call__(self, request: Request) -> Reply:
-        with closing(self.connect(request)) as connection:
+        if time.monotonic() - self._last_used > self.max_idle_s:
+            self.close()
+        connection = self._connection = self._connection or self.connect(request)
+        try:
             connection.request("POST", urlsplit(request.url).path, request.body, request.headers)
             response = connection.getresponse()
-            return Reply(response.status, response.read().decode(errors="replace"))
+            reply = Reply(response.status, response.read().decode(errors="replace"))
+        except (OSError, http.client.HTTPException):
+            self.close()
+            raise
+        self._last_used = time.monotonic()
+        return reply
+
+    def close(self) -> None:
+        """Drop the connection. The next request opens another."""
+        if self._connection:
+            self._connection.close()
+        self._connection = None
 
 
 def is_braced(document: bytes) -> bool:
@@ -131,8 +151,8 @@ class Endpoint:
     """A search cluster's address, such as `http://search.example:9200`, and how to treat it.
 
     At most `max_in_flight` requests are under way at once, by default one per core of the Spark
-    cluster. Without `retry`, the first request that is not accepted stops the export. With it,
-    such a request is set aside once its attempts are used up, and the export goes on.
+    cluster. The first request that is not accepted stops the export. But with `retry`, one that
+    may succeed later is set aside once its attempts are used up, and the export goes on.
     """
 
     url: str
@@ -140,7 +160,7 @@ class Endpoint:
     max_in_flight: int | None = None
     retry: Retry | None = None
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
-    transport: Transport = HttpTransport()
+    transport: Transport = field(default_factory=HttpTransport)
 
     def __post_init__(self):
         if self.max_in_flight is not None and self.max_in_flight < 1:
@@ -169,6 +189,15 @@ class Endpoint:
         base = self.url if "://" in self.url else f"http://{self.url}"
         return base.rstrip("/") + BULK_PATH
 
+    def stops_at(self, last_reply: Reply) -> bool:
+        """Whether a request that ended with this reply stops the export."""
+        return not (self.retry and last_reply.is_transient()) and not last_reply.is_accepted()
+
+    def close(self) -> None:
+        """Let go of the transport's connection, if it keeps one."""
+        if isinstance(self.transport, HttpTransport):
+            self.transport.close()
+
     def post(self, body: bytes, label: str) -> Iterator[Reply]:
         """Post one body and yield the reply to each attempt.
 

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from docforge.functions.columns import is_true, let
 from docforge.functions.json_text import STRICT, is_json_object
 from docforge.sinks.tables import write_with_quarantine
+from docforge.storage import LARGE_ROWS, child, matching_paths, scratch_folder
 
 _ACTION_LINE = r'\A\s*\{\s*"(?:create|index|delete)"\s*:\s*\{.*"_index"\s*:'
 _DELETE_LINE = r'\A\s*\{\s*"delete"'
@@ -25,8 +26,7 @@ def _parse_action(line: Column) -> Column:
     return F.get(F.map_entries(parsed), 0)
 
 
-def read_bodies(spark: SparkSession, path: str) -> DataFrame:
-    """Every `file` below `path`, with the `batch_id` that its folder names and its `request`."""
+def _scan_bodies(spark: SparkSession, path: str) -> DataFrame:
     file = F.col("_metadata.file_path")
     return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
         file.alias("file"),
@@ -35,6 +35,20 @@ def read_bodies(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_bodies(spark: SparkSession, path: str) -> DataFrame:
+    """Every `file` below `path`, with the `batch_id` that its folder names and its `request`.
+
+    Spark keeps the list of a scan's files in memory. So an archive of several ranges is copied to
+    a scratch table one range at a time.
+    """
+    if len(matching_paths(spark, child(path, "range=*"))) < 2:
+        return _scan_bodies(spark, path)
+    table = child(scratch_folder(spark), "bodies")
+    for part in matching_paths(spark, child(path, "[^._]*")):
+        _scan_bodies(spark, part).write.options(**LARGE_ROWS).parquet(table, mode="append")
+    return spark.read.parquet(table)
+
+
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """The files of `write_bulk_files` as requests again, ready for `deliver`."""
     actions = F.filter(_lines("request"), lambda line: line.rlike(_ACTION_LINE))

@@ -1,7 +1,9 @@
 import hashlib
+import re
 from pathlib import Path
 
 from docforge.plans import archives, recovery
+from docforge.sinks import bulk_files
 from tests.awkward_tables import TABLES, TWEETS, at, tweet
 from tests.endpoints import ScriptedIndex
 from tests.support import by_key, tuples, write_tables
@@ -52,7 +54,18 @@ def test_documents_to_retry_are_packed_into_full_requests(spark, medium, output)
     rows = recovery.retry_rejected_documents(spark, medium, output, batch_size=10).orderBy("id")
     framed = [row.framed for row in rows.collect()]
     assert len(framed) > 10
-    assert bodies(f"{output}/retry_requests") == {
-        start // 10: "".join(framed[start : start + 10]).encode()
-        for start in range(0, len(framed), 10)
+    assert by_key(spark.read.parquet(f"{output}/retry_requests"), "batch_id", "request") == {
+        start // 10: "".join(framed[start : start + 10]) for start in range(0, len(framed), 10)
     }
+
+
+def test_an_archive_is_written_and_read_range_by_range(spark, awkward, output, monkeypatch):
+    monkeypatch.setattr(bulk_files, "BATCHES_PER_RANGE", 4)
+    listed = archives.tweet_bulk_files(spark, awkward, output, batch_size=2)
+    ranges = sorted(Path(output, "requests").glob("range=*"))
+    assert [len(bodies(folder)) for folder in ranges] == [4, 4, 2]
+    jobs = {
+        re.search(r"part-\d+-([^.]+)", path.name)[1] for path in Path(output).rglob("part-*.txt")
+    }
+    assert len(jobs) == 3
+    assert by_key(listed, "batch_id", "n_docs") == dict.fromkeys(range(10), 2)

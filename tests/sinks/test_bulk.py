@@ -2,11 +2,12 @@ import pytest
 
 from docforge.operators.responses import BulkResponseError, response_items
 from docforge.plans.archives import send_archive
-from docforge.plans.exports import attempt_report
+from docforge.plans.exports import attempt_report, request_report
 from docforge.sinks import bulk
 from docforge.sinks.endpoint import Reply, Retry
+from tests.awkward_tables import item, reply
 from tests.endpoints import ScriptedIndex
-from tests.support import by_key, table_of, tuples
+from tests.support import by_key, physical_plan, table_of, tuples
 
 BUSY = Reply(429, "{}")
 
@@ -83,12 +84,12 @@ def test_a_changed_batch_or_address_is_sent_anew(index, export):
 
 
 def test_retries_are_bounded_and_given_up_requests_can_be_sent_later(spark, output, index, export):
-    index.script = {0: [BUSY] * 9, 1: [TimeoutError(), Reply(502, "")], 2: [Reply(413, "")]}
+    index.script = {0: [BUSY] * 9, 1: [TimeoutError(), Reply(502, "")], 2: [OSError()] * 3}
     responses = export(index.endpoint(retry=Retry(max_attempts=3, first_wait_s=0))).responses
     assert set(tuples(attempt_report(responses), "batch_id", "n_attempts", "status")) == {
         (0, 3, 429),
         (1, 3, 200),
-        (2, 1, 413),
+        (2, 3, None),
         (3, 1, 200),
         (4, 1, 200),
     }
@@ -97,6 +98,34 @@ def test_retries_are_bounded_and_given_up_requests_can_be_sent_later(spark, outp
     assert sorted(index.doc_ids()[n_sent:]) == ["0", "1", "4", "5"]
 
 
+@pytest.mark.parametrize("answer", [Reply(401, "who?"), Reply(200, "who?")])
+def test_a_lasting_error_stops_an_export_with_retries(spark, output, index, export, answer):
+    index.script = {0: [BUSY] * 2, 1: [answer]}
+    with pytest.raises(BulkResponseError, match="Batch 1 .* who?"):
+        export(index.endpoint(max_in_flight=1, retry=Retry(max_attempts=2, first_wait_s=0)))
+    assert index.batch_ids() == [0, 0, 1]
+
+
+def test_a_document_that_is_stored_already_is_not_refused(index, export):
+    index.script = {0: [Reply(200, reply(item("0", 409), item("1", 409)))]}
+    delivery = export(index.endpoint())
+    assert tuples(delivery.refused, "doc_id") == {("3",): 1}
+    assert tuples(request_report(delivery), "n_failed", "outcome") == {
+        (0, "ok"): 4,
+        (1, "item_errors"): 1,
+    }
+
+
+def test_the_report_of_a_rerun_does_not_pack_the_requests_again(index, export):
+    export(index.endpoint())
+    assert "collect_list" not in physical_plan(request_report(export(index.endpoint())))
+
+
+def test_waves_are_cut_by_count_however_sparse_the_ids(spark):
+    ids = spark.range(100_000).union(spark.range(10**15, 10**15 + 1)).toDF("batch_id")
+    assert bulk.wave_starts(ids, 25_000) == [25_000, 50_000, 75_000, 10**15]
+
+
 def test_few_requests_still_go_out_side_by_side(index, export):
     export(index.endpoint(max_in_flight=4))
     assert len({request["sender"] for request in index.requests()}) > 1

@@ -1,5 +1,6 @@
 import http.client
 import io
+from unittest.mock import Mock
 
 import pytest
 
@@ -46,6 +47,23 @@ def test_the_bytes_of_a_post():
     }
 
 
+def test_a_connection_is_kept_until_it_fails_or_idles():
+    fine = b"HTTP/1.1 200 OK\r\nContent-Length: 0\r\n\r\n"
+    socket = BufferedSocket(fine)
+    transport = HttpTransport(connect := Mock(side_effect=socket.connect), max_idle_s=60)
+    n_connections = []
+    for socket.answer, transport.max_idle_s in [
+        (fine, 60),
+        (fine, 60),
+        (b"", 60),
+        (fine, 60),
+        (fine, -1),
+    ]:
+        list(Endpoint("search.invalid", transport=transport).post(b"", "a/0"))
+        n_connections.append(connect.call_count)
+    assert n_connections == [1, 1, 1, 2, 3]
+
+
 def test_a_redirect_is_not_followed():
     socket = BufferedSocket(b"HTTP/1.1 307 -\r\nLocation: /other\r\nContent-Length: 0\r\n\r\n")
     assert post(socket) == [Reply(307, "")]
