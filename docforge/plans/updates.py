@@ -1,11 +1,13 @@
 """Jobs that follow the change logs, so that an index can be kept current without a full export."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docforge.operators import batching
+from docforge.operators.balance import shuffled
 from docforge.operators.changes import (
     apply_changes,
     document_changes,
@@ -14,33 +16,38 @@ from docforge.operators.changes import (
     with_digest,
 )
 from docforge.operators.joins import keep_matching
-from docforge.operators.nesting import root_rows
+from docforge.operators.nesting import attach_required, root_rows
 from docforge.operators.sequence import assign_sequence
 from docforge.operators.sets import stack, union_all
 from docforge.plans import tweet_model as model
 from docforge.session import concurrently
-from docforge.sinks.bulk_files import write_bulk_files
-from docforge.sinks.tables import KeyedTable
+from docforge.sinks.tables import KeyedTable, refresh_table
 from docforge.sources.tables import TweetSources, load_sources, read_table, read_tables
-from docforge.storage import child, output_folder, stage
+from docforge.storage import LARGE_ROWS, child, output_folder, stage
 
 __all__ = ["merge_tweet_changes", "stale_documents", "incremental_export"]
 
 
+def _unseen(log: DataFrame, table: KeyedTable) -> DataFrame:
+    """Per id, the latest change in `log`, if it is newer than the `change_id` that `table` has."""
+    latest = latest_per_key(log, ["id"])
+    if not table.version():
+        return latest
+    seen = table.read_with_deleted().select("id", F.col("change_id").alias("seen")).dropna()
+    is_newer = F.col("seen").isNull() | (F.col("change_id") > F.col("seen"))
+    return latest.join(shuffled(seen), "id", "left").where(is_newer).select(*log.columns)
+
+
 def merge_tweet_changes(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Merge `tweet_changes` into `<output>/tweets`, which starts as a copy of `tweets`.
 
     A change applies only if it is newer than the one a tweet last had, its deletion included. So
-    logs can be merged again, or out of order, with the same result.
+    logs can be merged again, or out of order, with the same result. Other jobs can read the table.
     """
     target = KeyedTable(spark, child(output_folder(spark, output), "tweets"), ["id"])
-    tweets = read_table(spark, location, "tweets")
+    tweets, log = read_tables(spark, location, "tweets", "tweet_changes")
     target.create_if_missing(tweets.withColumn("change_id", F.lit(None).cast("bigint")))
-
-    applied = target.read_with_deleted().select("id", F.col("change_id").alias("applied")).dropna()
-    latest = latest_per_key(read_table(spark, location, "tweet_changes"), ["id"])
-    is_newer = F.col("applied").isNull() | (F.col("change_id") > F.col("applied"))
-    target.merge(latest.join(applied, "id", "left").where(is_newer), delete_where=is_delete())
+    target.merge(_unseen(log, target), delete_where=is_delete())
     return target.read()
 
 
@@ -72,7 +79,7 @@ def stale_documents(spark: SparkSession, location: str) -> DataFrame:
 def _affected(sources: TweetSources, tweet_ids: DataFrame, account_ids: DataFrame) -> DataFrame:
     """The ids of changed tweets, of their retweets, and of tweets that embed a changed account.
 
-    The unchanged sources suffice to find them: a tweet whose links differ is itself changed.
+    The current sources suffice to find them: a tweet whose links differed is itself changed.
     """
     retweets = keep_matching(sources.tweets.select("id", "parent_id"), "parent_id", tweet_ids)
     embedding = _ways_to_accounts(sources.tweets, sources.tweet_mentions, account_ids)
@@ -80,28 +87,37 @@ def _affected(sources: TweetSources, tweet_ids: DataFrame, account_ids: DataFram
     return union_all(ids.toDF("tweet_id") for ids in found).distinct()
 
 
+def _record_changes(
+    spark: SparkSession, location: str, output: str, log: str, run: int
+) -> DataFrame:
+    """Add a log's unseen changes, marked with `run`, to the latest ones kept; return all those."""
+    kept = KeyedTable(spark, child(output, f"latest_{log}"), ["id"])
+    kept.merge(_unseen(read_table(spark, location, log), kept).withColumn("run", F.lit(run)))
+    return kept.read()
+
+
 def _rebuild_affected(
-    sources: TweetSources, tweet_changes: DataFrame, account_changes: DataFrame
+    sources: TweetSources, location: str, output: str, run: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The ids of the tweets that the changes can reach, and the documents they have afterwards."""
-    affected, latest_tweets, latest_accounts = concurrently(
-        tweet_changes.sparkSession,
-        lambda: stage(_affected(sources, tweet_changes.select("id"), account_changes.select("id"))),
-        lambda: stage(latest_per_key(tweet_changes, ["id"])),
-        lambda: stage(latest_per_key(account_changes, ["id"])),
-    )
-    current = replace(
-        sources,
-        tweets=apply_changes(sources.tweets, latest_tweets),
-        accounts=apply_changes(sources.accounts, latest_accounts),
+    """The ids of the tweets that the changes of `run` can reach, and their documents afterwards."""
+    spark = sources.tweets.sparkSession
+    logs = ("tweet_changes", "account_changes")
+    latest = concurrently(
+        spark, *(partial(_record_changes, spark, location, output, log, run) for log in logs)
     )
+    tweets, accounts = map(apply_changes, (sources.tweets, sources.accounts), latest)
+    current = replace(sources, tweets=tweets, accounts=accounts)
+    new_ids = (changes.where(F.col("run") == run).select("id") for changes in latest)
+    affected = stage(_affected(current, *new_ids))
     return affected, model.documents_for(current, affected)
 
 
 def _change_requests(actions: DataFrame, index: str, batch_size: int) -> DataFrame:
     order = assign_sequence(actions.select("tweet_id"), ["tweet_id"], "id")
-    batched = batching.assign_batches(actions.join(order, "tweet_id"), batch_size, first_id=1)
-    return batching.pack_requests(batching.frame_changes(batched, index, "tweet_id"))
+    numbered = attach_required(actions, order, "tweet_id")
+    batched = batching.assign_batches(numbered, batch_size, first_id=1)
+    framed = batching.frame_changes(batched, index, "tweet_id")
+    return batching.pack_requests(framed, id_col="tweet_id").withColumn("index_name", F.lit(index))
 
 
 def incremental_export(
@@ -113,25 +129,30 @@ def incremental_export(
 ) -> DataFrame:
     """Bring the stored documents up to date with both change logs, and return what differed.
 
-    The logs must hold all changes since the source tables were taken. `<output>/documents` starts
-    as the documents of those tables; after that, only documents that a change can reach are built
-    again. Their actions go to `<output>/change_requests/after=<table version>`; post these folders
-    in order with `send_archive`. They are written before the merge, so that a stop loses none.
+    `<output>/documents` starts as the documents of the source tables. The latest change of every
+    id is kept beside it, so the logs may be rotated, or may repeat what earlier runs have seen;
+    only the documents that an unseen change can reach are built again.
+
+    The actions go to the request table `<output>/change_requests/after=<table version>`; post
+    these in order with `send_archive`. A run counts once it has listed them in `<output>/runs`,
+    and until then the next one takes its changes up again, so that a stop loses none.
     """
     output, sources = output_folder(spark, output), load_sources(spark, location)
     stored = KeyedTable(spark, child(output, "documents"), ["tweet_id"])
-    logs = read_tables(spark, location, "tweet_changes", "account_changes")
+    runs = KeyedTable(spark, child(output, "runs"), ["tweet_id"])
+    run = runs.version() + 1
 
     def store_first_documents() -> None:
         if not stored.version():
             stored.merge(with_digest(model.tweet_documents(sources).select("tweet_id", "jsn")))
 
     _, (affected, new) = concurrently(
-        spark, store_first_documents, lambda: _rebuild_affected(sources, *logs)
+        spark, store_first_documents, partial(_rebuild_affected, sources, location, output, run)
     )
     actions = stage(document_changes(stored.read(), with_digest(new), "tweet_id", among=affected))
     if not actions.isEmpty():
         folder = child(output, "change_requests", f"after={stored.version()}")
-        write_bulk_files(_change_requests(actions, index, batch_size), folder)
+        refresh_table(_change_requests(actions, index, batch_size), folder, LARGE_ROWS)
         stored.merge(actions, delete_where=F.col("action") == "delete")
+    runs.merge(actions.select("tweet_id", "action", F.lit(run).alias("run")))
     return actions.drop("digest")

@@ -1,11 +1,13 @@
-from pathlib import Path
+import json
+import re
+
+import pytest
 
 from docforge.plans import tweet_model_sql, updates, updates_sql
-from docforge.plans.tweet_model import TWEET_DOCUMENT
 from docforge.sinks.tables import KeyedTable
-from docforge.sources.bulk_files import load_bulk_files
+from docforge.sources.tables import read_table
 from tests.awkward_tables import TABLES, TWEET_CHANGES, at, tweet
-from tests.support import assert_matches_sql, by_key, run_sql, write_tables
+from tests.support import assert_matches_sql, by_key, run_sql, tuples, write_tables
 
 
 def test_logs_can_be_merged_again_and_out_of_order(spark, tmp_path, awkward, output):
@@ -26,7 +28,39 @@ def test_an_incremental_export_updates_table_and_requests_once(spark, awkward, o
     stored = KeyedTable(spark, f"{output}/documents", ["tweet_id"]).read()
     assert by_key(stored, "tweet_id", "jsn") == {key: jsn for key, jsn in new.items() if jsn}
 
-    requests = Path(output, "change_requests")
-    assert len(list(requests.rglob("part-*.txt"))) == -(-len(actions) // 4)
-    archived = load_bulk_files(spark, str(requests), TWEET_DOCUMENT, f"{output}/loaded")
-    assert by_key(archived, "doc_id", "action") == {row.tweet_id: row.action for row in actions}
+    bodies = [row.request for row in spark.read.parquet(f"{output}/change_requests").collect()]
+    assert len(bodies) == -(-len(actions) // 4)
+    archived = re.findall(r'^{ "(\w+)": {.* "_id": (".*") } }$', "".join(bodies), re.MULTILINE)
+    assert sorted((json.loads(key), action) for action, key in archived) == sorted(
+        row[:2] for row in actions
+    )
+
+
+def test_rotated_logs_give_the_table_of_their_union_despite_a_stop(
+    spark, tmp_path, awkward, output, monkeypatch
+):
+    first, second = (
+        write_tables(tmp_path / emptied, **TABLES | {emptied: []})
+        for emptied in ("account_changes", "tweet_changes")
+    )
+    touching_t1 = [(9, at(0), "upsert", *TABLES["accounts"][0])]
+    third = write_tables(
+        tmp_path / "third", **TABLES | {"tweet_changes": [], "account_changes": touching_t1}
+    )
+    updates.incremental_export(spark, first, output)
+    with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
+        stopping.setattr(updates, "refresh_table", lambda *_: 1 / 0)
+        updates.incremental_export(spark, second, output)
+    updates.incremental_export(spark, third, output)
+
+    queries = tweet_model_sql.TWEET_DOCUMENTS, updates_sql.CHANGED_DOCUMENTS
+    new = {
+        row["tweet_id"]: row["jsn"] for sql in queries for row in run_sql(sql, awkward).to_pylist()
+    }
+    stored = KeyedTable(spark, f"{output}/documents", ["tweet_id"]).read()
+    assert by_key(stored, "tweet_id", "jsn") == {key: jsn for key, jsn in new.items() if jsn}
+
+
+def test_the_merged_table_is_a_source_table(spark, awkward, output):
+    merged = updates.merge_tweet_changes(spark, awkward, output)
+    assert tuples(read_table(spark, output, "tweets")) == tuples(merged.drop("change_id"))
