@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from docforge.functions.text import clean_text
 from docforge.operators.changes import is_delete, latest_per_key
-from docforge.operators.joins import lookup
+from docforge.operators.joins import keep_matching, lookup, within_range
+from docforge.operators.nesting import root_rows
 from docforge.plans import document_tables
 from docforge.plans import tweet_model as model
 from docforge.sinks.tables import KeyedTable, empty_table, read_stored, refresh_table
 from docforge.sources.schemas import LONG, TEXT, TIME, columns
 from docforge.sources.tables import load_sources, read_table
-from docforge.storage import child, output_folder
+from docforge.storage import child, output_folder, stage
 from docforge.streaming import runner
 from docforge.streaming.runner import CATCH_UP, Pace
 
@@ -27,7 +28,7 @@ __all__ = [
 
 _DOCUMENTS = columns(tweet_id=TEXT, jsn=TEXT)
 _HASHTAG_ARRAYS = columns(tweet_id=TEXT, n_hashtags=LONG, jsn=TEXT)
-_RETWEETS = columns(tweet_id=TEXT, parent_id=TEXT)
+_WAITING = columns(tweet_id=TEXT, parent_id=TEXT, portion=LONG)
 _MATCHES = columns(
     tweet_id=TEXT,
     parent_id=TEXT,
@@ -47,15 +48,15 @@ def stream_tweet_documents(
     """Append a document to `<output>/documents` for each tweet that arrives.
 
     Tweets arrive under `arrivals`, by default `location` itself. What they embed, parents
-    included, is built from the tables in `location` once per start and then looked up.
+    included, is built from the tables in `location` once per start and stored in the order of
+    the tweet ids, so that a portion reads only the range that it spans.
     """
     output = output_folder(spark, output)
     target = child(output, "documents")
     sources = load_sources(spark, location)
-    parts = document_tables.store_parts(sources, output)
-    parents = refresh_table(
-        model.parent_documents(sources.tweets, parts), child(output, document_tables.PARENTS_TABLE)
-    )
+    parts = document_tables.store_parts(sources, output, ordered=True)
+    parents = stage(model.parent_documents(sources.tweets, parts)).orderBy("tweet_id")
+    parents = refresh_table(parents, child(output, document_tables.PARENTS_TABLE))
 
     def append(tweets: DataFrame, portion_id: int) -> None:
         documents = model.assemble_arrivals(tweets, parts, parents)
@@ -133,31 +134,34 @@ def stream_parent_match(
     """Append each retweet with its original to `<output>/matches`, whichever arrives first.
 
     A stream-to-stream join would keep all retweets of a viral tweet under one state key. Here
-    retweets wait in a table instead, and only until their parent has come.
+    those whose parent has not come are appended to `<output>/waiting` instead, which is never
+    rewritten. An original arrives only once, and then looks there, in the id range of its portion.
     """
     output = output_folder(spark, output)
-    target = child(output, "matches")
-
-    def waiting_after(portion_id: int) -> str:
-        # Two folders take turns, so a portion that is run again still finds its input.
-        return child(output, f"waiting-{portion_id % 2}")
+    target, waiting = child(output, "matches"), child(output, "waiting")
 
     def match(portion: DataFrame, portion_id: int) -> None:
         with runner.computed_once(portion) as rows:
             parents = rows.select("parent_id", "parent").dropna()
-            waiting = read_stored(rows.sparkSession, waiting_after(portion_id - 1), _RETWEETS)
-            asking = rows.select(*_RETWEETS.names).dropna().unionByName(waiting)
-            answered = lookup(asking, parents, "parent_id")
+            arrived = rows.where(F.col("tweet_id").isNotNull()).select("tweet_id", "parent_id")
+            originals = root_rows(arrived).select("tweet_id")
+            earlier = read_stored(rows.sparkSession, waiting, _WAITING).where(
+                (F.col("portion") < portion_id) & within_range("parent_id", originals)
+            )
+            released = keep_matching(earlier.drop("portion"), "parent_id", originals)
+            answered = lookup(arrived.dropna().unionByName(released), parents, "parent_id")
             matches = answered.where(F.col("parent.root").isNotNull())
             refresh_table(
-                matches.select(*_RETWEETS.names, "parent.root.*"),
+                matches.select("tweet_id", "parent_id", "parent.root.*"),
                 runner.portion_folder(target, portion_id),
             )
-            unanswered = answered.where(F.col("parent").isNull())
-            refresh_table(unanswered.select(*_RETWEETS.names), waiting_after(portion_id))
+            unanswered = answered.where(F.col("parent").isNull()).drop("parent")
+            refresh_table(
+                unanswered.orderBy("parent_id"), runner.portion_folder(waiting, portion_id)
+            )
 
     tweets = runner.read_stream(spark, location, "tweets", pace)
-    retweets = tweets.select(F.col("id").alias("tweet_id"), "parent_id").dropna()
-    both = _possible_parents(tweets).unionByName(retweets, allowMissingColumns=True)
+    links = tweets.select(F.col("id").alias("tweet_id"), "parent_id")
+    both = _possible_parents(tweets).unionByName(links, allowMissingColumns=True)
     runner.run_stream(both, match, output, pace)
     return read_stored(spark, target, _MATCHES)

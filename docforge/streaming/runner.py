@@ -10,9 +10,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from docforge.sinks.tables import KeyedTable, empty_table
-from docforge.sources.schemas import SCHEMAS
-from docforge.storage import child
+from docforge.sinks.tables import KeyedTable, empty_table, without_quarantine
+from docforge.sources.schemas import SCHEMAS, SourceError
+from docforge.sources.tables import find_table
+from docforge.storage import child, resolve
 
 # No row is ever too late for these jobs, so state is kept for good and must not live on the heap.
 STATE_ON_DISK = {
@@ -39,12 +40,21 @@ CATCH_UP = Pace()
 
 
 def read_stream(spark: SparkSession, location: str, table: str, pace: Pace) -> DataFrame:
-    """The rows of a Parquet table, with the declared schema, as its files arrive."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    """The declared columns of a Parquet table as its files arrive, without quarantined rows.
+
+    The table must exist: as a single file, or as a folder, which may be empty or partitioned.
+    """
+    path, schema = find_table(spark, location, table), SCHEMAS[table]
+    if KeyedTable(spark, path, []).version():
+        raise SourceError(f"Table {table} takes upserts, so its files are not a stream of new rows")
+    file_system, hadoop_path = resolve(spark, path)
+    if file_system.isFile(hadoop_path):
+        # Spark streams only from a folder or a pattern.
+        path = child(location, f"{{{hadoop_path.getName()}}}")
+    reader = spark.readStream.schema(schema)
     if pace.max_files is not None:
         reader = reader.option("maxFilesPerTrigger", pace.max_files)
-    # As a pattern, the path may be a single file as well as a folder, with or without the suffix.
-    return reader.parquet(child(location, f"{{{table}.parquet,{table}}}"))
+    return without_quarantine(reader.parquet(path)).select(*schema.names)
 
 
 def portion_folder(path: str, portion_id: int | str) -> str:

@@ -82,6 +82,8 @@ def test_a_retweet_waits_over_restarts_for_its_parent(spark, tmp_path, output):
         matches = documents.stream_parent_match(spark, str(tmp_path), output)
         seen.append(by_key(matches, "tweet_id", "parent_content"))
     assert seen == [{}, {}, {"early": "hello"}, {"early": "hello", "late": "hello"}]
+    waiting = by_key(spark.read.parquet(f"{output}/waiting"), "tweet_id", "portion")
+    assert waiting == {"early": 0, "orphan": 0}
 
 
 def test_a_stopped_export_sends_only_what_is_left(spark, tmp_path, output):
