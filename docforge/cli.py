@@ -5,6 +5,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from docforge.plans import (
     other_documents,
     predictions,
     recovery,
+    replays,
     response_reports,
     retweets,
     source_reports,
@@ -44,6 +46,7 @@ JOB_MODULES = (
     archives,
     response_reports,
     recovery,
+    replays,
     updates,
     predictions,
     documents,
@@ -54,11 +57,11 @@ JOB_MODULES = (
 Job = Callable[..., DataFrame]
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """The jobs that the modules list in `__all__`, by the names of their subcommands."""
     return {
         name.replace("_", "-"): getattr(module, name)
-        for module in JOB_MODULES
+        for module in modules
         for name in module.__all__
     }
 
@@ -147,11 +150,11 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         parser.add_argument(flag, type=value_type, default=default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """The parser for all subcommands."""
     parser = argparse.ArgumentParser(prog="docforge")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in _parameters(job):
@@ -168,9 +171,9 @@ def _argument(spark: SparkSession, options: argparse.Namespace, name: str) -> ob
     return combine(spark, options)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job. Unfit sources or options, and a refusing endpoint, end it with a message."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(modules).parse_args(argv)
     spark = build_session(f"docforge {options.job.__name__}")
     try:
         arguments = {p.name: _argument(spark, options, p.name) for p in _parameters(options.job)}
