@@ -9,6 +9,8 @@ cannot span a corpus, so the documents are first routed to blocks, without losin
 3. A large block is cut into tiles, and each pair of tiles is a cell: one bounded piece of work.
 
 Links never leave their cell. Each point reports how many it has, and one point that it reaches.
+Counting all links takes every cell of a block. Finding components does not: one tile meets all
+the others, and only the points that it leaves outside the main component meet the rest as well.
 """
 
 from collections.abc import Iterable, Iterator
@@ -142,48 +144,99 @@ def _seats(points: DataFrame) -> DataFrame:
     )
 
 
-def _cells(points: DataFrame) -> DataFrame:
-    """Each point with its set, once for every pair of `tiles` that its own `tile` is a part of."""
-    seats = stage(_seats(points))
+def _tiles_for(condition: Column) -> Column:
+    """The aggregate that says how many tiles the seats of a block that meet `condition` fill."""
+    n_points, n_shingles = F.count_if(condition), F.sum(F.when(condition, F.col("n_shared")))
+    return F.least(F.ceil(F.greatest(n_points / TILE_POINTS, n_shingles / TILE_SHINGLES)), n_points)
+
+
+def _any_tile(n_tiles: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), n_tiles)
+
+
+def _tiled(seats: DataFrame) -> DataFrame:
+    """The seats of the blocks that have pairs of their own, each in a `tile` below `n_tiles`."""
     first_hub = F.coalesce(F.get("earlier_hubs", 0), "hub")
-    # A block that lies wholly inside an earlier one has no pairs of its own.
-    is_covered = (F.min(first_hub) == F.max(first_hub)) & (F.min(first_hub) < F.col("hub"))
-    fullness = F.greatest(F.count("*") / TILE_POINTS, F.sum("n_shared") / TILE_SHINGLES)
-    n_tiles = F.when(~is_covered, F.least(F.ceil(fullness), F.count("*")))
-    blocks = seats.groupBy("hub").agg(n_tiles.alias("n_tiles")).dropna()
-    placed = salted_join(seats.drop("n_shared"), blocks, "hub", "inner").hint("shuffle_hash")
+    is_in_earlier = (F.min(first_hub) == F.max(first_hub)) & (F.min(first_hub) < F.col("hub"))
+    blocks = seats.groupBy("hub").agg(
+        F.when(~is_in_earlier, _tiles_for(F.lit(True))).alias("n_tiles")
+    )
+    placed = salted_join(seats, blocks.dropna(), "hub", "inner")
+    return placed.withColumn("tile", _any_tile(F.col("n_tiles")))
+
+
+def _retiled(seats: DataFrame, roots: DataFrame) -> DataFrame:
+    """Tile blocks anew, with the points outside the main component in the first `n_open` tiles."""
+    rooted = seats.drop("n_tiles", "tile").join(roots.hint("merge"), "node", "left")
+    rooted = stage(rooted.withColumn("root", F.coalesce("root", "node")))
+    components = rooted.groupBy("hub", "root").count()
+    mains = components.groupBy("hub").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
+    is_open, n_open, n_tiles = F.col("root") != F.col("main"), F.col("n_open"), F.col("n_tiles")
+    judged = stage(salted_join(rooted, mains, "hub", "inner"))
+    blocks = judged.groupBy("hub").agg(
+        _tiles_for(is_open).alias("n_open"),
+        (_tiles_for(is_open) + _tiles_for(~is_open)).alias("n_tiles"),
+    )
+    tile = F.when(is_open, _any_tile(n_open)).otherwise(n_open + _any_tile(n_tiles - n_open))
+    return salted_join(judged, blocks.where(n_open > 0), "hub", "inner").withColumn("tile", tile)
+
+
+def _cells(points: DataFrame, seats: DataFrame, n_open: Column) -> DataFrame:
+    """Each point with its set, once per pair of `tiles` that has its own and one below `n_open`."""
+    n_partners = F.when(F.col("tile") < n_open, F.col("n_tiles")).otherwise(n_open)
+    placed = seats.select("node", "hub", "earlier_hubs", "tile", n_partners.alias("n_partners"))
     return (
         points.select("node", "n_shingles", "n_copies", "shared")
-        .join(placed, "node")
-        .withColumn("tile", F.pmod(F.xxhash64("node"), "n_tiles"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+        .join(placed.hint("shuffle_hash"), "node")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
         .withColumn("tiles", F.sort_array(F.array("tile", "other")))
-        .drop("n_tiles", "other")
+        .drop("n_partners", "other")
+    )
+
+
+def _connect(
+    points: DataFrame, threshold: Fraction, groups: int, count_links: bool
+) -> tuple[DataFrame, DataFrame]:
+    """What the cells have found, and the `root` of each `node` that is not one itself."""
+
+    def search(seats: DataFrame, n_open: Column) -> DataFrame:
+        return stage(_search(_cells(points, seats, n_open), threshold, groups))
+
+    seats = stage(_tiled(stage(_seats(points))))
+    findings = search(seats, F.col("n_tiles") if count_links else F.lit(1))
+    roots = connected_components(findings.select("node", "reaches"))
+    crowded = seats.where(F.col("n_tiles") > 1)
+    if count_links or crowded.isEmpty():
+        return findings, roots
+    more = search(_retiled(crowded, roots), F.col("n_open"))
+    return findings.union(more), connected_components(roots.union(more.select("node", "reaches")))
+
+
+def _twins(profiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Per `digest`: the `node` that stands for all its rows, and their links among them."""
+    union = 2 * F.col("n_shingles") - F.col("n_shared")
+    twins_link = F.col("n_shared") * threshold.denominator >= union * threshold.numerator
+    by_id = F.struct(F.col("doc.id").isNull().alias("has_no_id"), "doc")
+    with_digest = profiles.where(F.col("digest").isNotNull())
+    return with_digest.groupBy("digest").agg(
+        F.min("node").alias("node"),
+        F.count("*").alias("n_copies"),
+        F.greatest(F.count_if(twins_link) - 1, F.lit(0)).alias("n_inner_links"),
+        F.min(by_id).alias("first"),
     )
 
 
-def _join(docs: DataFrame, threshold: float, width: int, groups: int) -> DataFrame:
-    """Per row: `doc`, `n_shingles`, `n_links`, and if linked the `leader` of its component."""
+def _join(
+    docs: DataFrame, threshold: float, width: int, groups: int, count_links: bool
+) -> DataFrame:
+    """Per row: `doc`, `n_shingles`, the `n_links` seen, and if any, its component's `leader`."""
     if width < 1 or groups < 1:
         raise ValueError("width and groups must be at least 1")
     share = exact_share(threshold)
     profiles = stage(shingle_profiles(docs, width, share), options=LARGE_ROWS)
-    union = 2 * F.col("n_shingles") - F.col("n_shared")
-    twins_link = F.col("n_shared") * share.denominator >= union * share.numerator
-    by_id = F.struct(F.col("doc.id").isNull().alias("has_no_id"), "doc")
-    twins = stage(
-        profiles.where(F.col("digest").isNotNull())
-        .groupBy("digest")
-        .agg(
-            F.min("node").alias("node"),
-            F.count("*").alias("n_copies"),
-            F.greatest(F.count_if(twins_link) - 1, F.lit(0)).alias("n_inner_links"),
-            F.min(by_id).alias("first"),
-        )
-    )
+    twins = stage(_twins(profiles, share))
     points = profiles.join(twins.select("node", "n_copies").hint("shuffle_hash"), "node")
-    findings = stage(_search(_cells(points), share, groups))
-    roots = connected_components(findings.select("node", "reaches"))
+    findings, roots = _connect(points, share, groups, count_links)
     outer_links = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = stage(
         twins.hint("merge")
@@ -214,7 +267,7 @@ def jaccard_join(
     null. Other columns are ignored, and an empty table gives no rows.
     """
     component = F.coalesce("leader.id", "doc.id").alias("component_id")
-    rows = _join(docs, threshold, width, groups)
+    rows = _join(docs, threshold, width, groups, count_links=True)
     return rows.select(F.col("doc.id").alias("doc_id"), "n_shingles", component, "n_links")
 
 
@@ -225,7 +278,7 @@ def drop_near_duplicates(
 
     Rows that tie on the id are decided by their content, so that exactly one of them stays.
     """
-    linked = _join(docs, threshold, width, groups).where(F.col("n_links") > 0)
+    linked = _join(docs, threshold, width, groups, count_links=False).dropna(subset="leader")
     verdicts = linked.select("doc", (F.col("doc") == F.col("leader")).alias("leads")).distinct()
     others = F.struct(*(quoted(name) for name in docs.columns if name.lower() != "text"))
     among_repeats = F.row_number().over(Window.partitionBy(identity()).orderBy(F.to_json(others)))

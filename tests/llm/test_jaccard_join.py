@@ -59,6 +59,21 @@ def test_a_group_cut_into_tiles_loses_and_repeats_no_link(spark, as_if_large, mo
     assert tuples(found) == brute_force(rows, Fraction(3, 5), width=2)
 
 
+def test_points_that_the_first_tile_leaves_out_still_find_their_groups(spark, monkeypatch):
+    monkeypatch.setattr(module, "TILE_POINTS", 6)
+    rows = [
+        (
+            seed,
+            edited(edited(prose(0, 80), seed % 40, seed % 8), 100 + seed, 2),
+        ) for seed in range(120)
+    ]
+    leaders = {component for _, _, component, _ in brute_force(rows, width=2)}
+    assert 3 < len(leaders) < 30
+    assert tuples(
+        drop_near_duplicates(documents(spark, rows), width=2), "doc_id"
+    ) == Counter(zip(leaders))
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     docs = with_clashing_columns(documents(spark, ODD_DOCUMENTS))
     kept = drop_near_duplicates(docs)
