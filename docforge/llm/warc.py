@@ -21,7 +21,7 @@ from docforge.llm import warc_format
 from docforge.llm.corpus import bounded_sample
 from docforge.operators.joins import salted_join
 from docforge.sources.schemas import LONG, TEXT, columns
-from docforge.storage import child, resolve
+from docforge.storage import resolve
 
 SUFFIX = ".warc.zst"
 RECORDS = columns(
@@ -84,15 +84,14 @@ def _portions(items: Iterable, size_of, portion_bytes: int) -> Iterator[list]:
 
 
 def _name_archives(spark: SparkSession, folder: str) -> None:
-    """Give the files just written their proper suffix. A task without records writes no archive."""
-    file_system, pattern = resolve(spark, child(folder, "part-*.txt"))
-    for status in file_system.globStatus(pattern):
-        if not status.getLen():
-            file_system.delete(status.getPath(), False)
-            continue
-        _, proper = resolve(spark, status.getPath().toString().removesuffix(".txt") + SUFFIX)
-        if not file_system.rename(status.getPath(), proper):
-            raise OSError(f"Could not name the archive {proper.toString()}")
+    """Give the files just written their proper suffix, but for one that a task may leave empty."""
+    file_system, hadoop_folder = resolve(spark, folder)
+    for status in file_system.listStatus(hadoop_folder):
+        written = status.getPath().toString()
+        if written.endswith(".txt") and status.getLen():
+            _, proper = resolve(spark, written.removesuffix(".txt") + SUFFIX)
+            if not file_system.rename(status.getPath(), proper):
+                raise OSError(f"Could not give {written} the suffix {SUFFIX}")
 
 
 def write_archives(

@@ -64,7 +64,7 @@ def test_archives_embed_a_dictionary_and_each_record_can_be_read_alone(spark, ou
 
 def test_an_empty_table_gives_no_archives_and_an_existing_folder_is_left_alone(spark, output):
     write_archives(table_of(spark, [], PAGES), output)
-    assert read_archives(spark, output).isEmpty() and not list(Path(output).glob("part-*"))
+    assert read_archives(spark, output).isEmpty() and not list(Path(output).glob("*.zst"))
     with pytest.raises(Exception, match="already exists"):
         write_archives(table_of(spark, [page(1)], PAGES), output)
 
