@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docforge.llm import decontamination, jaccard_join, jobs, line_dedup, packing
+from docforge.llm.corpus import unused_name
 from docforge.llm.tokens import Tokenizer
 from docforge.storage import stage
 
@@ -28,12 +29,12 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     `n_chars` follows the new text. Rows from which nothing is cut stay as they are, also null and
     empty texts, and repeated rows are cut alike.
     """
-    cut = line_dedup.delete_repeated_runs(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    is_whole = F.size("removed_lines") == 0
-    shorter = F.col("row").withField("text", F.col("text"))
-    shorter = shorter.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    removed = unused_name(docs, "removed")
+    is_whole = F.size(removed) == 0
+    cut = line_dedup.delete_repeated_runs(docs, name=removed)
+    n_chars = F.when(is_whole, F.col("n_chars")).otherwise(F.length("text"))
     kept = cut.where(is_whole | F.col("text").rlike(r"\S"))
-    return kept.select(F.inline(F.array(F.when(is_whole, F.col("row")).otherwise(shorter))))
+    return kept.withColumn("n_chars", n_chars).drop(removed)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

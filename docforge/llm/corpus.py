@@ -25,9 +25,9 @@ def identity() -> Column:
 IDENTITY_TYPE = "struct<id: bigint, text_hash: bigint>"
 
 
-def unused_name(rows: DataFrame) -> str:
+def unused_name(rows: DataFrame, purpose: str = "work") -> str:
     """A name for a working column that none of the caller's columns has."""
-    return "_" * (1 + max(map(len, rows.columns)))
+    return "_" * max(map(len, rows.columns)) + purpose
 
 
 def with_fields(rows: DataFrame, value: Column, unpack: Unpack) -> DataFrame:

@@ -134,19 +134,21 @@ def _lines_of_later_runs(runs: DataFrame) -> DataFrame:
     return later.groupBy("doc").agg(F.sort_array(removed).cast("array<int>").alias("removed"))
 
 
-def _without_lines(facts: Column) -> dict[str, Column]:
+def _without_lines(facts: Column, name: str) -> dict[str, Column]:
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), facts["removed"])
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
     return {
         "text": F.when(facts.isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), rest)),
-        "removed_lines": F.coalesce(facts["removed"], F.array()),
+        name: F.coalesce(facts["removed"], F.array()),
     }
 
 
-def delete_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
-    """Cut repeats out of each `text`, and add the numbers, from 0, of its `removed_lines`.
+def delete_repeated_runs(
+    docs: DataFrame, min_lines: int = 3, min_words: int = 50, name: str = "removed_lines"
+) -> DataFrame:
+    """Cut repeats out of each `text`, and add as `name` the numbers, from 0, of the lines cut.
 
     A line goes if it is part of a run of at least `min_lines` lines or `min_words` words that also
     starts earlier: in a document with a smaller id, or further up in the same one. So the first
@@ -163,4 +165,4 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
     windows = _Windows(min_lines, min_words)
     lines = stage(_winnowed(docs, windows))
     runs = stage(_extended(lines, _matched_places(lines), windows))
-    return attach(docs, _lines_of_later_runs(runs), _without_lines)
+    return attach(docs, _lines_of_later_runs(runs), lambda facts: _without_lines(facts, name))
