@@ -128,17 +128,15 @@ def wave_starts(requests: DataFrame, wave_size: int) -> list[int]:
     return sorted({row.batch_id for row in starts.collect()})
 
 
-def _stage_waves(requests: DataFrame, endpoint: Endpoint) -> tuple[DataFrame, int]:
-    """Store the requests once, in a folder per `wave` and sender. Also returns how many waves."""
-    n_senders = endpoint.n_senders(requests.sparkSession)
-    starts = wave_starts(requests, n_senders * REQUESTS_PER_SENDER)
-    places = {
-        "wave": count_up_to("batch_id", starts),
-        "sender": F.pmod(F.xxhash64("index_name", "batch_id"), F.lit(n_senders)),
-    }
-    identity = F.xxhash64(F.lit(endpoint.bulk_url), "request").alias("request_hash")
-    placed = requests.select(*REQUEST_COLUMNS, identity).withColumns(places)
-    return stage(placed.repartition(*places), list(places), LARGE_ROWS), len(starts) + 1
+def _in_waves(rows: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """Add the `wave` of requests, or of their documents, and gather each sender's `share` of it."""
+    n_senders = endpoint.n_senders(rows.sparkSession)
+    batches = rows.select("index_name", "batch_id").distinct()
+    starts = wave_starts(batches, n_senders * REQUESTS_PER_SENDER)
+    turn = F.pmod("batch_id", F.lit(n_senders)) + F.pmod(F.hash("index_name"), F.lit(n_senders))
+    share = (F.col("wave") * n_senders + turn % n_senders).cast("int")
+    placed = rows.withColumn("wave", count_up_to("batch_id", starts)).withColumn("share", share)
+    return placed.repartitionById((len(starts) + 1) * n_senders, "share")
 
 
 def _unaccepted_waves(staged: DataFrame, log: DataFrame) -> Iterator[DataFrame]:
@@ -160,9 +158,12 @@ def send_bulk(
     about `REQUESTS_PER_SENDER` for each sender, in the order of their batch ids. Each wave's
     responses are committed before the next begins, and none begins after one that stops the export.
     """
-    spark = requests.sparkSession
-    staged, n_waves = _stage_waves(requests, endpoint)
-    waves = (staged.where(F.col("wave") == number) for number in range(n_waves))
+    spark, stored = requests.sparkSession, Observation()
+    placed = requests if "share" in requests.columns else _in_waves(requests, endpoint)
+    identity = F.xxhash64(F.lit(endpoint.bulk_url), "request").alias("request_hash")
+    keyed = placed.select(*REQUEST_COLUMNS, identity, "wave")
+    staged = stage(keyed.observe(stored, F.max("wave").alias("last")), ["wave"], LARGE_ROWS)
+    waves = (staged.where(F.col("wave") == wave) for wave in range((stored.get["last"] or 0) + 1))
     run, next_id = 1, first_response_id
     if exists(spark, log_path):
         earlier = read_log(spark, log_path)
@@ -223,8 +224,11 @@ def export_documents(
     exports to one index.
     """
     first_id = docs.agg(F.min("id")).first()[0] or 0
-    requests = batching.request_batches(docs, index, batch_size, id_col, first_id)
-    addressed = requests.withColumns(
+    batched = batching.assign_batches(docs, batch_size, first_id=first_id).dropna(subset="jsn")
+    addressed = batched.withColumns(
         {"index_name": F.lit(index), "batch_id": F.col("batch_id") + number_from}
     )
-    return deliver(addressed, endpoint, output, number_from)
+    # Documents that lie by share lie by batch too, so this is the only time that they are shuffled.
+    framed = batching.frame_actions(_in_waves(addressed, endpoint), "jsn", index, id_col)
+    requests = batching.pack_requests(framed, ["share", "wave", "index_name", "batch_id"], id_col)
+    return deliver(requests, endpoint, output, number_from)

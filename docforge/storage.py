@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Write options for tables whose rows hold whole requests or replies. Spark reads thousands of
 # rows at a time, but never across row groups, so small groups keep that within memory.
-LARGE_ROWS = {"parquet.block.size": str(8 * 2**20), "parquet.page.size.row.check.min": "1"}
+LARGE_ROWS = {
+    "parquet.block.size": str(8 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+}
 
 _short_lived: ContextVar[list | None] = ContextVar("short_lived", default=None)
 

@@ -121,6 +121,11 @@ def test_the_report_of_a_rerun_does_not_pack_the_requests_again(index, export):
     assert "collect_list" not in physical_plan(request_report(export(index.endpoint())))
 
 
+def test_documents_are_shuffled_once_on_their_way_out(index, export, monkeypatch):
+    monkeypatch.setattr(bulk, "deliver", lambda requests, *_: physical_plan(requests))
+    assert export(index.endpoint()).count("Exchange") == 1
+
+
 def test_waves_are_cut_by_count_however_sparse_the_ids(spark):
     ids = spark.range(100_000).union(spark.range(10**15, 10**15 + 1)).toDF("batch_id")
     assert bulk.wave_starts(ids, 25_000) == [25_000, 50_000, 75_000, 10**15]
