@@ -148,7 +148,10 @@ def tag_scalars(valid_json: ColumnOrName) -> Column:
     """
     tagged = F.regexp_replace(valid_json, f'"({_IN_STRING}")', f'"{TAG}$1')
     up_to_fraction = rf'\G((?:{_STRING}|[^"\d-]++|-?\d++(?![.eE]))*+)({_NUMBER})'
-    return F.regexp_replace(tagged, up_to_fraction, '$1"#$2"')
+    exact = F.regexp_replace(tagged, up_to_fraction, '$1"#$2"')
+    # Most texts have no fraction, and looking is faster than replacing.
+    may_have_fraction = as_column(valid_json).rlike(r"[.eE](?<=\d.)[-+]?\d++\s*+(?:[,\]}]|\z)")
+    return F.when(may_have_fraction, exact).otherwise(tagged)
 
 
 def tagged_string(value: Column) -> Column:

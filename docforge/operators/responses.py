@@ -110,13 +110,15 @@ def count_item_elements(responses: DataFrame) -> DataFrame:
     return responses.withColumn("n_elements", F.when(is_answered, F.array_size(_item_elements())))
 
 
-def _items(responses: DataFrame, is_wanted: Column) -> DataFrame:
+def _items(responses: DataFrame, is_wanted: Column, is_of_interest: Column) -> DataFrame:
     # As filters, the checks would be pushed into the scan, ahead of any spreading, and be repeated.
     listed = F.when(is_wanted, _item_elements())
     answered = responses.where(F.col("status") == bulk.OK)
     elements = answered.select("*", F.posexplode(listed).alias("pos", "item")).drop("content")
     member = only_member(F.col("item"), "_id", "status", "error")
-    keyed = elements.select("*", F.inline(F.array(member)).alias("action", "result"))
+    keyed = elements.where(is_of_interest).select(
+        "*", F.inline(F.array(member)).alias("action", "result")
+    )
     error = F.col("result.error")
     explained = keyed.withColumn("cause", tagged_fields(error, type="string", reason="string"))
     items = explained.withColumns(
@@ -139,15 +141,16 @@ def response_items(responses: DataFrame) -> DataFrame:
     status. Rows gain `pos`, `action`, `doc_id`, `item_status`, `error_type` and `error_reason`,
     and the whole `item` and `error` as JSON text.
     """
-    return _items(responses, F.lit(True))
+    return _items(responses, F.lit(True), F.lit(True))
 
 
 def failed_items(responses: DataFrame, actions: Sequence[str] | None = None) -> DataFrame:
     """The items that were not newly created, of any action or only of those in `actions`.
 
-    Only responses that report errors are unnested.
+    Only responses that report errors are unnested, and plain successes in them are not parsed.
     """
-    items = _items(responses, bulk.reports_item_errors("content"))
+    may_have_failed = F.col("item").rlike(rf'status"(?!:{bulk.CREATED}[,}}])|\\u')
+    items = _items(responses, bulk.reports_item_errors("content"), may_have_failed)
     failed = items.where(F.col("item_status") != bulk.CREATED)
     return failed if actions is None else failed.where(F.col("action").isin(*actions))
 

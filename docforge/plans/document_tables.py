@@ -77,7 +77,12 @@ def parent_documents(spark: SparkSession, location: str, output: str | None = No
 def tweet_documents(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Store one nested document per tweet, numbered from 1, without storing its parts."""
     sources = load_sources(spark, location)
-    documents = model.tweet_documents(sources, labels=model.tweet_sequence(sources.tweets))
+    parts, sequence = concurrently(
+        spark, partial(model.DocumentParts.of, sources), partial(
+            model.tweet_sequence, sources.tweets
+        )
+    )
+    documents = model.assemble(sources.tweets, parts, labels=sequence)
     return _store(documents.drop("has_parent"), output, TWEETS_TABLE)
 
 

@@ -84,13 +84,15 @@ def _array_documents(nested: DataFrame, array: str, length: str) -> DataFrame:
 
 def mentions_by_tweet(tweet_mentions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per tweet, the JSON array of mentioned accounts. Equal profiles count once."""
-    nested = nesting.nest_objects(mentioned_accounts(tweet_mentions, accounts), "tweet_id", "doc")
+    mentioned = mentioned_accounts(spread(tweet_mentions, "tweet_id"), accounts)
+    nested = nesting.nest_objects(mentioned, "tweet_id", "doc")
     return _array_documents(nested, "doc", "n_mentions")
 
 
 def hashtags_by_tweet(tweet_hashtags: DataFrame, hashtags: DataFrame) -> DataFrame:
     """Per tweet, the JSON array of its distinct hashtag values, which are not cleaned."""
-    nested = nesting.nest_values(linked_hashtags(tweet_hashtags, hashtags), "tweet_id", "value")
+    linked = linked_hashtags(spread(tweet_hashtags, "tweet_id"), hashtags)
+    nested = nesting.nest_values(linked, "tweet_id", "value")
     return _array_documents(nested, "value", "n_hashtags")
 
 
