@@ -126,13 +126,27 @@ def _search(cells: DataFrame, threshold: Fraction, groups: int) -> DataFrame:
     return together.mapInArrow(search, "node bigint, reaches bigint, n_links bigint")
 
 
-def _seats(points: DataFrame) -> DataFrame:
-    """One row per point and block: `node`, `n_shared`, `hub` and the point's `earlier_hubs`."""
-    postings = points.select(
-        "node", "n_shared", "n_leading", F.posexplode("prefix").alias("place", "shingle")
+def _postings(points: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each point's rarest shingles, once for every band of sizes that a smaller partner may be in.
+
+    So a long document does not meet all the short ones that it quotes. A pair is sure to meet
+    where the posting of its smaller point `leads`.
+    """
+    size = F.col("n_shingles")
+    least_size = F.greatest(F.floor(size * float(threshold)), F.lit(1))
+    least_band, own_band = F.floor(F.log2(least_size)), F.floor(F.log2(size))
+    leads = (F.col("place") < F.col("n_leading")) & (F.col("band") == own_band)
+    return (
+        points.withColumn("band", F.explode(F.sequence(least_band, own_band)))
+        .select("*", F.posexplode("prefix").alias("place", "hash"))
+        .select(
+            "node", "n_shared", F.xxhash64("hash", "band").alias("shingle"), leads.alias("leads")
+        )
     )
-    leads = (F.col("place") < F.col("n_leading")).alias("leads")
-    postings = stage(postings.select("node", "n_shared", "shingle", leads))
+
+
+def _seats(postings: DataFrame) -> DataFrame:
+    """One row per point and block: `node`, `n_shared`, `hub` and the point's `earlier_hubs`."""
     can_link = (F.count("*") > 1) & F.bool_or("leads")
     hubs = postings.groupBy("shingle").agg(F.when(can_link, F.min("node")).alias("hub")).dropna()
     return (
@@ -202,7 +216,8 @@ def _connect(
     def search(seats: DataFrame, n_open: Column) -> DataFrame:
         return stage(_search(_cells(points, seats, n_open), threshold, groups))
 
-    seats = stage(_tiled(stage(_seats(points))))
+    postings = stage(_postings(points, threshold))
+    seats = stage(_tiled(stage(_seats(postings))))
     findings = search(seats, F.col("n_tiles") if count_links else F.lit(1))
     roots = connected_components(findings.select("node", "reaches"))
     crowded = seats.where(F.col("n_tiles") > 1)
