@@ -4,6 +4,7 @@ import base64
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -13,31 +14,57 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from docforge.functions.columns import ColumnOrName
-from docforge.llm.shingles import slices, text_bytes
+from docforge.llm.shingles import Ragged, slices, text_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A stretch of more characters than this without a word break is encoded in pieces of this length,
+# since the pattern's engine would run out of stack on it.
+LONGEST_WORD = 100_000
+
 _SLICE_BYTES = 16 * 2**20
 
 
-def _count_tokens(texts: pa.Array, encoding: tiktoken.Encoding) -> np.ndarray:
-    """Count exactly, but encode each distinct word of the texts only once.
+def _words(texts: pa.Array) -> tuple[np.ndarray, Ragged]:
+    """The distinct words of some texts, and each text as a row of their numbers.
 
-    The pattern always splits before a space that has a visible ASCII character on either side.
+    Words begin at a space that has a visible ASCII character on either side. The pattern always
+    splits there, so each distinct word needs to be encoded only once.
     """
     data, offsets = text_bytes(texts)
     is_visible = data - ord("!") <= ord("~") - ord("!")
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-2] = (data[1:-1] == ord(" ")) & (is_visible[:-2] | is_visible[2:])
+    is_cut[offsets - 1] = False
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    words = words.dictionary_encode()
-    sizes = [len(encoding.encode_ordinary(word)) for word in words.dictionary.to_numpy(False)]
-    counts = np.array(sizes, np.int64)[words.indices.to_numpy()]
-    return np.diff(np.cumulative_sum(counts, include_initial=True)[np.searchsorted(cuts, offsets)])
+    coded = words.dictionary_encode()
+    numbers = Ragged(coded.indices.to_numpy(), np.searchsorted(cuts, offsets))
+    return coded.dictionary.to_numpy(zero_copy_only=False), numbers
+
+
+def _encode_word(word: str, encoding: tiktoken.Encoding) -> list[int]:
+    if len(word) <= LONGEST_WORD:
+        return encoding.encode_ordinary(word)
+    pieces = (word[start : start + LONGEST_WORD] for start in range(0, len(word), LONGEST_WORD))
+    return list(chain.from_iterable(map(encoding.encode_ordinary, pieces)))
+
+
+def _count_tokens(texts: pa.Array, encoding: tiktoken.Encoding) -> np.ndarray:
+    words, numbers = _words(texts)
+    sizes = np.array([len(_encode_word(word, encoding)) for word in words], np.int64)
+    return np.diff(np.cumulative_sum(sizes[numbers.values], include_initial=True)[numbers.offsets])
+
+
+def _encode_texts(texts: pa.Array, encoding: tiktoken.Encoding) -> Iterator[np.ndarray]:
+    words, numbers = _words(texts)
+    encoded = [_encode_word(word, encoding) for word in words]
+    sizes = np.fromiter(map(len, encoded), np.int64)
+    ids = Ragged.of(np.fromiter(chain.from_iterable(encoded), np.int32), sizes)
+    return (ids.take(numbers.row(row)).values for row in range(len(texts)))
 
 
 @dataclass(frozen=True)
@@ -67,7 +94,7 @@ class Tokenizer:
         )
 
     def count(self, text: ColumnOrName) -> Column:
-        """The length of `encode`, found several times faster."""
+        """The length of `encode`, without building its result."""
 
         @F.arrow_udf("bigint")
         def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -83,9 +110,10 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encode_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encode, end = self.encoding().encode_ordinary, self.end_of_text
+            encoding, end = self.encoding(), np.int32(self.end_of_text)
             for texts in batches:
-                ids = [np.array([*encode(text.as_py() or ""), end], np.int32) for text in texts]
+                parts = (_encode_texts(part, encoding) for part in slices(texts, _SLICE_BYTES))
+                ids = [np.append(own, end) for own in chain.from_iterable(parts)]
                 yield pa.array(ids, pa.list_(pa.int32()))
 
         return encode_tokens(text)

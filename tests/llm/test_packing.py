@@ -55,6 +55,13 @@ def test_counting_by_words_equals_encoding_whole_texts(spark, tokenizer):
     ]
 
 
+def test_endless_words_and_blanks_lose_no_character(spark, tokenizer):
+    texts = ["a " + "ab" * 600_000, "\n" * 1_100_000 + "a"]
+    encoded = evaluate(spark, tokenizer.encode, texts)
+    assert [tokenizer.encoding().decode(ids[:-1]) for ids in encoded] == texts
+    assert evaluate(spark, tokenizer.count, texts) == list(map(len, encoded))
+
+
 def test_batches_are_full_within_budget_and_numbered_without_gaps(plan):
     rows = plan.collect()
     boundaries = optimal_boundaries(Counter(row.n_tokens for row in rows), LIMITS["n_buckets"])
