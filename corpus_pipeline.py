@@ -1,7 +1,11 @@
 """From raw documents to training batches: filter, deduplicate, decontaminate and pack.
 
 Each stage takes a session, the documents that the stage before it kept, and the location of the
-other tables. All but the last return the columns of `documents`.
+other tables. All but the last return the columns they were given: those of `documents`, and any
+others, whatever their names.
+
+Every stage takes texts of any length whole, accepts nulls in any column and repeated ids, and gives
+no rows for an empty table. Each says what it does with empty texts and repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +20,8 @@ from docforge.storage import stage
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier learned from the trusted `labels` rejects.
 
-    Null and wordless texts go. Each row is judged by its whole text alone, whatever its id and
-    other columns. If no trusted document is among them, all that have words stay.
+    Null and wordless texts go. Each row is judged by its text alone, so repeated rows fare alike.
+    If no trusted document is among them, all that have words stay.
     """
     model = jobs.fit_on_labels(docs, jobs.read_corpus_table(spark, sf_dir, "labels"))
     return docs.where(model.score("text") >= jobs.QUALITY_THRESHOLD)
@@ -46,13 +50,19 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of `benchmark`. Null and empty texts hold none."""
+    """Drop the documents that contain an item of `benchmark`.
+
+    Null and empty texts hold none, and repeated rows fare alike.
+    """
     benchmark = jobs.read_corpus_table(spark, sf_dir, "benchmark")
     return decontamination.drop_contaminated(docs, benchmark)
 
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Assign every token of every row to a batch; a null or empty text is one end-of-text token."""
+    """Assign every token of every row, repeated or not, to a batch.
+
+    A null or empty text is one end-of-text token.
+    """
     return packing.plan_batches(docs, Tokenizer.load())
 
 
