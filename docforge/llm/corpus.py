@@ -12,17 +12,15 @@ from pyspark.sql import functions as F
 
 from docforge.functions.sampling import is_drawn
 
+IDENTITY_TYPE = "struct<id: bigint, text_hash: bigint>"
 # Turns the struct of what is known about a row into the columns to add to it.
 Unpack = Callable[[Column], Mapping[str, Column]]
 
 
 def identity() -> Column:
     """`doc`, a narrow stand-in for a document. It is never null, and sorts by id, null first."""
-    fields = F.col("doc_id").cast("bigint").alias("id"), F.xxhash64("text").alias("text_hash")
-    return F.struct(*fields).alias("doc")
-
-
-IDENTITY_TYPE = "struct<id: bigint, text_hash: bigint>"
+    # With the very type that it has when stored, joins on it need no cast and keep their layout.
+    return F.struct("doc_id", F.xxhash64("text")).cast(IDENTITY_TYPE).alias("doc")
 
 
 def unused_name(rows: DataFrame, purpose: str = "work") -> str:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from docforge.functions.columns import or_zero, quoted
 from docforge.llm.components import connected_components
-from docforge.llm.corpus import attach, identity, unused_name
+from docforge.llm.corpus import identity, unused_name
 from docforge.llm.count_tree import CountTree, Pairs, count_vectors
 from docforge.llm.shingle_profiles import shingle_profiles
 from docforge.llm.shingles import Ragged, exact_share
@@ -294,12 +294,11 @@ def drop_near_duplicates(
     Rows that tie on the id are decided by their content, so that exactly one of them stays.
     """
     linked = _join(docs, threshold, width, groups, count_links=False).dropna(subset="leader")
-    verdicts = linked.select("doc", (F.col("doc") == F.col("leader")).alias("leads")).distinct()
+    doc, leads = unused_name(docs, "doc"), unused_name(docs, "leads")
+    verdicts = linked.select("doc", F.col("doc") == F.col("leader")).toDF(doc, leads).distinct()
+    # The join and the window name the same column, so the texts are shuffled once for both.
+    judged = docs.withColumn(doc, identity()).join(verdicts.hint("shuffle_hash"), doc, "left")
     others = F.struct(*(quoted(name) for name in docs.columns if name.lower() != "text"))
-    among_repeats = F.row_number().over(Window.partitionBy(identity()).orderBy(F.to_json(others)))
-    name = unused_name(docs)
-
-    def stays(verdict: Column) -> dict[str, Column]:
-        return {name: verdict.isNull() | (verdict["leads"] & (among_repeats == 1))}
-
-    return attach(docs, verdicts, stays).where(F.col(name)).drop(name)
+    is_first = F.row_number().over(Window.partitionBy(doc).orderBy(F.to_json(others))) == 1
+    stays = F.isnull(leads) | (F.col(leads) & is_first)
+    return judged.withColumn(leads, stays).where(F.col(leads)).drop(doc, leads)

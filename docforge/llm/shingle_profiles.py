@@ -95,7 +95,7 @@ def _profile(chunk: pa.Table, answers: pa.Table, width: int, threshold: Fraction
             prefixes[row] = shared.row(row)[rarest].view(np.int64)
     return pa.table(
         {
-            "doc": chunk["doc"].cast(pa.struct({"id": pa.int64(), "text_hash": pa.int64()})),
+            "doc": chunk["doc"],
             "node": (chunk["chunk"].to_numpy() << 32) + np.arange(len(chunk)),
             "n_shingles": sets.sizes,
             "n_shared": shared.sizes,
