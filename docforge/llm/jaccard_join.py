@@ -139,9 +139,8 @@ def _postings(points: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         points.withColumn("band", F.explode(F.sequence(least_band, own_band)))
         .select("*", F.posexplode("prefix").alias("place", "hash"))
-        .select(
-            "node", "n_shared", F.xxhash64("hash", "band").alias("shingle"), leads.alias("leads")
-        )
+        .withColumns({"shingle": F.xxhash64("hash", "band"), "leads": leads})
+        .select("node", "n_shared", "shingle", "leads")
     )
 
 
@@ -268,13 +267,18 @@ def _join(
 
 
 def jaccard_join(
-    docs: DataFrame, threshold: float = 0.75, width: int = 5, groups: int = 64
+    docs: DataFrame,
+    threshold: float = 0.75,
+    width: int = 5,
+    groups: int = 64,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `n_shingles`, `component_id` and `n_links`.
 
     Two rows link if the Jaccard similarity of their sets of `width`-word shingles is at least
     `threshold`. `component_id` is the least id reachable by links, the row's own included.
-    `groups` is the number of coordinates of the count vectors, and affects only speed.
+    `groups` is the number of coordinates of the count vectors, and affects only speed. Without
+    `count_links` there is no `n_links`, which spares most work on huge groups of near copies.
 
     A text of fewer words is one shingle. A null or wordless text has none and links with nothing.
     Texts of any length are taken whole. Repeated rows link with each other, but sharing an id does
@@ -282,8 +286,9 @@ def jaccard_join(
     null. Other columns are ignored, and an empty table gives no rows.
     """
     component = F.coalesce("leader.id", "doc.id").alias("component_id")
-    rows = _join(docs, threshold, width, groups, count_links=True)
-    return rows.select(F.col("doc.id").alias("doc_id"), "n_shingles", component, "n_links")
+    rows = _join(docs, threshold, width, groups, count_links)
+    result = rows.select(F.col("doc.id").alias("doc_id"), "n_shingles", component, "n_links")
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(

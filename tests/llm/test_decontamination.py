@@ -39,9 +39,8 @@ def test_planted_items_and_odd_rows_match_brute_force(spark, block_bytes):
         for n_words in (0, 50, 700, 9000)
         for n_edits in (0, 1, 3)
     ]
-    docs, items = with_clashing_columns(
-        documents(spark, ODD_DOCUMENTS + planted)
-    ), BENCHMARK + ODD_ITEMS
+    docs = with_clashing_columns(documents(spark, ODD_DOCUMENTS + planted))
+    items = BENCHMARK + ODD_ITEMS
     rows = find_benchmark_items(
         docs, table_of(spark, items, ITEMS), block_bytes=block_bytes
     ).collect()

@@ -61,9 +61,7 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
 
     texts = ["\n".join(paragraphs) for paragraphs in ("hgfedcba", "abcdef", "ab", "xyz", "")]
     assert evaluate(spark, to_first, texts) == pytest.approx([1, 0.75, 0.25, 0, 0], abs=0.15)
-    assert evaluate(
-        spark, lambda text: likeness(fingerprint(text), fingerprint(text)), [None]
-    ) == [1]
+    assert evaluate(spark, lambda nothing: likeness(nothing, nothing), [None], "binary") == [1]
 
 
 def test_totals_equal_the_fingerprint_of_all_texts_together(spark):

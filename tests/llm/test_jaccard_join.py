@@ -61,17 +61,12 @@ def test_a_group_cut_into_tiles_loses_and_repeats_no_link(spark, as_if_large, mo
 
 def test_points_that_the_first_tile_leaves_out_still_find_their_groups(spark, monkeypatch):
     monkeypatch.setattr(module, "TILE_POINTS", 6)
-    rows = [
-        (
-            seed,
-            edited(edited(prose(0, 80), seed % 40, seed % 8), 100 + seed, 2),
-        ) for seed in range(120)
-    ]
-    leaders = {component for _, _, component, _ in brute_force(rows, width=2)}
-    assert 3 < len(leaders) < 30
-    assert tuples(
-        drop_near_duplicates(documents(spark, rows), width=2), "doc_id"
-    ) == Counter(zip(leaders))
+    variants = [edited(prose(0, 80), seed, seed % 8) for seed in range(40)]
+    rows = [(seed, edited(text, 100 + seed, 2)) for seed, text in enumerate(variants * 3)]
+    components = {doc_id: component for doc_id, _, component, _ in brute_force(rows, width=2)}
+    assert 3 < len(set(components.values())) < 30
+    found = jaccard_join(documents(spark, rows), width=2, count_links=False)
+    assert by_key(found, "doc_id", "component_id") == components
 
 
 def test_exactly_one_row_of_each_group_stays(spark):

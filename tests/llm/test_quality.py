@@ -83,6 +83,5 @@ def test_the_gradient_is_that_of_the_risk_or_undoes_its_negative_part(prior, is_
 
     weights = np.array([0.5, 1.0])
     slopes = [(objective(weights + step) - objective(weights)) / 1e-6 for step in np.eye(2) * 1e-6]
-    assert non_negative_risk_gradient(
-        trusted, unlabelled, prior, weights
-    ) == pytest.approx(slopes, abs=1e-4)
+    gradient = non_negative_risk_gradient(trusted, unlabelled, prior, weights)
+    assert gradient == pytest.approx(slopes, abs=1e-4)
