@@ -24,11 +24,12 @@ def _parsed_action(line: Column) -> Column:
     """The `action`, `index_name` and `doc_id` of an action line, and null for any other line."""
 
     def described(member: Column) -> Column:
-        index_name, doc_id = (tagged_string(member["value"][name]) for name in ("_index", "_id"))
-        fields = member["key"].alias("action"), index_name.alias(
-            "index_name"
-        ), doc_id.alias("doc_id")
-        return F.when(member["key"].isin(*ACTIONS) & index_name.isNotNull(), F.struct(*fields))
+        action = F.struct(
+            member["key"].alias("action"),
+            tagged_string(member["value"]["_index"]).alias("index_name"),
+            tagged_string(member["value"]["_id"]).alias("doc_id"),
+        )
+        return F.when(action["action"].isin(*ACTIONS) & action["index_name"].isNotNull(), action)
 
     parsed = let(only_member(tag_scalars(line), "_index", "_id"), described)
     return F.when(line.rlike(_MAY_BE_ACTION) & is_json_object(line), parsed)
@@ -94,9 +95,8 @@ def judge_lines(files: DataFrame) -> DataFrame:
         )
 
     split = _split(files).withColumn("documents", F.zip_with("lines", "parsed", is_document))
-    lines = split.select(
-        "file_id", F.inline(F.transform(F.array_append("lines", F.col("rest")), judged))
-    )
+    with_rest = F.array_append("lines", F.col("rest"))
+    lines = split.select("file_id", F.inline(F.transform(with_rest, judged)))
     has_problem = F.col("problem").isNotNull()
     own_rows = lines.where(has_problem | F.col("action").isNotNull())
     return own_rows.withColumn("line", F.when(has_problem, F.col("line")))
@@ -113,9 +113,8 @@ def surviving_documents(actions: DataFrame) -> DataFrame:
     document = F.to_json(F.struct("index_name", "doc_id")).alias("document")
     is_named, stores = F.col("doc_id").isNotNull(), action != "delete"
     history = actions.where(is_named).select(document, place, action)
-    resets = history.where(action != "create").groupBy("document").agg(
-        F.max("place").alias("reset")
-    )
+    last_reset = F.max("place").alias("reset")
+    resets = history.where(action != "create").groupBy("document").agg(last_reset)
     lasting = lookup(history.where(stores), resets, "document")
     lasting = lasting.where(~is_true(F.col("place") < F.col("reset")))
     winners = lasting.groupBy("document").agg(F.min("place").alias("place")).select("place.*")

@@ -52,7 +52,7 @@ def looks_small(rows: DataFrame) -> bool:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` truly is within `spark.sql.autoBroadcastJoinThreshold`.
 
-    Only what looks small is measured, so the check reads no more than that many bytes of files.
+    Only what looks small is measured, so the check never reads much.
     """
     return looks_small(rows) and measured_bytes(rows.coalesce(1)) <= _broadcast_limit(rows)
 

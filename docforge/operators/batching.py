@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from docforge.functions.bulk import action_line
 from docforge.functions.columns import or_zero
 from docforge.functions.text import byte_length, single_line
+from docforge.operators.balance import shuffled
 from docforge.operators.sequence import assign_sequence, id_gaps
 
 DEFAULT_BATCH_SIZE = 1000
@@ -206,6 +207,6 @@ def byte_limited_batches(
         _piece_starts(F.sort_array(F.collect_list(sized)), max_bytes).alias("starts")
     )
     piece = F.size(F.filter("starts", lambda start: start <= F.col("id"))) - 1
-    pieces = framed.join(cuts, "batch_id").withColumn("piece", piece)
+    pieces = shuffled(framed).join(cuts, "batch_id").withColumn("piece", piece)
     packed = pack_requests(pieces, ["batch_id", "piece"], id_col=id_col or "id")
     return packed.select(*packed.columns[:-1], byte_length("request").alias("n_bytes"), "request")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from docforge.functions import bulk
 from docforge.functions.columns import is_true, or_zero
 from docforge.operators import batching
-from docforge.operators.balance import spread
+from docforge.operators.balance import shuffled, spread
 from docforge.operators.delivery_history import batch_attempts, document_states
 from docforge.operators.joins import lookup
 from docforge.operators.responses import distinct_responses, response_items, response_outcomes
@@ -89,7 +89,7 @@ def retry_rejected_documents(
     """
     states = document_states(logged_items(spark, log_location or location, index))
     waiting = states.where(~F.col("stored") & bulk.is_transient("latest.item_status"))
-    docs = sendable_docs(spark, location).join(waiting, "doc_id")
+    docs = shuffled(sendable_docs(spark, location)).join(waiting, "doc_id")
     retries = docs.select("id", "jsn", "n_items", F.col("latest.item_status").alias("last_status"))
     batched = batching.assign_batches(assign_sequence(retries, ["id"]), batch_size, "seq", 1)
     framed = batching.frame_actions(batched, "jsn", index, "id")
@@ -113,7 +113,7 @@ def dead_letter_tweets(
     errors = refused.select(F.col("doc_id").alias("tweet_id"), "latest.*")
     errors = stage(errors.drop("received_at", "pos"))
     documents = documents_for(load_sources(spark, location), errors.select("tweet_id"))
-    letters = errors.join(documents, "tweet_id")
+    letters = shuffled(errors).join(documents, "tweet_id")
     return refresh_table(letters, child(output_folder(spark, output), "dead_letters"))
 
 
@@ -194,9 +194,8 @@ def delivery_progress(
     """
     rows = _source_rows(spark, location)
     stored = _stored_documents(spark, log_location or location)
-    matched = _with_source(stored, tweet_indexes, docs_indexes).join(
-        rows, ["source", "doc_id"], "left"
-    )
+    stored = _with_source(stored, tweet_indexes, docs_indexes)
+    matched = stored.join(shuffled(rows), ["source", "doc_id"], "left")
     own_day = F.regexp_extract("index_name", rf"{_DAY_SUFFIX}\z", 1)
     is_expected = (own_day == F.col("day")) | ((own_day == "") & F.col("day").isNotNull())
     windows = (
@@ -237,7 +236,8 @@ def orphaned_documents(
     stored = stage(_with_source(stored, tweet_indexes, docs_indexes))
     unjudged = stored.where(F.col("source").isNull()).groupBy("index_name").count()
     refresh_table(unjudged, child(output, "unjudged_indexes"))
-    orphans = stored.dropna().join(_source_rows(spark, location), ["source", "doc_id"], "left_anti")
+    rows = shuffled(_source_rows(spark, location).drop("day"))
+    orphans = stored.dropna().join(rows, ["source", "doc_id"], "left_anti")
     numbered = assign_group_sequence(stage(orphans), "index_name", ["doc_id"], "id")
     batched = batching.assign_batches(numbered, batch_size, first_id=1)
     framed = batched.withColumn("framed", bulk.action_line(F.col("index_name"), "doc_id", "delete"))

@@ -17,7 +17,7 @@ from docforge.functions.geometry import wkt_to_geojson
 from docforge.functions.json_text import json_object, json_string, json_time, to_sparse_json
 from docforge.functions.text import clean_text
 from docforge.operators import nesting, shaping
-from docforge.operators.balance import size_checked, spread
+from docforge.operators.balance import shuffled, size_checked, spread
 from docforge.operators.joins import keep_matching, lookup_for_wide_rows, within_range
 from docforge.operators.sequence import assign_sequence
 from docforge.session import concurrently
@@ -243,7 +243,7 @@ def narrow_sources(sources: TweetSources, chosen: DataFrame) -> TweetSources:
     `chosen` has the `id` and `parent_id` of those tweets. They are marked in `is_chosen`.
     """
     # Staging the ids tells Spark their size. If they are few, the tweets need not be shuffled.
-    tweets = stage(sources.tweets.join(stage(_with_parents(chosen)), "id"))
+    tweets = stage(shuffled(sources.tweets).join(size_checked(stage(_with_parents(chosen))), "id"))
     return replace(
         sources,
         tweets=tweets,

@@ -122,9 +122,8 @@ def wave_starts(requests: DataFrame, wave_size: int) -> list[int]:
     batch_ids = requests.select("batch_id")
     if batch_ids.count() <= wave_size:
         return []
-    starts = assign_sequence(batch_ids, ["batch_id"]).where(
-        f"seq > 1 AND (seq - 1) % {wave_size} = 0"
-    )
+    numbered = assign_sequence(batch_ids, ["batch_id"])
+    starts = numbered.where(f"seq > 1 AND (seq - 1) % {wave_size} = 0")
     return sorted({row.batch_id for row in starts.collect()})
 
 
@@ -133,8 +132,8 @@ def _in_waves(rows: DataFrame, endpoint: Endpoint) -> DataFrame:
     n_senders = endpoint.n_senders(rows.sparkSession)
     batches = rows.select("index_name", "batch_id").distinct()
     starts = wave_starts(batches, n_senders * REQUESTS_PER_SENDER)
-    turn = F.pmod("batch_id", F.lit(n_senders)) + F.pmod(F.hash("index_name"), F.lit(n_senders))
-    share = (F.col("wave") * n_senders + turn % n_senders).cast("int")
+    sender = F.pmod(F.xxhash64("index_name", "batch_id"), F.lit(n_senders))
+    share = (F.col("wave") * n_senders + sender).cast("int")
     placed = rows.withColumn("wave", count_up_to("batch_id", starts)).withColumn("share", share)
     return placed.repartitionById((len(starts) + 1) * n_senders, "share")
 

@@ -211,9 +211,7 @@ def test_copies_are_judged_after_cleaning_and_with_their_nested_parts(run):
 
 
 def test_every_document_on_either_side_is_reconciled(run):
-    items = item("1", 409), item("1", 400), item("2", 429), item("4", 201), item(
-        "01", 201
-    ), item(None, 201)
+    items = map(item, ["1", "1", "2", "4", "01", None], [409, 400, 429, 201, 201, 201])
     found = run(
         recovery.reconcile_delivery,
         tweets=[tweet("1")],
