@@ -68,8 +68,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def total_text_bytes() -> Column:
+    """The aggregate that says about how much memory the rows' `text` takes, null ones included."""
+    overhead = 32
+    return F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + overhead)
+
+
 def portions_of_text(rows: DataFrame, portion_bytes: int) -> int:
     """Into how many portions to cut `rows`, so that each holds about `portion_bytes` of `text`."""
-    overhead = 32
-    total = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + overhead)).first()[0]
+    total = rows.agg(total_text_bytes()).first()[0]
     return max(1, math.ceil((total or 0) / portion_bytes))

@@ -291,19 +291,32 @@ def jaccard_join(
     return result if count_links else result.drop("n_links")
 
 
+def _one_of_each_repeat(docs: DataFrame) -> DataFrame:
+    """One row per id and text. Each task passes on only its own first, however many it has."""
+    rank = unused_name(docs)
+    others = F.struct(*(quoted(name) for name in docs.columns if name.lower() != "text"))
+    repeats = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.to_json(others))
+    return docs.withColumn(rank, F.row_number().over(repeats)).where(F.col(rank) == 1).drop(rank)
+
+
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.75, width: int = 5, groups: int = 64
 ) -> DataFrame:
     """Keep one row of each component of `jaccard_join`, that with the least id, with all columns.
 
-    Rows that tie on the id are decided by their content, so that exactly one of them stays.
+    Rows that tie on the id are decided by their content, so that exactly one of them stays. Null
+    and wordless texts all stay. Only texts that tie are ever sorted.
     """
     linked = _join(docs, threshold, width, groups, count_links=False).dropna(subset="leader")
-    doc, leads = unused_name(docs, "doc"), unused_name(docs, "leads")
-    verdicts = linked.select("doc", F.col("doc") == F.col("leader")).toDF(doc, leads).distinct()
-    # The join and the window name the same column, so the texts are shuffled once for both.
-    judged = docs.withColumn(doc, identity()).join(verdicts.hint("shuffle_hash"), doc, "left")
-    others = F.struct(*(quoted(name) for name in docs.columns if name.lower() != "text"))
-    is_first = F.row_number().over(Window.partitionBy(doc).orderBy(F.to_json(others))) == 1
-    stays = F.isnull(leads) | (F.col(leads) & is_first)
-    return judged.withColumn(leads, stays).where(F.col(leads)).drop(doc, leads)
+    verdicts = stage(linked.groupBy("doc", "leader").count())
+    leads, doc = F.col("doc") == F.col("leader"), unused_name(docs)
+    ties = leads & (F.col("count") > 1)
+
+    def joined_to(chosen: Column, how: str) -> DataFrame:
+        listed = verdicts.where(chosen).select("doc").toDF(doc).hint("shuffle_hash")
+        return docs.join(listed, identity() == F.col(doc), how)
+
+    settled = joined_to(~leads | ties, "left_anti")
+    if verdicts.where(ties).isEmpty():
+        return settled
+    return settled.union(_one_of_each_repeat(joined_to(ties, "left_semi")))

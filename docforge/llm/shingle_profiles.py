@@ -3,7 +3,8 @@
 The corpus is dealt into chunks of bounded size. Each chunk counts its own shingles and posts the
 counts, packed in one parcel per bucket of hashes; each bucket adds them up and answers every
 parcel with the rarity of its shingles. However many documents hold a shingle, it is therefore
-shuffled once per chunk, in about four bytes.
+shuffled once per chunk: in about four bytes while parcels are full, and at worst, among hundreds of
+thousands of chunks, as a row of its own.
 """
 
 import hashlib
@@ -12,11 +13,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docforge.llm.corpus import IDENTITY_TYPE, identity, portions_of_text, shuffle_partitions
+from docforge.llm.corpus import IDENTITY_TYPE, identity, shuffle_partitions, total_text_bytes
 from docforge.llm.shingles import Ragged, least_part, shingle_sets
+from docforge.storage import LARGE_ROWS, stage
 
 CHUNK_BYTES = 4 * 2**20
 
@@ -107,6 +109,26 @@ def _profile(chunk: pa.Table, answers: pa.Table, width: int, threshold: Fraction
     )
 
 
+def deal_into_chunks(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Each row's `doc`, `text` and `chunk` of about `CHUNK_BYTES`, and the number of chunks.
+
+    A row that is repeated often enough to overfill a chunk is spread over all of them.
+    """
+    rows = docs.select(identity(), "text")
+    loads = rows.groupBy("doc").agg(total_text_bytes().alias("load"), F.count("*").alias("n_rows"))
+    repeated_load = F.when(F.col("n_rows") > 1, F.col("load"))
+    total, heaviest = loads.agg(F.sum("load"), F.max(repeated_load)).first()
+    n_chunks = max((total or 0) // CHUNK_BYTES + 1, shuffle_partitions(docs.sparkSession))
+
+    def dealt_by(lot: Column) -> DataFrame:
+        return rows.withColumn("chunk", F.pmod(F.xxhash64(lot), F.lit(n_chunks)))
+
+    if (heaviest or 0) <= CHUNK_BYTES:
+        return dealt_by(F.col("doc")), n_chunks
+    # Only their positions tell repeats apart, and those stay the same only once they are stored.
+    return stage(dealt_by(F.monotonically_increasing_id()), options=LARGE_ROWS), n_chunks
+
+
 def shingle_profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """One row per row of `docs`: `doc`, a unique `node`, `n_shingles`, and how many are shared.
 
@@ -115,10 +137,9 @@ def shingle_profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFr
     first of each digest in a chunk also has the `shared` hashes, and the rarest of them in
     `prefix`. The prefixes of two similar sets meet within the `n_leading` first of the smaller.
     """
-    n_chunks = max(portions_of_text(docs, CHUNK_BYTES), shuffle_partitions(docs.sparkSession))
-    chunk = F.pmod(F.xxhash64("doc"), F.lit(n_chunks))
+    rows, n_chunks = deal_into_chunks(docs)
     # Both passes read this one shuffle, provided that they ask for the same columns.
-    chunks = docs.select(identity(), "text").withColumn("chunk", chunk).groupBy("chunk")
+    chunks = rows.groupBy("chunk")
     parcels = chunks.applyInArrow(lambda rows: _post_counts(rows, width, n_chunks), _PARCELS)
     answers = parcels.groupBy("bucket").applyInArrow(_answer_with_ranks, _ANSWERS)
     return chunks.cogroup(answers.groupBy("chunk")).applyInArrow(

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from docforge.llm import jaccard_join as module
+from docforge.llm import shingle_profiles
 from docforge.llm.components import connected_components
 from docforge.llm.count_tree import CountTree
 from docforge.llm.jaccard_join import drop_near_duplicates, jaccard_join
@@ -19,7 +20,7 @@ from tests.llm.corpora import (
     shingles,
     with_clashing_columns,
 )
-from tests.support import by_key, table_of, tuples
+from tests.support import by_key, physical_plan, table_of, tuples
 
 
 def brute_force(rows, threshold=Fraction(3, 4), width=5):
@@ -78,6 +79,23 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert Counter(row.doc_id for row in rows) == Counter(ids)
 
 
+def test_a_flood_of_one_row_is_spread_over_chunks_and_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(shingle_profiles, "CHUNK_BYTES", 10_000)
+    rows = [(7, prose(0))] * 300 + [(None, None)] * 300 + [(3, f"{prose(0)} more"), (1, prose(1))]
+    chunks, _ = shingle_profiles.deal_into_chunks(documents(spark, rows))
+    assert max(tuples(chunks, "chunk").values()) < 100
+    assert tuples(jaccard_join(documents(spark, rows))) == brute_force(rows)
+
+
+def test_repeats_of_a_kept_row_are_thinned_out_before_they_meet(spark):
+    rows = [(1, prose(0), f"source {number:03}") for number in range(200)]
+    wordless, copies = [(None, None, "a")] * 50, [(2, prose(0), "b")] * 50
+    docs = table_of(spark, rows + wordless + copies, "doc_id bigint, text string, source string")
+    kept = drop_near_duplicates(docs.repartition(3))
+    assert "row_number(), 1, Partial" in physical_plan(kept)
+    assert tuples(kept) == Counter([rows[0], *wordless])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jaccard_join(documents(spark, [])).isEmpty()
 
