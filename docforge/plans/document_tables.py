@@ -78,9 +78,9 @@ def tweet_documents(spark: SparkSession, location: str, output: str | None = Non
     """Store one nested document per tweet, numbered from 1, without storing its parts."""
     sources = load_sources(spark, location)
     parts, sequence = concurrently(
-        spark, partial(model.DocumentParts.of, sources), partial(
-            model.tweet_sequence, sources.tweets
-        )
+        spark,
+        partial(model.DocumentParts.of, sources),
+        partial(model.tweet_sequence, sources.tweets),
     )
     documents = model.assemble(sources.tweets, parts, labels=sequence)
     return _store(documents.drop("has_parent"), output, TWEETS_TABLE)

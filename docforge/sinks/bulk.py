@@ -223,11 +223,13 @@ def export_documents(
     exports to one index.
     """
     first_id = docs.agg(F.min("id")).first()[0] or 0
-    batched = batching.assign_batches(docs, batch_size, first_id=first_id).dropna(subset="jsn")
+    batched = batching.assign_batches(docs, batch_size, first_id=first_id)
     addressed = batched.withColumns(
         {"index_name": F.lit(index), "batch_id": F.col("batch_id") + number_from}
     )
+    # Waves are cut before null documents are dropped, so that cutting them reads nothing but ids.
     # Documents that lie by share lie by batch too, so this is the only time that they are shuffled.
-    framed = batching.frame_actions(_in_waves(addressed, endpoint), "jsn", index, id_col)
+    placed = _in_waves(addressed, endpoint).dropna(subset="jsn")
+    framed = batching.frame_actions(placed, "jsn", index, id_col)
     requests = batching.pack_requests(framed, ["share", "wave", "index_name", "batch_id"], id_col)
     return deliver(requests, endpoint, output, number_from)

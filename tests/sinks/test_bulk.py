@@ -131,6 +131,21 @@ def test_waves_are_cut_by_count_however_sparse_the_ids(spark):
     assert bulk.wave_starts(ids, 25_000) == [25_000, 50_000, 75_000, 10**15]
 
 
+def test_waves_are_cut_without_reading_documents(spark, tmp_path, output, index, monkeypatch):
+    plans, table = [], str(tmp_path / "docs")
+    monkeypatch.setattr(bulk, "wave_starts", lambda ids, _: plans.append(physical_plan(ids)) or [])
+    spark.range(3).selectExpr("id", "'{}' AS jsn").write.parquet(table)
+    bulk.export_documents(spark.read.parquet(table), index.endpoint(), "cards", output)
+    assert len(plans) == 1 and "ReadSchema: struct<id:bigint>" in plans[0]
+
+
+def test_a_wave_of_only_null_documents_sends_nothing(index, export, monkeypatch):
+    monkeypatch.setattr(bulk, "REQUESTS_PER_SENDER", 1)
+    responses = export(index.endpoint(max_in_flight=1), **{"2": None, "3": None}).responses
+    assert index.batch_ids() == [0, 2, 3, 4]
+    assert by_key(responses, "response_id", "batch_id") == {0: 0, 1: 2, 2: 3, 3: 4}
+
+
 def test_few_requests_still_go_out_side_by_side(index, export):
     export(index.endpoint(max_in_flight=4))
     assert len({request["sender"] for request in index.requests()}) > 1
