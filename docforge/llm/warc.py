@@ -19,9 +19,9 @@ from pyspark.sql.types import BinaryType
 
 from docforge.llm import warc_format
 from docforge.llm.corpus import bounded_sample
-from docforge.operators.joins import salted_join
+from docforge.operators.joins import keep_matching, salted_join
 from docforge.sources.schemas import LONG, TEXT, columns
-from docforge.storage import resolve
+from docforge.storage import LARGE_ROWS, resolve, stage
 
 SUFFIX = ".warc.zst"
 RECORDS = columns(
@@ -171,3 +171,25 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{SUFFIX}")
     return files.select("path", "content").mapInArrow(parse, RECORDS)
+
+
+def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The `page_id`, `url` and `html` of every page archived in `folder`, revisits included.
+
+    Each archive is decompressed once, and a payload that most pages revisit is spread over many
+    tasks. A null `html` comes back empty, and repeated records give repeated rows. A revisit whose
+    response is not in `folder` fails the job. A folder without archives gives no rows.
+    """
+    owner = F.coalesce("refers_to", "page_id")
+    content = F.concat_ws(" ", "payload_digest", owner).alias("content")
+    html = F.col("payload").cast("string").alias("html")
+    records = read_archives(spark, folder).select("page_id", "url", html, content, "record_type")
+    records = stage(records, options=LARGE_ROWS)
+    responses = records.where(F.col("record_type") == "response")
+    revisits = records.where(F.col("record_type") == "revisit").drop("html")
+    wanted = stage(revisits.select("content").distinct())
+    originals = keep_matching(responses.select("content", "html"), "content", wanted).distinct()
+    missing = F.raise_error(F.format_string("Page %s revisits a missing response", "page_id"))
+    joined = salted_join(revisits, originals, "content")
+    restored = joined.withColumn("html", F.coalesce("html", missing))
+    return responses.unionByName(restored).select("page_id", "url", "html")

@@ -8,7 +8,7 @@ import pytest
 import zstandard
 
 from docforge.llm import warc_format
-from docforge.llm.warc import read_archives, write_archives
+from docforge.llm.warc import read_archives, read_pages, write_archives
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.support import table_of, tuples
 
@@ -42,6 +42,16 @@ def test_odd_pages_come_back_whole_and_large_copies_revisit_the_last(spark, outp
 
     records = read_archives(spark, output).drop("archive", "offset", "stored_bytes")
     assert tuples(records) == Counter(record(*row, row in copies) for row in originals + copies)
+    whole = Counter((page_id, url, html or "") for page_id, url, html in originals + copies)
+    assert tuples(read_pages(spark, output)) == whole
+
+
+def test_a_revisit_without_its_response_fails_the_job(spark, tmp_path):
+    copy, original = ({"page_id": key, "url": None, "payload": b"<p>"} for key in (1, 2))
+    revisit = warc_format.format_record(copy, "2024-05-01T00:00:00Z", original)
+    (tmp_path / "alone.warc.zst").write_bytes(zstandard.compress(revisit))
+    with pytest.raises(Exception, match="Page 1 revisits a missing response"):
+        read_pages(spark, str(tmp_path)).collect()
 
 
 def test_archives_embed_a_dictionary_and_each_record_can_be_read_alone(spark, output):
@@ -65,6 +75,7 @@ def test_archives_embed_a_dictionary_and_each_record_can_be_read_alone(spark, ou
 def test_an_empty_table_gives_no_archives_and_an_existing_folder_is_left_alone(spark, output):
     write_archives(table_of(spark, [], PAGES), output)
     assert read_archives(spark, output).isEmpty() and not list(Path(output).glob("*.zst"))
+    assert read_pages(spark, output).isEmpty()
     with pytest.raises(Exception, match="already exists"):
         write_archives(table_of(spark, [page(1)], PAGES), output)
 
