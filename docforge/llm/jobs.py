@@ -31,7 +31,9 @@ __all__ = [
     "score_documents",
     "fingerprint_documents",
     "archive_pages",
+    "restore_pages",
     "pack_documents",
+    "training_batches",
 ]
 
 SCHEMAS = {
@@ -48,6 +50,7 @@ DEFAULT_URL_RULES = (
     ("example.com", "/de/", BLOCK),
     ("org", "/fr/", ALLOW),
 )
+ARCHIVES_FOLDER = "archives"
 QUALITY_THRESHOLD = 0.7
 SURROGATE_KEY_SETTING = "spark.docforge.surrogates.secret"
 
@@ -152,12 +155,17 @@ def fingerprint_documents(spark: SparkSession, location: str) -> DataFrame:
 
 def archive_pages(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Write all pages to WARC files in `<output>/archives`, and list the records as read back."""
-    folder = child(output_folder(spark, output), "archives")
+    folder = child(output_folder(spark, output), ARCHIVES_FOLDER)
     warc.write_archives(read_corpus_table(spark, location, "pages"), folder)
     listed = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     return warc.read_archives(spark, folder).select(*listed)
 
 
+def restore_pages(spark: SparkSession, location: str) -> DataFrame:
+    """Read all pages back, each with its HTML, from the output of `archive_pages`."""
+    return warc.read_pages(spark, child(location, ARCHIVES_FOLDER))
+
+
 def pack_documents(
     spark: SparkSession,
     location: str,
@@ -169,3 +177,17 @@ def pack_documents(
     """Assign every token of every document to a training batch, with the least padding."""
     docs, tokenizer = read_corpus_table(spark, location), Tokenizer.load(vocabulary)
     return packing.plan_batches(docs, tokenizer, max_length, n_buckets, token_budget)
+
+
+def training_batches(
+    spark: SparkSession,
+    location: str,
+    vocabulary: str | None = None,
+    max_length: int = 2048,
+    n_buckets: int = 16,
+    token_budget: int = 65_536,
+) -> DataFrame:
+    """Form the batches of `pack_documents`, each with its padded token ids, ready to train on."""
+    docs, tokenizer = read_corpus_table(spark, location), Tokenizer.load(vocabulary)
+    plan = packing.plan_batches(docs, tokenizer, max_length, n_buckets, token_budget)
+    return packing.fill_batches(docs, plan, tokenizer)

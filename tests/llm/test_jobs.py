@@ -10,8 +10,9 @@ import pytest
 
 from docforge import cli
 from docforge.llm import jobs, jobs_sql
+from docforge.llm.tokens import Tokenizer
 from tests.llm.corpora import shingles
-from tests.support import assert_matches_sql, by_key, stored_rows
+from tests.support import assert_matches_sql, by_key, stored_rows, tuples
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +71,29 @@ def test_held_out_labels_are_predicted_and_never_used(spark, medium, tmp_path):
     assert {row.doc_id: row for row in jobs.score_documents(spark, str(tmp_path)).collect()} == rows
 
 
+def test_archived_pages_are_restored_exactly(spark, small, output):
+    jobs.archive_pages(spark, small, output)
+    pages = jobs.read_corpus_table(spark, small, "pages")
+    assert tuples(jobs.restore_pages(spark, output)) == tuples(pages)
+
+
+def test_training_batches_hold_every_token_of_every_document(spark, small):
+    tokenizer = Tokenizer.load()
+    encode, end = tokenizer.encoding().encode_ordinary, tokenizer.end_of_text
+    expected = Counter(
+        (row["doc_id"], token)
+        for row in stored_rows(small, "documents")
+        for token in [*encode(row["text"]), end]
+    )
+    packed = Counter(
+        (doc_id, token)
+        for batch in jobs.training_batches(spark, small).collect()
+        for doc_id, length, tokens in zip(batch.doc_ids, batch.lengths, batch.tokens, strict=True)
+        for token in tokens[:length]
+    )
+    assert packed == expected
+
+
 def test_every_job_is_a_subcommand():
     parser = cli.build_parser([jobs])
     options = parser.parse_args(["pack-documents", "tables", "--max-length", "512"])
