@@ -105,13 +105,12 @@ def store_parts(sources: TweetSources, output: str, ordered: bool = False) -> mo
     return model.DocumentParts(*stored, sources.countries)
 
 
-def build_tables(
+def store_documents(
     sources: TweetSources, output: str, all_roots: bool = False
 ) -> dict[str, DataFrame]:
-    """Replace all five tables in `output` and return them by name.
+    """Replace all tables in `output` but that of the parents, and return them by name.
 
-    Nothing is computed twice: the tweet documents read their parts from storage, and the parents
-    are a selection of the tweet documents.
+    Nothing is computed twice: the tweet documents read their parts from storage.
     """
     parts, sequence = concurrently(
         sources.tweets.sparkSession,
@@ -119,17 +118,30 @@ def build_tables(
         partial(model.tweet_sequence, sources.tweets),
     )
     assembled = model.assemble(sources.tweets, parts, all_roots, sequence)
-    documents = _store(assembled.drop("has_parent"), output, TWEETS_TABLE)
-    parents = model.parents_among(documents, sources.tweets, all_roots)
     return {
         ACCOUNTS_TABLE: parts.authors,
         MENTIONS_TABLE: parts.mentions,
         HASHTAGS_TABLE: parts.hashtags,
-        PARENTS_TABLE: _store(parents, output, PARENTS_TABLE),
-        TWEETS_TABLE: documents,
+        TWEETS_TABLE: _store(assembled.drop("has_parent"), output, TWEETS_TABLE),
     }
 
 
+def store_parents(
+    documents: DataFrame, tweets: DataFrame, output: str, all_roots: bool = False
+) -> DataFrame:
+    """Replace the table of parents by a selection of the stored `documents` of `tweets`."""
+    return _store(model.parents_among(documents, tweets, all_roots), output, PARENTS_TABLE)
+
+
+def build_tables(
+    sources: TweetSources, output: str, all_roots: bool = False
+) -> dict[str, DataFrame]:
+    """Replace all five tables in `output` and return them by name."""
+    tables = store_documents(sources, output, all_roots)
+    parents = store_parents(tables[TWEETS_TABLE], sources.tweets, output, all_roots)
+    return tables | {PARENTS_TABLE: parents}
+
+
 def table_sizes(tables: dict[str, DataFrame]) -> DataFrame:
     """Per document table, its rows and the total and greatest size of their JSON."""
     size = byte_length("jsn")

@@ -4,6 +4,8 @@ Without an `endpoint` they are dry runs: everything is built, batched and logged
 leaves the cluster. To resume an export that stopped, run it again with the same `output`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,10 @@ from docforge.functions.columns import or_zero
 from docforge.operators.batching import DEFAULT_BATCH_SIZE, require_positive
 from docforge.operators.changes import latest_per_key
 from docforge.operators.responses import classify_responses, response_items
-from docforge.plans.document_tables import TWEETS_TABLE, build_tables
+from docforge.plans.document_tables import TWEETS_TABLE, store_documents, store_parents
 from docforge.plans.staged_documents import DOCS_INDEX
 from docforge.plans.tweet_model import TWEET_INDEX
+from docforge.session import concurrently
 from docforge.sinks import bulk
 from docforge.sinks.endpoint import Endpoint
 from docforge.sources.schemas import SCHEMAS
@@ -71,8 +74,13 @@ def export_tweets(
     require_positive("batch_size", batch_size)
     output, endpoint = output_folder(spark, output), endpoint or Endpoint.dry_run(has_content)
     sources = load_sources(spark, location, file_format, check_ids=True)
-    documents = build_tables(sources, output, all_roots)[TWEETS_TABLE]
-    delivery = bulk.export_documents(documents, endpoint, index, output, batch_size, "tweet_id")
+    documents = store_documents(sources, output, all_roots)[TWEETS_TABLE]
+    # Senders mostly wait for the index, which leaves room for the one table that they do not need.
+    delivery, _ = concurrently(
+        spark,
+        partial(bulk.export_documents, documents, endpoint, index, output, batch_size, "tweet_id"),
+        partial(store_parents, documents, sources.tweets, output, all_roots),
+    )
     return request_report(delivery).select(
         "batch_id",
         F.col("first_id").alias("first_tweet_id"),
