@@ -67,19 +67,23 @@ def _places_below(place: _Place) -> Iterator[_Place]:
         yield from _places_below(child)
 
 
-def _parse(docs: DataFrame, schema: T.StructType) -> tuple[DataFrame, list[_Place]]:
-    parsed = docs.select(F.from_json("jsn", schema, STRICT).alias("doc"))
-    return parsed, list(_places_below(_Place("$", schema, F.col("doc"), False)))
+def _places(schema: T.StructType) -> list[_Place]:
+    return list(_places_below(_Place("$", schema, F.col("doc"), False)))
+
+
+def parse_documents(docs: DataFrame, schema: T.StructType) -> DataFrame:
+    """Each `jsn` as the struct `doc`, with the fields of `schema`."""
+    return docs.select(F.from_json("jsn", schema, STRICT).alias("doc"))
 
 
 def field_coverage(docs: DataFrame, schema: T.StructType) -> DataFrame:
-    """Per field of `schema` that occurs in `jsn`: the documents that hold it, and its occurrences.
+    """Per field of `schema` that occurs in `doc`: the documents that hold it, and its occurrences.
 
-    Each task sends on a single row of counters.
+    `doc` is a struct of that shape. Each task sends on a single row of counters.
     """
-    parsed, places = _parse(docs, schema)
+    places = _places(schema)
     fields = {f"n{i}": place for i, place in enumerate(places) if not place.path.endswith("[]")}
-    counts = parsed.select(*(place.n_values().alias(name) for name, place in fields.items()))
+    counts = docs.select(*(place.n_values().alias(name) for name, place in fields.items()))
     totals = [
         F.struct(
             F.lit(place.path).alias("path"),
@@ -93,14 +97,16 @@ def field_coverage(docs: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def field_cardinality(docs: DataFrame, schema: T.StructType) -> DataFrame:
-    """Per text field of `schema` that occurs in `jsn`: its values, and about how many differ."""
-    parsed, places = _parse(docs, schema)
+    """Per text field of `schema` that occurs in `doc`: its values, and about how many differ.
+
+    `doc` is a struct of that shape, which may hold hashes in place of all its texts.
+    """
     texts = [
         F.struct(F.lit(place.path).alias("path"), place.as_array().alias("texts"))
-        for place in places
+        for place in _places(schema)
         if isinstance(place.data_type, T.StringType)
     ]
-    by_path = parsed.select(F.inline(F.array(*texts)))
+    by_path = docs.select(F.inline(F.array(*texts)))
     values = by_path.select("path", F.explode("texts").alias("text")).dropna()
     # Sketching a hash counts empty text, which the sketch itself would skip.
     sketch = F.hll_sketch_agg(F.xxhash64("text"), _SKETCH_BITS)

@@ -1,7 +1,7 @@
 """Jobs that describe the tweet documents, to size and configure the index that will hold them.
 
-They build the documents from the source tables. With `stored`, `location` is instead the output
-of an earlier build or export, whose documents then need just one scan.
+They build the documents, or just their outlines, from the source tables. With `stored`, `location`
+is instead the output of an earlier build or export, whose documents then need just one scan.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from docforge.operators import profiling, quality
 from docforge.operators.joins import lookup
 from docforge.plans.document_tables import TWEETS_TABLE
 from docforge.plans.tweet_model import TWEET_DOCUMENT, documents_for, has_field, tweet_documents
+from docforge.plans.tweet_outlines import tweet_outlines
 from docforge.sources.schemas import TEXT, columns
 from docforge.sources.tables import load_sources, read_table
 from docforge.storage import stage
@@ -47,14 +48,20 @@ def _documents(spark: SparkSession, location: str, stored: bool) -> DataFrame:
     return tweet_documents(load_sources(spark, location))
 
 
+def _structs(spark: SparkSession, location: str, stored: bool) -> DataFrame:
+    if stored:
+        return profiling.parse_documents(_documents(spark, location, stored), TWEET_DOCUMENT)
+    return tweet_outlines(load_sources(spark, location))
+
+
 def field_coverage(spark: SparkSession, location: str, stored: bool = False) -> DataFrame:
     """How many documents hold each field, at every depth. A location counts as one field."""
-    return profiling.field_coverage(_documents(spark, location, stored), TWEET_DOCUMENT)
+    return profiling.field_coverage(_structs(spark, location, stored), TWEET_DOCUMENT)
 
 
 def field_cardinality(spark: SparkSession, location: str, stored: bool = False) -> DataFrame:
     """About how many distinct values each text field has."""
-    return profiling.field_cardinality(_documents(spark, location, stored), TWEET_DOCUMENT)
+    return profiling.field_cardinality(_structs(spark, location, stored), TWEET_DOCUMENT)
 
 
 def document_sizes(

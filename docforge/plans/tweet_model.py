@@ -163,6 +163,12 @@ def tweet_sequence(tweets: DataFrame) -> DataFrame:
     return assign_sequence(tweets.select(F.col("id").alias("tweet_id")), ["tweet_id"], "id")
 
 
+def is_embeddable(all_roots: bool = False) -> Column:
+    """Whether retweets embed a tweet, judging by its `parent_id`, `mentions` and `hashtags`."""
+    has_links = F.col("mentions").isNotNull() & F.col("hashtags").isNotNull()
+    return F.col("parent_id").isNull() & (has_links | all_roots)
+
+
 def assemble(
     tweets: DataFrame,
     parts: DocumentParts,
@@ -176,11 +182,9 @@ def assemble(
     ids. They are attached while the rows are partitioned by tweet anyway, which spares shuffling
     the finished documents. `parent_key`, a column of either, says which original to embed.
     """
-    has_links = F.col("mentions").isNotNull() & F.col("hashtags").isNotNull()
-    embeddable = F.col("parent_id").isNull() & (has_links | all_roots)
     rows = nesting.embed_own_parent(
         _fields(tweets, parts, labels),
-        F.when(embeddable, _document(PARENT_DOCUMENT)),
+        F.when(is_embeddable(all_roots), _document(PARENT_DOCUMENT)),
         parent_key,
         "tweet_id",
         keys_from=tweets if parent_key in tweets.columns else labels,

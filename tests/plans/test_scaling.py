@@ -3,6 +3,7 @@
 import pytest
 
 from docforge.plans import (
+    document_reports,
     document_tables,
     other_documents,
     response_reports,
@@ -24,6 +25,7 @@ def job_name(job):
 @pytest.mark.parametrize(
     "job",
     [
+        document_reports.field_coverage,
         document_tables.tweet_documents,
         other_documents.hashtag_documents,
         other_documents.order_documents,
@@ -65,17 +67,30 @@ def test_tweets_and_links_are_read_once_for_all_documents(spark, small):
         assert sum(column in scan for scan in scans) == 1
 
 
-def test_only_ids_are_shuffled_by_author(spark, small):
+def shuffles_of(job, spark, folder):
+    """The partitioning of each shuffle in a job's plan, and its columns with their types."""
+
     def exchanges(node):
         if node.nodeName() == "Exchange":
-            yield node.outputPartitioning().toString(), set(node.schema().fieldNames())
+            types = {f.name(): f.dataType().catalogString() for f in node.schema().fields()}
+            yield node.outputPartitioning().toString(), types
         for place in range(node.children().size()):
             yield from exchanges(node.children().apply(place))
 
     # Many splits, as a large table has, so that the tweets need no spreading first.
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "8kb"}):
-        documents = retweets.tweet_documents_all_roots(spark, small)
-    shuffles = list(exchanges(documents._jdf.queryExecution().executedPlan().executedPlan()))
+        rows = job(spark, folder)
+    return list(exchanges(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+
+def test_field_reports_shuffle_no_text_but_keys(spark, small):
+    shuffles = shuffles_of(document_reports.field_coverage, spark, small)
+    texts = {name for _, types in shuffles for name, ddl in types.items() if "string" in ddl}
+    assert texts == {"tweet_id", "parent_id", "_family"}
+
+
+def test_only_ids_are_shuffled_by_author(spark, small):
+    shuffles = shuffles_of(retweets.tweet_documents_all_roots, spark, small)
     by_author = set().union(*(columns for key, columns in shuffles if "author_id" in key))
     assert by_author == {"tweet_id", "author_id", "author", "_salt"}
     assert sum("content" in columns for _, columns in shuffles) == 2
