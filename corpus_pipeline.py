@@ -8,13 +8,15 @@ Every stage takes texts of any length whole, accepts nulls in any column and rep
 no rows for an empty table. Each says what it does with empty texts and repeated rows.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docforge.llm import decontamination, jaccard_join, jobs, line_dedup, packing
 from docforge.llm.corpus import unused_name
 from docforge.llm.tokens import Tokenizer
-from docforge.storage import stage
+from docforge.storage import child, complete_folders, output_folder, short_lived_scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,12 +77,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`, storing each result under `spark.checkpoint.dir`.
+def stored_result(spark: SparkSession, output: str, name: str) -> DataFrame | None:
+    """What the stage `name` has stored in `output`, or None if it has not finished there."""
+    finished = complete_folders(spark, child(output, name))
+    return spark.read.parquet(child(output, name, finished[0])) if finished else None
+
+
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the table `documents`, and return the plan of batches.
 
-    An empty table passes through every stage and gives no rows.
+    Each result is stored in `output`, by default a scratch folder under `spark.checkpoint.dir`, and
+    the stage's working tables are then removed. A rerun with the same `output` repeats no stage
+    that has finished, so other tables need another `output`. Every attempt at a stage writes to a
+    new folder. An empty table passes through every stage and gives no rows.
     """
+    output = output_folder(spark, output)
     docs = jobs.read_corpus_table(spark, sf_dir)
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        result = stored_result(spark, output, name)
+        if result is None:
+            attempt = child(output, name, uuid.uuid4().hex)
+            with short_lived_scratch():
+                apply(spark, docs, sf_dir).write.parquet(attempt)
+            result = spark.read.parquet(attempt)
+        docs = result
     return docs

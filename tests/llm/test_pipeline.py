@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from docforge.llm.jobs import SCHEMAS
-from docforge.storage import stage
+from docforge.storage import exists, stage
 from tests.llm.corpora import ODD_DOCUMENTS, has_clashing_columns, prose, with_clashing_columns
-from tests.support import table_of
+from tests.support import table_of, tuples
 
 CLEAN = [(key, prose(key, 60 + key % 50, 200 if key % 2 else 12)) for key in range(100, 400)]
 ITEM = prose(999, 30)
@@ -63,3 +63,28 @@ def test_every_odd_row_is_packed(spark, output):
 def test_empty_tables_pass_through_all_stages(spark, output):
     write_corpus(spark, output, [])
     assert corpus_pipeline.run(spark, output).isEmpty()
+
+
+def test_a_rerun_resumes_at_the_failed_stage_and_no_working_table_is_left(
+    spark, tmp_path, output, monkeypatch
+):
+    tables, working_files = str(tmp_path / "tables"), []
+    conditions = [F.raise_error("stopped halfway").cast("boolean"), F.col("doc_id") > 101]
+
+    def first(spark, docs, sf_dir):
+        working = stage(docs.coalesce(1))
+        working_files.extend(working.inputFiles())
+        return working.where("doc_id > 100")
+
+    def second(spark, docs, sf_dir):
+        return docs.where(conditions.pop(0))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    write_corpus(spark, tables, CLEAN[:3])
+    with pytest.raises(Exception, match="stopped halfway"):
+        corpus_pipeline.run(spark, tables, output)
+    assert corpus_pipeline.stored_result(spark, output, "second") is None
+    for _ in range(2):
+        assert tuples(corpus_pipeline.run(spark, tables, output), "doc_id") == {(102,): 1}
+    assert corpus_pipeline.stored_result(spark, output, "first").count() == 2
+    assert [exists(spark, path) for path in working_files] == [False]
