@@ -28,12 +28,16 @@ def archive_tweets(
     index: str = TWEET_INDEX,
     batch_size: int = DEFAULT_BATCH_SIZE,
     with_ids: bool = True,
+    compression: str = "gzip",
 ) -> None:
-    """Write the tweet export's requests to `path`, one file each."""
-    documents = model.tweet_documents(sources, labels=model.tweet_sequence(sources.tweets))
+    """Write the tweet export's requests to `path`, one file each. No document is shuffled."""
+    batching.require_positive("batch_size", batch_size)
+    sequence = model.tweet_sequence(sources.tweets)
+    layout = model.sequence_layout(sequence, batch_size)
+    documents = model.tweet_documents(sources, labels=sequence, layout=layout)
     id_col = "tweet_id" if with_ids else None
     requests = batching.request_batches(documents, index, batch_size, id_col, first_id=1)
-    write_bulk_files(requests, path)
+    write_bulk_files(requests, path, compression)
 
 
 def tweet_bulk_files(
@@ -43,10 +47,11 @@ def tweet_bulk_files(
     index: str = TWEET_INDEX,
     batch_size: int = DEFAULT_BATCH_SIZE,
     with_ids: bool = False,
+    compression: str = "none",
 ) -> DataFrame:
     """Write the tweet export to `<output>/requests`, and list the files with their checksums."""
     path = child(output_folder(spark, output), "requests")
-    archive_tweets(load_sources(spark, location), path, index, batch_size, with_ids)
+    archive_tweets(load_sources(spark, location), path, index, batch_size, with_ids, compression)
     n_lines = byte_length("request") - byte_length(F.replace("request", F.lit("\n")))
     files = read_bodies(spark, path).withColumn("n_docs", (n_lines / 2).cast("bigint"))
     earlier = F.col("batch_id") * batch_size

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from docforge.functions.columns import is_true, let
 from docforge.functions.json_text import STRICT, is_json_object
 from docforge.sinks.tables import write_with_quarantine
-from docforge.storage import LARGE_ROWS, child, matching_paths, scratch_folder
+from docforge.storage import REQUEST_ROWS, child, matching_paths, scratch_folder
 
 _ACTION_LINE = r'\A\s*\{\s*"(?:create|index|delete)"\s*:\s*\{.*"_index"\s*:'
 _DELETE_LINE = r'\A\s*\{\s*"delete"'
@@ -45,7 +45,7 @@ def read_bodies(spark: SparkSession, path: str) -> DataFrame:
         return _scan_bodies(spark, path)
     table = child(scratch_folder(spark), "bodies")
     for part in matching_paths(spark, child(path, "[^._]*")):
-        _scan_bodies(spark, part).write.options(**LARGE_ROWS).parquet(table, mode="append")
+        _scan_bodies(spark, part).write.options(**REQUEST_ROWS).parquet(table, mode="append")
     return spark.read.parquet(table)
 
 

@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            # Count each task's shuffled bytes as soon as it ends.
+            "spark.ui.liveUpdate.period": "0",
         },
     )
     session.sparkContext.setLogLevel("OFF")

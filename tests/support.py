@@ -129,3 +129,16 @@ def settings(spark, values):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def shuffled_bytes(spark):
+    """How many bytes the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def codecs(folder):
+    """The compression codecs of the Parquet files below `folder`."""
+    files = (pq.read_metadata(path) for path in Path(folder).rglob("part-*.parquet"))
+    return {file.row_group(0).column(0).compression for file in files if file.num_row_groups}
