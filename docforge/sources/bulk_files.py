@@ -1,5 +1,7 @@
 """Reading archived bulk requests. A file is one request, and thus small enough to be one row."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -7,11 +9,12 @@ from pyspark.sql import types as T
 from docforge.functions.columns import is_true, let
 from docforge.functions.json_text import STRICT, is_json_object
 from docforge.sinks.tables import write_with_quarantine
-from docforge.storage import REQUEST_ROWS, child, matching_paths, scratch_folder
+from docforge.storage import DOCUMENT_ROWS, REQUEST_ROWS, child, matching_paths, scratch_folder
 
 _ACTION_LINE = r'\A\s*\{\s*"(?:create|index|delete)"\s*:\s*\{.*"_index"\s*:'
 _DELETE_LINE = r'\A\s*\{\s*"delete"'
 _UNFIT = "_unfit"
+_EVIDENCE = ("file", "line_number", "action_line", "jsn")
 
 
 def _lines(request: str) -> Column:
@@ -35,17 +38,26 @@ def _scan_bodies(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _has_ranges(spark: SparkSession, path: str) -> bool:
+    return len(matching_paths(spark, child(path, "range=*"))) > 1
+
+
+def _scan_ranges(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+    parts = matching_paths(spark, child(path, "[^._]*")) if _has_ranges(spark, path) else [path]
+    return (_scan_bodies(spark, part) for part in parts)
+
+
 def read_bodies(spark: SparkSession, path: str) -> DataFrame:
     """Every `file` below `path`, with the `batch_id` that its folder names and its `request`.
 
     Spark keeps the list of a scan's files in memory. So an archive of several ranges is copied to
     a scratch table one range at a time.
     """
-    if len(matching_paths(spark, child(path, "range=*"))) < 2:
+    if not _has_ranges(spark, path):
         return _scan_bodies(spark, path)
     table = child(scratch_folder(spark), "bodies")
-    for part in matching_paths(spark, child(path, "[^._]*")):
-        _scan_bodies(spark, part).write.options(**REQUEST_ROWS).parquet(table, mode="append")
+    for bodies in _scan_ranges(spark, path):
+        bodies.write.options(**REQUEST_ROWS).parquet(table, mode="append")
     return spark.read.parquet(table)
 
 
@@ -91,14 +103,10 @@ def _paired_lines(bodies: DataFrame) -> DataFrame:
     )
 
 
-def load_bulk_files(spark: SparkSession, path: str, schema: T.StructType, output: str) -> DataFrame:
-    """Load bulk files into a table of `action`, `index_name`, `doc_id` and the typed `doc`.
-
-    Lines without a partner, and pairs that are not JSON or do not fit `schema`, go to the
-    quarantine beside it, with their file, line number, text and `problem`.
-    """
+def _records(bodies: DataFrame, schema: T.StructType) -> DataFrame:
+    """One row per action, or per line without a partner, with its `problem` if it has one."""
     checked = T.StructType([*schema, T.StructField(_UNFIT, T.StringType())])
-    pairs = _paired_lines(read_bodies(spark, path)).withColumns(
+    pairs = _paired_lines(bodies).withColumns(
         {
             "target": _parse_action(F.col("action_line")),
             "doc": F.from_json("jsn", checked, {**STRICT, "columnNameOfCorruptRecord": _UNFIT}),
@@ -112,13 +120,25 @@ def load_bulk_files(spark: SparkSession, path: str, schema: T.StructType, output
         .when(F.col("doc")[_UNFIT].isNotNull() | ~is_json_object("jsn"), "unreadable_document")
     )
     failed = F.col("problem").isNotNull()
-    evidence = ["file", "line_number", "action_line", "jsn"]
-    records = pairs.withColumn("problem", problem).select(
+    return pairs.withColumn("problem", problem).select(
         F.col("target.key").alias("action"),
         F.col("target.value._index").alias("index_name"),
         F.col("target.value._id").alias("doc_id"),
         F.col("doc").dropFields(_UNFIT).alias("doc"),
         "problem",
-        *(F.when(failed, F.col(name)).alias(name) for name in evidence),
+        *(F.when(failed, F.col(name)).alias(name) for name in _EVIDENCE),
     )
-    return write_with_quarantine(records, failed, output).clean.drop("problem", *evidence)
+
+
+def load_bulk_files(spark: SparkSession, path: str, schema: T.StructType, output: str) -> DataFrame:
+    """Load bulk files into a table of `action`, `index_name`, `doc_id` and the typed `doc`.
+
+    Lines without a partner, and pairs that are not JSON or do not fit `schema`, go to the
+    quarantine beside it, with their file, line number, text and `problem`. The ranges of an archive
+    are loaded in turn, so after a stop the last ones are missing until the job is run again.
+    """
+    failed = F.col("problem").isNotNull()
+    for place, bodies in enumerate(_scan_ranges(spark, path)):
+        records = _records(bodies, schema)
+        loaded = write_with_quarantine(records, failed, output, DOCUMENT_ROWS, append=place > 0)
+    return loaded.clean.drop("problem", *_EVIDENCE)

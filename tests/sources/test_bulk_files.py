@@ -1,6 +1,7 @@
+from docforge.sources import bulk_files
 from docforge.sources.bulk_files import load_bulk_files
 from docforge.sources.schemas import LONG, columns
-from tests.support import by_key, tuples
+from tests.support import by_key, codecs, tuples
 
 SCHEMA = columns(n=LONG)
 
@@ -53,3 +54,17 @@ def test_lines_are_never_paired_across_files(spark, tmp_path, output):
     (archive / "2.ndjson").write_text("{}\n")
     assert load_bulk_files(spark, str(archive), SCHEMA, output).isEmpty()
     assert spark.read.parquet(f"{output}/sorted_into=quarantine").count() == 2
+
+
+def test_ranges_go_into_a_compact_table_without_a_copy(spark, tmp_path, output, monkeypatch):
+    monkeypatch.delattr(bulk_files, "scratch_folder")
+    for number in range(2):
+        folder = tmp_path / "archive" / f"range={number}"
+        folder.mkdir(parents=True)
+        # The last line is a stray one, made up for the test.
+        (folder / "body.ndjson").write_text(f'{action(number)}\n{{"n":{number}}}\n{{}}\n')
+    for _ in range(2):
+        loaded = load_bulk_files(spark, str(tmp_path / "archive"), SCHEMA, output)
+    assert tuples(loaded, "doc_id", "doc.n") == {("0", 0): 1, ("1", 1): 1}
+    assert spark.read.parquet(f"{output}/sorted_into=quarantine").count() == 2
+    assert codecs(output) == {"ZSTD"}
