@@ -16,6 +16,7 @@ from docforge.operators.changes import (
     with_digest,
 )
 from docforge.operators.joins import keep_matching
+from docforge.operators.layout import PART, Layout, even_ranges, whole_batches
 from docforge.operators.nesting import attach_required, root_rows
 from docforge.operators.sequence import assign_sequence
 from docforge.operators.sets import stack, union_all
@@ -23,7 +24,7 @@ from docforge.plans import tweet_model as model
 from docforge.session import concurrently
 from docforge.sinks.tables import KeyedTable, refresh_table
 from docforge.sources.tables import TweetSources, load_sources, read_table, read_tables
-from docforge.storage import LARGE_ROWS, child, output_folder, stage
+from docforge.storage import DOCUMENT_ROWS, REQUEST_ROWS, child, output_folder, stage
 
 __all__ = ["merge_tweet_changes", "stale_documents", "incremental_export"]
 
@@ -97,7 +98,7 @@ def _record_changes(
 
 
 def _rebuild_affected(
-    sources: TweetSources, location: str, output: str, run: int
+    sources: TweetSources, location: str, output: str, run: int, layout: Layout
 ) -> tuple[DataFrame, DataFrame]:
     """The ids of the tweets that the changes of `run` can reach, and their documents afterwards."""
     spark = sources.tweets.sparkSession
@@ -106,18 +107,23 @@ def _rebuild_affected(
         spark, *(partial(_record_changes, spark, location, output, log, run) for log in logs)
     )
     tweets, accounts = map(apply_changes, (sources.tweets, sources.accounts), latest)
-    current = replace(sources, tweets=tweets, accounts=accounts)
+    links = stage(tweets.select("id", "author_id", "parent_id"), options=DOCUMENT_ROWS)
     new_ids = (changes.where(F.col("run") == run).select("id") for changes in latest)
-    affected = stage(_affected(current, *new_ids))
-    return affected, model.documents_for(current, affected)
+    affected = stage(_affected(replace(sources, tweets=links), *new_ids))
+    placed = apply_changes(sources.tweets, latest[0], layout=layout)
+    current = replace(sources, tweets=placed, accounts=accounts)
+    return affected, model.documents_for(current, affected, layout, links)
 
 
 def _change_requests(actions: DataFrame, index: str, batch_size: int) -> DataFrame:
+    batching.require_positive("batch_size", batch_size)
     order = assign_sequence(actions.select("tweet_id"), ["tweet_id"], "id")
-    numbered = attach_required(actions, order, "tweet_id")
+    layout = whole_batches(order, "tweet_id", "id", batch_size)
+    numbered = attach_required(layout.place(actions), layout.place(order), "tweet_id")
     batched = batching.assign_batches(numbered, batch_size, first_id=1)
     framed = batching.frame_changes(batched, index, "tweet_id")
-    return batching.pack_requests(framed, id_col="tweet_id").withColumn("index_name", F.lit(index))
+    requests = batching.pack_requests(framed, [PART, "batch_id"], "tweet_id")
+    return requests.drop(PART).withColumn("index_name", F.lit(index))
 
 
 def incremental_export(
@@ -138,21 +144,24 @@ def incremental_export(
     and until then the next one takes its changes up again, so that a stop loses none.
     """
     output, sources = output_folder(spark, output), load_sources(spark, location)
-    stored = KeyedTable(spark, child(output, "documents"), ["tweet_id"])
+    stored = KeyedTable(spark, child(output, "documents"), ["tweet_id"], options=DOCUMENT_ROWS)
     runs = KeyedTable(spark, child(output, "runs"), ["tweet_id"])
     run = runs.version() + 1
+    layout = even_ranges(sources.tweets.select(F.col("id").alias("tweet_id")), "tweet_id")
 
     def store_first_documents() -> None:
         if not stored.version():
-            stored.merge(with_digest(model.tweet_documents(sources).select("tweet_id", "jsn")))
-
-    _, (affected, new) = concurrently(
-        spark, store_first_documents, partial(_rebuild_affected, sources, location, output, run)
-    )
-    actions = stage(document_changes(stored.read(), with_digest(new), "tweet_id", among=affected))
+            documents = model.tweet_documents(sources, layout=layout)
+            stored.merge(with_digest(documents.select("tweet_id", "jsn")))
+
+    rebuild = partial(_rebuild_affected, sources, location, output, run, layout)
+    _, (affected, new) = concurrently(spark, store_first_documents, rebuild)
+    changes = document_changes(stored.read(), with_digest(new), "tweet_id", affected, layout)
+    # Side by side, retweets of one tweet compress better in every copy made from here on.
+    actions = stage(changes.drop("digest").sortWithinPartitions("jsn"), options=DOCUMENT_ROWS)
     if not actions.isEmpty():
         folder = child(output, "change_requests", f"after={stored.version()}")
-        refresh_table(_change_requests(actions, index, batch_size), folder, LARGE_ROWS)
-        stored.merge(actions, delete_where=F.col("action") == "delete")
+        refresh_table(_change_requests(actions, index, batch_size), folder, REQUEST_ROWS)
+        stored.merge(with_digest(actions), delete_where=F.col("action") == "delete")
     runs.merge(actions.select("tweet_id", "action", F.lit(run).alias("run")))
-    return actions.drop("digest")
+    return actions

@@ -7,31 +7,30 @@ from pathlib import Path
 
 import pytest
 
-from docforge.plans import archives
+from docforge.plans import archives, updates, updates_sql
 from docforge.sources.tables import load_sources
-from tests.awkward_tables import TABLES, at, tweet
+from tests.awkward_tables import TABLES, account, at, tweet
 from tests.endpoints import ScriptedIndex
-from tests.support import shuffled_bytes, write_tables
+from tests.support import assert_matches_sql, codecs, shuffled_bytes, write_tables
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 N_TWEETS, TEXT_BYTES = 200, 20_000
 
 
-def long_tweet(number, version=0):
+def long_tweet(number):
     """A tweet whose text, made up for the test, is noise that no shuffle can compress."""
-    noise = random.Random(f"{number}/{version}").randbytes(TEXT_BYTES * 3 // 4)
+    noise = random.Random(number).randbytes(TEXT_BYTES * 3 // 4)
     text = base64.b64encode(noise).decode()
     return tweet(f"long {number}", text, parent="t1", author=1, time=at(number * 3600))
 
 
 @pytest.fixture(scope="module")
 def wordy(tmp_path_factory):
-    """The awkward tables, with long tweets that outweigh all else and that all get changed."""
-    numbers = range(N_TWEETS)
+    """The awkward tables, with long tweets that outweigh all else and whose author changes."""
     more = {
-        "tweets": [long_tweet(number) for number in numbers],
-        "tweet_changes": [(100 + n, at(0), "upsert", *long_tweet(n, 1)) for n in numbers],
+        "tweets": [long_tweet(number) for number in range(N_TWEETS)],
+        "account_changes": [(100, at(0), "upsert", *account(1, "renamed"))],
     }
     tables = {name: [*rows, *more.get(name, ())] for name, rows in TABLES.items()}
     return write_tables(tmp_path_factory.mktemp("wordy"), **tables)
@@ -54,3 +53,10 @@ def test_an_archive_takes_one_shuffle_and_is_sent_unpacked(
     bodies = [gzip.decompress(path.read_bytes()) for path in Path(output).rglob("part-*.gz")]
     assert sorted(request["body"].encode() for request in index.requests()) == sorted(bodies)
     assert b"".join(bodies).count(b"\n") == 2 * (N_TWEETS + len(TABLES["tweets"]))
+
+
+def test_an_update_takes_a_shuffle_per_build_and_one_to_pack(spark, wordy, output, times_shuffled):
+    actions = updates.incremental_export(spark, wordy, output, batch_size=7)
+    assert times_shuffled() == 3
+    assert codecs(f"{output}/documents") == codecs(f"{output}/change_requests") == {"ZSTD"}
+    assert_matches_sql(actions, updates_sql.CHANGED_DOCUMENTS, wordy)
