@@ -51,3 +51,12 @@ def test_a_running_total_carries_over_ranges(as_if_large, shuffled):
 def test_gaps_lie_between_neighbouring_ids(spark, as_if_large, ids):
     expected = {(a + 1, b - 1, b - a - 1): 1 for a, b in pairwise(sorted(ids)) if b - a > 1}
     assert tuples(sequence.id_gaps(table_of(spark, zip(ids), "id bigint"))) == expected
+
+
+@pytest.mark.parametrize("max_bitmaps", [0, 10])
+def test_rows_are_kept_by_number_across_bitmaps(spark, monkeypatch, max_bitmaps):
+    monkeypatch.setattr(sequence, "MAX_BROADCAST_BITMAPS", max_bitmaps)
+    numbers = [1, 8, 9, 14, 32_768, 32_769, 99_999]
+    wanted = table_of(spark, zip([*numbers, 9, None, 200_000]), "number bigint")
+    kept = sequence.keep_numbered(spark.range(1, 100_000), "id", wanted)
+    assert tuples(kept) == dict.fromkeys(zip(numbers), 1)

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from docforge.plans import archives, updates, updates_sql
+from docforge.plans import archives, document_tables, document_tables_sql, updates, updates_sql
 from docforge.sources.tables import load_sources
 from tests.awkward_tables import TABLES, account, at, tweet
 from tests.endpoints import ScriptedIndex
@@ -60,3 +60,10 @@ def test_an_update_takes_a_shuffle_per_build_and_one_to_pack(spark, wordy, outpu
     assert times_shuffled() == 3
     assert codecs(f"{output}/documents") == codecs(f"{output}/change_requests") == {"ZSTD"}
     assert_matches_sql(actions, updates_sql.CHANGED_DOCUMENTS, wordy)
+
+
+def test_all_five_tables_take_one_shuffle(spark, wordy, output, times_shuffled):
+    sizes = document_tables.rebuild_document_tables(spark, wordy, output)
+    assert times_shuffled() == 1
+    assert codecs(output) == {"ZSTD"}
+    assert_matches_sql(sizes, document_tables_sql.TABLE_SIZES, wordy)
