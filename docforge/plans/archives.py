@@ -1,5 +1,8 @@
 """Jobs that keep the tweet export as files of bulk requests, and that use such files later."""
 
+from functools import partial
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +40,21 @@ def archive_tweets(
     documents = model.tweet_documents(sources, labels=sequence, layout=layout)
     id_col = "tweet_id" if with_ids else None
     requests = batching.request_batches(documents, index, batch_size, id_col, first_id=1)
-    write_bulk_files(requests, path, compression)
+    write_bulk_files(requests, path, compression, ceil(sequence.count() / batch_size))
+
+
+def _checksums(bodies: DataFrame, batch_size: int) -> DataFrame:
+    n_lines = byte_length("request") - byte_length(F.replace("request", F.lit("\n")))
+    files = bodies.withColumn("n_docs", (n_lines / 2).cast("bigint"))
+    earlier = F.col("batch_id") * batch_size
+    return files.select(
+        "batch_id",
+        (earlier + 1).alias("first_id"),
+        (earlier + F.col("n_docs")).alias("last_id"),
+        "n_docs",
+        byte_length("request").alias("n_bytes"),
+        F.sha2("request", 256).alias("sha256"),
+    )
 
 
 def tweet_bulk_files(
@@ -52,17 +69,7 @@ def tweet_bulk_files(
     """Write the tweet export to `<output>/requests`, and list the files with their checksums."""
     path = child(output_folder(spark, output), "requests")
     archive_tweets(load_sources(spark, location), path, index, batch_size, with_ids, compression)
-    n_lines = byte_length("request") - byte_length(F.replace("request", F.lit("\n")))
-    files = read_bodies(spark, path).withColumn("n_docs", (n_lines / 2).cast("bigint"))
-    earlier = F.col("batch_id") * batch_size
-    return files.select(
-        "batch_id",
-        (earlier + 1).alias("first_id"),
-        (earlier + F.col("n_docs")).alias("last_id"),
-        "n_docs",
-        byte_length("request").alias("n_bytes"),
-        F.sha2("request", 256).alias("sha256"),
-    )
+    return read_bodies(spark, path, partial(_checksums, batch_size=batch_size))
 
 
 def daily_index_batches(

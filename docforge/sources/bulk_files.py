@@ -1,6 +1,6 @@
 """Reading archived bulk requests. A file is one request, and thus small enough to be one row."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,17 +47,19 @@ def _scan_ranges(spark: SparkSession, path: str) -> Iterator[DataFrame]:
     return (_scan_bodies(spark, part) for part in parts)
 
 
-def read_bodies(spark: SparkSession, path: str) -> DataFrame:
+def read_bodies(
+    spark: SparkSession, path: str, derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """Every `file` below `path`, with the `batch_id` that its folder names and its `request`.
 
     Spark keeps the list of a scan's files in memory. So an archive of several ranges is copied to
-    a scratch table one range at a time.
+    a scratch table one range at a time. Only what `derive` makes of each file is kept.
     """
     if not _has_ranges(spark, path):
-        return _scan_bodies(spark, path)
+        return derive(_scan_bodies(spark, path))
     table = child(scratch_folder(spark), "bodies")
     for bodies in _scan_ranges(spark, path):
-        bodies.write.options(**REQUEST_ROWS).parquet(table, mode="append")
+        derive(bodies).write.options(**REQUEST_ROWS).parquet(table, mode="append")
     return spark.read.parquet(table)
 
 

@@ -7,7 +7,15 @@ from pathlib import Path
 
 import pytest
 
-from docforge.plans import archives, document_tables, document_tables_sql, updates, updates_sql
+from docforge.plans import (
+    archives,
+    archives_sql,
+    document_tables,
+    document_tables_sql,
+    updates,
+    updates_sql,
+)
+from docforge.sinks import bulk_files
 from docforge.sources.tables import load_sources
 from tests.awkward_tables import TABLES, account, at, tweet
 from tests.endpoints import ScriptedIndex
@@ -67,3 +75,16 @@ def test_all_five_tables_take_one_shuffle(spark, wordy, output, times_shuffled):
     assert times_shuffled() == 1
     assert codecs(output) == {"ZSTD"}
     assert_matches_sql(sizes, document_tables_sql.TABLE_SIZES, wordy)
+
+
+def test_a_single_range_of_files_is_not_staged(spark, wordy, times_shuffled, monkeypatch):
+    monkeypatch.delattr(bulk_files, "staged_groups")
+    listed = archives.tweet_bulk_files(spark, wordy)
+    assert times_shuffled() == 1
+    assert_matches_sql(listed, archives_sql.TWEET_BULK_FILES, wordy)
+
+
+def test_listing_several_ranges_copies_no_body(spark, awkward, monkeypatch):
+    monkeypatch.setattr(bulk_files, "BATCHES_PER_RANGE", 2)
+    listed = archives.tweet_bulk_files(spark, awkward, batch_size=5)
+    assert spark.read.parquet(*listed.inputFiles()).columns == listed.columns
