@@ -12,6 +12,7 @@ from docforge.plans import (
     archives_sql,
     document_tables,
     document_tables_sql,
+    exports,
     updates,
     updates_sql,
 )
@@ -88,3 +89,10 @@ def test_listing_several_ranges_copies_no_body(spark, awkward, monkeypatch):
     monkeypatch.setattr(bulk_files, "BATCHES_PER_RANGE", 2)
     listed = archives.tweet_bulk_files(spark, awkward, batch_size=5)
     assert spark.read.parquet(*listed.inputFiles()).columns == listed.columns
+
+
+def test_an_index_gets_each_tweet_once_and_the_log_is_compact(spark, tmp_path, awkward, output):
+    index = ScriptedIndex(tmp_path / "received")
+    exports.export_tweets(spark, awkward, output, index.endpoint(), batch_size=3)
+    assert sorted(index.doc_ids()) == sorted(row[0] for row in TABLES["tweets"])
+    assert codecs(f"{output}/responses") == {"ZSTD"}
