@@ -13,6 +13,7 @@ from docforge.plans import (
     document_tables,
     document_tables_sql,
     exports,
+    exports_sql,
     updates,
     updates_sql,
 )
@@ -96,3 +97,9 @@ def test_an_index_gets_each_tweet_once_and_the_log_is_compact(spark, tmp_path, a
     exports.export_tweets(spark, awkward, output, index.endpoint(), batch_size=3)
     assert sorted(index.doc_ids()) == sorted(row[0] for row in TABLES["tweets"])
     assert codecs(f"{output}/responses") == {"ZSTD"}
+
+
+def test_an_export_takes_a_shuffle_to_build_and_one_to_pack(spark, wordy, times_shuffled):
+    report = exports.export_tweets(spark, wordy)
+    assert times_shuffled() == 2
+    assert_matches_sql(report, exports_sql.TWEET_REQUEST_REPORT, wordy)
