@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from docforge.functions.text import clean_text
 from docforge.operators.changes import is_delete, latest_per_key
 from docforge.operators.joins import keep_matching, lookup, within_range
+from docforge.operators.layout import even_ranges
 from docforge.operators.nesting import root_rows
 from docforge.plans import document_tables
 from docforge.plans import tweet_model as model
 from docforge.sinks.tables import KeyedTable, empty_table, read_stored, refresh_table
 from docforge.sources.schemas import LONG, TEXT, TIME, columns
 from docforge.sources.tables import load_sources, read_table
-from docforge.storage import child, output_folder, stage
+from docforge.storage import DOCUMENT_ROWS, child, output_folder
 from docforge.streaming import runner
 from docforge.streaming.runner import CATCH_UP, Pace
 
@@ -54,13 +55,14 @@ def stream_tweet_documents(
     output = output_folder(spark, output)
     target = child(output, "documents")
     sources = load_sources(spark, location)
-    parts = document_tables.store_parts(sources, output, ordered=True)
-    parents = stage(model.parent_documents(sources.tweets, parts)).orderBy("tweet_id")
-    parents = refresh_table(parents, child(output, document_tables.PARENTS_TABLE))
+    layout = even_ranges(sources.tweets.select(F.col("id").alias("tweet_id")), "tweet_id")
+    parts = document_tables.store_parts(sources, output, ordered=True, layout=layout)
+    parents = model.parent_documents(sources.tweets, parts).sortWithinPartitions("tweet_id")
+    parents = refresh_table(parents, child(output, document_tables.PARENTS_TABLE), DOCUMENT_ROWS)
 
     def append(tweets: DataFrame, portion_id: int) -> None:
         documents = model.assemble_arrivals(tweets, parts, parents)
-        refresh_table(documents, runner.portion_folder(target, portion_id))
+        refresh_table(documents, runner.portion_folder(target, portion_id), DOCUMENT_ROWS)
 
     tweets = runner.read_stream(spark, arrivals or location, "tweets", pace)
     runner.run_stream(tweets, append, output, pace)

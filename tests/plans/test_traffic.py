@@ -19,6 +19,7 @@ from docforge.plans import (
 )
 from docforge.sinks import bulk_files
 from docforge.sources.tables import load_sources
+from docforge.streaming import documents, documents_sql
 from tests.awkward_tables import TABLES, account, at, tweet
 from tests.endpoints import ScriptedIndex
 from tests.support import assert_matches_sql, codecs, shuffled_bytes, write_tables
@@ -103,3 +104,10 @@ def test_an_export_takes_a_shuffle_to_build_and_one_to_pack(spark, wordy, times_
     report = exports.export_tweets(spark, wordy)
     assert times_shuffled() == 2
     assert_matches_sql(report, exports_sql.TWEET_REQUEST_REPORT, wordy)
+
+
+def test_arriving_tweets_take_one_shuffle(spark, wordy, output, times_shuffled):
+    stored = documents.stream_tweet_documents(spark, wordy, output)
+    assert times_shuffled() == 1
+    assert codecs(output) == {"ZSTD"}
+    assert_matches_sql(stored, documents_sql.UNNUMBERED_TWEET_DOCUMENTS, wordy)
