@@ -11,6 +11,7 @@ from docforge.functions.text import byte_length
 from docforge.operators import batching
 from docforge.operators.batching import DEFAULT_BATCH_SIZE
 from docforge.operators.joins import keep_matching
+from docforge.operators.layout import even_ranges
 from docforge.operators.sequence import assign_group_sequence
 from docforge.plans import tweet_model as model
 from docforge.plans.exports import request_report
@@ -24,6 +25,9 @@ from docforge.storage import child, output_folder
 
 __all__ = ["tweet_bulk_files", "daily_index_batches", "read_tweet_archive", "send_archive"]
 
+# About so many consecutive documents of an index are packed by one task, and share a file.
+DOCUMENTS_PER_BUNDLE = 50_000
+
 
 def archive_tweets(
     sources: TweetSources,
@@ -90,10 +94,14 @@ def daily_index_batches(
     routes = sources.tweets.select(F.col("id").alias("tweet_id"), index.alias("index_name"))
     numbered = assign_group_sequence(routes, "index_name", ["tweet_id"], "id")
     labels = batching.assign_batches(numbered, batch_size, first_id=1)
-    documents = model.tweet_documents(sources, labels=labels)
+    documents = model.tweet_documents(
+        sources, labels=labels, layout=even_ranges(routes, "tweet_id")
+    )
     framed = batching.frame_actions(documents, "jsn", F.col("index_name"), "tweet_id")
-    requests = batching.pack_requests(framed, ["index_name", "batch_id"], id_col="tweet_id")
-    stored = write_request_table(requests, path)
+    bundle = F.expr(f"batch_id div {ceil(DOCUMENTS_PER_BUNDLE / batch_size)}")
+    bundled = framed.withColumn("bundle", bundle).repartition("index_name", "bundle")
+    requests = batching.pack_requests(bundled, ["index_name", "bundle", "batch_id"], "tweet_id")
+    stored = write_request_table(requests.drop("bundle"), path, lie_together=True)
     return keep_matching(stored.drop("request"), "index_name", routes.select("index_name")).select(
         "index_name",
         "batch_id",

@@ -111,3 +111,12 @@ def test_arriving_tweets_take_one_shuffle(spark, wordy, output, times_shuffled):
     assert times_shuffled() == 1
     assert codecs(output) == {"ZSTD"}
     assert_matches_sql(stored, documents_sql.UNNUMBERED_TWEET_DOCUMENTS, wordy)
+
+
+def test_daily_requests_are_stored_where_they_are_packed(spark, wordy, output, times_shuffled):
+    listed = archives.daily_index_batches(spark, wordy, output)
+    assert times_shuffled() == 2
+    assert codecs(output) == {"ZSTD"}
+    days = Path(output, "daily_requests").glob("index_name=*")
+    assert {len(list(day.glob("part-*"))) for day in days} == {1}
+    assert_matches_sql(listed, archives_sql.DAILY_INDEX_BATCHES, wordy)
