@@ -4,7 +4,7 @@ from docforge.operators.responses import BulkResponseError, response_items
 from docforge.plans.archives import send_archive
 from docforge.plans.exports import attempt_report, request_report
 from docforge.sinks import bulk
-from docforge.sinks.endpoint import Reply, Retry
+from docforge.sinks.endpoint import DryRun, Endpoint, Reply, Retry
 from tests.awkward_tables import item, reply
 from tests.endpoints import ScriptedIndex
 from tests.support import by_key, physical_plan, table_of, tuples
@@ -176,3 +176,17 @@ def test_no_wave_begins_after_a_bad_response(index, export, monkeypatch):
     with pytest.raises(BulkResponseError):
         export(index.endpoint(max_in_flight=2))
     assert sorted(index.batch_ids()) == [0, 1]
+
+
+def test_a_sender_holds_only_a_few_requests_at_a_time(spark, output, monkeypatch):
+    post = bulk._post_partition
+
+    def checked(batch):
+        assert batch.nbytes < 3 * 2**20
+        return batch
+
+    monkeypatch.setattr(bulk, "_post_partition", lambda *a: post(*a[:-1], map(checked, a[-1])))
+    docs = spark.range(100).selectExpr("id", "concat('{', space(100000), '}') AS jsn")
+    endpoint = Endpoint("http://search.invalid", max_in_flight=1, transport=DryRun())
+    delivery = bulk.export_documents(docs, endpoint, "cards", output, batch_size=2)
+    assert tuples(delivery.responses, "status") == {(200,): 50}
