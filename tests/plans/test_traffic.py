@@ -22,7 +22,7 @@ from docforge.sources.tables import load_sources
 from docforge.streaming import documents, documents_sql
 from tests.awkward_tables import TABLES, account, at, tweet
 from tests.endpoints import ScriptedIndex
-from tests.support import assert_matches_sql, codecs, shuffled_bytes, write_tables
+from tests.support import assert_matches_sql, codecs, shuffled_bytes, stored_rows, write_tables
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -106,6 +106,16 @@ def test_an_export_takes_a_shuffle_to_build_and_one_to_pack(spark, wordy, times_
     assert_matches_sql(report, exports_sql.TWEET_REQUEST_REPORT, wordy)
 
 
+def test_full_batches_of_an_export_are_packed_without_a_shuffle(
+    spark, tmp_path, wordy, output, times_shuffled
+):
+    index = ScriptedIndex(tmp_path / "received")
+    exports.export_tweets(spark, wordy, output, index.endpoint(max_in_flight=1), batch_size=7)
+    assert times_shuffled() == 1
+    assert index.doc_ids() == sorted(row["id"] for row in stored_rows(wordy, "tweets"))
+    assert {request["body"].count("\n") for request in index.requests()[:-1]} == {2 * 7}
+
+
 def test_arriving_tweets_take_one_shuffle(spark, wordy, output, times_shuffled):
     stored = documents.stream_tweet_documents(spark, wordy, output)
     assert times_shuffled() == 1

@@ -7,7 +7,7 @@ from docforge.sinks import bulk
 from docforge.sinks.endpoint import DryRun, Endpoint, Reply, Retry
 from tests.awkward_tables import item, reply
 from tests.endpoints import ScriptedIndex
-from tests.support import by_key, physical_plan, table_of, tuples
+from tests.support import by_key, physical_plan, settings, table_of, tuples
 
 BUSY = Reply(429, "{}")
 
@@ -146,6 +146,44 @@ def test_a_wave_of_only_null_documents_sends_nothing(index, export, monkeypatch)
     assert by_key(responses, "response_id", "batch_id") == {0: 0, 1: 2, 2: 3, 3: 4}
 
 
+def test_large_batches_make_shorter_waves(spark, output, index, export, monkeypatch):
+    monkeypatch.setattr(bulk, "ROWS_PER_PART", 4)
+    index.script = {3: [RuntimeError("the task is lost")]}
+    with pytest.raises(Exception, match="the task is lost"):
+        export(index.endpoint(max_in_flight=1))
+    assert set(by_key(bulk.read_log(spark, f"{output}/responses"), "batch_id", "run")) == {0, 1}
+
+
+@pytest.mark.parametrize(
+    "files",
+    [
+        [range(12)],
+        [range(6), range(6, 14)],
+        [[3, 2, 1, 0, 4, 6, 8], [5, 7, 9, 10, 11, 13, 14, 15, 2**40]],
+    ],
+)
+def test_packing_in_place_gives_the_same_requests(spark, tmp_path, index, files, monkeypatch):
+    monkeypatch.setattr(bulk, "REQUESTS_PER_SENDER", 2)
+    table, endpoint = str(tmp_path / "docs"), index.endpoint(max_in_flight=1)
+    for ids in files:
+        rows = [(n, f"{'é😀aｚ'[n % 4]}{n}", None if n == 14 else f'{{"n":\n{n}}}') for n in ids]
+        docs = table_of(spark, rows, "id bigint, name string, jsn string")
+        docs.coalesce(1).write.parquet(table, mode="append")
+
+    def report(folder, ordered):
+        docs, output = spark.read.parquet(table), str(tmp_path / folder)
+        sent = bulk.export_documents(docs, endpoint, "cards", output, 4, "name", ordered=ordered)
+        return tuples(sent.responses.drop("received_at"))
+
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        expected = report("shuffled", ordered=False)
+        bodies = [request["body"] for request in index.requests()]
+        assert report("in place", ordered=True) == expected
+        # The log of the other way counts too, so this sends nothing.
+        assert report("shuffled", ordered=True) == expected
+    assert [request["body"] for request in index.requests()] == 2 * bodies
+
+
 def test_few_requests_still_go_out_side_by_side(index, export):
     export(index.endpoint(max_in_flight=4))
     assert len({request["sender"] for request in index.requests()}) > 1
